@@ -19,7 +19,7 @@ from halfstar.models.effects import (
     user_effects,
 )
 from halfstar.operators.skew import Lookup
-from halfstar.runtime.scratch import checkpoint
+from halfstar.runtime.scratch import checkpoint, stage
 
 
 def fit_joint_effects(
@@ -43,7 +43,7 @@ def fit_joint_effects(
         users = USER.lookup(checkpoint(user_effects(offsets.join(ratings).withColumn("residual", residual), lam)))
         per_movie = users.join(ratings).groupBy("movie_id")
         updated = per_movie.agg(F.sum(F.col("rating") - start.mu - F.col("b_u")).alias("target"))
-        compared = checkpoint(updated.join(targets.withColumnRenamed("target", "before"), "movie_id"))
+        compared = stage(updated.join(targets.withColumnRenamed("target", "before"), "movie_id"))
         if _largest_pending_move(compared, lam) <= tolerance:
             effects = listed.drop("b_i").join(solved.select("movie_id", "b_i"), "movie_id", "left")
             lookups = {MOVIE: MOVIE.lookup(effects), USER: users, GENRES: genres}

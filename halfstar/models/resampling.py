@@ -11,12 +11,13 @@ from halfstar.functions.dates import utc_year
 from halfstar.functions.hashing import standard_normal, uniform
 from halfstar.functions.scores import rmse_from_totals
 from halfstar.models.effects import DEFAULT_LAMBDA
-from halfstar.models.sweep import Fold, Trial, trial_errors
+from halfstar.models.sweep import Fold, Trial, full_model_errors
 from halfstar.models.tuning import LAMBDA_GRID, error_curve
 from halfstar.operators.draw import Draw
 from halfstar.operators.holdout import mark_holdouts
 from halfstar.runtime.frames import append_rows, literal_frame
 from halfstar.runtime.parallel import run_each, shuffle_partitions
+from halfstar.runtime.scratch import checkpoint
 from halfstar.sources.schemas import PAIR
 
 YEARS_PER_PASS = 16
@@ -37,7 +38,7 @@ def kfold_lambda_curve(
 
     def fold_errors(held_out: int) -> DataFrame:
         rows = ratings.withColumn("part", (fold == held_out).cast("int"))
-        return trial_errors(rows, [Trial(lam, lam) for lam in lambdas], movies)
+        return checkpoint(full_model_errors(rows, movies, [Trial(lam, lam) for lam in lambdas]))
 
     errors = append_rows(run_each(ratings.sparkSession, fold_errors, range(folds)))
     pooled = errors.groupBy("lam").agg(
@@ -56,7 +57,7 @@ def yearly_backtest(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_
     if not trials:
         return literal_frame(spark, [], "test_year INT, n_train BIGINT, n_test BIGINT, rmse DOUBLE")
     passes = [trials[at : at + YEARS_PER_PASS] for at in range(0, len(trials), YEARS_PER_PASS)]
-    errors = append_rows(run_each(spark, lambda some: trial_errors(dated, some, movies), passes))
+    errors = append_rows(run_each(spark, lambda some: full_model_errors(dated, movies, some), passes))
     return errors.select(
         F.col("fold").alias("test_year"),
         "n_train",
@@ -77,7 +78,7 @@ def split_seed_stability(
         Trial(lam, lam, Fold(seed, f"getbit(part, {bit}) = 0", f"getbit(part, {bit}) = 1"))
         for bit, seed in enumerate(seeds)
     ]
-    return trial_errors(rows, trials, movies).select(
+    return full_model_errors(rows, movies, trials).select(
         F.col("fold").alias("seed"),
         F.col("n_test").alias("n_holdout"),
         rmse_from_totals("sse_genres", "n_test").alias("rmse"),

@@ -1,7 +1,7 @@
 """Test errors of many additive models for the price of about one fit.
 
 The models, called trials, differ in their shrinkage or in the rows they are fitted on. Ratings
-are never copied per trial. Each trial is instead one more column of the same aggregates:
+are never shuffled per trial. Each trial is instead one more column of the same aggregates:
 
 1. Per movie, the count and sum of its training ratings give b_i for any shrinkage.
 2. Per user, one sum per trial gives b_u.
@@ -9,21 +9,23 @@ are never copied per trial. Each trial is instead one more column of the same ag
    to know. The training rows give b_g, and the test rows then have the squared error
    sum(e^2) - 2 b_g sum(e) + n b_g^2.
 
-The per-trial columns are written as SQL text, which Spark parses in one call however long it is.
+The per-trial columns are SQL text, which Spark parses in one call however long it is. They stand
+inside the aggregates, each of which Spark compiles to a method of its own. As a projection they
+would make one method too long for the JVM to optimise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.skew import Lookup, attach_group_totals, hot_key_test
-from halfstar.runtime.frames import literal_frame
 from halfstar.runtime.parallel import run_together
 
 TRAINING_PART = 0
 TEST_PART = 1
+SETTINGS = ("fold", "lam", "lam_u")
 
 
 @dataclass(frozen=True)
@@ -49,193 +51,207 @@ class Trial:
 
 def holdout_rows(train: DataFrame, test: DataFrame) -> DataFrame:
     """Training and test ratings as one table, divided as `HOLDOUT` expects."""
-    parts = [
-        rows.select("user_id", "movie_id", "rating", F.lit(part).alias("part"))
-        for rows, part in [(train, TRAINING_PART), (test, TEST_PART)]
-    ]
-    return parts[0].unionByName(parts[1])
+    columns = ["user_id", "movie_id", "rating"]
+    return train.selectExpr(*columns, f"{TRAINING_PART} AS part").unionByName(
+        test.selectExpr(*columns, f"{TEST_PART} AS part")
+    )
 
 
 def movie_model_errors(train: DataFrame, test: DataFrame, lambdas: Sequence[float]) -> DataFrame:
-    """Per `lam`: `n_test` and the summed squared errors `sse_mean` of mu and `sse_movie` of mu + b_i.
+    """Per `lam`: `n_test`, and the squared errors `sse_mean` of mu and `sse_movie` of mu + b_i.
 
     Without a user effect, a few sums per movie settle both. An unseen movie's effect is 0.
     """
-    rating, trains = F.col("rating"), F.expr(HOLDOUT.train)
-    per_movie = holdout_rows(train, test).groupBy("movie_id")
-    tested = per_movie.agg(
-        F.count_if(trains).alias("n"),
-        F.sum(F.when(trains, rating).otherwise(0.0)).alias("s"),
-        F.count_if(~trains).alias("n_test"),
-        F.avg(F.when(~trains, rating)).alias("test_mean"),
-        F.var_pop(F.when(~trains, rating)).alias("test_variance"),
-    ).where("n_test > 0")
-
-    def summed_error(b_i: str) -> str:
-        return f"sum(n_test * (test_variance + pow(test_mean - mu - {b_i}, 2)))"
-
-    scores = [
-        f"named_struct('lam', {_double(lam)}, 'n_test', zeroifnull(sum(n_test)),"
-        f" 'sse_mean', {summed_error('0')},"
-        f" 'sse_movie', {summed_error(f'(s - n * mu) / (greatest(n, 1) + {_double(lam)})')})"
-        for lam in lambdas
-    ]
-    with_mean = tested.withColumn("mu", train.agg(F.avg("rating")).scalar())
-    return with_mean.agg(F.expr(_array(scores)).alias("scores")).select(F.inline("scores"))
-
-
-def trial_errors(
-    rows: DataFrame,
-    trials: Sequence[Trial],
-    movies: DataFrame | None = None,
-    known_only: bool = False,
+    trials = [Trial(lam, 0) for lam in lambdas]
+    per_movie = (
+        holdout_rows(train, test)
+        .groupBy("movie_id")
+        .agg(
+            F.expr(f"count_if({HOLDOUT.train}) AS n"),
+            F.expr(f"sum(if({HOLDOUT.train}, rating, 0)) AS s"),
+            F.expr(f"count_if({HOLDOUT.test}) AS n_test"),
+            F.expr(f"avg(if({HOLDOUT.test}, rating, NULL)) AS test_mean"),
+            F.expr(f"var_pop(if({HOLDOUT.test}, rating, NULL)) AS test_variance"),
+        )
+        .where("n_test > 0")
+        .withColumn("mu", train.agg(F.avg("rating")).scalar())
+    )
+    errors = per_movie.select("*", _each(trials)).selectExpr(
+        *SETTINGS,
+        "n_test",
+        "n_test * (test_variance + pow(test_mean - mu, 2)) AS sse_mean",
+        "n_test * (test_variance + pow(test_mean - mu - (s - n * mu) / (greatest(n, 1) + lam), 2))"
+        " AS sse_movie",
+    )
+    return _sum_per_trial(errors, trials)
+
+
+def user_model_errors(train: DataFrame, test: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """Per trial: `n_test`, and the summed squared error `sse_user` of mu + b_i + b_u.
+
+    Only test rows with a known user and movie are scored.
+    """
+    sweep = _Sweep(trials)
+    rows = sweep.fit(holdout_rows(train, test), None, known_only=True, wanted=HOLDOUT.test)
+    model = f"{_array(map(sweep.movie_model, trials))}[trial]"
+    after_movie = "left_0" if sweep.one_model_per_fold else _after_movie(0, "lam")
+    residual = f"{after_movie} - user_sums[{model}] / (n_u_0 + lam_u)"
+    errors = rows.select("*", _each(trials)).selectExpr(
+        *SETTINGS, "1 AS n_test", f"({residual}) * ({residual}) AS sse_user"
+    )
+    return _sum_per_trial(errors, trials)
+
+
+def full_model_errors(
+    rows: DataFrame, movies: DataFrame, trials: Sequence[Trial], known_only: bool = False
 ) -> DataFrame:
-    """Fit and score all trials on ratings that have a `part`.
+    """Per trial: `n_train`, `n_test`, and the summed squared errors `sse_user` and `sse_genres`.
 
-    Returns one row per trial: `fold`, `lam`, `lam_u`, `n_test`, and the summed squared test error
-    `sse_user` of mu + b_i + b_u. Given the catalogue, also `n_train` and `sse_genres`, which is
-    after adding b_g. The effect of an unseen key is 0. With `known_only`, rows with an unseen user
-    or movie are not scored at all; this needs a single fold.
+    `rows` are ratings with a `part`. The two errors are before and after adding b_g. The effect of
+    an unseen key is 0. With `known_only`, which needs a single fold, rows with an unseen user or
+    movie are not scored at all.
     """
-    sweep = _Sweep(list(trials))
-    if known_only and len(sweep.folds) > 1:
-        raise ValueError("Rows can be left out of only a single fold.")
-    (totals, means), is_hot = run_together(
-        rows.sparkSession,
-        lambda: sweep.fit_movies(rows, movies),
-        lambda: hot_key_test(rows, ["user_id"]),
+    sweep = _Sweep(trials)
+    residuals = [sweep.residual(trial) for trial in trials]
+    cells = (
+        sweep.fit(rows, movies, known_only)
+        .groupBy("genres", "part")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr(_array(f"sum({e})" for e in residuals)).alias("e"),
+            F.expr(_array(f"sum(({e}) * ({e}))" for e in residuals)).alias("ee"),
+        )
     )
-    rows = sweep.with_movie_terms(rows, totals, means)
-    rows = attach_group_totals(
-        rows if movies is not None else rows.where(sweep.in_any("test")),
-        rows.where(sweep.in_any("train")),
-        "user_id",
-        [F.expr(total) for total in sweep.user_totals()],
-        is_hot,
+    trains = " OR ".join(f"fold = {fold.label} AND ({fold.train})" for fold in sweep.folds)
+    tests = " OR ".join(f"fold = {fold.label} AND ({fold.test})" for fold in sweep.folds)
+    errors = (
+        cells.select("*", _each(trials))
+        .groupBy("genres", *SETTINGS)
+        .agg(
+            F.expr(f"sum(if({trains}, n, 0)) AS n_train"),
+            F.expr(f"sum(if({trains}, e[trial], 0)) AS train_e"),
+            F.expr(f"sum(if({tests}, n, 0)) AS n_test"),
+            F.expr(f"sum(if({tests}, e[trial], 0)) AS test_e"),
+            F.expr(f"sum(if({tests}, ee[trial], 0)) AS sse_user"),
+        )
+        .withColumn("b_g", F.expr("train_e / (greatest(n_train, 1) + lam)"))
+        .selectExpr(
+            *SETTINGS,
+            "n_train",
+            "n_test",
+            "sse_user",
+            "greatest(sse_user + b_g * (n_test * b_g - 2 * test_e), 0) AS sse_genres",
+        )
     )
-    if known_only:
-        rows = rows.where("n_i_0 > 0 AND n_u_0 > 0")
-    return sweep.errors_with_genres(rows) if movies is not None else sweep.errors(rows)
+    return _sum_per_trial(errors, trials)
 
 
 class _Sweep:
-    """The steps of `trial_errors`. Numbered columns belong to a fold or to a movie model."""
+    """Fits the movie and user effects of all trials. Column names end in the number of a fold."""
 
-    def __init__(self, trials: list[Trial]):
-        self.trials = trials
+    def __init__(self, trials: Sequence[Trial]):
+        if not trials or len(set(trials)) < len(trials):
+            raise ValueError("A sweep needs at least one trial, and none of them twice.")
         self.folds = list(dict.fromkeys(trial.fold for trial in trials))
         self.movie_models = list(dict.fromkeys((trial.fold, trial.lam) for trial in trials))
-
-    def in_any(self, role: str) -> str:
-        return " OR ".join(f"({getattr(fold, role)})" for fold in self.folds)
-
-    def fit_movies(self, rows: DataFrame, movies: DataFrame | None) -> tuple[Lookup, list[float]]:
-        """Each fold's rating count and sum per movie, and each fold's mean."""
+        self.one_model_per_fold = len(self.movie_models) == len(self.folds)
+
+    def movie_model(self, trial: Trial) -> int:
+        """The trial's place in `user_sums`. Trials that differ only in `lam_u` share one."""
+        return self.movie_models.index((trial.fold, trial.lam))
+
+    def residual(self, trial: Trial) -> str:
+        """The trial's rating - mu - b_i - b_u, for a row that `fit` returned."""
+        total = f"coalesce(user_sums[{self.movie_model(trial)}], 0)"
+        count = f"greatest(n_u_{self.folds.index(trial.fold)}, 1)"
+        return f"{self._left(trial.fold, trial.lam)} - {total} / ({count} + {_double(trial.lam_u)})"
+
+    def fit(
+        self, rows: DataFrame, movies: DataFrame | None, known_only: bool, wanted: str = "true"
+    ) -> DataFrame:
+        """The `wanted` rows with the movie terms and user sums of every trial."""
+        if known_only and len(self.folds) > 1:
+            raise ValueError("Rows with unseen keys can be left out of only a single fold.")
+        joined, is_hot = run_together(
+            rows.sparkSession,
+            lambda: self._with_movie_terms(rows, movies, known_only),
+            lambda: hot_key_test(rows, ["user_id"]),
+        )
+        training = joined.where(" OR ".join(f"({fold.train})" for fold in self.folds))
+        totals = self._user_totals()
+        fitted = attach_group_totals(joined.where(wanted), training, "user_id", totals, is_hot)
+        return fitted.where("n_u_0 > 0") if known_only else fitted
+
+    def _with_movie_terms(
+        self, rows: DataFrame, movies: DataFrame | None, known_only: bool
+    ) -> DataFrame:
+        """Give each row the fewest numbers from which every rating - mu - b_i follows."""
         sums = []
         for f, fold in enumerate(self.folds):
-            sums.append(f"count_if({fold.train}) AS n_{f}")
-            sums.append(f"sum(if({fold.train}, rating, 0)) AS s_{f}")
-        totals = rows.groupBy("movie_id").agg(*map(F.expr, sums))
+            sums.append(F.expr(f"count_if({fold.train}) AS n_{f}"))
+            sums.append(F.expr(f"sum(if({fold.train}, rating, 0)) AS s_{f}"))
+        totals = rows.groupBy("movie_id").agg(*sums).where("n_0 > 0" if known_only else "true")
+        carried = ["user_id", "part"]
         if movies is not None:
             totals = totals.join(movies.select("movie_id", "genres"), "movie_id", "left")
+            carried.append("genres")
         lookup = Lookup.computed(totals, "movie_id")
-        means = [f"zeroifnull(try_divide(sum(s_{f}), sum(n_{f})))" for f in range(len(self.folds))]
-        return lookup, list(lookup.rows.selectExpr(*means).first())
 
-    def with_movie_terms(self, rows: DataFrame, totals: Lookup, means: list[float]) -> DataFrame:
-        """Give each row the three numbers per fold from which rating - mu - b_i follows."""
+        means = [f"zeroifnull(try_divide(sum(s_{f}), sum(n_{f})))" for f in range(len(self.folds))]
         terms = []
-        for f, mu in enumerate(map(_double, means)):
+        for f, mu in enumerate(map(_double, lookup.rows.selectExpr(*means).first())):
             terms.append(f"rating - {mu} AS centred_{f}")
             terms.append(f"s_{f} - n_{f} * {mu} AS excess_{f}")
-            terms.append(f"double(n_{f}) AS n_i_{f}")
-        joined = totals.join(rows, "inner")
-        carried = [name for name in ("user_id", "genres", "part") if name in joined.columns]
-        return joined.selectExpr(*carried, *terms)
-
-    def user_totals(self) -> list[str]:
-        """Per user: each fold's row count, and each movie model's summed residual."""
-        several = len(self.folds) > 1
+            # A movie without training rows has no excess, so this only avoids dividing by zero.
+            terms.append(f"double(greatest(n_{f}, 1)) AS n_i_{f}")
+        joined = lookup.join(rows, "inner").selectExpr(*carried, *terms)
+        if not self.one_model_per_fold:
+            return joined
+        left = [
+            f"{_after_movie(f, _double(lam))} AS left_{f}"
+            for f, (_, lam) in enumerate(self.movie_models)
+        ]
+        return joined.selectExpr(*carried, *left)
+
+    def _user_totals(self) -> list[Column]:
+        """Each fold's count of a user's training rows, and each movie model's sum over them."""
         counts = [f"count_if({fold.train}) AS n_u_{f}" for f, fold in enumerate(self.folds)]
         sums = [
-            f"sum(if({fold.train if several else 'true'}, {self._after_movie(fold, lam)}, 0))"
+            f"sum(if({fold.train if len(self.folds) > 1 else 'true'}, {self._left(fold, lam)}, 0))"
             for fold, lam in self.movie_models
         ]
-        return [*counts, f"{_array(sums)} AS user_sums"]
+        return [F.expr(total) for total in (*counts, f"{_array(sums)} AS user_sums")]
 
-    def errors(self, rows: DataFrame) -> DataFrame:
-        scores = [
-            f"named_struct({self._settings(trial)}, 'n_test', count_if({trial.fold.test}),"
-            f" 'sse_user', sum(if({trial.fold.test}, e_{t} * e_{t}, 0)))"
-            for t, trial in enumerate(self.trials)
-        ]
-        summed = self._with_residuals(rows).agg(F.expr(_array(scores)).alias("scores"))
-        return summed.select(F.inline("scores"))
-
-    def errors_with_genres(self, rows: DataFrame) -> DataFrame:
-        moments = [
-            f"named_struct({self._settings(trial)}, 'trains', {trial.fold.train},"
-            f" 'tests', {trial.fold.test}, 'e', sum(e_{t}), 'ee', sum(e_{t} * e_{t}))"
-            for t, trial in enumerate(self.trials)
-        ]
-        settings = ["fold", "lam", "lam_u"]
-        per_genres = (
-            self._with_residuals(rows)
-            .groupBy("genres", "part")
-            .agg(F.count("*").alias("n"), F.expr(_array(moments)).alias("moments"))
-            .select("genres", "n", F.inline("moments"))
-            .groupBy("genres", *settings)
-            .agg(
-                F.expr("sum(if(trains, n, 0)) AS n_train"),
-                F.expr("sum(if(trains, e, 0)) AS train_e"),
-                F.expr("sum(if(tests, n, 0)) AS n_test"),
-                F.expr("sum(if(tests, e, 0)) AS test_e"),
-                F.expr("sum(if(tests, ee, 0)) AS test_ee"),
-            )
-            .withColumn("b_g", F.expr("train_e / (greatest(n_train, 1) + lam)"))
-        )
-        every_trial = literal_frame(
-            rows.sparkSession,
-            [(trial.fold.label, trial.lam, trial.lam_u, 0, 0) for trial in self.trials],
-            "fold INT, lam DOUBLE, lam_u DOUBLE, n_train BIGINT, n_test BIGINT",
-        )
-        return (
-            per_genres.unionByName(every_trial, allowMissingColumns=True)
-            .groupBy(*settings)
-            .agg(
-                F.expr("sum(n_train) AS n_train"),
-                F.expr("sum(n_test) AS n_test"),
-                F.expr("sum(test_ee) AS sse_user"),
-                F.expr("greatest(sum(test_ee + b_g * (n_test * b_g - 2 * test_e)), 0) AS sse_genres"),
-            )
-        )
+    def _left(self, fold: Fold, lam: float) -> str:
+        """What the mean and the movie effect leave of a rating."""
+        f = self.folds.index(fold)
+        return f"left_{f}" if self.one_model_per_fold else _after_movie(f, _double(lam))
 
-    def _with_residuals(self, rows: DataFrame) -> DataFrame:
-        """Add each trial's rating - mu - b_i - b_u."""
-        residuals = []
-        for t, trial in enumerate(self.trials):
-            total = f"coalesce(user_sums[{self.movie_models.index((trial.fold, trial.lam))}], 0)"
-            b_u = _shrunk(total, f"n_u_{self.folds.index(trial.fold)}", trial.lam_u)
-            residuals.append(f"{self._after_movie(trial.fold, trial.lam)} - {b_u} AS e_{t}")
-        return rows.selectExpr("*", *residuals)
 
-    def _after_movie(self, fold: Fold, lam: float) -> str:
-        f = self.folds.index(fold)
-        return f"centred_{f} - {_shrunk(f'excess_{f}', f'n_i_{f}', lam)}"
+def _after_movie(fold: int, lam: str) -> str:
+    return f"centred_{fold} - excess_{fold} / (n_i_{fold} + {lam})"
 
-    @staticmethod
-    def _settings(trial: Trial) -> str:
-        return f"'fold', {trial.fold.label}, 'lam', {_double(trial.lam)}, 'lam_u', {_double(trial.lam_u)}"
+
+def _each(trials: Sequence[Trial]) -> Column:
+    """A generator of one row per trial, with its number in `trial` and its `SETTINGS`."""
+    settings = _array(
+        f"named_struct('trial', {number}, 'fold', {trial.fold.label},"
+        f" 'lam', {_double(trial.lam)}, 'lam_u', {_double(trial.lam_u)})"
+        for number, trial in enumerate(trials)
+    )
+    return F.expr(f"inline({settings})")
 
 
-def _shrunk(total: str, count: str, lam: float) -> str:
-    """A group without rows has the total 0, so counting it as 1 just avoids dividing by zero."""
-    return f"{total} / (greatest({count}, 1) + {_double(lam)})"
+def _sum_per_trial(errors: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """Add up all other columns by `SETTINGS`. A trial without any rows gets zeros."""
+    every_trial = errors.sparkSession.range(1, numPartitions=1).select(_each(trials)).drop("trial")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in errors.columns if name not in SETTINGS]
+    return errors.unionByName(every_trial, allowMissingColumns=True).groupBy(*SETTINGS).agg(*sums)
 
 
 def _double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
-def _array(elements: Sequence[str]) -> str:
-    return f"array({', '.join(elements)})"
+def _array(elements: Iterable[object]) -> str:
+    return f"array({', '.join(map(str, elements))})"

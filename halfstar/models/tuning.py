@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scores import rmse, rmse_from_totals
 from halfstar.models.effects import EFFECTS, GENRES, MOVIE, USER, Effect, global_mean
-from halfstar.models.sweep import Trial, holdout_rows, movie_model_errors, trial_errors
+from halfstar.models.sweep import (
+    Trial,
+    full_model_errors,
+    holdout_rows,
+    movie_model_errors,
+    user_model_errors,
+)
 from halfstar.operators.matching import keep_known_keys
 from halfstar.operators.ranking import flag_lowest
 from halfstar.runtime.frames import literal_frame
@@ -78,14 +84,15 @@ def sweep_movie_user(
     train: DataFrame, holdout: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
 ) -> DataFrame:
     """The curve (lam, rmse, is_best) of the model with movie and user effects."""
-    return error_curve(_shared_lambda_errors(train, holdout, None, lambdas), "sse_user")
+    errors = user_model_errors(train, holdout, [Trial(lam, lam) for lam in lambdas])
+    return error_curve(errors, "sse_user")
 
 
 def sweep_movie_user_genre(
     train: DataFrame, holdout: DataFrame, movies: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
 ) -> DataFrame:
     """The curve (lam, rmse, is_best) of the model with all three effects."""
-    return error_curve(_shared_lambda_errors(train, holdout, movies, lambdas), "sse_genres")
+    return error_curve(_full_errors(train, holdout, movies, lambdas), "sse_genres")
 
 
 def search_separate_lambdas(
@@ -93,7 +100,7 @@ def search_separate_lambdas(
 ) -> DataFrame:
     """The movie and user model's error for every pair of a movie and a user shrinkage."""
     trials = [Trial(lam_i, lam_u) for lam_i, lam_u in product(lambdas, repeat=2)]
-    errors = trial_errors(holdout_rows(train, holdout), trials, known_only=True)
+    errors = user_model_errors(train, holdout, trials)
     return error_curve(errors.withColumnRenamed("lam", "lam_i"), "sse_user", ["lam_i", "lam_u"])
 
 
@@ -101,7 +108,7 @@ def tune_lambda(
     train: DataFrame, holdout: DataFrame, movies: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
 ) -> Score:
     """The best shrinkage for the model with all three effects."""
-    errors = _shared_lambda_errors(train, holdout, movies, lambdas)
+    errors = _full_errors(train, holdout, movies, lambdas)
     return best_lambda(_collect_curves(errors, "sse_genres")[0])
 
 
@@ -193,7 +200,7 @@ def compare_models(
         return _collect_curves(errors, "sse_mean", "sse_movie")
 
     def with_users() -> list[list[Score]]:
-        errors = _shared_lambda_errors(train, holdout, movies, lambdas)
+        errors = _full_errors(train, holdout, movies, lambdas)
         return _collect_curves(errors, "sse_user", "sse_genres")
 
     (mean, movie), (user, genres) = run_together(train.sparkSession, without_users, with_users)
@@ -201,11 +208,11 @@ def compare_models(
     return ModelComparison(train.sparkSession, mean[0].rmse, curves)
 
 
-def _shared_lambda_errors(
-    train: DataFrame, holdout: DataFrame, movies: DataFrame | None, lambdas: Sequence[float]
+def _full_errors(
+    train: DataFrame, holdout: DataFrame, movies: DataFrame, lambdas: Sequence[float]
 ) -> DataFrame:
     trials = [Trial(lam, lam) for lam in lambdas]
-    return trial_errors(holdout_rows(train, holdout), trials, movies, known_only=True)
+    return full_model_errors(holdout_rows(train, holdout), movies, trials, known_only=True)
 
 
 def _collect_curves(errors: DataFrame, *summed: str) -> list[list[Score]]:

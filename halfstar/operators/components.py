@@ -1,61 +1,79 @@
 """Connected components of the graph in which each rating links a user to a movie.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node joins the
-neighbour with the lowest hash, itself included, and the graph is rebuilt from the groups. This
-removes a constant share of the linked nodes in expectation, so even a long chain needs only a
-logarithmic number of steps. Neighbours are never listed, so a hub costs no more than its edges.
+nearby node with the lowest hash, and the graph is rebuilt from the groups. This removes a constant
+share of the linked nodes in expectation, so even a long chain needs only a logarithmic number of
+steps. Neighbours are never listed, so a hub costs no more than its edges.
+
+Nearby here means connected within one slice of the edges, not just adjacent. That merges whole
+stretches of the graph before each shuffle and saves most of the steps.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.skew import Lookup, attach
-from halfstar.runtime.scratch import checkpoint
+from halfstar.runtime.scratch import stage
 
 COUNTS = ("n_user", "n_movie", "n_rating")
+# A task holds at most this many Arrow batches of edges at a time.
+BATCHES_PER_SLICE = 50
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Per component, its lowest movie id as `component_id` and its users, movies and ratings."""
     # Each user is first merged into one of their movies, which leaves a graph of movies only.
-    homes = Lookup.computed(ratings.groupBy("user_id").agg(F.min("movie_id").alias("node")), "user_id")
+    first_movies = ratings.groupBy("user_id").agg(F.min("movie_id").alias("node"))
+    homes = Lookup.computed(first_movies, "user_id")
     edges = _simple_edges(homes.join(ratings), "node", "movie_id")
     users = homes.rows.select("node", F.lit(1).alias("n_user"))
     movies = ratings.groupBy(F.col("movie_id").alias("node")).agg(
         F.lit(1).alias("n_movie"), F.count("*").alias("n_rating")
     )
     members = movies.unionByName(users, allowMissingColumns=True)
-    nodes = _merge(members.withColumn("component_id", F.col("node")), "node")
-    for step in count():
-        if edges.isEmpty():
-            return nodes.drop("node")
-        groups = _choose_groups(edges, step)
+    nodes = _merge(members.withColumn("component_id", F.col("node")), F.col("node"))
+    seeds = count()
+    while not edges.isEmpty():
+        groups = _choose_groups(edges, next(seeds))
         ends = [groups.renamed({"node": end, "group": f"group_{end}"}) for end in "ab"]
         edges = _simple_edges(attach(edges, *ends), "group_a", "group_b")
         nodes = _merge(nodes.join(groups.rows, "node", "left"), F.coalesce("group", "node"))
+    return nodes.drop("node")
 
 
 def _choose_groups(edges: DataFrame, seed: int) -> Lookup:
-    """For each linked `node`, the member of its closed neighbourhood with the lowest hash."""
-    a, b = (F.xxhash64(F.lit(seed), end) for end in "ab")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a <= b, F.col("a")).otherwise(F.col("b")).alias("group"),
-        F.least(a, b).alias("priority"),
-    )
-    chosen = offers.groupBy("node").agg(F.min_by("group", "priority").alias("group"))
+    """For each linked `node`, the `group` named by the nearby node with the lowest hash."""
+
+    def lowest_in_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_PER_SLICE):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(some))
+            hashes, first, ends = np.unique(np.r_[hash_a, hash_b], True, True)
+            nodes, ends = np.r_[a, b][first], ends.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "group": nodes[root], "hash": hashes[root]})
+
+    hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in "ab"))
+    offers = hashed.mapInArrow(lowest_in_slice, "node BIGINT, group BIGINT, hash BIGINT")
+    chosen = offers.groupBy("node").agg(F.min_by("group", "hash").alias("group"))
     return Lookup.computed(chosen, "node")
 
 
 def _simple_edges(links: DataFrame, one: str, other: str) -> DataFrame:
     """The distinct links between different nodes, as (a, b) with a < b."""
     ends = links.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return checkpoint(ends.where("a < b").distinct())
+    return stage(ends.where("a < b").distinct())
 
 
-def _merge(nodes: DataFrame, group) -> DataFrame:
+def _merge(nodes: DataFrame, group: Column) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in COUNTS]
     merged = nodes.groupBy(group).agg(F.min("component_id"), *totals)
     return merged.toDF("node", "component_id", *COUNTS)

@@ -26,24 +26,15 @@ def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def natural_anti_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows of `left` that no row of `right` equals in all shared columns."""
     columns = shared_columns(left, right)
-    in_both = _presence(left, right, columns).where("in_left AND in_right").select(*columns)
-    return Lookup.computed(in_both, *columns, nulls_match=True).join(left, "left_anti")
+    sides = _stacked(left, right, columns).groupBy(*columns)
+    in_both = sides.agg((F.min("_left") < F.max("_left")).alias("_both")).where("_both")
+    return Lookup.computed(in_both.drop("_both"), *columns, nulls_match=True).join(left, "left_anti")
 
 
 def mark_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Add `known`: whether each of the row's keys, taken alone, occurs in the other table.
-
-    Only the keys that the other table lacks are joined, as they are far fewer than those it has.
-    """
-
-    def unseen(key: str) -> Lookup:
-        missing = _presence(rows, known, [key]).where("NOT in_right")
-        marked = missing.select(key, F.lit(True).alias(f"_unseen_{key}"))
-        return Lookup.computed(marked, key, nulls_match=True)
-
-    marks = [f"_unseen_{key}" for key in keys]
-    joined = attach(rows, *run_each(rows.sparkSession, unseen, keys))
-    return joined.select(*rows.columns, F.coalesce(*marks).isNull().alias("known"))
+    """Add `known`: whether each of the row's keys, taken alone, occurs in the other table."""
+    checked = with_unanimous_bits(rows, _stacked(rows, known, keys), "_left", keys, "_unseen")
+    return checked.select(*rows.columns, (F.col("_unseen") == 0).alias("known"))
 
 
 def keep_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -51,11 +42,34 @@ def keep_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str] = PAI
     return mark_known_keys(rows, known, keys).where("known").drop("known")
 
 
-def _presence(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct value of `columns`, and on which sides it occurs."""
-    sides = left.select(*columns, F.lit(True).alias("_left")).unionByName(
-        right.select(*columns, F.lit(False).alias("_left"))
+def with_unanimous_bits(
+    rows: DataFrame, population: DataFrame, bits: str, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add the bits that all rows of `population` with the same value in one of `keys` have set.
+
+    If a bit means 'held out', this finds the rows whose user or movie is held out entirely. Only
+    such keys are joined, and they are far fewer than the others. The keys must be of one type.
+    """
+    one_key_per_row = ", ".join(f"{number}, `{key}`" for number, key in enumerate(keys))
+    unanimous = (
+        population.selectExpr(f"stack({len(keys)}, {one_key_per_row}) AS (_kind, _key)", bits)
+        .groupBy("_kind", "_key")
+        .agg(F.bit_and(bits).alias("_bits"))
+        .where("_bits != 0")
     )
-    return sides.groupBy(*columns).agg(
-        F.bool_or("_left").alias("in_left"), F.bool_or(~F.col("_left")).alias("in_right")
+    table = Lookup.computed(unanimous, "_key", nulls_match=True)
+    lookups = [
+        table.variant(
+            table.rows.where(f"_kind = {number}").drop("_kind").toDF(key, f"_bits_{number}"), key
+        )
+        for number, key in enumerate(keys)
+    ]
+    combined = " | ".join(f"zeroifnull(_bits_{number})" for number in range(len(keys)))
+    return attach(rows, *lookups).select(*rows.columns, F.expr(combined).alias(name))
+
+
+def _stacked(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of both tables, with 1 in `_left` for the rows of the first and else 0."""
+    return left.select(*columns, F.lit(1).alias("_left")).unionByName(
+        right.select(*columns, F.lit(0).alias("_left"))
     )

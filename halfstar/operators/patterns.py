@@ -29,10 +29,14 @@ def count_matches(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     )
     usable = indexed.where("valid").drop("valid")
     lengths = usable.agg(F.collect_set(F.length("anchor"))).first()[0]
-    starts = F.sequence(F.lit(1), F.greatest(F.length("text") - F.col("length") + 1, F.lit(1)))
-    substrings = F.transform(starts, lambda start: F.substring("text", start, F.col("length")))
-    offers = texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))).select(
-        "text", "n", F.explode(F.array_distinct(substrings)).alias("anchor")
+    last_start = F.length("text") - F.col("length") + 1
+    substrings = F.transform(
+        F.sequence(F.lit(1), last_start), lambda start: F.substring("text", start, F.col("length"))
+    )
+    offers = (
+        texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        .where(last_start >= 1)
+        .select("text", "n", F.explode(F.array_distinct(substrings)).alias("anchor"))
     )
     counts = (
         Lookup(usable, "anchor")

@@ -29,13 +29,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measure_bytes(rows: DataFrame) -> int:
     """The uncompressed size of a table of numbers, strings and arrays of numbers."""
-    width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
+    widths = [f"{8 * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
-            width += F.zeroifnull(F.octet_length(field.name) + 8)
+            widths.append(f"zeroifnull(octet_length(`{field.name}`) + 8)")
         elif isinstance(field.dataType, ArrayType):
-            width += F.zeroifnull(8 * F.array_size(field.name) + 16)
-    return rows.agg(F.sum(width)).first()[0] or 0
+            widths.append(f"zeroifnull(8 * array_size(`{field.name}`) + 16)")
+    return rows.selectExpr(f"zeroifnull(sum({' + '.join(widths)}))").first()[0]
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -75,12 +75,16 @@ class Lookup:
         """Whether the table's measured size is within the session's limit."""
         return measure_bytes(self.rows) <= broadcast_limit(self.rows.sparkSession)
 
+    def variant(self, rows: DataFrame, *keys: str) -> "Lookup":
+        """A lookup over rows that take no more room than this one's, and so need no measuring."""
+        other = Lookup(rows, *(keys or self.keys), nulls_match=self.nulls_match)
+        other.fits_broadcast = self.fits_broadcast
+        return other
+
     def renamed(self, names: dict[str, str]) -> "Lookup":
         """The same table under other column names, to be joined a second time."""
         keys = [names.get(key, key) for key in self.keys]
-        twin = Lookup(self.rows.withColumnsRenamed(names), *keys, nulls_match=self.nulls_match)
-        twin.fits_broadcast = self.fits_broadcast
-        return twin
+        return self.variant(self.rows.withColumnsRenamed(names), *keys)
 
     def join(self, facts: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
         """Join `facts`, as the left side, to the table. Their columns keep their order.
@@ -102,10 +106,8 @@ class Lookup:
 
     def _join(self, facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
         theirs = {key: f"_lookup_{key}" for key in keys}
-        condition = [
-            F.col(key).eqNullSafe(F.col(other)) if self.nulls_match else F.col(key) == F.col(other)
-            for key, other in theirs.items()
-        ]
+        equals = "<=>" if self.nulls_match else "="
+        condition = F.expr(" AND ".join(f"`{key}` {equals} `{theirs[key]}`" for key in keys))
         return facts.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 

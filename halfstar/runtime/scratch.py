@@ -44,7 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet. Suits rating-sized tables that are read by column."""
+    """Like `checkpoint`, but as Parquet. Suits rating-sized tables that are read by column.
+
+    Loops need it too. A checkpoint inherits the size estimate of its plan, and joining such tables
+    over and over makes those estimates numbers of millions of digits.
+    """
     path = f"{temporary_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

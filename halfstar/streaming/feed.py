@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.operators.events import complete_events
+from halfstar.runtime.scratch import checkpoint
 from halfstar.sources import schemas
 from halfstar.sources.outputs import Output
 
@@ -61,16 +62,13 @@ def apply_batches(
     `apply` must publish one version to `output`, with `batch` among its notes. Spark repeats the
     last batch after a failure, and that note tells whether it had already taken effect.
     """
+    published = Output(rows.sparkSession, output)
 
     def apply_once(batch_rows: DataFrame, number: int) -> None:
-        batch_rows.persist()
-        try:
-            # Reading the whole batch commits the stream's state, so even a repeat must be read.
-            batch_rows.count()
-            last = Output(batch_rows.sparkSession, output).latest()
-            if last is None or last.notes["batch"] < number:
-                apply(batch_rows, batch=number)
-        finally:
-            batch_rows.unpersist()
+        # Reading the whole batch commits the stream's state, so even a repeated one must be read.
+        batch_rows = checkpoint(batch_rows)
+        last = published.latest()
+        if last is None or last.notes["batch"] < number:
+            apply(batch_rows, batch=number)
 
     return schedule.writer(rows, output).outputMode("update").foreachBatch(apply_once).start()
