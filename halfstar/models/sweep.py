@@ -25,7 +25,6 @@ from halfstar.runtime.parallel import run_together
 
 TRAINING_PART = 0
 TEST_PART = 1
-SETTINGS = ("fold", "lam", "lam_u")
 
 
 @dataclass(frozen=True)
@@ -77,7 +76,7 @@ def movie_model_errors(train: DataFrame, test: DataFrame, lambdas: Sequence[floa
         .withColumn("mu", train.agg(F.avg("rating")).scalar())
     )
     errors = per_movie.select("*", _each(trials)).selectExpr(
-        *SETTINGS,
+        "trial",
         "n_test",
         "n_test * (test_variance + pow(test_mean - mu, 2)) AS sse_mean",
         "n_test * (test_variance + pow(test_mean - mu - (s - n * mu) / (greatest(n, 1) + lam), 2))"
@@ -97,7 +96,7 @@ def user_model_errors(train: DataFrame, test: DataFrame, trials: Sequence[Trial]
     after_movie = "left_0" if sweep.one_model_per_fold else _after_movie(0, "lam")
     residual = f"{after_movie} - user_sums[{model}] / (n_u_0 + lam_u)"
     errors = rows.select("*", _each(trials)).selectExpr(
-        *SETTINGS, "1 AS n_test", f"({residual}) * ({residual}) AS sse_user"
+        "trial", "1 AS n_test", f"({residual}) * ({residual}) AS sse_user"
     )
     return _sum_per_trial(errors, trials)
 
@@ -126,7 +125,7 @@ def full_model_errors(
     tests = " OR ".join(f"fold = {fold.label} AND ({fold.test})" for fold in sweep.folds)
     errors = (
         cells.select("*", _each(trials))
-        .groupBy("genres", *SETTINGS)
+        .groupBy("genres", "trial", "lam")
         .agg(
             F.expr(f"sum(if({trains}, n, 0)) AS n_train"),
             F.expr(f"sum(if({trains}, e[trial], 0)) AS train_e"),
@@ -136,7 +135,7 @@ def full_model_errors(
         )
         .withColumn("b_g", F.expr("train_e / (greatest(n_train, 1) + lam)"))
         .selectExpr(
-            *SETTINGS,
+            "trial",
             "n_train",
             "n_test",
             "sse_user",
@@ -233,7 +232,7 @@ def _after_movie(fold: int, lam: str) -> str:
 
 
 def _each(trials: Sequence[Trial]) -> Column:
-    """A generator of one row per trial, with its number in `trial` and its `SETTINGS`."""
+    """A generator of one row per trial, with its number `trial`, `fold`, `lam` and `lam_u`."""
     settings = _array(
         f"named_struct('trial', {number}, 'fold', {trial.fold.label},"
         f" 'lam', {_double(trial.lam)}, 'lam_u', {_double(trial.lam_u)})"
@@ -243,10 +242,12 @@ def _each(trials: Sequence[Trial]) -> Column:
 
 
 def _sum_per_trial(errors: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    """Add up all other columns by `SETTINGS`. A trial without any rows gets zeros."""
-    every_trial = errors.sparkSession.range(1, numPartitions=1).select(_each(trials)).drop("trial")
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in errors.columns if name not in SETTINGS]
-    return errors.unionByName(every_trial, allowMissingColumns=True).groupBy(*SETTINGS).agg(*sums)
+    """Each trial's settings and the sums of its columns, which are 0 if it has no rows."""
+    settings = errors.sparkSession.range(1, numPartitions=1).select(_each(trials))
+    kept = [F.max(name).alias(name) for name in settings.columns if name != "trial"]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in errors.columns if name != "trial"]
+    both = errors.unionByName(settings, allowMissingColumns=True)
+    return both.groupBy("trial").agg(*kept, *sums).drop("trial")
 
 
 def _double(value: float) -> str:

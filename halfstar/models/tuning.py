@@ -190,14 +190,21 @@ class ModelComparison:
 
 
 def compare_models(
-    train: DataFrame, holdout: DataFrame, movies: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
+    train: DataFrame,
+    holdout: DataFrame,
+    movies: DataFrame,
+    lambdas: Sequence[float] = LAMBDA_GRID,
+    repaired: bool = False,
 ) -> ModelComparison:
-    """Score all the models at every shrinkage value, and at 0, which is the plain model."""
+    """Score all the models at every shrinkage value, and at 0, which is the plain model.
+
+    Say `repaired` for a hold-out that is known to have no unseen keys, which saves a pass.
+    """
     lambdas = sorted({0.0, *lambdas})
 
     def without_users() -> list[list[Score]]:
-        errors = movie_model_errors(train, keep_known_keys(holdout, train), lambdas)
-        return _collect_curves(errors, "sse_mean", "sse_movie")
+        known = holdout if repaired else keep_known_keys(holdout, train)
+        return _collect_curves(movie_model_errors(train, known, lambdas), "sse_mean", "sse_movie")
 
     def with_users() -> list[list[Score]]:
         errors = _full_errors(train, holdout, movies, lambdas)

@@ -3,6 +3,7 @@
 from halfstar.queries._shared_sql import (
     DISTINCT_TOKENS_OR_NULL,
     EVENTS,
+    LOADED_RATINGS,
     RATED_DAY,
     TERMS,
     fit,
@@ -33,6 +34,8 @@ LEFT JOIN (FROM terms WHERE fold = 'old') earlier
     ON earlier.effect = later.effect AND earlier.effect_key IS NOT DISTINCT FROM later.effect_key
 """
 
+STREAM_LOAD_RATINGS = f"WITH {LOADED_RATINGS} SELECT * FROM loaded_ratings"
+
 STREAM_TOP_MOVIES = f"""
 WITH {EVENTS}, totals AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM events GROUP BY ALL)
 SELECT movie_id, CAST(rank() OVER (ORDER BY n * s DESC) AS INT) AS place, n, s, title

@@ -50,6 +50,11 @@ def sort_rows(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame):
+    """The physical plan as text. After an action it is the plan that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
