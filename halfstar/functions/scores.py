@@ -19,8 +19,12 @@ def clip_to_scale(prediction: Column) -> Column:
 
 
 def comparable(value: Column | str) -> Column:
-    """A sort key on which the order of floating-point additions cannot break a tie."""
-    return F.round(value, COMPARED_DECIMALS)
+    """The value to nine decimals, so that the order of additions cannot break a tie.
+
+    `round` would do the same through a decimal object per row. Adding zero turns -0.0 into 0.0.
+    """
+    scale = 10.0**COMPARED_DECIMALS
+    return F.rint((F.col(value) if isinstance(value, str) else value) * scale) / scale + 0.0
 
 
 def popularity(count: str = "n", total: str = "s") -> Column:

@@ -164,15 +164,18 @@ def user_effects(scored: DataFrame, lam: float) -> DataFrame:
     )
 
 
+def user_share_per_movie(ratings: DataFrame, users: Lookup) -> DataFrame:
+    """Each movie's `user_share`: the sum of the user effects over its ratings."""
+    return users.join(ratings).groupBy("movie_id").agg(F.sum("b_u").alias("user_share"))
+
+
 def _genre_effects(ratings: DataFrame, model: EffectModel) -> DataFrame:
     """Sum the residuals per movie first, so that no rating has to carry a genre list."""
-    user_shares = (
-        model.lookups[USER].join(ratings).groupBy("movie_id").agg(F.sum("b_u").alias("user_share"))
-    )
     # Shrinkage leaves exactly lam * b_i of a movie's total deviation from mu unexplained.
     residual = model.lam * F.col("b_i") - F.col("user_share")
     return (
-        user_shares.join(model.lookups[MOVIE].rows, "movie_id")
+        user_share_per_movie(ratings, model.lookups[USER])
+        .join(model.lookups[MOVIE].rows, "movie_id")
         .groupBy("genres")
         .agg((F.sum(residual) / (F.sum("n_i") + model.lam)).alias("b_g"), F.sum("n_i").alias("n_g"))
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_month
 from halfstar.functions.scores import rmse
-from halfstar.functions.titles import extract_release_year
 from halfstar.models.effects import DEFAULT_LAMBDA, EFFECTS, Effect, fit_effects
+from halfstar.operators.catalogue import split_release_year
 from halfstar.operators.skew import Lookup, attach
 from halfstar.runtime.scratch import checkpoint
 
@@ -22,25 +22,31 @@ def extended_scores(
     """The error after each of five effects, on the held-out ratings with a known user and movie.
 
     Rows without a year or a time form a group of their own, and an unseen group's effect is 0.
-    Both further effects are fitted from one small table of residual sums per year and month.
     """
     model = fit_effects(train, movies, lam)
-    years = Lookup(movies.select("movie_id", extract_release_year("title").alias("year_released")), "movie_id")
+    years = Lookup(split_release_year(movies).select("movie_id", "year_released"), "movie_id")
 
     def scored(ratings: DataFrame) -> DataFrame:
-        return model.score_known(years.join(ratings)).withColumn("rated_month", utc_month(F.col("rated_ts")))
-
-    keys = [effect.key for effect in FURTHER_EFFECTS]
-    cells = checkpoint(scored(train).groupBy(*keys).agg(F.count("*").alias("n"), F.sum("residual").alias("left")))
-    lookups = []
-    for effect in FURTHER_EFFECTS:
-        values = cells.groupBy(effect.key).agg((F.sum("left") / (F.sum("n") + lam)).alias(effect.value))
-        lookups.append(Lookup.computed(values, effect.key, nulls_match=True))
-        cells = lookups[-1].join(cells).withColumn("left", F.col("left") - F.col("n") * F.col(effect.value))
+        dated = years.join(ratings).withColumn("rated_month", utc_month(F.col("rated_ts")))
+        return model.score_known(dated)
 
+    lookups = _fit_further_effects(scored(train), lam)
     residual, steps = F.col("rating") - model.mu, []
     for step, effect in enumerate((*EFFECTS, *FURTHER_EFFECTS), 1):
         residual -= F.zeroifnull(effect.value)
         steps.append(F.struct(F.lit(step), F.lit(effect.name), rmse(residual)))
     errors = attach(scored(holdout), *lookups).agg(F.array(*steps).alias("steps"))
     return errors.select(F.inline("steps")).toDF("step", "effect", "rmse")
+
+
+def _fit_further_effects(scored: DataFrame, lam: float) -> list[Lookup]:
+    """Fit the effects in turn, all from one small table of residual sums per year and month."""
+    n, left = F.col("n"), F.col("left")
+    groups = scored.groupBy(*(effect.key for effect in FURTHER_EFFECTS))
+    cells = checkpoint(groups.agg(F.count("*").alias("n"), F.sum("residual").alias("left")))
+    lookups = []
+    for effect in FURTHER_EFFECTS:
+        values = cells.groupBy(effect.key).agg((F.sum(left) / (F.sum(n) + lam)).alias(effect.value))
+        lookups.append(Lookup.computed(values, effect.key, nulls_match=True))
+        cells = lookups[-1].join(cells).withColumn("left", left - n * F.col(effect.value))
+    return lookups

@@ -44,26 +44,22 @@ def recommend_by_factors(
         .repartition(shuffle_partitions(ratings.sparkSession), "user_id")
     )
     shelves = _shelves(candidates, users, model.rank)
-    levels = shelves.rows.groupBy("taste").agg(F.min("level").alias("bottom"), F.max("level").alias("top"))
-    lowest = F.greatest(_level(F.col("floor")), "bottom")
-    visits = (
-        Lookup.computed(levels, "taste")
-        .join(users, "inner")
-        .where(lowest <= F.col("top"))
-        .select(*users.columns, F.explode(F.sequence(lowest, "top")).alias("level"))
-    )
     contenders = (
-        shelves.join(visits, "inner")
+        shelves.join(_visits(users, shelves), "inner")
         .select(*PAIR, "floor", F.col("p")[0].alias("b_u"), model.appeal().alias("appeal"))
         .where(F.isnull("floor") | (F.col("appeal") >= F.col("floor")))
-        .join(ratings.select(*PAIR).distinct(), list(PAIR), "left_anti")
     )
-    picks = first_rows_per_group(contenders, ["user_id"], [comparable("appeal").desc(), "movie_id"], k)
+    shelved = Lookup.computed(shelves.rows.select("movie_id").distinct(), "movie_id")
+    rated = shelved.join(ratings.select(*PAIR), "left_semi").distinct()
+    unrated = contenders.join(rated, list(PAIR), "left_anti")
+    picks = first_rows_per_group(unrated, ["user_id"], [comparable("appeal").desc(), "movie_id"], k)
     prediction = clip_to_scale(model.mu + F.col("b_u") + F.col("appeal"))
     return picks.select("user_id", "place", "movie_id", prediction.alias("prediction"))
 
 
-def _with_floors(model: FactorModel, ratings: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _with_floors(
+    model: FactorModel, ratings: DataFrame, candidates: DataFrame, k: int
+) -> DataFrame:
     """The users with their `floor`, which is null for those who rated nearly the whole short list.
 
     If a user rated r of the listed movies, at least k of their best k + r there are unrated.
@@ -85,7 +81,8 @@ def _with_floors(model: FactorModel, ratings: DataFrame, candidates: DataFrame,
     rated = ratings.where(F.col("movie_id").isin([movie.movie_id for movie in listed]))
     overlaps = rated.groupBy("user_id").agg(F.count_distinct("movie_id").alias("rated"))
     floor = nth_best_appeal("p", F.zeroifnull("rated") + k) - MARGIN
-    return model.users.rows.join(overlaps, "user_id", "left").select("user_id", "p", floor.alias("floor"))
+    users = model.users.rows.join(overlaps, "user_id", "left")
+    return users.select("user_id", "p", floor.alias("floor"))
 
 
 def _shelves(candidates: DataFrame, users: DataFrame, rank: int) -> Lookup:
@@ -105,6 +102,18 @@ def _shelves(candidates: DataFrame, users: DataFrame, rank: int) -> Lookup:
     return Lookup.computed(shelved, "taste", "level")
 
 
+def _visits(users: DataFrame, shelves: Lookup) -> DataFrame:
+    """Each user once for every `level` from that of their floor to the top of their shelves."""
+    extent = F.min("level").alias("bottom"), F.max("level").alias("top")
+    first = F.greatest(_level(F.col("floor")), "bottom")
+    return (
+        Lookup.computed(shelves.rows.groupBy("taste").agg(*extent), "taste")
+        .join(users, "inner")
+        .where(first <= F.col("top"))
+        .select(*users.columns, F.explode(F.sequence(first, "top")).alias("level"))
+    )
+
+
 def _length(vector: str, rank: int) -> Column:
     return F.sqrt(F.expr(" + ".join(f"{vector}[{j}] * {vector}[{j}]" for j in range(1, rank + 1))))
 

@@ -1,12 +1,14 @@
 """The additive model fitted to convergence.
 
 The one-pass fit never revisits an effect, so it only approximates the minimum of
-sum((rating - mu - b_i - b_u - b_g)^2) + lam * sum(b^2). This fit alternates between two blocks,
-each solved exactly given the other: the users, and the movies together with their genre lists.
-Movies are nested in genre lists, and updating those two in turn would converge very slowly.
+sum((rating - mu - b_i - b_u - b_g)^2) + lam * sum(b^2). Two parts of that problem have closed
+solutions: the users given the rest, and the movies with their genre lists given the users. The
+latter needs only each movie's target, its sum of rating - mu - b_u, so the targets are what is
+iterated on. Simply alternating between the two parts crawls when one user has most ratings of a
+movie; conjugate gradients cost the same two passes per iteration and do not.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import (
@@ -17,53 +19,73 @@ from halfstar.models.effects import (
     EffectModel,
     fit_movie_effects,
     user_effects,
+    user_share_per_movie,
 )
+from halfstar.operators.gradients import Progress, conjugate_gradients
 from halfstar.operators.skew import Lookup
-from halfstar.runtime.scratch import checkpoint, stage
+from halfstar.runtime.scratch import checkpoint
 
 
 def fit_joint_effects(
-    ratings: DataFrame,
-    movies: DataFrame,
-    lam: float = DEFAULT_LAMBDA,
-    tolerance: float = 0.005,
-    max_iterations: int = 500,
+    ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA, tolerance: float = 0.005
 ) -> EffectModel:
     """Iterate until no effect is further than `tolerance` from its best value given the others."""
     if lam <= 0:
         raise ValueError("The penalty must be positive for the effects to be unique.")
-    start = fit_movie_effects(ratings, 0, movies)
-    listed = start.lookups[MOVIE].rows
-    # A movie's `target` is its sum of rating - mu - b_u: what its own and its genres' effect explain.
-    targets = listed.where("n_i > 0").selectExpr("movie_id", "genres", "n_i", "n_i * b_i AS target")
-    for _ in range(max_iterations):
-        solved, genres = _solve_movies_and_genres(targets, lam)
-        offsets = Lookup(solved.selectExpr("movie_id", "b_i + b_g AS offset"), "movie_id")
-        residual = F.col("rating") - start.mu - F.col("offset")
-        users = USER.lookup(checkpoint(user_effects(offsets.join(ratings).withColumn("residual", residual), lam)))
-        per_movie = users.join(ratings).groupBy("movie_id")
-        updated = per_movie.agg(F.sum(F.col("rating") - start.mu - F.col("b_u")).alias("target"))
-        compared = stage(updated.join(targets.withColumnRenamed("target", "before"), "movie_id"))
-        if _largest_pending_move(compared, lam) <= tolerance:
-            effects = listed.drop("b_i").join(solved.select("movie_id", "b_i"), "movie_id", "left")
-            lookups = {MOVIE: MOVIE.lookup(effects), USER: users, GENRES: genres}
-            return EffectModel(start.mu, start.n, float(lam), lookups)
-        targets = compared.drop("before")
-    raise RuntimeError(f"The effects did not converge in {max_iterations} iterations.")
+    plain = fit_movie_effects(ratings, 0, movies)
+    listed = plain.lookups[MOVIE].rows
+    centred = F.col("rating") - plain.mu
 
+    def fit_users(rows: DataFrame, residual: Column) -> Lookup:
+        return USER.lookup(checkpoint(user_effects(rows.withColumn("residual", residual), lam)))
 
-def _solve_movies_and_genres(targets: DataFrame, lam: float) -> tuple[DataFrame, Lookup]:
-    """The exact minimum over b_i and b_g, from substituting b_i into the equation of b_g."""
-    n, target = F.col("n_i"), F.col("target")
-    b_g = F.sum(target / (n + lam)) / (F.sum(n / (n + lam)) + 1)
-    genres = GENRES.lookup(checkpoint(targets.groupBy("genres").agg(b_g.alias("b_g"), F.sum(n).alias("n_g"))))
-    return genres.join(targets).withColumn("b_i", (target - n * F.col("b_g")) / (n + lam)), genres
+    def with_offsets(solved: DataFrame) -> DataFrame:
+        return Lookup(solved.select("movie_id", "offset"), "movie_id").join(ratings)
 
+    def multiply(state: DataFrame) -> DataFrame:
+        solved, _ = _solve_movies_and_genres(state, F.col("direction"), lam)
+        echo = user_share_per_movie(ratings, fit_users(with_offsets(solved), F.col("offset")))
+        added = ["offset AS step", "direction - user_share AS image"]
+        return solved.join(echo, "movie_id").selectExpr(*state.columns, *added)
 
-def _largest_pending_move(compared: DataFrame, lam: float) -> float:
-    """How far the new user effects have pushed any movie or genre effect from its best value."""
-    n, change = F.col("n_i"), F.col("target") - F.col("before")
-    moves = compared.groupBy("genres").agg(
-        F.greatest(F.max(F.abs(change) / (n + lam)), F.abs(F.sum(change)) / (F.sum(n) + lam)).alias("move")
+    shares = user_share_per_movie(ratings, fit_users(ratings, centred))
+    start = listed.join(shares, "movie_id").selectExpr(
+        "movie_id", "genres", "n_i", "0D AS solution", "n_i * b_i - user_share AS residual"
     )
-    return moves.agg(F.zeroifnull(F.max("move"))).first()[0]
+    targets = conjugate_gradients(
+        checkpoint(start), multiply, lambda state: _progress(state, lam), tolerance
+    )
+    solved, genres = _solve_movies_and_genres(targets, F.col("solution"), lam)
+    users = fit_users(with_offsets(solved), centred - F.col("offset"))
+    effects = listed.drop("b_i").join(solved.select("movie_id", "b_i"), "movie_id", "left")
+    lookups = {MOVIE: MOVIE.lookup(effects), USER: users, GENRES: genres}
+    return EffectModel(plain.mu, plain.n, float(lam), lookups)
+
+
+def _solve_movies_and_genres(
+    per_movie: DataFrame, target: Column, lam: float
+) -> tuple[DataFrame, Lookup]:
+    """The movies with `b_i` and `offset` (b_i + b_g), and the genre effects, for given targets."""
+    n = F.col("n_i")
+    per_list = per_movie.groupBy("genres").agg(
+        _genre_effect(target, lam).alias("b_g"), F.sum(n).alias("n_g")
+    )
+    genres = GENRES.lookup(checkpoint(per_list))
+    b_i = (target - n * F.col("b_g")) / (n + lam)
+    return genres.join(per_movie).withColumns({"b_i": b_i, "offset": b_i + F.col("b_g")}), genres
+
+
+def _genre_effect(target: Column, lam: float) -> Column:
+    """Aggregate: the equation of b_g, after substituting the equations of its movies' b_i."""
+    n = F.col("n_i")
+    return F.sum(target / (n + lam)) / (F.sum(n / (n + lam)) + 1)
+
+
+def _progress(state: DataFrame, lam: float) -> Progress:
+    """The gap is the furthest that any movie or genre effect is from its own best value."""
+    n, residual = F.col("n_i"), F.col("residual")
+    move = residual / (n + lam)
+    energy = F.sum(residual * move) + lam * _genre_effect(residual, lam) * F.sum(move)
+    gap = F.greatest(F.max(F.abs(move)), F.abs(F.sum(residual)) / (F.sum(n) + lam))
+    per_list = state.groupBy("genres").agg(energy.alias("energy"), gap.alias("gap"))
+    return Progress(*per_list.agg(F.sum("energy"), F.zeroifnull(F.max("gap"))).first())

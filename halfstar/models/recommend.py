@@ -44,7 +44,9 @@ def recommendation_quality(
     """
     spark = train.sparkSession
     totals, liked = run_together(
-        spark, lambda: checkpoint(movie_totals(train)), lambda: checkpoint(_newly_liked(train, holdout))
+        spark,
+        lambda: checkpoint(movie_totals(train)),
+        lambda: checkpoint(_newly_liked(train, holdout)),
     )
     per_user = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
     users = checkpoint(per_user.join(train.select("user_id").distinct(), "user_id", "left_semi"))
@@ -73,16 +75,18 @@ def user_genre_affinity(model: EffectModel, ratings: DataFrame, movies: DataFram
 
     The user's effect is taken off the sums instead of the rows, so no rating is joined by user.
     """
-    listed = model.table(MOVIE).join(movies.select("movie_id", "genres"), "movie_id")
-    sums = (
-        Lookup.computed(listed, "movie_id")
-        .join(ratings, "inner")
-        .withColumn("genre", F.explode(distinct_genre_tokens("genres")))
+    tokens = movies.select("movie_id", distinct_genre_tokens("genres").alias("tokens"))
+    listed = Lookup.computed(model.table(MOVIE).join(tokens, "movie_id"), "movie_id")
+    after_movie = F.col("rating") - model.mu - F.col("b_i")
+    affinity = (F.col("total") - F.col("n") * F.col("b_u")) / (F.col("n") + model.lam)
+    return (
+        listed.join(ratings, "inner")
+        .withColumn("genre", F.explode("tokens"))
         .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n"), F.sum(F.col("rating") - model.mu - F.col("b_i")).alias("total"))
+        .agg(F.count("*").alias("n"), F.sum(after_movie).alias("total"))
+        .join(model.table(USER), "user_id")
+        .select("user_id", "genre", "n", affinity.alias("affinity"))
     )
-    affinity = (F.col("total") - F.col("n") * F.col("b_u")) / (F.col("n") + model.lam)
-    return sums.join(model.table(USER), "user_id").select("user_id", "genre", "n", affinity.alias("affinity"))
 
 
 def _newly_liked(train: DataFrame, holdout: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,9 @@ def kfold_lambda_curve(
     return error_curve(pooled, "sse")
 
 
-def yearly_backtest(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+def yearly_backtest(
+    ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA
+) -> DataFrame:
     """For each year but the first, the error on its ratings of a fit on all earlier years."""
     spark = ratings.sparkSession
     dated = ratings.withColumn("part", utc_year(F.col("rated_ts"))).where(F.isnotnull("part"))
@@ -56,8 +59,8 @@ def yearly_backtest(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_
     trials = [Trial(lam, lam, Fold(year, f"part < {year}", f"part = {year}")) for year in years[1:]]
     if not trials:
         return literal_frame(spark, [], "test_year INT, n_train BIGINT, n_test BIGINT, rmse DOUBLE")
-    passes = [trials[at : at + YEARS_PER_PASS] for at in range(0, len(trials), YEARS_PER_PASS)]
-    errors = append_rows(run_each(spark, lambda some: full_model_errors(dated, movies, some), passes))
+    passes = batched(trials, YEARS_PER_PASS)
+    errors = append_rows(run_each(spark, partial(full_model_errors, dated, movies), passes))
     return errors.select(
         F.col("fold").alias("test_year"),
         "n_train",
@@ -102,8 +105,8 @@ def bootstrap_rmse_interval(
         .select("size", "sq_error", F.xxhash64(F.lit(seed), *PAIR, "rating", "copy").alias("unit"))
         .repartition(shuffle_partitions(scored.sparkSession), "unit")
     )
-    is_original = F.col("resample") == 0
-    weight = F.when(is_original, F.col("size")).otherwise(_poisson(F.col("size"), "unit", "resample"))
+    is_original, size = F.col("resample") == 0, F.col("size")
+    weight = F.when(is_original, size).otherwise(_poisson(size, "unit", "resample"))
     errors = (
         units.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("weight", weight)

@@ -132,7 +132,12 @@ def refine_lambda(
 
 def error_curve(errors: DataFrame, summed: str, settings: Sequence[str] = ("lam",)) -> DataFrame:
     """Turn a column of summed squared errors into `rmse`, and flag the best of the settings."""
-    curve = errors.select(*settings, rmse_from_totals(summed, "n_test").alias("rmse"))
+    error = rmse_from_totals(summed, "n_test").alias("rmse")
+    return flag_best(errors.select(*settings, error), settings)
+
+
+def flag_best(curve: DataFrame, settings: Sequence[str]) -> DataFrame:
+    """Add `is_best` for the lowest non-null `rmse`. The smallest settings win a tie."""
     return flag_lowest(curve, F.when(F.isnotnull("rmse"), F.struct("rmse", *settings)), "is_best")
 
 
@@ -159,7 +164,8 @@ class ModelComparison:
             for effect, curve in self.curves.items()
             for point in curve
         ]
-        return literal_frame(self.spark, rows, "method STRING, lam DOUBLE, rmse DOUBLE, is_best BOOLEAN")
+        schema = "method STRING, lam DOUBLE, rmse DOUBLE, is_best BOOLEAN"
+        return literal_frame(self.spark, rows, schema)
 
     def tuned_models(self) -> DataFrame:
         """The best point of each curve: (method, lam, rmse)."""
@@ -169,7 +175,8 @@ class ModelComparison:
     def gains(self) -> DataFrame:
         """By what percentage each effect, and then shrinkage, lowers the error."""
         additions = [*(effect.name for effect in EFFECTS), "shrinkage"]
-        errors = [self.mean_rmse, *(self.plain(each).rmse for each in EFFECTS), self.best(GENRES).rmse]
+        plain = [self.plain(effect).rmse for effect in EFFECTS]
+        errors = [self.mean_rmse, *plain, self.best(GENRES).rmse]
         rows = [
             (addition, before, after, 100 * (before - after) / before if before else None)
             for addition, (before, after) in zip(additions, pairwise(errors))
@@ -224,6 +231,6 @@ def _full_errors(
 
 def _collect_curves(errors: DataFrame, *summed: str) -> list[list[Score]]:
     """One curve, by ascending `lam`, for each named column of summed squared errors."""
-    points = errors.select("lam", *(rmse_from_totals(name, "n_test").alias(name) for name in summed))
-    rows = sorted(points.collect(), key=lambda row: row.lam)
+    columns = [rmse_from_totals(name, "n_test").alias(name) for name in summed]
+    rows = sorted(errors.select("lam", *columns).collect(), key=lambda row: row.lam)
     return [[Score(row.lam, row[name]) for row in rows] for name in summed]

@@ -28,6 +28,12 @@ def explode_genres(rows: DataFrame) -> DataFrame:
     return rows.withColumn("genre", F.explode_outer(genre_tokens("genres"))).drop("genres")
 
 
+def rating_genre_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """`explode_genres` for ratings. Each list is split once per movie instead of per rating."""
+    tokens = movies.select("movie_id", genre_tokens("genres").alias("genre"))
+    return enrich_ratings(ratings, tokens).withColumn("genre", F.explode_outer("genre"))
+
+
 def with_short_title(few_rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the title without its year to a top list or a per-movie table."""
     return few_rows.join(split_release_year(movies).select("movie_id", "title"), "movie_id", "left")

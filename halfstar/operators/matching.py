@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.skew import Lookup, attach
-from halfstar.runtime.parallel import run_each
 from halfstar.sources.schemas import PAIR
 
 
@@ -28,7 +27,8 @@ def natural_anti_join(left: DataFrame, right: DataFrame) -> DataFrame:
     columns = shared_columns(left, right)
     sides = _stacked(left, right, columns).groupBy(*columns)
     in_both = sides.agg((F.min("_left") < F.max("_left")).alias("_both")).where("_both")
-    return Lookup.computed(in_both.drop("_both"), *columns, nulls_match=True).join(left, "left_anti")
+    matched = Lookup.computed(in_both.drop("_both"), *columns, nulls_match=True)
+    return matched.join(left, "left_anti")
 
 
 def mark_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:

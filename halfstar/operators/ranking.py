@@ -56,14 +56,16 @@ def with_position(rows: DataFrame, order: Order, name: str, weight: str | None =
     each range starts where the earlier ones end. Only one total per range is collected.
     """
     size = F.col(weight) if weight else F.lit(1)
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranged = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id()))
     totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(size)).collect()))
     starts = literal_frame(
         rows.sparkSession,
         zip(totals, accumulate(totals.values(), initial=1)),
         "_range INT, _start BIGINT",
     )
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within_range = Window.partitionBy("_range").orderBy(*order)
+    earlier = within_range.rowsBetween(Window.unboundedPreceding, -1)
     position = F.col("_start") + F.zeroifnull(F.sum(size).over(earlier))
     return ranged.join(F.broadcast(starts), "_range").select(*rows.columns, position.alias(name))
 
@@ -71,7 +73,8 @@ def with_position(rows: DataFrame, order: Order, name: str, weight: str | None =
 def rank_lookup(rows: DataFrame, score: str, name: str) -> Lookup:
     """For each value of the column `score`, 1 plus the number of rows with a greater value."""
     levels = rows.groupBy(score).agg(F.count("*").alias("_rows"))
-    return Lookup.computed(with_position(levels, [F.desc(score)], name, "_rows").drop("_rows"), score)
+    ranks = with_position(levels, [F.desc(score)], name, weight="_rows")
+    return Lookup.computed(ranks.drop("_rows"), score)
 
 
 def flag_lowest(rows: DataFrame, key: Column, name: str) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from halfstar.runtime.parallel import shuffle_partitions
 from halfstar.runtime.scratch import checkpoint
@@ -28,13 +27,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of a table of numbers, strings and arrays of numbers."""
+    """The uncompressed size of a table of numbers, strings and arrays of either."""
     widths = [f"{8 * (len(rows.columns) + 1)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            widths.append(f"zeroifnull(octet_length(`{field.name}`) + 8)")
-        elif isinstance(field.dataType, ArrayType):
-            widths.append(f"zeroifnull(8 * array_size(`{field.name}`) + 16)")
+    for name, data_type in rows.dtypes:
+        if data_type.startswith("array"):
+            widths.append(f"zeroifnull(8 * array_size(`{name}`) + 16)")
+        if data_type in ("string", "array<string>"):
+            widths.append(f"octet_length(concat_ws('', `{name}`)) + 8")
     return rows.selectExpr(f"zeroifnull(sum({' + '.join(widths)}))").first()[0]
 
 
@@ -76,7 +75,7 @@ class Lookup:
         return measure_bytes(self.rows) <= broadcast_limit(self.rows.sparkSession)
 
     def variant(self, rows: DataFrame, *keys: str) -> "Lookup":
-        """A lookup over rows that take no more room than this one's, and so need no measuring."""
+        """A lookup over rows of about this one's size or less, which saves measuring them."""
         other = Lookup(rows, *(keys or self.keys), nulls_match=self.nulls_match)
         other.fits_broadcast = self.fits_broadcast
         return other

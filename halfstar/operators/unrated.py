@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from halfstar.operators.ranking import Order, first_rows, first_rows_per_group, with_position
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import checkpoint
+from halfstar.sources.schemas import PAIR
 
 # How many of the best movies a user may have rated before the whole ranking is needed.
 HEAD_SLACK = 1_000
 
 
-def first_unrated(users: DataFrame, rated: DataFrame, movies: DataFrame, order: Order, k: int) -> DataFrame:
+def first_unrated(
+    users: DataFrame, rated: DataFrame, movies: DataFrame, order: Order, k: int
+) -> DataFrame:
     """For each of the distinct `users`, the first `k` of `movies` without a row in `rated`.
 
     Returns `place` and the columns of `users` and `movies`. Users are never paired with all movies.
@@ -19,10 +22,12 @@ def first_unrated(users: DataFrame, rated: DataFrame, movies: DataFrame, order:
     head from the gaps between their own movies in the whole ranking.
     """
     length = k + HEAD_SLACK
-    head = F.broadcast(checkpoint(first_rows(movies, order, length).withColumnRenamed("place", "position")))
-    seen = rated.join(head, "movie_id").groupBy("user_id").agg(F.collect_set("position").alias("seen"))
-    nothing = F.array().cast("array<int>")
-    per_user = checkpoint(users.join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", nothing)))
+    leading = first_rows(movies, order, length).withColumnRenamed("place", "position")
+    head = F.broadcast(checkpoint(leading))
+    hits = rated.select(*PAIR).join(head, "movie_id")
+    seen = hits.groupBy("user_id").agg(F.collect_set("position").alias("seen"))
+    seen_or_none = F.coalesce("seen", F.array().cast("array<int>"))
+    per_user = checkpoint(users.join(seen, "user_id", "left").withColumn("seen", seen_or_none))
     reach = F.size("seen") + k
     free = F.slice(F.array_except(F.sequence(F.lit(1), reach), "seen"), 1, k)
     picks = (
@@ -38,11 +43,13 @@ def first_unrated(users: DataFrame, rated: DataFrame, movies: DataFrame, order:
     return picks.unionByName(deep_picks.join(deep_users, "user_id").select(*picks.columns))
 
 
-def _from_gaps(users: DataFrame, rated: DataFrame, movies: DataFrame, order: Order, k: int) -> DataFrame:
+def _from_gaps(
+    users: DataFrame, rated: DataFrame, movies: DataFrame, order: Order, k: int
+) -> DataFrame:
     """Each of a user's first `k` free positions is at most `k` after the start or a rated one."""
     ranking = checkpoint(with_position(movies, order, "position"))
-    theirs = Lookup(users, "user_id").join(rated.select("user_id", "movie_id"), "left_semi").distinct()
-    taken = Lookup(ranking.select("movie_id", "position"), "movie_id").join(checkpoint(theirs), "inner")
+    theirs = checkpoint(Lookup(users, "user_id").join(rated.select(*PAIR), "left_semi").distinct())
+    taken = Lookup(ranking.select("movie_id", "position"), "movie_id").join(theirs, "inner")
     marks = taken.select("user_id", "position").unionByName(users.withColumn("position", F.lit(0)))
     free = (
         marks.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(k))))

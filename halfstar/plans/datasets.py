@@ -19,12 +19,13 @@ def prepare_datasets(
     The loaded tables and their quarantines go to the subfolders `ratings` and `movies`, the two
     sets to `sets`. The catalogue is attached last, so the split moves no text.
     """
-    (dev, validation), movies = run_together(
+    loaded_ratings, loaded_movies = run_together(
         spark,
-        lambda: two_way_split(load_ratings(spark, rating_files, f"{output}/ratings").read("ratings"), seed),
-        lambda: load_movies(spark, movie_files, f"{output}/movies").read("movies"),
+        lambda: load_ratings(spark, rating_files, f"{output}/ratings"),
+        lambda: load_movies(spark, movie_files, f"{output}/movies"),
     )
-    catalogue = Lookup(movies, "movie_id")
+    dev, validation = two_way_split(loaded_ratings.read("ratings"), seed)
+    catalogue = Lookup(loaded_movies.read("movies"), "movie_id")
     sets = {"dev": catalogue.join(dev), "validation": catalogue.join(validation)}
     return Output(spark, f"{output}/sets").publish(sets)
 

@@ -14,7 +14,9 @@ from halfstar.runtime.scratch import checkpoint
 from halfstar.sources.outputs import Output, Version
 
 
-def publish_exploration(ratings: DataFrame, movies: DataFrame, output: str, **notes: Any) -> Version:
+def publish_exploration(
+    ratings: DataFrame, movies: DataFrame, output: str, **notes: Any
+) -> Version:
     """Publish every table of the exploration report as one version.
 
     Apart from the preview and the profile, all are derived from two shared summaries.

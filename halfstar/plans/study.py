@@ -59,15 +59,16 @@ def run_study(
         lambda: stage("movies", movie_state, partial(load_movies, spark, movie_files)),
     )
     ratings, movies = loaded_ratings.read("ratings"), loaded_movies.read("movies")
-    split = read_split(stage("sets", [*rating_state, seed], partial(publish_split, ratings, seed=seed)))
+    sets = stage("sets", [*rating_state, seed], partial(publish_split, ratings, seed=seed))
+    train, test, _ = split = read_split(sets)
 
     state = [*rating_state, *movie_state, seed]
-    dev = split.train.unionByName(split.test)
+    dev = train.unionByName(test)
     results, *_ = run_together(
         spark,
         lambda: stage("model", [*state, *lambdas], partial(_publish_model, split, movies, lambdas)),
         lambda: stage("exploration", state, partial(publish_exploration, dev, movies)),
-        lambda: stage("diagnostics", state, partial(publish_diagnostics, split.train, split.test, movies)),
+        lambda: stage("diagnostics", state, partial(publish_diagnostics, train, test, movies)),
     )
     return results
 

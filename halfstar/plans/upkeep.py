@@ -30,8 +30,9 @@ def merge_feed(feed: DataFrame, folder: str) -> None:
     """
     table = KeyedTable(feed.sparkSession, folder, PAIR)
     offers = Lookup.computed(latest_per_pair(complete_events(feed), "event_id", "rating"), *PAIR)
-    contested = offers.join(table.read(), "left_semi").select(*PAIR, recency("event_id").alias("held"))
-    wins = F.isnull("held") | (recency("event_id") > F.col("held"))
+    precedence = recency("event_id")
+    contested = offers.join(table.read(), "left_semi").select(*PAIR, precedence.alias("held"))
+    wins = F.isnull("held") | (precedence > F.col("held"))
     table.upsert(offers.rows.join(contested, list(PAIR), "left").where(wins).drop("held"))
 
 

@@ -1,5 +1,7 @@
 """Looking into fitted effects and their errors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import DEFAULT_LAMBDA, fit_effects, fit_movie_effects
@@ -19,7 +21,8 @@ def effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten held-out ratings that lie furthest from their movie's mean training rating."""
     train, holdout, movies = read_tables(spark, data_dir, "ratings", "probe_ratings", "movies")
-    scored = fit_movie_effects(train, lam=0).score_known(keep_known_keys(holdout, train, ["user_id"]))
+    of_known_users = keep_known_keys(holdout, train, ["user_id"])
+    scored = fit_movie_effects(train, lam=0).score_known(of_known_users)
     return diagnostics.largest_residuals(scored, movies)
 
 
@@ -37,7 +40,7 @@ def shrunk_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error without and with shrinkage, by the movie's or the user's rating count."""
     train, holdout, movies = read_tables(spark, data_dir, "ratings", "probe_ratings", "movies")
-    plain, shrunk = run_each(spark, lambda lam: fit_effects(train, movies, lam), [0, DEFAULT_LAMBDA])
+    plain, shrunk = run_each(spark, partial(fit_effects, train, movies), [0, DEFAULT_LAMBDA])
     return diagnostics.error_by_support(holdout, plain, shrunk)
 
 

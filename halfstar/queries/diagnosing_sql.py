@@ -35,7 +35,8 @@ SELECT side,
        CAST(row_number() OVER (PARTITION BY side ORDER BY direction * round(b_i, 9), movie_id)
             AS INT) AS place,
        movie_id, {SHORT_TITLE} AS title, b_i, n_i AS n
-FROM bi LEFT JOIN movies USING (movie_id), (VALUES ('best', -1), ('worst', 1)) sides(side, direction)
+FROM bi LEFT JOIN movies USING (movie_id),
+     (VALUES ('best', -1), ('worst', 1)) sides(side, direction)
 QUALIFY place <= 10
 """
 

@@ -10,7 +10,7 @@ from halfstar.plans.study import run_study
 from halfstar.queries._shared import scored_holdout
 from halfstar.runtime.scratch import output_folder
 from halfstar.sources.outputs import Output
-from halfstar.sources.tables import export_files, read_tables
+from halfstar.sources.tables import EXPORTS, export_files, read_tables
 
 HOLDOUT = ("ratings", "probe_ratings")
 
@@ -101,5 +101,5 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output: str | None = N
 def run_full_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every stage of the study on the raw exports, and return the written results table."""
     folder = output_folder(spark, output)
-    files = [export_files(spark, data_dir, name, folder) for name in ("rating_lines", "movie_lines")]
+    files = [export_files(spark, data_dir, name, folder) for name in EXPORTS]
     return run_study(spark, *files, folder).read("results")

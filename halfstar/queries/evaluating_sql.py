@@ -117,7 +117,8 @@ dated AS (
     SELECT *, sum(if(trains, residual, 0)) OVER w / (sum(CAST(trains AS INT)) OVER w + 2) AS b_y
     FROM dated WINDOW w AS (PARTITION BY released)
 ), with_month AS (
-    SELECT *, sum(if(trains, residual - b_y, 0)) OVER w / (sum(CAST(trains AS INT)) OVER w + 2) AS b_t
+    SELECT *,
+           sum(if(trains, residual - b_y, 0)) OVER w / (sum(CAST(trains AS INT)) OVER w + 2) AS b_t
     FROM with_year WINDOW w AS (PARTITION BY rated)
 ), tested AS (FROM with_month WHERE NOT trains)
 SELECT 1 AS step, 'movie' AS effect, sqrt(avg((rating - mu - b_i) ** 2)) AS rmse FROM tested

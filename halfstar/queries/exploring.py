@@ -23,8 +23,7 @@ def split_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per rating and listed genre."""
-    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return catalogue.explode_genres(catalogue.enrich_ratings(ratings, movies.drop("title")))
+    return catalogue.rating_genre_rows(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,8 @@ def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls and an example for each column of the ratings with their catalogue columns."""
-    return exploration.profile_ratings(read_table(spark, data_dir, "ratings"), _rated(spark, data_dir))
+    ratings = read_table(spark, data_dir, "ratings")
+    return exploration.profile_ratings(ratings, _rated(spark, data_dir))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies with the highest rating count times rating sum, and any that tie with them."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return catalogue.with_short_title(exploration.top_movies(catalogue.movie_totals(ratings)), movies)
+    top = exploration.top_movies(catalogue.movie_totals(ratings))
+    return catalogue.with_short_title(top, movies)
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def genre_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logarithmic histograms of the ratings per movie and per user."""
-    return exploration.activity_histograms(exploration.activity(read_table(spark, data_dir, "ratings")))
+    ratings = read_table(spark, data_dir, "ratings")
+    return exploration.activity_histograms(exploration.activity(ratings))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

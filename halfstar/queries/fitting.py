@@ -58,7 +58,8 @@ def joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune, fit and save the full model, and return its terms as read back."""
     folder = output_folder(spark, output)
-    training.train_model(*read_tables(spark, data_dir, "ratings", "probe_ratings", "movies"), folder)
+    train, holdout, movies = read_tables(spark, data_dir, "ratings", "probe_ratings", "movies")
+    training.train_model(train, holdout, movies, folder)
     model = training.load_model(spark, folder)
     return model.listing().withColumn("lam", F.lit(model.lam))
 

@@ -78,7 +78,8 @@ residuals AS (
     GROUP BY ALL HAVING count(*) >= 10
 ), neighbours AS (
     FROM pairs WHERE round(similarity, 9) > 0
-    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, other) <= 40
+    QUALIFY row_number() OVER (PARTITION BY movie_id
+                               ORDER BY round(similarity, 9) DESC, other) <= 40
 ), corrections AS (
     SELECT p.user_id, p.movie_id, count(*) AS n,
            sum(similarity * e) / (sum(similarity) + 0.2) AS correction

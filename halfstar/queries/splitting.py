@@ -6,7 +6,7 @@ from halfstar.operators import draw, holdout, matching
 from halfstar.operators.strata import describe_strata
 from halfstar.plans import datasets
 from halfstar.runtime.scratch import output_folder
-from halfstar.sources.tables import export_files, read_table, read_tables
+from halfstar.sources.tables import EXPORTS, export_files, read_table, read_tables
 
 
 def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +22,14 @@ def stratified_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_way_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the train, test and validation sets, and return every rating with its set."""
     ratings = read_table(spark, data_dir, "ratings")
-    return holdout.label_sets(datasets.publish_split(ratings, output_folder(spark, output)).tables())
+    sets = datasets.publish_split(ratings, output_folder(spark, output))
+    return holdout.label_sets(sets.tables())
 
 
 def prepare_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the raw exports to written dev and validation sets with titles and genres."""
     folder = output_folder(spark, output)
-    files = [export_files(spark, data_dir, name, folder) for name in ("rating_lines", "movie_lines")]
+    files = [export_files(spark, data_dir, name, folder) for name in EXPORTS]
     return holdout.label_sets(datasets.prepare_datasets(spark, *files, folder).tables())
 
 

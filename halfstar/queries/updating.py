@@ -1,7 +1,7 @@
 """Following the rating feed, in one batch or as a stream.
 
 The streams work off what has arrived, stop, and return their table. Called again with the same
-`output`, those that read the feed take in only the files that have arrived since.
+`output`, they take in only the files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,8 @@ def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None)
     """Add the feed to a saved model, which the first run creates, and show how each term moved."""
     folder = output_folder(spark, output)
     old = _deployed_model(spark, data_dir, folder)
-    saved = upkeep.refresh_model(*read_tables(spark, data_dir, "ratings", "movies", "rating_feed"), folder)
+    ratings, movies, feed = read_tables(spark, data_dir, "ratings", "movies", "rating_feed")
+    saved = upkeep.refresh_model(ratings, movies, feed, folder)
     return upkeep.model_changes(old, EffectModel.load(saved))
 
 
@@ -49,14 +50,18 @@ def stream_top_movies(spark: SparkSession, data_dir: str, output: str | None = N
     return popularity.read_top_movies(spark, folder)
 
 
-def stream_daily_genre_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_genre_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The feed's rating count, mean and late arrivals per day of rating and genre."""
     folder, movies = output_folder(spark, output), read_table(spark, data_dir, "movies")
     popularity.stream_daily_genre_counts(_feed(spark, data_dir), movies, folder).awaitTermination()
     return popularity.read_daily_genre_counts(spark, folder)
 
 
-def stream_score_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each event once, with the prediction of a saved model."""
     folder = output_folder(spark, output)
     model = _deployed_model(spark, data_dir, f"{folder}/model")
@@ -72,7 +77,9 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, output: str | None = N
     return scoring.read_daily_rmse(spark, folder)
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each user's newest event for each movie."""
     folder = output_folder(spark, output)
     users.stream_latest_ratings(_feed(spark, data_dir), folder).awaitTermination()

@@ -1,5 +1,7 @@
 """Flaws of the input tables that would distort a study."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +49,13 @@ def input_audit(ratings: DataFrame, movies: DataFrame, holdout: DataFrame) -> Da
     )
 
 
-def _key_counts(keys, **tables: DataFrame) -> DataFrame:
+def _key_counts(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
     """For each value of `keys`, its number of rows in each of the named tables."""
-    tagged = append_rows(
-        rows.select(*keys, F.lit(number).alias("table")) for number, rows in enumerate(tables.values())
-    )
-    counts = [F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(tables)]
-    return tagged.groupBy(*keys).agg(*counts)
+    tagged, counts = [], []
+    for number, (name, rows) in enumerate(tables.items()):
+        tagged.append(rows.select(*keys, F.lit(number).alias("table")))
+        counts.append(F.count_if(F.col("table") == number).alias(name))
+    return append_rows(tagged).groupBy(*keys).agg(*counts)
 
 
 def _findings(rows: DataFrame, **counts: Column) -> DataFrame:

@@ -23,8 +23,8 @@ CALIBRATION_BAND = 0.5
 
 def effect_histograms(model: EffectModel, bins: int = EFFECT_BINS) -> DataFrame:
     """A histogram of each effect, in which every movie, user or genre list counts once."""
-    terms = model.listing(with_mean=False)
-    return histogram(terms.select("effect", F.col("b").alias("value"), F.lit(1).alias("n")), "effect", bins)
+    values = model.listing(with_mean=False).selectExpr("effect", "b AS value", "1 AS n")
+    return histogram(values, "effect", bins)
 
 
 def largest_residuals(scored: DataFrame, movies: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
@@ -34,7 +34,9 @@ def largest_residuals(scored: DataFrame, movies: DataFrame, k: int = TOP_LIST_LE
     return worst.select("place", "user_id", "movie_id", "title", "residual", "b_i")
 
 
-def best_and_worst_movies(model: EffectModel, movies: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
+def best_and_worst_movies(
+    model: EffectModel, movies: DataFrame, k: int = TOP_LIST_LENGTH
+) -> DataFrame:
     """The `k` highest and the `k` lowest movie effects, with the rating count `n` behind each."""
     b_i = comparable("b_i")
     extremes = append_rows(
@@ -49,10 +51,9 @@ def best_and_worst_movies(model: EffectModel, movies: DataFrame, k: int = TOP_LI
 def shrunk_movie_ranking(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Every movie's effect and rank without and with shrinkage. Equal effects share a rank."""
     n, b_i = F.col("n_i"), F.col("b_i")
-    effects = (
-        fit_movie_effects(ratings, lam=0)
-        .table(MOVIE)
-        .select("movie_id", n.alias("n"), b_i.alias("b_plain"), (b_i * n / (n + lam)).alias("b_shrunk"))
+    plain = fit_movie_effects(ratings, lam=0).table(MOVIE)
+    effects = plain.select(
+        "movie_id", n.alias("n"), b_i.alias("b_plain"), (b_i * n / (n + lam)).alias("b_shrunk")
     )
     kinds = ["plain", "shrunk"]
     keyed = effects.withColumns({f"key_{kind}": comparable(f"b_{kind}") for kind in kinds})
@@ -71,8 +72,8 @@ def error_by_support(holdout: DataFrame, plain: EffectModel, shrunk: EffectModel
     """
     first = plain.score_known(holdout).select(*holdout.columns, F.col("residual").alias("plain"))
     bands = [
-        F.struct(F.lit(effect.name).alias("side"), _power_of_two_below(effect.support).alias("band"))
-        for effect in (MOVIE, USER)
+        F.struct(F.lit(side.name).alias("side"), _power_of_two_below(side.support).alias("band"))
+        for side in (MOVIE, USER)
     ]
     return (
         shrunk.score(first)

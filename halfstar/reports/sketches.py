@@ -82,5 +82,8 @@ def heavy_movies(ratings: DataFrame, share: float = 0.005) -> DataFrame:
 def _percentiles(rows: DataFrame, column: str, percents: Sequence[int]) -> DataFrame:
     """One row of (pct, `column`) per percentile, with null values if there are no rows."""
     shares = [percent / 100 for percent in percents]
-    sketched = rows.agg(F.percentile_approx(column, shares, QUANTILE_ACCURACY).alias(column))
-    return sketched.select(F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), column)))
+    return (
+        rows.agg(F.percentile_approx(column, shares, QUANTILE_ACCURACY).alias("values"))
+        .select("values", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
+        .select("pct", F.get("values", "at").alias(column))
+    )

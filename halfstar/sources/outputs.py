@@ -61,7 +61,8 @@ class Output:
             if self.folder.has(f"{name}/{MANIFEST}"):
                 manifest = json.loads(self.folder.read_text(f"{name}/{MANIFEST}"))
                 schemas = {
-                    table: StructType.fromJson(fields) for table, fields in manifest["tables"].items()
+                    table: StructType.fromJson(fields)
+                    for table, fields in manifest["tables"].items()
                 }
                 yield Version(self.spark, f"{self.folder.path}/{name}", schemas, manifest["notes"])
 

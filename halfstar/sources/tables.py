@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "rating_lines": schemas.LINES,
     "movie_lines": schemas.LINES,
 }
+EXPORTS = ("rating_lines", "movie_lines")
 UNPACKED = "_unpacked"
 
 

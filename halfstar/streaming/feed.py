@@ -1,8 +1,10 @@
 """Reading arriving files, and applying each event of the rating feed exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -32,26 +34,32 @@ class Schedule:
 
     def writer(self, rows: DataFrame, output: str) -> DataStreamWriter:
         """A writer with this trigger and the checkpoint of an output folder."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{output}/_checkpoint")
+        writer = rows.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
+        if self.every:
+            return writer.trigger(processingTime=self.every)
+        return writer.trigger(availableNow=True)
 
 
 def read_feed(spark: SparkSession, path: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The events of the Parquet files that land in a folder or match a pattern."""
-    return spark.readStream.schema(schemas.FEED).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema(schemas.FEED).parquet(path)
 
 
-def read_arriving_lines(spark: SparkSession, path: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def read_arriving_lines(
+    spark: SparkSession, path: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Each `line` of the text files that land in a folder."""
     return spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path).toDF("line")
 
 
 def first_deliveries(feed: DataFrame, schedule: Schedule) -> DataFrame:
     """Each complete event once, however often it is delivered."""
-    events = complete_events(feed)
+    events = _thin_out_copies(complete_events(feed))
     if schedule.horizon is None:
         return events.dropDuplicates(["event_id"])
-    return events.withWatermark("arrived_at", schedule.horizon).dropDuplicatesWithinWatermark(["event_id"])
+    recent = events.withWatermark("arrived_at", schedule.horizon)
+    return recent.dropDuplicatesWithinWatermark(["event_id"])
 
 
 def apply_batches(
@@ -72,3 +80,17 @@ def apply_batches(
             apply(batch_rows, batch=number)
 
     return schedule.writer(rows, output).outputMode("update").foreachBatch(apply_once).start()
+
+
+def _thin_out_copies(events: DataFrame) -> DataFrame:
+    """Keep one delivery of an event per Arrow batch.
+
+    A stream's `dropDuplicates` does nothing before its shuffle, so a queue stuck on one event
+    would otherwise send the whole flood to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    return events.mapInArrow(thin_out, events.schema)

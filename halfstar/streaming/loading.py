@@ -10,13 +10,15 @@ from halfstar.sources.schemas import RATING_COLUMNS, RATINGS
 from halfstar.streaming.feed import Schedule
 
 
-def stream_load_ratings(lines: DataFrame, output: str, schedule: Schedule = Schedule()) -> StreamingQuery:
+def stream_load_ratings(
+    lines: DataFrame, output: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Append good lines to the ratings table and bad ones, unchanged, to the quarantine.
 
     The two are partitions of one file sink, so a batch reaches both or neither.
     """
     routed = route_lines(parse_rating_lines(lines), "ratings", RATING_COLUMNS)
-    return schedule.writer(routed, output).partitionBy("table").format("parquet").start(f"{output}/lines")
+    return schedule.writer(routed, output).start(f"{output}/lines", "parquet", partitionBy="table")
 
 
 def read_loaded_ratings(spark: SparkSession, output: str) -> DataFrame:

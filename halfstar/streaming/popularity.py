@@ -33,7 +33,7 @@ def stream_top_movies(
     def update(touched: DataFrame, **notes: Any) -> None:
         if last := published.latest():
             contenders = touched.unionByName(last.read("top_movies").select(*touched.columns))
-            touched = contenders.groupBy("movie_id").agg(F.max("n").alias("n"), F.max("s").alias("s"))
+            touched = contenders.groupBy("movie_id").max("n", "s").toDF("movie_id", "n", "s")
         top = top_movies(touched, k).join(movies.select("movie_id", "title"), "movie_id", "left")
         published.publish({"top_movies": top}, **notes)
 

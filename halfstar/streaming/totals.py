@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from halfstar.sources.outputs import Output
 
 
-def add_to_published(additions: DataFrame, output: Output, table: str, keys: Sequence[str]) -> DataFrame:
+def add_to_published(
+    additions: DataFrame, output: Output, table: str, keys: Sequence[str]
+) -> DataFrame:
     """Per key, the sum of each other column over `additions` and the table's latest version."""
     if last := output.latest():
         additions = additions.unionByName(last.read(table).select(*additions.columns))

@@ -14,14 +14,17 @@ from halfstar.sources.schemas import PAIR
 from halfstar.streaming.feed import Schedule, apply_batches, first_deliveries
 
 
-def stream_latest_ratings(feed: DataFrame, output: str, schedule: Schedule = Schedule()) -> StreamingQuery:
+def stream_latest_ratings(
+    feed: DataFrame, output: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Keep each user's newest event for each movie, and the number of events for that pair.
 
     Newest goes by the time of rating and then by event id, not by the order of arrival.
     """
     events = first_deliveries(feed, schedule)
     latest = latest_per_pair(events, "event_id", "rating", count_as="n_events")
-    return apply_batches(latest, output, KeyedTable(feed.sparkSession, output, PAIR).upsert, schedule)
+    table = KeyedTable(feed.sparkSession, output, PAIR)
+    return apply_batches(latest, output, table.upsert, schedule)
 
 
 def read_latest_ratings(spark: SparkSession, output: str) -> DataFrame:
@@ -47,9 +50,8 @@ def stream_user_effects(
         known = model.table(USER).withColumn("n_new", F.lit(0))
         if table.exists():
             known = known.unionByName(table.read())
-        last = touched.join(known, "left_semi").groupBy("user_id").agg(
-            *(F.max_by(name, "n_u").alias(name) for name in ("b_u", "n_u", "n_new"))
-        )
+        newest = [F.max_by(name, "n_u").alias(name) for name in ("b_u", "n_u", "n_new")]
+        last = touched.join(known, "left_semi").groupBy("user_id").agg(*newest)
         total = F.zeroifnull(F.col("b_u") * (F.col("n_u") + model.lam)) + F.col("added_sum")
         n_u = F.zeroifnull("n_u") + F.col("added")
         changes = touched.rows.join(last, "user_id", "left").select(

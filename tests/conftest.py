@@ -14,9 +14,8 @@ def spark():
         {
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny tasks, for which a quick start beats a fast finish.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that any dependence on the session's time zone shows.

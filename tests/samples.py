@@ -65,7 +65,8 @@ def odd_tables(seed=7):
     def line(row):
         return "::".join("" if value is None else str(value) for value in row)
 
-    rating_lines = [*map(line, ratings), "", "a::b::c::d", "1::2::3.3::4", "1\t 2 \t03.50\t", "1::2"]
+    rating_lines = [*map(line, ratings), "1\t 2 \t03.50\t"]
+    rating_lines += ["", "a::b::c::d", "1::2::3.3::4", "1::2"]
     movie_lines = [*map(line, movies), "", "x::y::z", " 05 ::A::B", "77", "78:::Odd::A::B", "3::Z"]
     for rows in (ratings, probe, feed, rating_lines, movie_lines):
         chance.shuffle(rows)

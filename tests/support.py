@@ -31,7 +31,8 @@ def write_parquet(path, rows, schema):
     """Write tuples as one Parquet file. A session must be running to read the schema text."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), path)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, fields), path)
 
 
 def write_data_folder(folder, **tables):
@@ -50,6 +51,15 @@ def sort_rows(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def ridge_solution(design, target, penalty):
+    """Ridge weights from the full design matrix."""
+    return np.linalg.solve(design.T @ design + penalty * np.eye(design.shape[1]), design.T @ target)
+
+
+def root_mean_square(errors):
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
 def plan_of(frame):
     """The physical plan as text. After an action it is the plan that really ran."""
     return frame._jdf.queryExecution().executedPlan().toString()

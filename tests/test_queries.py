@@ -49,7 +49,9 @@ def results(request, spark, data_root, tmp_path_factory):
         result = QUERIES[name](session, data_dir)
         return result, result.toArrow(), run_sql(data_dir, statement(name))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
