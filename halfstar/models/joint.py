@@ -33,32 +33,39 @@ def fit_joint_effects(
     if lam <= 0:
         raise ValueError("The penalty must be positive for the effects to be unique.")
     plain = fit_movie_effects(ratings, 0, movies)
-    listed = plain.lookups[MOVIE].rows
-    centred = F.col("rating") - plain.mu
+    listed, centred = plain.lookups[MOVIE], F.col("rating") - plain.mu
 
-    def fit_users(rows: DataFrame, residual: Column) -> Lookup:
-        return USER.lookup(checkpoint(user_effects(rows.withColumn("residual", residual), lam)))
+    def respond(
+        state: DataFrame, target: str, residual: Column
+    ) -> tuple[DataFrame, Lookup, Lookup]:
+        """Solve the movies and genres for a target, then the users for a residual."""
+        solved, genres = _solve_movies_and_genres(state, F.col(target), lam)
+        rows = listed.variant(solved.select("movie_id", "offset")).join(ratings)
+        users = checkpoint(user_effects(rows.withColumn("residual", residual), lam))
+        return solved, genres, USER.lookup(users)
 
-    def with_offsets(solved: DataFrame) -> DataFrame:
-        return Lookup(solved.select("movie_id", "offset"), "movie_id").join(ratings)
+    def with_user_share(state: DataFrame, target: str, residual: Column) -> DataFrame:
+        solved, _, users = respond(state, target, residual)
+        return solved.join(user_share_per_movie(ratings, users), "movie_id")
 
     def multiply(state: DataFrame) -> DataFrame:
-        solved, _ = _solve_movies_and_genres(state, F.col("direction"), lam)
-        echo = user_share_per_movie(ratings, fit_users(with_offsets(solved), F.col("offset")))
-        added = ["offset AS step", "direction - user_share AS image"]
-        return solved.join(echo, "movie_id").selectExpr(*state.columns, *added)
-
-    shares = user_share_per_movie(ratings, fit_users(ratings, centred))
-    start = listed.join(shares, "movie_id").selectExpr(
-        "movie_id", "genres", "n_i", "0D AS solution", "n_i * b_i - user_share AS residual"
-    )
-    targets = conjugate_gradients(
-        checkpoint(start), multiply, lambda state: _progress(state, lam), tolerance
+        shared = with_user_share(state, "direction", F.col("offset"))
+        return shared.selectExpr(
+            *state.columns, "offset AS step", "direction - user_share AS image"
+        )
+
+    # The one-pass fit is the start: its targets take no account of users.
+    first = listed.rows.where("n_i > 0").selectExpr(
+        "movie_id", "genres", "n_i", "n_i * b_i AS solution"
     )
-    solved, genres = _solve_movies_and_genres(targets, F.col("solution"), lam)
-    users = fit_users(with_offsets(solved), centred - F.col("offset"))
-    effects = listed.drop("b_i").join(solved.select("movie_id", "b_i"), "movie_id", "left")
-    lookups = {MOVIE: MOVIE.lookup(effects), USER: users, GENRES: genres}
+    unexplained = centred - F.col("offset")
+    shared = with_user_share(first, "solution", unexplained)
+    start = checkpoint(shared.selectExpr(*first.columns, "-user_share AS residual"))
+    last = conjugate_gradients(start, multiply, lambda state: _progress(state, lam), tolerance)
+
+    solved, genres, users = respond(last, "solution", unexplained)
+    effects = listed.rows.drop("b_i").join(solved.select("movie_id", "b_i"), "movie_id", "left")
+    lookups = {MOVIE: listed.variant(effects), USER: users, GENRES: genres}
     return EffectModel(plain.mu, plain.n, float(lam), lookups)
 
 

@@ -3,12 +3,14 @@
 import re
 from collections.abc import Sequence
 from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.runtime.parallel import shuffle_partitions
 from halfstar.runtime.scratch import checkpoint
+from halfstar.sources.schemas import PAIR
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # Above Spark's own default, which has to allow for estimates that are far too low.
@@ -16,6 +18,9 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
 
+# Iterative fits join the same DataFrame again and again, and need to sample it only once.
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be broadcast. Negative if the session forbids broadcasts."""
@@ -43,15 +48,20 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     They are found in a sample, which only decides where rows travel, never what comes out.
     Keys beyond the commonest `MAX_HOT_KEYS` hold under a thousandth of the rows each.
     """
-    fingerprint = F.xxhash64(*keys)
-    sample = rows.select(fingerprint.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    commonest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1)
-    counts = dict(commonest.collect())
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    hot = [key for key, count in counts.items() if count > max(1, fair_share / 2)]
+    fingerprint, known = F.xxhash64(*keys), _known_hot_keys.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _hot_values(rows.select(fingerprint.alias("key")))
+    hot = known[tuple(keys)]
     return fingerprint.isin(hot) if hot else None
 
 
+def _hot_values(keys: DataFrame) -> list[int]:
+    with_total = keys.sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    counts = dict(with_total.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
+    fair_share = counts.pop(None, 0) / shuffle_partitions(keys.sparkSession)
+    return [key for key, count in counts.items() if count > max(1, fair_share / 2)]
+
+
 class Lookup:
     """A per-key table, such as the catalogue or the user effects, to be joined to many rows.
 
@@ -75,9 +85,10 @@ class Lookup:
         return measure_bytes(self.rows) <= broadcast_limit(self.rows.sparkSession)
 
     def variant(self, rows: DataFrame, *keys: str) -> "Lookup":
-        """A lookup over rows of about this one's size or less, which saves measuring them."""
+        """A lookup over rows that take no more room. If this one fits, so do they, unmeasured."""
         other = Lookup(rows, *(keys or self.keys), nulls_match=self.nulls_match)
-        other.fits_broadcast = self.fits_broadcast
+        if self.fits_broadcast:
+            other.fits_broadcast = True
         return other
 
     def renamed(self, names: dict[str, str]) -> "Lookup":
@@ -86,7 +97,7 @@ class Lookup:
         return self.variant(self.rows.withColumnsRenamed(names), *keys)
 
     def join(self, facts: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
-        """Join `facts`, as the left side, to the table. Their columns keep their order.
+        """Join `facts`, as the left side, to the table, whose columns replace any of their name.
 
         `like` is a table with the same keys as `facts` that is cheaper to search for hot ones.
         """
@@ -96,14 +107,17 @@ class Lookup:
         is_hot = hot_key_test(facts if like is None else like, self.keys)
         if is_hot is None:
             return self._join(facts, table, self.keys, how)
-        # The input partition is the salt: unlike a hash of the row it separates exact copies,
-        # and unlike a random number it is the same when a lost task runs again.
+        # The ids separate a hot movie's users, and the input partition separates exact copies.
+        # Unlike a random number, both are the same when a lost task runs again.
+        origin = F.hash(F.spark_partition_id(), *(name for name in PAIR if name in facts.columns))
         salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-        salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        salted = facts.withColumn("_salt", F.pmod(origin, salts))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return self._join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 
     def _join(self, facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+        if how in ("left", "inner"):
+            facts = facts.drop(*(name for name in table.columns if name not in keys))
         theirs = {key: f"_lookup_{key}" for key in keys}
         equals = "<=>" if self.nulls_match else "="
         condition = F.expr(" AND ".join(f"`{key}` {equals} `{theirs[key]}`" for key in keys))

@@ -27,7 +27,8 @@ SIDES = {"movie": "movie_id", "user": "user_id"}
 def preview_ratings(ratings: DataFrame, movies: DataFrame, k: int = 6) -> DataFrame:
     """The first `k` ratings by user, movie, time and stars, with their titles and genres."""
     order = ["user_id", "movie_id", F.asc_nulls_last("rated_ts"), "rating"]
-    described = first_rows(ratings, order, k).join(movies, "movie_id", "left")
+    first = first_rows(ratings.select(*RATING_COLUMNS), order, k)
+    described = first.join(movies, "movie_id", "left")
     return described.select("place", *RATING_COLUMNS, "title", "genres")
 
 

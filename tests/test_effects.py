@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scores import rmse
 from halfstar.models.effects import EFFECTS, fit_effects
 from halfstar.models.joint import fit_joint_effects
+from halfstar.operators.catalogue import enrich_ratings
 from halfstar.plans.training import load_model, save_model
 from tests.samples import EIGHT_RATINGS, FOUR_MOVIES, THREE_TESTS, odd_tables
 from tests.support import bag, movies_frame, ratings_frame, ridge_solution
@@ -52,6 +53,15 @@ def test_a_saved_model_predicts_alike_and_knows_what_it_has_not_seen(spark, tmp_
     assert lenient == pytest.approx(3.5 + 3 / 10 + 31 / 250)
 
 
+def test_ratings_may_already_carry_their_catalogue_columns(spark):
+    movies = movies_frame(spark, FOUR_MOVIES)
+    train, test = (
+        enrich_ratings(ratings_frame(spark, rows), movies) for rows in (EIGHT_RATINGS, THREE_TESTS)
+    )
+    predicted = fit_effects(train, movies, 2).predict(test)
+    assert [row[-1] for row in bag(predicted)] == pytest.approx(BY_HAND[2][1])
+
+
 def test_negative_shrinkage_is_refused(spark):
     with pytest.raises(ValueError):
         small_model(spark, -1)
