@@ -50,14 +50,12 @@ def fit_joint_effects(
 
     def multiply(state: DataFrame) -> DataFrame:
         shared = with_user_share(state, "direction", F.col("offset"))
-        return shared.selectExpr(
-            *state.columns, "offset AS step", "direction - user_share AS image"
-        )
+        products = "offset AS step", "direction - user_share AS image"
+        return shared.selectExpr(*state.columns, *products)
 
     # The one-pass fit is the start: its targets take no account of users.
-    first = listed.rows.where("n_i > 0").selectExpr(
-        "movie_id", "genres", "n_i", "n_i * b_i AS solution"
-    )
+    rated = listed.rows.where("n_i > 0")
+    first = rated.selectExpr("movie_id", "genres", "n_i", "n_i * b_i AS solution")
     unexplained = centred - F.col("offset")
     shared = with_user_share(first, "solution", unexplained)
     start = checkpoint(shared.selectExpr(*first.columns, "-user_share AS residual"))

@@ -91,7 +91,7 @@ def user_model_errors(train: DataFrame, test: DataFrame, trials: Sequence[Trial]
     Only test rows with a known user and movie are scored.
     """
     sweep = _Sweep(trials)
-    rows = sweep.fit(holdout_rows(train, test), None, known_only=True, wanted=HOLDOUT.test)
+    rows = sweep.fit(holdout_rows(train, test), movies=None, known_only=True)
     model = f"{_array(map(sweep.movie_model, trials))}[trial]"
     after_movie = "left_0" if sweep.one_model_per_fold else _after_movie(0, "lam")
     residual = f"{after_movie} - user_sums[{model}] / (n_u_0 + lam_u)"
@@ -161,14 +161,15 @@ class _Sweep:
 
     def residual(self, trial: Trial) -> str:
         """The trial's rating - mu - b_i - b_u, for a row that `fit` returned."""
-        total = f"coalesce(user_sums[{self.movie_model(trial)}], 0)"
-        count = f"greatest(n_u_{self.folds.index(trial.fold)}, 1)"
+        total = f"user_sums[{self.movie_model(trial)}]"
+        count = f"n_u_{self.folds.index(trial.fold)}"
         return f"{self._left(trial.fold, trial.lam)} - {total} / ({count} + {_double(trial.lam_u)})"
 
-    def fit(
-        self, rows: DataFrame, movies: DataFrame | None, known_only: bool, wanted: str = "true"
-    ) -> DataFrame:
-        """The `wanted` rows with the movie terms and user sums of every trial."""
+    def fit(self, rows: DataFrame, movies: DataFrame | None, known_only: bool) -> DataFrame:
+        """The rows with the movie terms and user sums of every trial.
+
+        Without a catalogue there is no genre effect to fit, so only the test rows are returned.
+        """
         if known_only and len(self.folds) > 1:
             raise ValueError("Rows with unseen keys can be left out of only a single fold.")
         joined, is_hot = run_together(
@@ -176,10 +177,11 @@ class _Sweep:
             lambda: self._with_movie_terms(rows, movies, known_only),
             lambda: hot_key_test(rows, ["user_id"]),
         )
-        training = joined.where(" OR ".join(f"({fold.train})" for fold in self.folds))
-        totals = self._user_totals()
-        fitted = attach_group_totals(joined.where(wanted), training, "user_id", totals, is_hot)
-        return fitted.where("n_u_0 > 0") if known_only else fitted
+        wanted = source = joined
+        if movies is None:
+            wanted, source = joined.where(HOLDOUT.test), joined.where(HOLDOUT.train)
+        fitted = attach_group_totals(wanted, source, "user_id", self._user_totals(), is_hot)
+        return fitted.where("trained") if known_only else fitted
 
     def _with_movie_terms(
         self, rows: DataFrame, movies: DataFrame | None, known_only: bool
@@ -214,12 +216,15 @@ class _Sweep:
 
     def _user_totals(self) -> list[Column]:
         """Each fold's count of a user's training rows, and each movie model's sum over them."""
-        counts = [f"count_if({fold.train}) AS n_u_{f}" for f, fold in enumerate(self.folds)]
+        counts = [
+            f"double(greatest(count_if({fold.train}), 1)) AS n_u_{f}"
+            for f, fold in enumerate(self.folds)
+        ]
         sums = [
-            f"sum(if({fold.train if len(self.folds) > 1 else 'true'}, {self._left(fold, lam)}, 0))"
-            for fold, lam in self.movie_models
+            f"sum(if({fold.train}, {self._left(fold, lam)}, 0))" for fold, lam in self.movie_models
         ]
-        return [F.expr(total) for total in (*counts, f"{_array(sums)} AS user_sums")]
+        trained = f"count_if({self.folds[0].train}) > 0 AS trained"
+        return [F.expr(total) for total in (*counts, trained, f"{_array(sums)} AS user_sums")]
 
     def _left(self, fold: Fold, lam: float) -> str:
         """What the mean and the movie effect leave of a rating."""

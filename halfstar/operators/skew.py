@@ -32,13 +32,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of a table of numbers, strings and arrays of either."""
+    """The uncompressed size of a table. Values of variable size are measured as text."""
     widths = [f"{8 * (len(rows.columns) + 1)}L"]
     for name, data_type in rows.dtypes:
         if data_type.startswith("array"):
             widths.append(f"zeroifnull(8 * array_size(`{name}`) + 16)")
-        if data_type in ("string", "array<string>"):
-            widths.append(f"octet_length(concat_ws('', `{name}`)) + 8")
+        if re.search("string|binary|struct|map|<array", data_type):
+            widths.append(f"zeroifnull(octet_length(string(`{name}`)) + 8)")
     return rows.selectExpr(f"zeroifnull(sum({' + '.join(widths)}))").first()[0]
 
 
@@ -136,19 +136,22 @@ def attach(facts: DataFrame, *lookups: Lookup) -> DataFrame:
 def attach_group_totals(
     rows: DataFrame, source: DataFrame, key: str, totals: Sequence[Column], is_hot: Column | None
 ) -> DataFrame:
-    """Give each row the aggregates of the `source` rows with its key, or nulls if there are none.
+    """Give each row the aggregates of the `source` rows with its key. Rows without any go.
 
-    This is for aggregates much wider than a row. The narrow rows are shuffled, and the totals are
-    computed and joined in the task that received them. Rows of the keys that `hot_key_test`
-    found stay where they are, and only the totals of these few keys are broadcast.
+    This is for aggregates much wider than a row. The narrow rows are shuffled, only once if they
+    are their own source, and the totals are computed and joined in the task that received them.
+    Rows of the keys that `hot_key_test` found stay where they are, and only the totals of these
+    few keys are broadcast.
     """
 
     def in_place(rows: DataFrame, source: DataFrame) -> DataFrame:
-        per_key = source.repartition(key).groupBy(key).agg(*totals)
-        return rows.join(per_key.hint("merge"), key, "left")
+        # Spark shares a shuffle only between readers of the same columns, so one total reads all.
+        reads_all = F.expr(f"count({', '.join(source.columns)}) >= 0").alias("_read")
+        per_key = source.repartition(key).groupBy(key).agg(*totals, reads_all).where("_read")
+        return rows.repartition(key).join(per_key.drop("_read").hint("merge"), key)
 
     if is_hot is None:
         return in_place(rows, source)
     hot_totals = F.broadcast(source.where(is_hot).groupBy(key).agg(*totals))
-    hot_rows = rows.where(is_hot).join(hot_totals, key, "left")
+    hot_rows = rows.where(is_hot).join(hot_totals, key)
     return in_place(rows.where(~is_hot), source.where(~is_hot)).unionByName(hot_rows)

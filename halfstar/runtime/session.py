@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A study compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One user per application, so generated code needs no class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +35,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """Start a session on this machine, sized so that even small files keep all cores busy."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.buffer.pageSize": "4m",

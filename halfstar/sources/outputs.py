@@ -54,6 +54,7 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._listed: list[str] = []
 
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
@@ -84,7 +85,7 @@ class Output:
 
     def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> Version:
         """Write tables side by side as the next version."""
-        name = self._next_name()
+        name = _name_after(self._names())
 
         def write(table: str) -> None:
             tables[table].write.parquet(f"{self.folder.path}/{name}/table={table}")
@@ -96,7 +97,7 @@ class Output:
         self, rows: DataFrame, columns: Mapping[str, Sequence[str]], **notes: Any
     ) -> Version:
         """Write several tables in one pass: each row goes to the one that its `table` names."""
-        name = self._next_name()
+        name = _name_after(self._names())
         rows.write.partitionBy("table").parquet(f"{self.folder.path}/{name}")
         for table in columns:
             self.folder.make(f"{name}/table={table}")
@@ -104,13 +105,21 @@ class Output:
         return self._commit(name, schemas, notes)
 
     def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if VERSION_NAME.fullmatch(name)]
+        """All version folders, finished or not.
 
-    def _next_name(self) -> str:
-        """A name above all others, those of unfinished writes included."""
-        return f"v{max((int(name[1:]) for name in self._names()), default=0) + 1:08d}"
+        A stream asks in every batch, so they are listed once and later ones found by counting on.
+        """
+        if not self._listed or not self.folder.has(self._listed[-1]):
+            self._listed = [name for name in self.folder.names() if VERSION_NAME.fullmatch(name)]
+        while self.folder.has(name := _name_after(self._listed)):
+            self._listed.append(name)
+        return self._listed
 
     def _commit(self, name: str, schemas: dict[str, StructType], notes: dict[str, Any]) -> Version:
         tables = {table: schema.jsonValue() for table, schema in schemas.items()}
         self.folder.write_text(f"{name}/{MANIFEST}", json.dumps({"tables": tables, "notes": notes}))
         return Version(self.spark, f"{self.folder.path}/{name}", schemas, notes)
+
+
+def _name_after(names: Sequence[str]) -> str:
+    return f"v{int(names[-1][1:]) + 1 if names else 1:08d}"

@@ -12,7 +12,6 @@ def spark():
     session = local_session(
         os.cpu_count(),
         {
-            "spark.driver.memory": "4g",
             # The tests run thousands of tiny tasks, for which a quick start beats a fast finish.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",

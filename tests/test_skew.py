@@ -75,3 +75,10 @@ def test_group_totals_equal_a_window_but_stay_balanced(spark, facts):
         joined = attach_group_totals(rows, rows, "key", totals, hot_key_test(rows, ["key"]))
         assert bag(joined) == expected
         assert largest_task(joined.where("total > 0")) < ROWS / 6
+
+
+def test_rows_that_are_their_own_source_are_shuffled_once(spark):
+    rows = spark.range(100).selectExpr("id % 7 AS key", "id AS amount", "string(id) AS note")
+    joined = attach_group_totals(rows, rows, "key", [F.sum("amount").alias("total")], None)
+    assert len(joined.collect()) == 100
+    assert "ReusedExchange" in plan_of(joined)
