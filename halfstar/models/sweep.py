@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import Lookup, attach_group_totals, hot_key_test
+from halfstar.operators.skew import Grouped, Lookup, hot_key_test
 from halfstar.runtime.parallel import run_together
 
 TRAINING_PART = 0
@@ -177,10 +177,11 @@ class _Sweep:
             lambda: self._with_movie_terms(rows, movies, known_only),
             lambda: hot_key_test(rows, ["user_id"]),
         )
-        wanted = source = joined
+        grouped = Grouped.by(joined, "user_id", is_hot)
         if movies is None:
-            wanted, source = joined.where(HOLDOUT.test), joined.where(HOLDOUT.train)
-        fitted = attach_group_totals(wanted, source, "user_id", self._user_totals(), is_hot)
+            summed = grouped.with_summaries(lambda some: self._per_user(some.where(HOLDOUT.train)))
+            return summed.where(HOLDOUT.test)
+        fitted = grouped.with_summaries(self._per_user)
         return fitted.where("trained") if known_only else fitted
 
     def _with_movie_terms(
@@ -214,7 +215,7 @@ class _Sweep:
         ]
         return joined.selectExpr(*carried, *left)
 
-    def _user_totals(self) -> list[Column]:
+    def _per_user(self, rows: DataFrame) -> DataFrame:
         """Each fold's count of a user's training rows, and each movie model's sum over them."""
         counts = [
             f"double(greatest(count_if({fold.train}), 1)) AS n_u_{f}"
@@ -224,7 +225,11 @@ class _Sweep:
             f"sum(if({fold.train}, {self._left(fold, lam)}, 0))" for fold, lam in self.movie_models
         ]
         trained = f"count_if({self.folds[0].train}) > 0 AS trained"
-        return [F.expr(total) for total in (*counts, trained, f"{_array(sums)} AS user_sums")]
+        # Spark shares a shuffle only between readers of the same columns. Without a total that
+        # reads them all, the rows would be shuffled once for these sums and once for the join.
+        reads_all = f"count({', '.join(rows.columns)}) >= 0 AS read"
+        totals = map(F.expr, [*counts, f"{_array(sums)} AS user_sums", trained, reads_all])
+        return rows.groupBy("user_id").agg(*totals).where("read").drop("read")
 
     def _left(self, fold: Fold, lam: float) -> str:
         """What the mean and the movie effect leave of a rating."""

@@ -1,7 +1,9 @@
 """Joins that hold up when one movie, one user or one repeated row is a large share of a table."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 from weakref import WeakKeyDictionary
 
@@ -18,6 +20,9 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
 
+# From rows to at most one row per key.
+Summarize = Callable[[DataFrame], DataFrame]
+
 # Iterative fits join the same DataFrame again and again, and need to sample it only once.
 _known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
 
@@ -133,25 +138,47 @@ def attach(facts: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined
 
 
-def attach_group_totals(
-    rows: DataFrame, source: DataFrame, key: str, totals: Sequence[Column], is_hot: Column | None
-) -> DataFrame:
-    """Give each row the aggregates of the `source` rows with its key. Rows without any go.
+@dataclass(frozen=True)
+class Grouped:
+    """Rows laid out so that a summary per key is computed and joined back without a shuffle.
 
-    This is for aggregates much wider than a row. The narrow rows are shuffled, only once if they
-    are their own source, and the totals are computed and joined in the task that received them.
-    Rows of the keys that `hot_key_test` found stay where they are, and only the totals of these
-    few keys are broadcast.
+    This suits summaries that are much wider than a row, or are computed again and again. The
+    `cold` rows are partitioned by key. The `hot` rows stay where they are, and only the summaries
+    of their at most `MAX_HOT_KEYS` keys are broadcast.
     """
 
-    def in_place(rows: DataFrame, source: DataFrame) -> DataFrame:
-        # Spark shares a shuffle only between readers of the same columns, so one total reads all.
-        reads_all = F.expr(f"count({', '.join(source.columns)}) >= 0").alias("_read")
-        per_key = source.repartition(key).groupBy(key).agg(*totals, reads_all).where("_read")
-        return rows.repartition(key).join(per_key.drop("_read").hint("merge"), key)
-
-    if is_hot is None:
-        return in_place(rows, source)
-    hot_totals = F.broadcast(source.where(is_hot).groupBy(key).agg(*totals))
-    hot_rows = rows.where(is_hot).join(hot_totals, key)
-    return in_place(rows.where(~is_hot), source.where(~is_hot)).unionByName(hot_rows)
+    key: str
+    cold: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def by(
+        cls, rows: DataFrame, key: str, is_hot: Column | None, partitions: int | None = None
+    ) -> "Grouped":
+        """Lay out rows, given their `hot_key_test`."""
+        cold, hot = (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+        cold = cold.repartition(partitions, key) if partitions else cold.repartition(key)
+        return cls(key, cold, hot)
+
+    @contextmanager
+    def cached(self) -> Iterator["Grouped"]:
+        """Keep the layout across the actions of a block. Spark recomputes any lost part of it."""
+        cold = self.cold.sortWithinPartitions(self.key).persist()
+        try:
+            # Spark knows how a cache is partitioned only once it is filled.
+            cold.count()
+            yield replace(self, cold=cold)
+        finally:
+            cold.unpersist()
+
+    def summaries(self, summarize: Summarize) -> DataFrame:
+        """The summary of every key."""
+        cold = summarize(self.cold)
+        return cold if self.hot is None else cold.unionByName(summarize(self.hot))
+
+    def with_summaries(self, summarize: Summarize) -> DataFrame:
+        """Each row with the summary of its key. Rows whose key gets none are left out."""
+        cold = self.cold.join(summarize(self.cold).hint("merge"), self.key)
+        if self.hot is None:
+            return cold
+        return cold.unionByName(self.hot.join(F.broadcast(summarize(self.hot)), self.key))

@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few settings or scores as a table that is read without Python and written as one file."""
+    """A table of settings or scores. Passed as Arrow, it needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields).coalesce(1)
+    return spark.createDataFrame(table, fields)
 
 
 def append_rows(tables: Iterable[DataFrame]) -> DataFrame:

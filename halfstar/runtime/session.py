@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -12,9 +13,7 @@ DEFAULT_SETTINGS = {
     # Iterative fits and long-running streams would otherwise keep every checkpoint.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember event ids, which belong on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A study compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -21,6 +21,10 @@ RATING_FIELDS = {
     "rating": (HALF_STARS, "double"),
     "rated_ts": (f"(?:{WHOLE_NUMBER})?", "bigint"),
 }
+# Nearly all lines are good, and this one match spares them the checks that find the reason.
+GOOD_RATING_LINE = rf"(?:{DELIMITER}|\t)".join(
+    f" *+(?:{spelling}) *+" for spelling, _ in RATING_FIELDS.values()
+)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,6 +55,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         field = F.get(fields, index)
         reason = reason.when(~field_matches(field, spelling), name)
         values[name] = field.try_cast(data_type)
+    reason = F.when(~field_matches(F.col("line"), GOOD_RATING_LINE), reason)
     return (
         lines.withColumn("_fields", F.split(replace_delimiter("line", DELIMITER, "\t"), "\t"))
         .withColumns({**values, "reason": reason})

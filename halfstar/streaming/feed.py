@@ -1,5 +1,6 @@
 """Reading arriving files, and applying each event of the rating feed exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -10,12 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.operators.events import complete_events
 from halfstar.runtime.scratch import checkpoint
+from halfstar.runtime.session import STATE_STORE_SETTING
 from halfstar.sources import schemas
 from halfstar.sources.outputs import Output
 
 # A backlog is worked off in batches of about this much input.
 MAX_BATCH_BYTES = 4 << 30
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -57,6 +61,8 @@ def first_deliveries(feed: DataFrame, schedule: Schedule) -> DataFrame:
     """Each complete event once, however often it is delivered."""
     events = _thin_out_copies(complete_events(feed))
     if schedule.horizon is None:
+        if "RocksDB" not in feed.sparkSession.conf.get(STATE_STORE_SETTING):
+            log.warning("Event ids pile up on the heap unless %s is RocksDB.", STATE_STORE_SETTING)
         return events.dropDuplicates(["event_id"])
     recent = events.withWatermark("arrived_at", schedule.horizon)
     return recent.dropDuplicatesWithinWatermark(["event_id"])

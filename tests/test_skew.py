@@ -2,13 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import (
-    Lookup,
-    attach_group_totals,
-    broadcast_limit,
-    hot_key_test,
-    measure_bytes,
-)
+from halfstar.operators.skew import Grouped, Lookup, broadcast_limit, hot_key_test, measure_bytes
 from tests.support import bag, plan_of, session_settings
 
 ROWS = 24_000
@@ -67,18 +61,21 @@ def test_salting_spreads_exact_copies_over_many_tasks(spark, facts, table, no_br
         assert largest_task(joined) < ROWS / 6
 
 
-def test_group_totals_equal_a_window_but_stay_balanced(spark, facts):
+def totals(rows):
+    return rows.groupBy("key").agg(F.sum("amount").alias("total"))
+
+
+def test_summaries_equal_a_window_but_stay_balanced(spark, facts):
     rows = facts.fillna(8)
     expected = bag(rows.withColumn("total", F.sum("amount").over(Window.partitionBy("key"))))
     with session_settings(spark, SIXTEEN_TASKS):
-        totals = [F.sum("amount").alias("total")]
-        joined = attach_group_totals(rows, rows, "key", totals, hot_key_test(rows, ["key"]))
-        assert bag(joined) == expected
-        assert largest_task(joined.where("total > 0")) < ROWS / 6
+        grouped = Grouped.by(rows, "key", hot_key_test(rows, ["key"]))
+        assert bag(grouped.summaries(totals)) == bag(totals(rows))
+        assert bag(grouped.with_summaries(totals)) == expected
+        assert largest_task(grouped.with_summaries(totals)) < ROWS / 6
 
 
-def test_rows_that_are_their_own_source_are_shuffled_once(spark):
-    rows = spark.range(100).selectExpr("id % 7 AS key", "id AS amount", "string(id) AS note")
-    joined = attach_group_totals(rows, rows, "key", [F.sum("amount").alias("total")], None)
-    assert len(joined.collect()) == 100
-    assert "ReusedExchange" in plan_of(joined)
+def test_a_cached_layout_is_not_shuffled_again(facts):
+    with Grouped.by(facts, "key", None, 3).cached() as grouped:
+        assert "ENSURE_REQUIREMENTS" not in plan_of(grouped.with_summaries(totals))
+    assert not grouped.cold.is_cached

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from halfstar.models.tuning import (
     compare_models,
     lambda_grid,
     sweep_movie_user,
+    sweep_movie_user_genre,
     tune_lambda,
 )
 from halfstar.operators.holdout import Split, three_way_split
@@ -19,7 +22,14 @@ from halfstar.plans.training import leaderboard, validate
 from halfstar.runtime.frames import literal_frame
 from halfstar.sources.tables import read_tables
 from tests.samples import EIGHT_RATINGS, FOUR_MOVIES, THREE_TESTS, odd_tables
-from tests.support import assert_same_table, bag, movies_frame, ratings_frame, root_mean_square
+from tests.support import (
+    assert_same_table,
+    bag,
+    movies_frame,
+    plan_of,
+    ratings_frame,
+    root_mean_square,
+)
 
 
 @pytest.fixture
@@ -67,6 +77,13 @@ def test_a_longer_grid_needs_no_more_jobs(spark, data_root):
     assert 0 < jobs(LAMBDA_GRID) <= jobs([1, 2]) + 1
 
 
+def test_a_sweep_shuffles_the_ratings_once(spark, data_root):
+    tables = read_tables(spark, str(data_root / "sf0.01"), "ratings", "probe_ratings", "movies")
+    curve = sweep_movie_user_genre(*tables, [1, 2])
+    assert len(curve.collect()) == 2
+    assert re.search(r"ReusedExchange .*hashpartitioning\(user_id", plan_of(curve))
+
+
 def test_validation_refuses_rows_that_it_cannot_score(spark, small):
     train, test, movies = small
     with pytest.raises(ValueError, match="1 validation ratings"):
