@@ -57,7 +57,7 @@ def recommendation_quality(
     }
     n_user = F.lit(users.count()).cast("long")
 
-    def judge(ranker: str) -> DataFrame:
+    def quality(ranker: str) -> DataFrame:
         lists = first_unrated(users, train, totals, [rankers[ranker].desc(), "movie_id"], k)
         return lists.join(liked, list(PAIR), "left_semi").agg(
             F.lit(ranker).alias("ranker"),
@@ -67,7 +67,7 @@ def recommendation_quality(
             F.try_divide(F.zeroifnull(F.sum(1 / F.col("n_liked"))), n_user).alias(f"recall_at_{k}"),
         )
 
-    return append_rows(run_each(spark, judge, rankers))
+    return append_rows(run_each(spark, quality, rankers))
 
 
 def user_genre_affinity(model: EffectModel, ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from weakref import WeakKeyDictionary
 
@@ -164,12 +164,15 @@ class Grouped:
     def cached(self) -> Iterator["Grouped"]:
         """Keep the layout across the actions of a block. Spark recomputes any lost part of it."""
         cold = self.cold.sortWithinPartitions(self.key).persist()
+        hot = None if self.hot is None else self.hot.persist()
         try:
             # Spark knows how a cache is partitioned only once it is filled.
             cold.count()
-            yield replace(self, cold=cold)
+            yield Grouped(self.key, cold, hot)
         finally:
             cold.unpersist()
+            if hot is not None:
+                hot.unpersist()
 
     def summaries(self, summarize: Summarize) -> DataFrame:
         """The summary of every key."""

@@ -1,4 +1,4 @@
-"""Publishing the sets that models are fitted and judged on, each as a table of its own."""
+"""Publishing the sets that models are fitted and scored on, each as a table of its own."""
 
 from typing import Any
 

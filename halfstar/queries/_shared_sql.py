@@ -26,7 +26,7 @@ LOADED_RATINGS = r"""
 rating_fields AS (
     SELECT *, [trim(field, ' ') FOR field IN regexp_split_to_array(line, '::|\t')] AS f
     FROM rating_lines
-), judged_rating_lines AS (
+), checked_rating_lines AS (
     SELECT *, CASE
         WHEN len(f) <> 4 THEN 'field_count'
         WHEN NOT regexp_full_match(f[1], '[0-9]{1,18}') THEN 'user_id'
@@ -39,7 +39,7 @@ rating_fields AS (
 ), loaded_ratings AS (
     SELECT try_cast(f[1] AS BIGINT) AS user_id, try_cast(f[2] AS BIGINT) AS movie_id,
            try_cast(f[3] AS DOUBLE) AS rating, try_cast(f[4] AS BIGINT) AS rated_ts
-    FROM judged_rating_lines WHERE reason IS NULL
+    FROM checked_rating_lines WHERE reason IS NULL
 )"""
 
 LOADED_MOVIES = """
@@ -49,7 +49,7 @@ movie_fields AS (
            CASE WHEN regexp_full_match(f[1], ' *[0-9]{1,18} *')
                 THEN CAST(trim(f[1]) AS BIGINT) END AS movie_id
     FROM (SELECT *, string_split(line, '::') AS f FROM movie_lines)
-), judged_movie_lines AS (
+), checked_movie_lines AS (
     SELECT *, CASE
         WHEN movie_id IS NULL THEN 'movie_id'
         WHEN row_number() OVER (PARTITION BY movie_id ORDER BY title, genres, line_no) > 1
@@ -57,7 +57,7 @@ movie_fields AS (
     END AS reason
     FROM movie_fields
 ), loaded_movies AS (
-    SELECT movie_id, title, genres FROM judged_movie_lines WHERE reason IS NULL
+    SELECT movie_id, title, genres FROM checked_movie_lines WHERE reason IS NULL
 )"""
 
 

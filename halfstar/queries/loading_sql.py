@@ -8,9 +8,9 @@ LOAD_MOVIES = f"WITH {LOADED_MOVIES} SELECT * FROM loaded_movies"
 
 REJECTED_LINES = f"""
 WITH {LOADED_RATINGS}, {LOADED_MOVIES}
-SELECT 'ratings' AS source, line_no, line, reason FROM judged_rating_lines WHERE reason IS NOT NULL
+SELECT 'ratings' AS source, line_no, line, reason FROM checked_rating_lines WHERE reason IS NOT NULL
 UNION ALL
-SELECT 'movies', line_no, line, reason FROM judged_movie_lines WHERE reason IS NOT NULL
+SELECT 'movies', line_no, line, reason FROM checked_movie_lines WHERE reason IS NOT NULL
 """
 
 CATALOGUE_FIELDS = f"""

@@ -25,11 +25,11 @@ WITH {TOTALS}, rankings AS (
     SELECT DISTINCT user_id, movie_id
     FROM probe_ratings ANTI JOIN ratings USING (user_id, movie_id)
     WHERE rating >= 4 AND user_id IN (SELECT user_id FROM ratings)
-), judges AS (
+), likers AS (
     SELECT user_id, count(*) AS n_liked FROM liked GROUP BY ALL
 ), lists AS (
     SELECT ranker, user_id, movie_id, n_liked
-    FROM (FROM judges, rankings) ANTI JOIN ratings USING (user_id, movie_id)
+    FROM (FROM likers, rankings) ANTI JOIN ratings USING (user_id, movie_id)
     QUALIFY row_number() OVER (PARTITION BY ranker, user_id ORDER BY merit DESC, movie_id) <= 10
 ), found AS (
     FROM lists SEMI JOIN liked USING (user_id, movie_id)
@@ -37,7 +37,7 @@ WITH {TOTALS}, rankings AS (
 SELECT ranker, n_user, count(movie_id) AS hits,
        count(movie_id) / nullif(10 * n_user, 0) AS precision_at_10,
        coalesce(sum(1 / n_liked), 0) / nullif(n_user, 0) AS recall_at_10
-FROM (SELECT unnest(['effect', 'popular']) AS ranker, (SELECT count(*) FROM judges) AS n_user)
+FROM (SELECT unnest(['effect', 'popular']) AS ranker, (SELECT count(*) FROM likers) AS n_user)
 LEFT JOIN found USING (ranker) GROUP BY ranker, n_user
 """
 

@@ -28,10 +28,9 @@ WITH {EVENTS}, versions AS (
     SELECT unnest(['old', 'new']) AS fold, user_id, movie_id, rating FROM ratings
     UNION ALL SELECT 'new', user_id, movie_id, rating FROM events
 ), {fit_folds("FROM versions")}, {TERMS}
-SELECT later.effect, later.effect_key, earlier.b AS b_old, later.b AS b_new, later.n
-FROM (FROM terms WHERE fold = 'new') later
-LEFT JOIN (FROM terms WHERE fold = 'old') earlier
-    ON earlier.effect = later.effect AND earlier.effect_key IS NOT DISTINCT FROM later.effect_key
+SELECT effect, effect_key, max(b) FILTER (fold = 'old') AS b_old,
+       max(b) FILTER (fold = 'new') AS b_new, max(n) FILTER (fold = 'new') AS n
+FROM terms GROUP BY effect, effect_key
 """
 
 STREAM_LOAD_RATINGS = f"WITH {LOADED_RATINGS} SELECT * FROM loaded_ratings"

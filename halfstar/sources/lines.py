@@ -83,8 +83,8 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("movie_id"), "movie_id").when(
         F.col("line_no") != F.col("_kept"), "repeated_id"
     )
-    judged = Lookup.computed(contested, "movie_id").join(parsed)
-    return judged.withColumn("reason", reason).drop("_kept")
+    checked = Lookup.computed(contested, "movie_id").join(parsed)
+    return checked.withColumn("reason", reason).drop("_kept")
 
 
 def rejected_lines(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:

@@ -10,19 +10,20 @@ from tests.samples import barren_tables, odd_tables
 from tests.support import assert_same_table, plan_of, run_sql, write_data_folder
 
 QUERIES = named_queries()
+# The queries without SQL, and how many rows each returns for the barren tables.
 TESTED_BY_OTHER_MEANS = {
-    "approx_activity_quantiles",
-    "approx_genre_audience",
-    "approx_heavy_movies",
-    "approx_residual_quantiles",
-    "bootstrap_rmse_interval",
-    "factor_model_tuning",
-    "factor_predictions",
-    "factor_recommendations",
-    "feature_model_predictions",
-    "genre_token_weights",
-    "joint_effects",
-    "new_movie_estimates",
+    "approx_activity_quantiles": 12,
+    "approx_genre_audience": 1,
+    "approx_heavy_movies": 1,
+    "approx_residual_quantiles": 7,
+    "bootstrap_rmse_interval": 1,
+    "factor_model_tuning": 6,
+    "factor_predictions": 0,
+    "factor_recommendations": 0,
+    "feature_model_predictions": 1,
+    "genre_token_weights": 0,
+    "joint_effects": 3,
+    "new_movie_estimates": 1,
 }
 
 
@@ -47,7 +48,8 @@ def results(request, spark, data_root, tmp_path_factory):
     def run(name, tables):
         session, data_dir = inputs[tables]
         result = QUERIES[name](session, data_dir)
-        return result, result.toArrow(), run_sql(data_dir, statement(name))
+        expected = None if name in TESTED_BY_OTHER_MEANS else run_sql(data_dir, statement(name))
+        return result, result.toArrow(), expected
 
     selected = [
         item.callspec.params for item in request.session.items if item.module is request.module
@@ -57,10 +59,17 @@ def results(request, spark, data_root, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_BY_OTHER_MEANS))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_BY_OTHER_MEANS.keys()))
 @pytest.mark.parametrize("tables", ["sample", "odd", "barren"])
 def test_query_equals_its_sql(results, name, tables):
     result, rows, expected = results[name, tables].result()
     assert_same_table(rows, expected)
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan_of(result)
+
+
+@pytest.mark.parametrize("name", TESTED_BY_OTHER_MEANS)
+@pytest.mark.parametrize("tables", ["barren"])
+def test_other_queries_cope_with_next_to_no_data(results, name, tables):
+    _, rows, _ = results[name, tables].result()
+    assert rows.num_rows == TESTED_BY_OTHER_MEANS[name]
