@@ -25,7 +25,8 @@ QUALIFY row_number() OVER (
 
 REFRESH_MODEL = f"""
 WITH {EVENTS}, versions AS (
-    SELECT unnest(['old', 'new']) AS fold, user_id, movie_id, rating FROM ratings
+    SELECT 'old' AS fold, user_id, movie_id, rating FROM ratings
+    UNION ALL SELECT 'new', user_id, movie_id, rating FROM ratings
     UNION ALL SELECT 'new', user_id, movie_id, rating FROM events
 ), {fit_folds("FROM versions")}, {TERMS}
 SELECT effect, effect_key, max(b) FILTER (fold = 'old') AS b_old,
