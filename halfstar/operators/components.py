@@ -30,7 +30,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     # Each user is first merged into one of their movies, which leaves a graph of movies only.
     first_movies = ratings.groupBy("user_id").agg(F.min("movie_id").alias("node"))
     homes = Lookup.computed(first_movies, "user_id")
-    edges = _simple_edges(homes.join(ratings), "node", "movie_id")
+    edges = simple_edges(homes.join(ratings), "node", "movie_id")
     users = homes.rows.select("node", F.lit(1).alias("n_user"))
     movies = ratings.groupBy(F.col("movie_id").alias("node")).agg(
         F.lit(1).alias("n_movie"), F.count("*").alias("n_rating")
@@ -39,14 +39,13 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     nodes = _merge(members.withColumn("component_id", F.col("node")), F.col("node"))
     seeds = count()
     while not edges.isEmpty():
-        groups = _choose_groups(edges, next(seeds))
-        ends = [groups.renamed({"node": end, "group": f"group_{end}"}) for end in "ab"]
-        edges = _simple_edges(attach(edges, *ends), "group_a", "group_b")
+        groups = choose_groups(edges, next(seeds))
+        edges = contract(edges, groups)
         nodes = _merge(nodes.join(groups.rows, "node", "left"), F.coalesce("group", "node"))
     return nodes.drop("node")
 
 
-def _choose_groups(edges: DataFrame, seed: int) -> Lookup:
+def choose_groups(edges: DataFrame, seed: int) -> Lookup:
     """For each linked `node`, the `group` named by the nearby node with the lowest hash."""
 
     def lowest_in_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +66,13 @@ def _choose_groups(edges: DataFrame, seed: int) -> Lookup:
     return Lookup.computed(chosen, "node")
 
 
-def _simple_edges(links: DataFrame, one: str, other: str) -> DataFrame:
+def contract(edges: DataFrame, groups: Lookup) -> DataFrame:
+    """The edges that are left between the groups of `choose_groups`."""
+    ends = [groups.renamed({"node": end, "group": f"group_{end}"}) for end in "ab"]
+    return simple_edges(attach(edges, *ends), "group_a", "group_b")
+
+
+def simple_edges(links: DataFrame, one: str, other: str) -> DataFrame:
     """The distinct links between different nodes, as (a, b) with a < b."""
     ends = links.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     return stage(ends.where("a < b").distinct())
