@@ -18,13 +18,12 @@ BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # Above Spark's own default, which has to allow for estimates that are far too low.
 DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 1000
 
 # From rows to at most one row per key.
 Summarize = Callable[[DataFrame], DataFrame]
 
 # Iterative fits join the same DataFrame again and again, and need to sample it only once.
-_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, Column | None]] = WeakKeyDictionary()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -38,33 +37,43 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measure_bytes(rows: DataFrame) -> int:
     """The uncompressed size of a table. Values of variable size are measured as text."""
+    return rows.agg(_total_bytes(rows)).first()[0]
+
+
+def _total_bytes(rows: DataFrame) -> Column:
     widths = [f"{8 * (len(rows.columns) + 1)}L"]
     for name, data_type in rows.dtypes:
         if data_type.startswith("array"):
             widths.append(f"zeroifnull(8 * array_size(`{name}`) + 16)")
         if re.search("string|binary|struct|map|<array", data_type):
             widths.append(f"zeroifnull(octet_length(string(`{name}`)) + 8)")
-    return rows.selectExpr(f"zeroifnull(sum({' + '.join(widths)}))").first()[0]
+    return F.expr(f"zeroifnull(sum({' + '.join(widths)}))")
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition for the keys that would fill over half a shuffle partition, if there are any.
 
     They are found in a sample, which only decides where rows travel, never what comes out.
-    Keys beyond the commonest `MAX_HOT_KEYS` hold under a thousandth of the rows each.
     """
-    fingerprint, known = F.xxhash64(*keys), _known_hot_keys.setdefault(rows, {})
+    known = _known_hot_keys.setdefault(rows, {})
     if tuple(keys) not in known:
-        known[tuple(keys)] = _hot_values(rows.select(fingerprint.alias("key")))
-    hot = known[tuple(keys)]
-    return fingerprint.isin(hot) if hot else None
+        known[tuple(keys)] = heavy_key_test(rows.sample(HOT_KEY_SAMPLE, seed=0), keys, F.lit(1))
+    return known[tuple(keys)]
+
 
+def heavy_key_test(counts: DataFrame, keys: Sequence[str], n: Column) -> Column | None:
+    """`hot_key_test` for a table in which each row stands for `n` rows.
 
-def _hot_values(keys: DataFrame) -> list[int]:
-    with_total = keys.sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
-    counts = dict(with_total.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
-    fair_share = counts.pop(None, 0) / shuffle_partitions(keys.sparkSession)
-    return [key for key, count in counts.items() if count > max(1, fair_share / 2)]
+    Fewer than two keys per partition can be that heavy, so all of them are found.
+    """
+    partitions = shuffle_partitions(counts.sparkSession)
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    keyed = counts.select(F.expr(fingerprint).alias("key"), n.alias("n"))
+    with_total = keyed.rollup("key").agg(F.sum("n").alias("n"))
+    largest = dict(with_total.orderBy(F.desc("n"), "key").take(2 * partitions + 1))
+    fair_share = largest.pop(None, 0) / partitions
+    hot = [f"{key}L" for key, count in largest.items() if count > max(1, fair_share / 2)]
+    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
 class Lookup:
@@ -89,6 +98,12 @@ class Lookup:
         """Whether the table's measured size is within the session's limit."""
         return measure_bytes(self.rows) <= broadcast_limit(self.rows.sparkSession)
 
+    def measure_with(self, *aggregates: Column) -> list:
+        """The values of some aggregates over the table, which is measured in the same pass."""
+        size, *values = self.rows.agg(_total_bytes(self.rows), *aggregates).first()
+        self.fits_broadcast = size <= broadcast_limit(self.rows.sparkSession)
+        return values
+
     def variant(self, rows: DataFrame, *keys: str) -> "Lookup":
         """A lookup over rows that take no more room. If this one fits, so do they, unmeasured."""
         other = Lookup(rows, *(keys or self.keys), nulls_match=self.nulls_match)
@@ -106,10 +121,16 @@ class Lookup:
 
         `like` is a table with the same keys as `facts` that is cheaper to search for hot ones.
         """
+        searched = facts if like is None else like
+        return self.join_expecting(facts, lambda: hot_key_test(searched, self.keys), how)
+
+    def join_expecting(
+        self, facts: DataFrame, hot_keys: Callable[[], Column | None], how: str = "left"
+    ) -> DataFrame:
+        """`join` for facts that cannot be sampled, such as a stream, given a test for hot keys."""
         if self.fits_broadcast:
             return self._join(facts, F.broadcast(self.rows), self.keys, how)
-        table = self.rows.hint("merge")
-        is_hot = hot_key_test(facts if like is None else like, self.keys)
+        table, is_hot = self.rows.hint("merge"), hot_keys()
         if is_hot is None:
             return self._join(facts, table, self.keys, how)
         # The ids separate a hot movie's users, and the input partition separates exact copies.
@@ -144,7 +165,7 @@ class Grouped:
 
     This suits summaries that are much wider than a row, or are computed again and again. The
     `cold` rows are partitioned by key. The `hot` rows stay where they are, and only the summaries
-    of their at most `MAX_HOT_KEYS` keys are broadcast.
+    of their keys, fewer than two per shuffle partition, are broadcast.
     """
 
     key: str

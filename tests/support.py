@@ -2,6 +2,7 @@
 
 import contextlib
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -111,3 +112,15 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextlib.contextmanager
+def counted_jobs(spark):
+    """A list that, after the block, holds the ids of the jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)

@@ -79,3 +79,10 @@ def test_a_cached_layout_is_not_shuffled_again(facts):
     with Grouped.by(facts, "key", None, 3).cached() as grouped:
         assert "ENSURE_REQUIREMENTS" not in plan_of(grouped.with_summaries(totals))
     assert not grouped.cold.is_cached
+
+
+def test_all_hot_keys_are_found_however_many_partitions_there_are(spark):
+    rows = spark.range(6_000_000).selectExpr("id % 1500 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        is_hot = hot_key_test(rows, ["key"])
+    assert spark.range(2_000).toDF("key").where(is_hot).count() == 1_500
