@@ -61,8 +61,11 @@ movie_fields AS (
 )"""
 
 
-def holdout(name: str, source: str, salt: str, seed: int = 1) -> str:
-    """Define `name`: the rows of `source` with their `stratum`, `drawn` and `held`."""
+def holdout(name: str, source: str, salt: str, seed: int = 1, extra: str = "NULL") -> str:
+    """Define `name`: the rows of `source` with their `stratum`, `drawn` and `held`.
+
+    `extra` is hashed after the values of a row.
+    """
     return f"""
 {name}_breaks AS (
     SELECT min(rating) AS lowest,
@@ -72,7 +75,7 @@ def holdout(name: str, source: str, salt: str, seed: int = 1) -> str:
     SELECT user_id, movie_id, rating, rated_ts,
            CAST(len([q FOR q IN quartiles IF q > lowest AND q < rating]) AS INT) AS stratum,
            md5(concat_ws(':', '{salt}', {seed}, user_id, movie_id, CAST(rating * 2 AS INT),
-                         rated_ts)) AS digest
+                         rated_ts, {extra})) AS digest
     FROM {source}, {name}_breaks
 ), {name}_drawn AS MATERIALIZED (
     SELECT * EXCLUDE (digest),

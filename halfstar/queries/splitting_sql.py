@@ -30,7 +30,11 @@ FROM placed GROUP BY stratum, breaks
 """
 
 STRATIFIED_DRAW = f"""
-WITH {holdout("draw", "ratings", "outer")} SELECT * EXCLUDE (held) FROM draw
+WITH numbered AS (
+    SELECT *, '#' || row_number() OVER (PARTITION BY user_id, movie_id, rating, rated_ts) AS ordinal
+    FROM ratings
+), {holdout("draw", "numbered", "outer", extra="ordinal")}
+SELECT * EXCLUDE (held) FROM draw
 """
 
 THREE_WAY_SPLIT = f"WITH {three_sets('ratings')} SELECT * FROM sets"
