@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.genres import genre_tokens
 from halfstar.functions.titles import extract_release_year, strip_release_year
 from halfstar.operators.skew import Lookup
+from halfstar.runtime.scratch import checkpoint
 
 
 def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -34,9 +35,21 @@ def rating_genre_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return enrich_ratings(ratings, tokens).withColumn("genre", F.explode_outer("genre"))
 
 
+def with_catalogue(few_rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the catalogue's columns to a top list.
+
+    The outer side of a join cannot be broadcast, so the list's ids first pick their entries out of
+    the catalogue where it lies. Ties can make a list long, which is why it is measured.
+    """
+    few_rows = checkpoint(few_rows)
+    entries = Lookup(few_rows.select("movie_id"), "movie_id").join(movies, "semi")
+    return few_rows.join(entries, "movie_id", "left")
+
+
 def with_short_title(few_rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the title without its year to a top list or a per-movie table."""
-    return few_rows.join(split_release_year(movies).select("movie_id", "title"), "movie_id", "left")
+    """Add the title without its year to a top list."""
+    titled = with_catalogue(few_rows, movies.select("movie_id", "title"))
+    return titled.withColumn("title", strip_release_year("title"))
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:

@@ -5,46 +5,49 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.genres import is_valid_pattern, matches_genre
 from halfstar.operators.skew import Lookup
+from halfstar.runtime.parallel import run_together
 from halfstar.runtime.scratch import checkpoint
 
-# The plain characters that a pattern without alternatives starts with, none of them optional.
-# Every match contains them. An inline flag or a quotation can hide a quantifier, so an anchor
-# also ends one character before a bracket or a backslash.
-MAX_ANCHOR = 24
-ANCHOR = rf"\A(?![^|]*\|)(?:[^\\^$.?*+()\[\]{{}}](?![?*{{(\\])){{0,{MAX_ANCHOR}}}"
+# An anchor is the first run of plain characters in a pattern without alternatives, none of them
+# optional, so every match contains it. An inline flag or a quotation can hide a quantifier, so an
+# anchor also ends one character before a bracket or a backslash.
+MAX_ANCHOR = 32
+OPENING = r"(?:[(^.]++(?![^?*{]*[?*{]))?"
+ANCHOR = rf"\A(?![^|]*\|){OPENING}((?:[^\\^$.?*+()\[\]{{}}](?![?*{{(\\])){{0,{MAX_ANCHOR}}})"
 
 
 def count_matches(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """For each distinct `pattern`, sum `n` over the rows of (text, n) that contain a match.
 
-    A pattern is tried only on the texts that contain its anchor, found by joining on the texts'
-    substrings. An empty anchor occurs in every text. An invalid pattern gets a null count.
+    A pattern meets only the texts that contain its anchor, found by joining on their substrings.
+    Those are cut in linear time and carry the text's number instead of the text, which is fetched
+    only for patterns that are more than their anchor. An invalid pattern gets a null count.
     """
-    indexed = checkpoint(
-        patterns.select(
-            "pattern",
-            is_valid_pattern("pattern").alias("valid"),
-            F.regexp_extract("pattern", ANCHOR, 0).alias("anchor"),
-        )
+    anchor = F.regexp_extract("pattern", ANCHOR, 1).alias("anchor")
+    described = patterns.select("pattern", is_valid_pattern("pattern").alias("valid"), anchor)
+    indexed, numbered = run_together(
+        texts.sparkSession,
+        lambda: checkpoint(described),
+        lambda: checkpoint(texts.withColumn("number", F.monotonically_increasing_id())),
     )
-    usable = indexed.where("valid").drop("valid")
-    lengths = usable.agg(F.collect_set(F.length("anchor"))).first()[0]
-    last_start = F.length("text") - F.col("length") + 1
-    substrings = F.transform(
-        F.sequence(F.lit(1), last_start), lambda start: F.substring("text", start, F.col("length"))
-    )
-    offers = (
-        texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(last_start >= 1)
-        .select("text", "n", F.explode(F.array_distinct(substrings)).alias("anchor"))
-    )
-    counts = (
-        Lookup(usable, "anchor")
-        .join(offers, "inner")
-        .where(matches_genre("text", "pattern"))
-        .groupBy("pattern")
-        .agg(F.sum("n").alias("n"))
+    by_anchor = Lookup(indexed.where("valid").drop("valid"), "anchor")
+    by_number = Lookup(numbered.select("number", "text"), "number")
+    lengths, *_ = run_together(
+        texts.sparkSession,
+        lambda: by_anchor.rows.agg(F.collect_set(F.length("anchor"))).first()[0],
+        lambda: by_anchor.fits_broadcast,
+        lambda: by_number.fits_broadcast,
     )
+    cuts = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{size}}}))")) for size in lengths or [0]]
+    substrings = F.array_distinct(F.concat(*cuts))
+    offers = numbered.select("number", "n", F.explode(substrings).alias("anchor"))
+    candidates = by_anchor.join(offers, "inner")
+
+    is_plain = F.col("pattern") == F.col("anchor")
+    tried = by_number.join(candidates.where(~is_plain), "inner")
+    verified = tried.where(matches_genre("text", "pattern")).drop("text")
+    matches = candidates.where(is_plain).unionByName(verified)
+    counts = matches.groupBy("pattern").agg(F.sum("n").alias("n"))
     return indexed.join(counts, "pattern", "left").select(
         "pattern", F.when(F.col("valid"), F.zeroifnull("n")).alias("n")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.genres import distinct_genre_tokens
 from halfstar.functions.scores import popularity
 from halfstar.functions.titles import extract_release_year, strip_release_year
-from halfstar.operators.catalogue import explode_genres
+from halfstar.operators.catalogue import explode_genres, with_catalogue
 from halfstar.operators.histograms import histogram
 from halfstar.operators.patterns import count_matches
 from halfstar.operators.profile import profile_table
@@ -28,8 +28,7 @@ def preview_ratings(ratings: DataFrame, movies: DataFrame, k: int = 6) -> DataFr
     """The first `k` ratings by user, movie, time and stars, with their titles and genres."""
     order = ["user_id", "movie_id", F.asc_nulls_last("rated_ts"), "rating"]
     first = first_rows(ratings.select(*RATING_COLUMNS), order, k)
-    described = first.join(movies, "movie_id", "left")
-    return described.select("place", *RATING_COLUMNS, "title", "genres")
+    return with_catalogue(first, movies).select("place", *RATING_COLUMNS, "title", "genres")
 
 
 def profile_ratings(ratings: DataFrame, rated: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.dates import SECONDS_PER_DAY, is_later_by, utc_day
 from halfstar.functions.genres import distinct_genre_tokens
-from halfstar.operators.catalogue import movie_totals
+from halfstar.operators.catalogue import movie_totals, with_catalogue
 from halfstar.operators.skew import Lookup
 from halfstar.reports.exploration import TOP_LIST_LENGTH, top_movies
 from halfstar.sources.outputs import Output
@@ -34,7 +34,7 @@ def stream_top_movies(
         if last := published.latest():
             contenders = touched.unionByName(last.read("top_movies").select(*touched.columns))
             touched = contenders.groupBy("movie_id").max("n", "s").toDF("movie_id", "n", "s")
-        top = top_movies(touched, k).join(movies.select("movie_id", "title"), "movie_id", "left")
+        top = with_catalogue(top_movies(touched, k), movies.select("movie_id", "title"))
         published.publish({"top_movies": top}, **notes)
 
     return apply_batches(movie_totals(first_deliveries(feed, schedule)), output, update, schedule)

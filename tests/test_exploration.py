@@ -4,10 +4,10 @@ import pytest
 
 from halfstar.operators.histograms import histogram
 from halfstar.operators.patterns import count_matches
-from halfstar.queries import exploring
+from halfstar.queries import diagnosing, exploring
 from halfstar.reports.exploration import ratings_per_year
 from halfstar.runtime.frames import literal_frame
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, session_settings
 
 VALUES = "series STRING, value DOUBLE, n BIGINT"
 
@@ -35,6 +35,7 @@ def test_anchored_matching_equals_trying_every_pair(spark):
     texts = ["", "x" * 30 + "y", *"Saga Space-Saga|Saga Sga Saaga Expo Exp saga 𝒳y".split()]
     valid = ["", "x" * 30, "x" * 31, *"Saga Never 𝒳 𝒳?y Sa?ga Sa*ga Sa+ga Sa{0,2}ga".split()]
     valid += r"Exp. (Exp) ^Saga a$ [Ss]aga (?i)SAGA \w- Expo|Sga".split()
+    valid += ["x" * 32 + "?y", *"(Exp)? (Exp)*o (E)xp ((Sa)ga) .aga (Never){0}S".split()]
     invalid = ["(Saga", "*", "[a", "Saga\\"]
     weighted = [(text, 2**at) for at, text in enumerate(texts)]
     expected = {each: sum(n for text, n in weighted if re.search(each, text)) for each in valid}
@@ -49,3 +50,31 @@ def test_genre_counts_read_only_the_columns_they_need(spark, data_root):
     plan = plan_of(exploring.ratings_per_genre(spark, str(data_root / "sf0.001")))
     columns = set(re.findall(r"ReadSchema: struct<(.*)>", plan))
     assert columns == {"movie_id:bigint", "movie_id:bigint,genres:string"}
+
+
+def test_a_very_long_list_is_matched_whole(spark):
+    tokens = [f"{'g' * (n % 25)}{n}" + "." * (n % 100 == 0) for n in range(3_000)]
+    texts = [("|".join(tokens), 1), (tokens[-1], 2)]
+    counts = count_matches(
+        literal_frame(spark, [(token,) for token in tokens], "pattern STRING"),
+        literal_frame(spark, texts, "text STRING, n BIGINT"),
+    )
+    expected = {token: sum(n for text, n in texts if re.search(token, text)) for token in tokens}
+    assert dict(bag(counts)) == expected
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        exploring.top_movies,
+        exploring.preview_ratings,
+        diagnosing.best_and_worst_movies,
+        diagnosing.largest_residuals,
+    ],
+)
+def test_a_large_catalogue_is_cut_down_to_a_top_list_where_it_lies(spark, data_root, query):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        result = query(spark, str(data_root / "sf0.01"))
+        assert result.collect()
+    above_scan = plan_of(result).partition("title:string")[0]
+    assert re.findall("Exchange|BroadcastHashJoin.*LeftSemi", above_scan)[-1].endswith("LeftSemi")
