@@ -132,27 +132,53 @@ def global_mean(ratings: DataFrame) -> DataFrame:
     return ratings.agg(F.avg("rating").alias("mu"))
 
 
+@dataclass(frozen=True)
+class MovieTotals:
+    """The number `n` and the mean `mu` of some ratings, and a table of `n` and sum `s` per movie.
+
+    Every fit and every sweep on those ratings starts from these, whatever its shrinkage.
+    """
+
+    n: int
+    mu: float | None
+    lookup: Lookup
+
+    @classmethod
+    def of(cls, ratings: DataFrame, movies: DataFrame | None = None) -> "MovieTotals":
+        """Sum the ratings in one pass. Given `movies`, keep the genres of all of them as well."""
+        totals = movie_totals(ratings)
+        if movies is not None:
+            totals = totals.join(movies.select("movie_id", "genres"), "movie_id", "full")
+        lookup = Lookup.computed(totals, "movie_id")
+        return cls(*lookup.measure_with(F.zeroifnull(F.sum("n")), F.sum("s") / F.sum("n")), lookup)
+
+    def fit(self, lam: float) -> EffectModel:
+        """The model of the mean and the movie effect."""
+        if lam < 0:
+            raise ValueError("The shrinkage must not be negative.")
+        b_i = (F.col("s") - F.col("n") * self.mu) / (F.col("n") + float(lam))
+        effects = self.lookup.rows.withColumns({"b_i": b_i, "n_i": F.col("n")}).drop("n", "s")
+        return EffectModel(self.mu, self.n, float(lam), {MOVIE: self.lookup.variant(effects)})
+
+
 def fit_movie_effects(
     ratings: DataFrame, lam: float = DEFAULT_LAMBDA, movies: DataFrame | None = None
 ) -> EffectModel:
     """Fit the mean and the movie effect in one pass. Given `movies`, keep their genres as well."""
-    if lam < 0:
-        raise ValueError("The shrinkage must not be negative.")
-    totals = movie_totals(ratings)
-    if movies is not None:
-        totals = totals.join(movies.select("movie_id", "genres"), "movie_id", "full")
-    totals = checkpoint(totals)
-    n, mu = totals.agg(F.zeroifnull(F.sum("n")), F.sum("s") / F.sum("n")).first()
-    b_i = (F.col("s") - F.col("n") * mu) / (F.col("n") + float(lam))
-    effects = totals.withColumns({"b_i": b_i, "n_i": F.col("n")}).drop("n", "s")
-    return EffectModel(mu, n, float(lam), {MOVIE: MOVIE.lookup(effects)})
+    return MovieTotals.of(ratings, movies).fit(lam)
 
 
 def fit_effects(
-    ratings: DataFrame, movies: DataFrame | None = None, lam: float = DEFAULT_LAMBDA
+    ratings: DataFrame,
+    movies: DataFrame | None = None,
+    lam: float = DEFAULT_LAMBDA,
+    totals: MovieTotals | None = None,
 ) -> EffectModel:
-    """Fit the movie and user effects and, given the catalogue, the genre effect."""
-    model = fit_movie_effects(ratings, lam, movies)
+    """Fit the movie and user effects and, given the catalogue, the genre effect.
+
+    The `totals` of these ratings and movies save a pass if they are at hand.
+    """
+    model = (totals or MovieTotals.of(ratings, movies)).fit(lam)
     model = _extend(model, USER, user_effects(model.score(ratings), lam))
     return model if movies is None else _extend(model, GENRES, _genre_effects(ratings, model))
 

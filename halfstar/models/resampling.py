@@ -9,23 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.hashing import standard_normal, uniform
+from halfstar.functions.hashing import uniform
 from halfstar.functions.scores import rmse_from_totals
 from halfstar.models.effects import DEFAULT_LAMBDA
-from halfstar.models.sweep import Fold, Trial, full_model_errors
+from halfstar.models.sweep import Fold, Trial, cross_validation_errors, full_model_errors
 from halfstar.models.tuning import LAMBDA_GRID, error_curve
+from halfstar.operators.copies import number_copies
 from halfstar.operators.draw import Draw
 from halfstar.operators.holdout import mark_holdouts
 from halfstar.runtime.frames import append_rows, literal_frame
 from halfstar.runtime.parallel import run_each, shuffle_partitions
-from halfstar.runtime.scratch import checkpoint
 from halfstar.sources.schemas import PAIR
 
 YEARS_PER_PASS = 16
-# Up to this many copies of a row are resampled one by one, and more as a group.
-MAX_SINGLE_COPIES = 64
-# The chances of 0, at most 1, ..., at most 11 under a Poisson distribution with mean 1.
-POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+# The chances of 0, at most 1, ... under a Poisson distribution with mean 1, as far as doubles tell.
+POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
 
 
 def kfold_lambda_curve(
@@ -36,12 +34,8 @@ def kfold_lambda_curve(
     A rating's fold follows from its user and movie, so repeats of a pair never predict each other.
     """
     fold = F.pmod(F.pmod("user_id", F.lit(folds)) + F.pmod("movie_id", F.lit(folds)), F.lit(folds))
-
-    def fold_errors(held_out: int) -> DataFrame:
-        rows = ratings.withColumn("part", (fold == held_out).cast("int"))
-        return checkpoint(full_model_errors(rows, movies, [Trial(lam, lam) for lam in lambdas]))
-
-    errors = append_rows(run_each(ratings.sparkSession, fold_errors, range(folds)))
+    divisions = [Fold(part, f"part != {part}", f"part = {part}") for part in range(folds)]
+    errors = cross_validation_errors(ratings.withColumn("part", fold), movies, divisions, lambdas)
     pooled = errors.groupBy("lam").agg(
         F.sum("n_test").alias("n_test"),
         F.when(F.min("n_train") > 0, F.sum("sse_genres")).alias("sse"),
@@ -52,10 +46,15 @@ def kfold_lambda_curve(
 def yearly_backtest(
     ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA
 ) -> DataFrame:
-    """For each year but the first, the error on its ratings of a fit on all earlier years."""
+    """For each year but the first, the error on its ratings of a fit on all earlier years.
+
+    Only undated ratings are left out. A time whose year is too large for an INT is an error.
+    """
     spark = ratings.sparkSession
     dated = ratings.withColumn("part", utc_year(F.col("rated_ts"))).where(F.isnotnull("part"))
     years = sorted(row.part for row in dated.select("part").distinct().collect())
+    if absurd := [year for year in years if abs(year) >= 2**31]:
+        raise ValueError(f"A rating is dated in the year {absurd[0]}. Times must be in seconds.")
     trials = [Trial(lam, lam, Fold(year, f"part < {year}", f"part = {year}")) for year in years[1:]]
     if not trials:
         return literal_frame(spark, [], "test_year INT, n_train BIGINT, n_test BIGINT, rmse DOUBLE")
@@ -96,17 +95,13 @@ def bootstrap_rmse_interval(
     This is a Poisson bootstrap: in each resample, every row counts a random number of times with
     mean 1. The numbers are hashes of the row, so reruns and retried tasks agree.
     """
-    copies = F.col("copies")
-    units = (
-        scored.groupBy(*PAIR, "rating")
-        .agg(F.count("*").alias("copies"), F.max(F.col("residual") ** 2).alias("sq_error"))
-        .withColumn("size", F.when(copies > MAX_SINGLE_COPIES, copies).otherwise(1))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.expr("copies DIV size"))))
-        .select("size", "sq_error", F.xxhash64(F.lit(seed), *PAIR, "rating", "copy").alias("unit"))
-        .repartition(shuffle_partitions(scored.sparkSession), "unit")
-    )
-    is_original, size = F.col("resample") == 0, F.col("size")
-    weight = F.when(is_original, size).otherwise(_poisson(size, "unit", "resample"))
+    rows = number_copies(scored.select(*PAIR, "rating", "residual"), "copy")
+    units = rows.select(
+        (F.col("residual") ** 2).alias("sq_error"),
+        F.xxhash64(F.lit(seed), *PAIR, "rating", "copy").alias("unit"),
+    ).repartition(shuffle_partitions(scored.sparkSession), "unit")
+    is_original = F.col("resample") == 0
+    weight = F.when(is_original, 1).otherwise(_poisson("unit", "resample"))
     errors = (
         units.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("weight", weight)
@@ -123,11 +118,10 @@ def bootstrap_rmse_interval(
     )
 
 
-def _poisson(mean: Column, *seeds: str) -> Column:
-    """A Poisson number with a mean that is 1, or else large enough for the normal limit."""
+def _poisson(*seeds: str) -> Column:
+    """A Poisson number with mean 1."""
     chance = uniform(*seeds)
-    single = F.when(chance < POISSON_STEPS[0], 0)
+    number = F.when(chance < POISSON_STEPS[0], 0)
     for count, step in enumerate(POISSON_STEPS[1:], 1):
-        single = single.when(chance < step, count)
-    grouped = F.greatest(F.rint(mean + F.sqrt(mean) * standard_normal(*seeds)), F.lit(0))
-    return F.when(mean == 1, single.otherwise(len(POISSON_STEPS))).otherwise(grouped.cast("long"))
+        number = number.when(chance < step, count)
+    return number.otherwise(len(POISSON_STEPS))

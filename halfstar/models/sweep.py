@@ -14,17 +14,22 @@ inside the aggregates, each of which Spark compiles to a method of its own. As a
 would make one method too long for the JVM to optimise.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.models.effects import MovieTotals
 from halfstar.operators.skew import Grouped, Lookup, hot_key_test
-from halfstar.runtime.parallel import run_together
+from halfstar.runtime.frames import append_rows
+from halfstar.runtime.parallel import run_each, run_together
+from halfstar.runtime.scratch import checkpoint
 
 TRAINING_PART = 0
 TEST_PART = 1
+# Further copies of the test rows, which are scored without b_u and without any effect.
+SIMPLER_PARTS = {"sse_movie": 2, "sse_mean": 3}
 
 
 @dataclass(frozen=True)
@@ -91,7 +96,9 @@ def user_model_errors(train: DataFrame, test: DataFrame, trials: Sequence[Trial]
     Only test rows with a known user and movie are scored.
     """
     sweep = _Sweep(trials)
-    rows = sweep.fit(holdout_rows(train, test), movies=None, known_only=True)
+    by_user = sweep.lay_out(holdout_rows(train, test), lambda: _known_movies(MovieTotals.of(train)))
+    summed = by_user.with_summaries(lambda some: sweep.per_user(some.where(HOLDOUT.train)))
+    rows = summed.where(HOLDOUT.test)
     model = f"{_array(map(sweep.movie_model, trials))}[trial]"
     after_movie = "left_0" if sweep.one_model_per_fold else _after_movie(0, "lam")
     residual = f"{after_movie} - user_sums[{model}] / (n_u_0 + lam_u)"
@@ -101,107 +108,154 @@ def user_model_errors(train: DataFrame, test: DataFrame, trials: Sequence[Trial]
     return _sum_per_trial(errors, trials)
 
 
-def full_model_errors(
-    rows: DataFrame, movies: DataFrame, trials: Sequence[Trial], known_only: bool = False
+def holdout_errors(
+    train: DataFrame,
+    test: DataFrame,
+    movies: DataFrame,
+    lambdas: Sequence[float],
+    totals: MovieTotals | None = None,
 ) -> DataFrame:
+    """Per `lam`: `n_test`, and the squared errors `sse_mean`, `sse_movie`, `sse_user`, `sse_genres`.
+
+    All four come from one pass, over the test rows with a known user and movie. The `totals` of
+    `train` and `movies` save another if they are at hand.
+    """
+    sweep = _Sweep([Trial(lam, lam) for lam in lambdas], [HOLDOUT])
+    by_user = sweep.lay_out(
+        holdout_rows(train, test), lambda: _known_movies(totals or MovieTotals.of(train, movies))
+    )
+    parts = _array([TEST_PART, *SIMPLER_PARTS.values()])
+    copies = F.expr(f"explode(if({HOLDOUT.test}, {parts}, array({TRAINING_PART})))")
+    # An effect whose sum is spread over infinitely many rows is zero.
+    supports = {
+        support: F.expr(f"if(part >= {SIMPLER_PARTS[name]}, double('inf'), {support})")
+        for name, support in [("sse_movie", "n_u_0"), ("sse_mean", "n_i_0")]
+    }
+    fitted = by_user.with_summaries(sweep.per_user).where("trained")
+    return sweep.errors(fitted.withColumn("part", copies).withColumns(supports), **SIMPLER_PARTS)
+
+
+def full_model_errors(rows: DataFrame, movies: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Per trial: `n_train`, `n_test`, and the summed squared errors `sse_user` and `sse_genres`.
 
     `rows` are ratings with a `part`. The two errors are before and after adding b_g. The effect of
-    an unseen key is 0. With `known_only`, which needs a single fold, rows with an unseen user or
-    movie are not scored at all.
+    an unseen key is 0.
     """
     sweep = _Sweep(trials)
-    residuals = [sweep.residual(trial) for trial in trials]
-    cells = (
-        sweep.fit(rows, movies, known_only)
-        .groupBy("genres", "part")
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(_array(f"sum({e})" for e in residuals)).alias("e"),
-            F.expr(_array(f"sum(({e}) * ({e}))" for e in residuals)).alias("ee"),
-        )
-    )
-    trains = " OR ".join(f"fold = {fold.label} AND ({fold.train})" for fold in sweep.folds)
-    tests = " OR ".join(f"fold = {fold.label} AND ({fold.test})" for fold in sweep.folds)
-    errors = (
-        cells.select("*", _each(trials))
-        .groupBy("genres", "trial", "lam")
-        .agg(
-            F.expr(f"sum(if({trains}, n, 0)) AS n_train"),
-            F.expr(f"sum(if({trains}, e[trial], 0)) AS train_e"),
-            F.expr(f"sum(if({tests}, n, 0)) AS n_test"),
-            F.expr(f"sum(if({tests}, e[trial], 0)) AS test_e"),
-            F.expr(f"sum(if({tests}, ee[trial], 0)) AS sse_user"),
-        )
-        .withColumn("b_g", F.expr("train_e / (greatest(n_train, 1) + lam)"))
-        .selectExpr(
-            "trial",
-            "n_train",
-            "n_test",
-            "sse_user",
-            "greatest(sse_user + b_g * (n_test * b_g - 2 * test_e), 0) AS sse_genres",
-        )
-    )
-    return _sum_per_trial(errors, trials)
+    by_user = sweep.lay_out(rows, lambda: _fold_totals(rows, movies, sweep.folds))
+    return sweep.errors(by_user.with_summaries(sweep.per_user))
+
+
+def cross_validation_errors(
+    rows: DataFrame, movies: DataFrame, folds: Sequence[Fold], lambdas: Sequence[float]
+) -> DataFrame:
+    """`full_model_errors` for every fold with every shrinkage.
+
+    That is too many columns for one aggregate. So the folds take turns on the same rows, which are
+    summed per movie once and shuffled by user once.
+    """
+    sweeps = [_Sweep([Trial(lam, lam, fold) for lam in lambdas], folds) for fold in folds]
+    with sweeps[0].lay_out(rows, lambda: _fold_totals(rows, movies, folds)).cached() as by_user:
+
+        def errors(sweep: _Sweep) -> DataFrame:
+            return checkpoint(sweep.errors(by_user.with_summaries(sweep.per_user)))
+
+        return append_rows(run_each(rows.sparkSession, errors, sweeps))
+
+
+def _known_movies(totals: MovieTotals) -> tuple[Lookup, list[float]]:
+    """`_fold_totals` for a single fold, without the movies that have no training rows."""
+    rated = totals.lookup.rows.where("n > 0").withColumnsRenamed({"n": "n_0", "s": "s_0"})
+    return totals.lookup.variant(rated), [totals.mu or 0]
+
+
+def _fold_totals(
+    rows: DataFrame, movies: DataFrame, folds: Sequence[Fold]
+) -> tuple[Lookup, list[float]]:
+    """Per movie, the count and sum of each fold's training ratings. Also each fold's mean."""
+    sums, means = [], []
+    for f, fold in enumerate(folds):
+        sums.append(F.expr(f"count_if({fold.train}) AS n_{f}"))
+        sums.append(F.expr(f"sum(if({fold.train}, rating, 0)) AS s_{f}"))
+        means.append(F.expr(f"zeroifnull(try_divide(sum(s_{f}), sum(n_{f})))"))
+    totals = rows.groupBy("movie_id").agg(*sums)
+    lookup = Lookup.computed(totals.join(movies["movie_id", "genres"], "movie_id", "left"), "movie_id")
+    return lookup, lookup.measure_with(*means)
 
 
 class _Sweep:
-    """Fits the movie and user effects of all trials. Column names end in the number of a fold."""
+    """Fits and scores all trials. Column names end in the number of a fold.
 
-    def __init__(self, trials: Sequence[Trial]):
+    Sweeps that are given the same `folds` can share one layout, which then suits any shrinkage.
+    """
+
+    def __init__(self, trials: Sequence[Trial], folds: Sequence[Fold] = ()):
         if not trials or len(set(trials)) < len(trials):
             raise ValueError("A sweep needs at least one trial, and none of them twice.")
-        self.folds = list(dict.fromkeys(trial.fold for trial in trials))
+        self.trials = trials
+        self.folds = list(folds or dict.fromkeys(trial.fold for trial in trials))
         self.movie_models = list(dict.fromkeys((trial.fold, trial.lam) for trial in trials))
-        self.one_model_per_fold = len(self.movie_models) == len(self.folds)
+        self.one_model_per_fold = not folds and len(self.movie_models) == len(self.folds)
 
     def movie_model(self, trial: Trial) -> int:
         """The trial's place in `user_sums`. Trials that differ only in `lam_u` share one."""
         return self.movie_models.index((trial.fold, trial.lam))
 
     def residual(self, trial: Trial) -> str:
-        """The trial's rating - mu - b_i - b_u, for a row that `fit` returned."""
+        """The trial's rating - mu - b_i - b_u, for a row with the sums of `per_user`."""
         total = f"user_sums[{self.movie_model(trial)}]"
         count = f"n_u_{self.folds.index(trial.fold)}"
         return f"{self._left(trial.fold, trial.lam)} - {total} / ({count} + {_double(trial.lam_u)})"
 
-    def fit(self, rows: DataFrame, movies: DataFrame | None, known_only: bool) -> DataFrame:
-        """The rows with the movie terms and user sums of every trial.
-
-        Without a catalogue there is no genre effect to fit, so only the test rows are returned.
-        """
-        if known_only and len(self.folds) > 1:
-            raise ValueError("Rows with unseen keys can be left out of only a single fold.")
+    def lay_out(self, rows: DataFrame, totals: Callable[[], tuple[Lookup, list[float]]]) -> Grouped:
+        """Group the rows by user, with the movie terms that follow from the `totals`."""
         joined, is_hot = run_together(
             rows.sparkSession,
-            lambda: self._with_movie_terms(rows, movies, known_only),
+            lambda: self._with_movie_terms(rows, *totals()),
             lambda: hot_key_test(rows, ["user_id"]),
         )
-        grouped = Grouped.by(joined, "user_id", is_hot)
-        if movies is None:
-            summed = grouped.with_summaries(lambda some: self._per_user(some.where(HOLDOUT.train)))
-            return summed.where(HOLDOUT.test)
-        fitted = grouped.with_summaries(self._per_user)
-        return fitted.where("trained") if known_only else fitted
-
-    def _with_movie_terms(
-        self, rows: DataFrame, movies: DataFrame | None, known_only: bool
-    ) -> DataFrame:
-        """Give each row the fewest numbers from which every rating - mu - b_i follows."""
-        sums = []
-        for f, fold in enumerate(self.folds):
-            sums.append(F.expr(f"count_if({fold.train}) AS n_{f}"))
-            sums.append(F.expr(f"sum(if({fold.train}, rating, 0)) AS s_{f}"))
-        totals = rows.groupBy("movie_id").agg(*sums).where("n_0 > 0" if known_only else "true")
-        carried = ["user_id", "part"]
-        if movies is not None:
-            totals = totals.join(movies.select("movie_id", "genres"), "movie_id", "left")
-            carried.append("genres")
-        lookup = Lookup.computed(totals, "movie_id")
+        return Grouped.by(joined, "user_id", is_hot)
 
-        means = [f"zeroifnull(try_divide(sum(s_{f}), sum(n_{f})))" for f in range(len(self.folds))]
-        terms = []
-        for f, mu in enumerate(map(_double, lookup.rows.selectExpr(*means).first())):
+    def errors(self, fitted: DataFrame, **other_parts: int) -> DataFrame:
+        """Per trial, the errors of its test rows, and the squared error of any other named parts."""
+        residuals = [self.residual(trial) for trial in self.trials]
+        cells = fitted.groupBy("genres", "part").agg(
+            F.count("*").alias("n"),
+            F.expr(_array(f"sum({e})" for e in residuals)).alias("e"),
+            F.expr(_array(f"sum(({e}) * ({e}))" for e in residuals)).alias("ee"),
+        )
+        trains = " OR ".join(f"fold = {fold.label} AND ({fold.train})" for fold in self.folds)
+        tests = " OR ".join(f"fold = {fold.label} AND ({fold.test})" for fold in self.folds)
+        others = [f"sum(if(part = {n}, ee[trial], 0)) AS {name}" for name, n in other_parts.items()]
+        errors = (
+            cells.select("*", _each(self.trials))
+            .groupBy("genres", "trial", "lam")
+            .agg(
+                F.expr(f"sum(if({trains}, n, 0)) AS n_train"),
+                F.expr(f"sum(if({trains}, e[trial], 0)) AS train_e"),
+                F.expr(f"sum(if({tests}, n, 0)) AS n_test"),
+                F.expr(f"sum(if({tests}, e[trial], 0)) AS test_e"),
+                F.expr(f"sum(if({tests}, ee[trial], 0)) AS sse_user"),
+                *map(F.expr, others),
+            )
+            .withColumn("b_g", F.expr("train_e / (greatest(n_train, 1) + lam)"))
+            .selectExpr(
+                *("trial", "n_train", "n_test", "sse_user", *other_parts),
+                "greatest(sse_user + b_g * (n_test * b_g - 2 * test_e), 0) AS sse_genres",
+            )
+        )
+        return _sum_per_trial(errors, self.trials)
+
+    def _with_movie_terms(self, rows: DataFrame, lookup: Lookup, means: list[float]) -> DataFrame:
+        """Give each row the fewest numbers from which every rating - mu - b_i follows.
+
+        A genre list only has to be told from the others, so its 64-bit hash travels in its place.
+        """
+        carried, terms = ["user_id", "part"], []
+        if "genres" in lookup.rows.columns:
+            lookup = lookup.variant(lookup.rows.withColumn("genres", F.xxhash64("genres")))
+            carried.append("genres")
+        for f, mu in enumerate(map(_double, means)):
             terms.append(f"rating - {mu} AS centred_{f}")
             terms.append(f"s_{f} - n_{f} * {mu} AS excess_{f}")
             # A movie without training rows has no excess, so this only avoids dividing by zero.
@@ -215,7 +269,7 @@ class _Sweep:
         ]
         return joined.selectExpr(*carried, *left)
 
-    def _per_user(self, rows: DataFrame) -> DataFrame:
+    def per_user(self, rows: DataFrame) -> DataFrame:
         """Each fold's count of a user's training rows, and each movie model's sum over them."""
         counts = [
             f"double(greatest(count_if({fold.train}), 1)) AS n_u_{f}"

@@ -12,18 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import rmse, rmse_from_totals
-from halfstar.models.effects import EFFECTS, GENRES, MOVIE, USER, Effect, global_mean
-from halfstar.models.sweep import (
-    Trial,
-    full_model_errors,
-    holdout_rows,
-    movie_model_errors,
-    user_model_errors,
-)
+from halfstar.models.effects import EFFECTS, GENRES, MOVIE, USER, Effect, MovieTotals, global_mean
+from halfstar.models.sweep import Trial, holdout_errors, movie_model_errors, user_model_errors
 from halfstar.operators.matching import keep_known_keys
 from halfstar.operators.ranking import flag_lowest
 from halfstar.runtime.frames import literal_frame
-from halfstar.runtime.parallel import run_together
 
 # The labels of the models in result tables. A model is known by the last effect that it adds.
 MEAN_METHOD = "Average of Rating"
@@ -92,7 +85,7 @@ def sweep_movie_user_genre(
     train: DataFrame, holdout: DataFrame, movies: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
 ) -> DataFrame:
     """The curve (lam, rmse, is_best) of the model with all three effects."""
-    return error_curve(_full_errors(train, holdout, movies, lambdas), "sse_genres")
+    return error_curve(holdout_errors(train, holdout, movies, lambdas), "sse_genres")
 
 
 def search_separate_lambdas(
@@ -105,10 +98,14 @@ def search_separate_lambdas(
 
 
 def tune_lambda(
-    train: DataFrame, holdout: DataFrame, movies: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID
+    train: DataFrame,
+    holdout: DataFrame,
+    movies: DataFrame,
+    lambdas: Sequence[float] = LAMBDA_GRID,
+    totals: MovieTotals | None = None,
 ) -> Score:
     """The best shrinkage for the model with all three effects."""
-    errors = _full_errors(train, holdout, movies, lambdas)
+    errors = holdout_errors(train, holdout, movies, lambdas, totals)
     return best_lambda(_collect_curves(errors, "sse_genres")[0])
 
 
@@ -201,32 +198,12 @@ def compare_models(
     holdout: DataFrame,
     movies: DataFrame,
     lambdas: Sequence[float] = LAMBDA_GRID,
-    repaired: bool = False,
+    totals: MovieTotals | None = None,
 ) -> ModelComparison:
-    """Score all the models at every shrinkage value, and at 0, which is the plain model.
-
-    Say `repaired` for a hold-out that is known to have no unseen keys, which saves a pass.
-    """
-    lambdas = sorted({0.0, *lambdas})
-
-    def without_users() -> list[list[Score]]:
-        known = holdout if repaired else keep_known_keys(holdout, train)
-        return _collect_curves(movie_model_errors(train, known, lambdas), "sse_mean", "sse_movie")
-
-    def with_users() -> list[list[Score]]:
-        errors = _full_errors(train, holdout, movies, lambdas)
-        return _collect_curves(errors, "sse_user", "sse_genres")
-
-    (mean, movie), (user, genres) = run_together(train.sparkSession, without_users, with_users)
-    curves = {MOVIE: movie, USER: user, GENRES: genres}
-    return ModelComparison(train.sparkSession, mean[0].rmse, curves)
-
-
-def _full_errors(
-    train: DataFrame, holdout: DataFrame, movies: DataFrame, lambdas: Sequence[float]
-) -> DataFrame:
-    trials = [Trial(lam, lam) for lam in lambdas]
-    return full_model_errors(holdout_rows(train, holdout), movies, trials, known_only=True)
+    """Score all the models at every shrinkage value, and at 0, which is the plain model."""
+    errors = holdout_errors(train, holdout, movies, sorted({0.0, *lambdas}), totals)
+    mean, *curves = _collect_curves(errors, "sse_mean", *(f"sse_{each.name}" for each in EFFECTS))
+    return ModelComparison(train.sparkSession, mean[0].rmse, dict(zip(EFFECTS, curves)))
 
 
 def _collect_curves(errors: DataFrame, *summed: str) -> list[list[Score]]:

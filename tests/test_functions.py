@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import is_later_by, utc_day, utc_month, utc_year
 from halfstar.functions.genres import distinct_genre_tokens, genre_tokens
-from halfstar.functions.hashing import standard_normal, uniform
+from halfstar.functions.hashing import uniform
 from halfstar.functions.scores import clip_to_scale, residual_terms, rmse
 from halfstar.functions.text import replace_delimiter, split_fixed
 from halfstar.functions.titles import extract_release_year, strip_release_year
@@ -59,7 +59,9 @@ def test_calendar_fields_are_utc_and_never_overflow(spark):
         1_704_067_199: (date(2023, 12, 31), 2023, 202312),
         1_704_067_200: (date(2024, 1, 1), 2024, 202401),
         -1: (date(1969, 12, 31), 1969, 196912),
-        10**18: (None, None, None),
+        1_500_000_000_000_000: (None, 47_535_077, 47_535_077_10),
+        10**18: (None, 31_688_740_476, 31_688_740_476_10),
+        -(2**63): (None, -292_277_022_657, -292_277_022_657 * 100 + 1),
     }
     columns = [field(F.col("x")) for field in (utc_day, utc_year, utc_month)]
     assert evaluate(spark, expected, "BIGINT", *columns) == expected
@@ -86,7 +88,6 @@ def test_rmse_needs_a_prediction_for_every_row(spark, errors, expected):
     assert rows.agg(rmse(F.col("error"))).first()[0] == expected
 
 
-def test_hashed_numbers_have_the_right_moments(spark):
-    numbers = uniform("id"), standard_normal("id")
-    moments = spark.range(50_000).agg(*map(F.avg, numbers), *map(F.variance, numbers)).first()
-    assert tuple(moments) == pytest.approx((0.5, 0, 1 / 12, 1), abs=0.02)
+def test_hashed_numbers_are_uniform(spark):
+    moments = spark.range(100_000).agg(F.avg(uniform("id")), F.variance(uniform("id"))).first()
+    assert tuple(moments) == pytest.approx((1 / 2, 1 / 12), abs=0.005)

@@ -1,11 +1,12 @@
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import rmse
-from halfstar.models import resampling
+from halfstar.models import effects, resampling
 from halfstar.models.effects import EFFECTS, fit_effects
 from halfstar.models.tuning import (
     LAMBDA_GRID,
@@ -25,10 +26,12 @@ from tests.samples import EIGHT_RATINGS, FOUR_MOVIES, THREE_TESTS, odd_tables
 from tests.support import (
     assert_same_table,
     bag,
+    counted_jobs,
     movies_frame,
     plan_of,
     ratings_frame,
     root_mean_square,
+    session_settings,
 )
 
 
@@ -68,22 +71,29 @@ def test_a_longer_grid_needs_no_more_jobs(spark, data_root):
     tables = read_tables(spark, str(data_root / "sf0.001"), "ratings", "probe_ratings", "movies")
 
     def jobs(lambdas):
-        group = f"grid of {len(lambdas)}"
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-        tune_lambda(*tables, lambdas)
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        with counted_jobs(spark) as started:
+            tune_lambda(*tables, lambdas)
+        return len(started)
 
     assert 0 < jobs(LAMBDA_GRID) <= jobs([1, 2]) + 1
 
 
-def test_a_sweep_shuffles_the_ratings_once(spark, data_root):
+@pytest.mark.parametrize("limit", ["10MB", "-1"], ids=["broadcast", "salted"])
+def test_a_sweep_shuffles_the_ratings_once(spark, data_root, limit):
     tables = read_tables(spark, str(data_root / "sf0.01"), "ratings", "probe_ratings", "movies")
-    curve = sweep_movie_user_genre(*tables, [1, 2])
-    assert len(curve.collect()) == 2
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        curve = sweep_movie_user_genre(*tables, [1, 2])
+        assert len(curve.collect()) == 2
     assert re.search(r"ReusedExchange .*hashpartitioning\(user_id", plan_of(curve))
 
 
+def test_a_leaderboard_sums_the_training_set_per_movie_once(small, monkeypatch):
+    train, test, movies = small
+    monkeypatch.setattr(effects, "movie_totals", summing := Mock(wraps=effects.movie_totals))
+    leaderboard(Split(train, test, test), movies, [1])
+    assert summing.call_count == 1
+
+
 def test_validation_refuses_rows_that_it_cannot_score(spark, small):
     train, test, movies = small
     with pytest.raises(ValueError, match="1 validation ratings"):
@@ -99,6 +109,14 @@ def test_a_backtest_may_take_several_passes(spark, monkeypatch):
     assert_same_table(resampling.yearly_backtest(*inputs).toArrow(), at_once)
 
 
+def test_a_backtest_drops_no_dated_rating(spark, small):
+    rows = [(1, 10, 3.0, 0), (1, 10, 4.0, 1_500_000_000_000_000), (1, 10, 5.0, None)]
+    tested = resampling.yearly_backtest(ratings_frame(spark, rows), small[2])
+    assert bag(tested) == [(47_535_077, 1, 1, 1.0)]
+    with pytest.raises(ValueError, match="must be in seconds"):
+        resampling.yearly_backtest(ratings_frame(spark, [*rows, (1, 10, 3.0, 10**18)]), small[2])
+
+
 @pytest.mark.parametrize("copies", [1, 20, 300])
 def test_the_bootstrap_agrees_with_the_normal_interval(spark, copies):
     distinct = np.random.default_rng(1).normal(size=6_000 // copies)
