@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,11 @@ class Version:
     schemas: Mapping[str, StructType]
     notes: Mapping[str, Any]
 
+    @property
+    def name(self) -> str:
+        """The version's folder within its output."""
+        return self.path.rpartition("/")[2]
+
     def location(self, table: str) -> str:
         """The Parquet folder of a table."""
         return f"{self.path}/table={table}"
@@ -56,16 +62,17 @@ class Output:
         self.folder = Folder(spark, path)
         self._listed: list[str] = []
 
+    def version(self, name: str) -> Version:
+        """The complete version with this name."""
+        manifest = json.loads(self.folder.read_text(f"{name}/{MANIFEST}"))
+        schemas = {table: StructType.fromJson(own) for table, own in manifest["tables"].items()}
+        return Version(self.spark, f"{self.folder.path}/{name}", schemas, manifest["notes"])
+
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
         for name in reversed(self._names()):
             if self.folder.has(f"{name}/{MANIFEST}"):
-                manifest = json.loads(self.folder.read_text(f"{name}/{MANIFEST}"))
-                schemas = {
-                    table: StructType.fromJson(fields)
-                    for table, fields in manifest["tables"].items()
-                }
-                yield Version(self.spark, f"{self.folder.path}/{name}", schemas, manifest["notes"])
+                yield self.version(name)
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -78,10 +85,19 @@ class Output:
             raise FileNotFoundError(f"Nothing has been published to {self.folder.path}")
         return version
 
+    def append(self, tables: Mapping[str, DataFrame], **notes: Any) -> Version:
+        """`publish` further rows, noting which earlier versions were never finished."""
+        last = self.latest()
+        newest, unfinished = (last.name, last.notes["unfinished"]) if last else ("", [])
+        since = takewhile(lambda name: name > newest, reversed(self._names()))
+        return self.publish(tables, unfinished=[*unfinished, *since], **notes)
+
     def read_appended(self, table: str) -> DataFrame:
-        """A table to which each version adds rows, as a whole."""
-        locations = [version.location(table) for version in self.history()]
-        return self.spark.read.schema(self.current().schemas[table]).parquet(*locations)
+        """All rows that `append` has added to a table. Only the newest manifest is opened."""
+        last = self.current()
+        names = {name for name in self._names() if name <= last.name} - {*last.notes["unfinished"]}
+        locations = [f"{self.folder.path}/{name}/table={table}" for name in sorted(names)]
+        return self.spark.read.schema(last.schemas[table]).parquet(*locations)
 
     def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> Version:
         """Write tables side by side as the next version."""

@@ -23,7 +23,7 @@ def stream_score_ratings(
     published = Output(feed.sparkSession, output)
 
     def append(events: DataFrame, **notes: Any) -> None:
-        published.publish({"scores": model.score(events).select(*SCORE_COLUMNS)}, **notes)
+        published.append({"scores": model.score(events).select(*SCORE_COLUMNS)}, **notes)
 
     return apply_batches(first_deliveries(feed, schedule), output, append, schedule)
 

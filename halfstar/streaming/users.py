@@ -1,6 +1,6 @@
 """Per-user tables that follow the feed. Each batch writes only the rows that it changes."""
 
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.models.effects import MOVIE, USER, EffectModel
 from halfstar.operators.events import latest_per_pair
-from halfstar.operators.skew import Lookup
+from halfstar.operators.skew import heavy_key_test
 from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.outputs import Output
 from halfstar.sources.schemas import PAIR
 from halfstar.streaming.feed import Schedule, apply_batches, first_deliveries
 
@@ -37,32 +38,30 @@ def stream_user_effects(
 ) -> StreamingQuery:
     """Keep the effect of every user with events current, the mean and movie effects being frozen.
 
-    An effect and its support give back the residual sum behind it, so a batch is simply added to
-    the user's last row, or to the model's row the first time.
+    Each user's residual sum and count rest in the stream's state. An effect and its support give
+    back the sum behind it, so the model's users enter that state once, as if they were a first
+    delivery. After that a batch reads neither them nor the written table.
     """
-    table = KeyedTable(feed.sparkSession, output, ["user_id"])
-    frozen = model.up_to(MOVIE)
+    spark, movies = feed.sparkSession, model.lookups[MOVIE].variant(model.table(MOVIE))
+    popular = partial(heavy_key_test, movies.rows, movies.keys, F.col("n_i"))
+    events = movies.join_expecting(first_deliveries(feed, schedule), popular)
+    residual = F.col("rating") - model.mu - F.zeroifnull("b_i")
+    added = events.select("user_id", residual.alias("total"), F.lit(1).alias("n_new"))
 
-    def update(events: DataFrame, **notes: Any) -> None:
-        per_user = frozen.score(events, unseen_as_zero=True).groupBy("user_id")
-        additions = per_user.agg(F.sum("residual").alias("added_sum"), F.count("*").alias("added"))
-        touched = Lookup.computed(additions, "user_id")
-        known = model.table(USER).withColumn("n_new", F.lit(0))
-        if table.exists():
-            known = known.unionByName(table.read())
-        newest = [F.max_by(name, "n_u").alias(name) for name in ("b_u", "n_u", "n_new")]
-        last = touched.join(known, "left_semi").groupBy("user_id").agg(*newest)
-        total = F.zeroifnull(F.col("b_u") * (F.col("n_u") + model.lam)) + F.col("added_sum")
-        n_u = F.zeroifnull("n_u") + F.col("added")
-        changes = touched.rows.join(last, "user_id", "left").select(
-            "user_id",
-            (total / (n_u + model.lam)).alias("b_u"),
-            n_u.alias("n_u"),
-            (F.zeroifnull("n_new") + F.col("added")).alias("n_new"),
-        )
-        table.upsert(changes, **notes)
+    start = Output(spark, f"{output}/_start")
+    total = F.col("b_u") * (F.col("n_u") + model.lam)
+    sums = model.table(USER).select("user_id", total.alias("total"), "n_u")
+    saved = start.latest() or start.publish({"sums": sums})
+    known = spark.readStream.schema(sums.schema).parquet(saved.location("sums"))
 
-    return apply_batches(first_deliveries(feed, schedule), output, update, schedule)
+    n_new = F.zeroifnull(F.sum("n_new"))
+    n_u = F.zeroifnull(F.sum("n_u")) + n_new
+    per_user = added.unionByName(known, allowMissingColumns=True).groupBy("user_id")
+    effects = per_user.agg(
+        (F.sum("total") / (n_u + model.lam)).alias("b_u"), n_u.alias("n_u"), n_new.alias("n_new")
+    )
+    table = KeyedTable(spark, output, ["user_id"])
+    return apply_batches(effects.where("n_new > 0"), output, table.upsert, schedule)
 
 
 def read_user_effects(spark: SparkSession, output: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -24,7 +26,19 @@ def test_a_failed_write_leaves_the_last_version_in_use(spark, tmp_path):
     output.publish({"a": spark.range(3), "b": spark.range(0)})
     assert [rows.count() for rows in output.current().tables().values()] == [3, 0]
     assert first.read("b").count() == 2
-    assert output.read_appended("a").count() == 4
+
+
+def test_appended_rows_are_read_from_one_manifest_without_unfinished_ones(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    for number in range(1, 13):
+        rows = spark.range(number, number + 1)
+        if number % 4:
+            output.append({"a": rows})
+        else:
+            rows.write.parquet(str(tmp_path / f"v{number:08}" / "table=a"))
+    output.folder.read_text = Mock(wraps=output.folder.read_text)
+    assert bag(output.read_appended("a")) == [(number,) for number in range(13) if number % 4]
+    assert output.folder.read_text.call_count == 1
 
 
 def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):

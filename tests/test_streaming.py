@@ -6,6 +6,7 @@ import pytest
 
 from halfstar.models.effects import fit_effects
 from halfstar.queries import updating_sql
+from halfstar.sources.outputs import Version
 from halfstar.sources.schemas import FEED
 from halfstar.sources.tables import read_tables
 from halfstar.streaming import loading, popularity, scoring, users
@@ -68,6 +69,23 @@ def test_restarts_neither_lose_nor_repeat_events(
     assert_same_table(read(spark, str(output)).toArrow(), expected)
 
 
+def test_a_batch_of_user_effects_reads_only_its_own_events(
+    spark, data_dir, tmp_path, monkeypatch, no_broadcasts
+):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    for number in range(5):
+        write_parquet(landing / f"{number}.parquet", TABLES["rating_feed"][number::5], FEED)
+    model = fit_effects(*read_tables(spark, data_dir, "ratings"))
+    with monkeypatch.context() as patch:
+        patch.delattr(Version, "read")
+        stream = users.stream_user_effects(read_feed(spark, str(landing), 1), model, output)
+        stream.awaitTermination()
+    rows_read = [progress.numInputRows for progress in stream.recentProgress]
+    assert len(rows_read) == 5 and max(rows_read[1:]) <= len(TABLES["rating_feed"]) / 5
+    expected = run_sql(data_dir, updating_sql.STREAM_USER_EFFECTS)
+    assert_same_table(users.read_user_effects(spark, output).toArrow(), expected)
+
+
 def test_restarts_neither_lose_nor_repeat_lines(spark, data_dir, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
