@@ -58,7 +58,15 @@ def refresh_model(ratings: DataFrame, movies: DataFrame, feed: DataFrame, folder
         return saved
     rows = ratings.select(*RATING_COLUMNS).unionByName(events.drop("event_id"))
     model = fit_effects(rows, movies, EffectModel.load(saved).lam)
-    return output.publish({**model.to_tables(), "events": events})
+    base = saved.notes.get("base", saved.name)
+    return output.publish({**model.to_tables(), "events": events}, base=base)
+
+
+def base_model(spark: SparkSession, folder: str) -> EffectModel:
+    """The saved model as it was before any refresh added events to it."""
+    output = Output(spark, folder)
+    saved = output.current()
+    return EffectModel.load(output.version(saved.notes.get("base", saved.name)))
 
 
 def model_changes(old: EffectModel, new: EffectModel) -> DataFrame:

@@ -12,7 +12,7 @@ from halfstar.plans.training import load_or_fit
 from halfstar.queries._shared import default_model
 from halfstar.runtime.scratch import output_folder
 from halfstar.sources.outputs import Output
-from halfstar.sources.tables import export_files, read_table, read_tables
+from halfstar.sources.tables import deliver_files, read_table, read_tables
 from halfstar.streaming import loading, popularity, scoring, users
 from halfstar.streaming.feed import read_arriving_lines, read_feed
 
@@ -27,18 +27,21 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the feed to a saved model, which the first run creates, and show how each term moved."""
+    """Add the feed to a saved model, which the first run creates, and show how each term moved.
+
+    The comparison is always with the model before any events, so a rerun returns the same table.
+    """
     folder = output_folder(spark, output)
-    old = _deployed_model(spark, data_dir, folder)
+    _deployed_model(spark, data_dir, folder)
     ratings, movies, feed = read_tables(spark, data_dir, "ratings", "movies", "rating_feed")
     saved = upkeep.refresh_model(ratings, movies, feed, folder)
-    return upkeep.model_changes(old, EffectModel.load(saved))
+    return upkeep.model_changes(upkeep.base_model(spark, folder), EffectModel.load(saved))
 
 
 def stream_load_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the rating export as a stream of files, with bad lines set aside."""
     folder = output_folder(spark, output)
-    lines = read_arriving_lines(spark, export_files(spark, data_dir, "rating_lines", folder))
+    lines = read_arriving_lines(spark, deliver_files(spark, data_dir, "rating_lines", folder))
     loading.stream_load_ratings(lines, folder).awaitTermination()
     return loading.read_loaded_ratings(spark, folder)
 

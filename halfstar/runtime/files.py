@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -50,11 +51,19 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, which appears either whole or not at all."""
-        draft = self._entry(f"{name}.{uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.has(name) or not self._system.rename(draft, self._entry(name)):
+
+        def write(path: str) -> None:
+            stream = self._system.create(self._path_class(path), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+        self.create(name, write)
+
+    def create(self, name: str, write: Callable[[str], None]) -> None:
+        """Let `write` fill a hidden draft path, which gets its name only once it is complete."""
+        draft = f"_draft-{uuid4().hex}"
+        write(f"{self.path}/{draft}")
+        if self.has(name) or not self._system.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")

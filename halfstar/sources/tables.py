@@ -1,11 +1,13 @@
 """The Parquet tables of a data folder. Each is a file or a folder called NAME.parquet."""
 
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.runtime.files import Folder
 from halfstar.sources import schemas
+from halfstar.sources.lines import fingerprint_files
 
 TABLE_SCHEMAS = {
     "ratings": schemas.RATINGS,
@@ -16,7 +18,7 @@ TABLE_SCHEMAS = {
     "movie_lines": schemas.LINES,
 }
 EXPORTS = ("rating_lines", "movie_lines")
-UNPACKED = "_unpacked"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,12 +34,39 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def export_files(spark: SparkSession, data_dir: str, name: str, output: str) -> str:
     """Unpack a table of raw lines into the text files it stands for, and return their folder.
 
-    They are kept in a job's output folder and unpacked only once, so a restart sees the same files.
+    Each state of the table is unpacked once, into a job's output folder. So a restart sees the same
+    files, and a run after the table has changed sees new ones.
     """
     folder = Folder(spark, f"{output}/{name}")
-    finished = [attempt for attempt in folder.names() if folder.has(f"{attempt}/{UNPACKED}")]
-    if not finished:
-        finished = [uuid4().hex]
-        read_table(spark, data_dir, name).select("line").write.text(f"{folder.path}/{finished[0]}")
-        folder.write_text(f"{finished[0]}/{UNPACKED}", "")
-    return f"{folder.path}/{finished[0]}"
+    export = f"export-{fingerprint_files(spark, f'{data_dir}/{name}.parquet')}"
+    if not folder.has(export):
+        folder.create(export, partial(_write_lines, read_table(spark, data_dir, name)))
+    return f"{folder.path}/{export}"
+
+
+def deliver_files(spark: SparkSession, data_dir: str, name: str, output: str) -> str:
+    """Like `export_files` for a stream: unpack only the lines whose `line_no` is new.
+
+    Returns a pattern for the files of all deliveries so far.
+    """
+    folder = Folder(spark, f"{output}/{name}")
+    delivery = f"delivery-{fingerprint_files(spark, f'{data_dir}/{name}.parquet')}"
+
+    def deliver(path: str) -> None:
+        lines = read_table(spark, data_dir, name)
+        if any(entry.startswith("delivery-") for entry in folder.names()):
+            delivered = spark.read.parquet(f"{folder.path}/delivery-*/numbers")
+            lines = lines.join(delivered, "line_no", "anti")
+        lines.select("line_no").write.parquet(f"{path}/numbers")
+        _write_lines(lines, f"{path}/text")
+
+    if not folder.has(delivery):
+        folder.create(delivery, deliver)
+    return f"{folder.path}/delivery-*/text"
+
+
+def _write_lines(lines: DataFrame, path: str) -> None:
+    """Readers drop the byte-order mark that opens a file, so a line with its own gets a second."""
+    line, opens_file = F.col("line"), F.monotonically_increasing_id() % 2**33 == 0
+    guard = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(guard, line)).write.option("maxRecordsPerFile", 0).text(path)
