@@ -10,6 +10,7 @@ from halfstar.functions.genres import distinct_genre_tokens
 from halfstar.operators.skew import Lookup
 from halfstar.reports.exploration import SIDES, ratings_per
 from halfstar.runtime.frames import append_rows
+from halfstar.runtime.scratch import checkpoint
 
 # Distinct counts are exact up to 2 ** 14 and have a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
@@ -25,22 +26,20 @@ def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Theta sketches keep the lowest hashes of a set, so neither order nor repeats can change them.
     """
     counts = {"n_user": "user_id", "n_movie": "movie_id"}
-    per_list = (
+    per_list = checkpoint(
         Lookup(movies.select("movie_id", "genres"), "movie_id")
         .join(ratings)
         .groupBy("genres")
         .agg(*(F.theta_sketch_agg(key, DISTINCT_SKETCH_BITS).alias(key) for key in counts.values()))
     )
-    tokens = F.coalesce(distinct_genre_tokens("genres"), F.array())
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(key, DISTINCT_SKETCH_BITS)).alias(name)
         for name, key in counts.items()
     ]
-    return (
-        per_list.withColumn("genre", F.explode(F.array_append(tokens, F.lit(None).cast("string"))))
-        .groupBy(F.when(F.isnull("genre"), "all").otherwise("genre").alias("scope"), "genre")
-        .agg(*estimates)
-    )
+    listed = per_list.withColumn("genre", F.explode(distinct_genre_tokens("genres")))
+    genres = listed.groupBy(F.lit("genre").alias("scope"), "genre").agg(*estimates)
+    everything = per_list.agg(F.lit("all").alias("scope"), *estimates)
+    return genres.unionByName(everything, allowMissingColumns=True)
 
 
 def activity_quantiles(

@@ -8,7 +8,7 @@ from halfstar.queries.fitting_sql import RESIDUAL_TERMS
 from halfstar.reports import sketches
 from halfstar.sources.tables import read_tables
 from tests.samples import odd_tables
-from tests.support import bag, run_sql, write_data_folder
+from tests.support import bag, movies_frame, ratings_frame, run_sql, write_data_folder
 
 
 @pytest.fixture(scope="module", params=["odd", "large"])
@@ -45,6 +45,11 @@ def test_genre_audience_is_close_to_the_exact_counts(spark, data_dir):
     assert bag(sketches.genre_audience(repeated, movies)) == estimates
 
 
+def test_no_ratings_have_an_audience_of_nobody(spark):
+    audience = sketches.genre_audience(ratings_frame(spark, []), movies_frame(spark, []))
+    assert bag(audience) == [("all", None, 0, 0)]
+
+
 def test_activity_quantiles_have_a_small_rank_error(spark, data_dir):
     ratings = pd.read_parquet(f"{data_dir}/ratings.parquet")
     quantiles = bag(estimating.approx_activity_quantiles(spark, data_dir))
