@@ -6,6 +6,7 @@ from halfstar.models import resampling, tuning
 from halfstar.models.extended import extended_scores
 from halfstar.operators.holdout import three_way_split
 from halfstar.plans import training
+from halfstar.plans.selection import select_model
 from halfstar.plans.study import run_study
 from halfstar.queries._shared import scored_holdout
 from halfstar.runtime.scratch import output_folder
@@ -98,6 +99,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output: str | None = N
     return Output(spark, output_folder(spark, output)).publish(tables).read("results")
 
 
+def select_final_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write which of four families of models tests best, and that one's validation error."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    tables = {"results": select_model(three_way_split(ratings), movies)}
+    return Output(spark, output_folder(spark, output)).publish(tables).read("results")
+
+
 def run_full_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every stage of the study on the raw exports, and return the written results table."""
     folder = output_folder(spark, output)

@@ -34,17 +34,17 @@ def genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_effects(*read_tables(spark, data_dir, "ratings", "movies"), lam=0).table(GENRES)
 
 
-def shrunk_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def reg_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """`movie_effects` with the default shrinkage."""
     return fit_movie_effects(read_table(spark, data_dir, "ratings")).table(MOVIE)
 
 
-def shrunk_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def reg_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """`user_effects` with the default shrinkage."""
     return fit_effects(read_table(spark, data_dir, "ratings")).table(USER)
 
 
-def shrunk_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def reg_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """`genre_effects` with the default shrinkage."""
     return default_model(spark, data_dir).table(GENRES)
 
@@ -78,6 +78,6 @@ def residual_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_holdout(spark, data_dir).select(*RATING_COLUMNS, "prediction").withColumns(terms)
 
 
-def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's root mean squared error on the held-out ratings it can score."""
     return scored_holdout(spark, data_dir).agg(scores.rmse(F.col("residual")).alias("rmse"))

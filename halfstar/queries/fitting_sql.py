@@ -10,11 +10,11 @@ USER_EFFECTS = f"WITH {UNSHRUNK} SELECT user_id, b_u, n_u FROM bu"
 
 GENRE_EFFECTS = f"WITH {UNSHRUNK} SELECT genres, b_g, n_g FROM bg"
 
-SHRUNK_MOVIE_EFFECTS = f"WITH {fit()} SELECT movie_id, b_i, n_i FROM bi"
+REG_MOVIE_EFFECTS = f"WITH {fit()} SELECT movie_id, b_i, n_i FROM bi"
 
-SHRUNK_USER_EFFECTS = f"WITH {fit()} SELECT user_id, b_u, n_u FROM bu"
+REG_USER_EFFECTS = f"WITH {fit()} SELECT user_id, b_u, n_u FROM bu"
 
-SHRUNK_GENRE_EFFECTS = f"WITH {fit()} SELECT genres, b_g, n_g FROM bg"
+REG_GENRE_EFFECTS = f"WITH {fit()} SELECT genres, b_g, n_g FROM bg"
 
 TRAIN_MODEL = f"""
 WITH {HOLDOUT_CURVES}, {TERMS}
@@ -34,4 +34,4 @@ SELECT user_id, movie_id, rating, rated_ts, prediction, residual, abs(residual)
 FROM scored
 """
 
-HOLDOUT_RMSE = f"WITH {DEFAULT_SCORES} SELECT sqrt(avg(residual ** 2)) AS rmse FROM scored"
+RMSE = f"WITH {DEFAULT_SCORES} SELECT sqrt(avg(residual ** 2)) AS rmse FROM scored"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.text import split_fixed
+from halfstar.functions import text
 from halfstar.plans import ingest
 from halfstar.reports import audit
 from halfstar.runtime.scratch import output_folder
@@ -30,9 +30,9 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.rejected_lines(*read_tables(spark, data_dir, "rating_lines", "movie_lines"))
 
 
-def catalogue_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue line cut into its three fields, as text and before any validation."""
-    fields = split_fixed("line", lines.DELIMITER, len(MOVIE_COLUMNS))
+    fields = text.split_fixed("line", lines.DELIMITER, len(MOVIE_COLUMNS))
     cut = read_table(spark, data_dir, "movie_lines").select("line_no", *fields)
     return cut.toDF("line_no", *MOVIE_COLUMNS)
 

@@ -13,7 +13,7 @@ UNION ALL
 SELECT 'movies', line_no, line, reason FROM checked_movie_lines WHERE reason IS NOT NULL
 """
 
-CATALOGUE_FIELDS = f"""
+SPLIT_FIXED = f"""
 WITH {LOADED_MOVIES} SELECT line_no, raw_id AS movie_id, title, genres FROM movie_fields
 """
 

@@ -17,13 +17,14 @@ TESTED_BY_OTHER_MEANS = {
     "approx_heavy_movies": 1,
     "approx_residual_quantiles": 7,
     "bootstrap_rmse_interval": 1,
-    "factor_model_tuning": 6,
+    "factor_model_tuning": 16,
     "factor_predictions": 0,
     "factor_recommendations": 0,
     "feature_model_predictions": 1,
     "genre_token_weights": 0,
     "joint_effects": 3,
     "new_movie_estimates": 1,
+    "select_final_model": 4,
 }
 
 
