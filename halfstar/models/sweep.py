@@ -115,10 +115,10 @@ def holdout_errors(
     lambdas: Sequence[float],
     totals: MovieTotals | None = None,
 ) -> DataFrame:
-    """Per `lam`: `n_test`, and the squared errors `sse_mean`, `sse_movie`, `sse_user`, `sse_genres`.
+    """Per `lam`: `n_test`, `sse_mean`, `sse_movie`, `sse_user` and `sse_genres`.
 
-    All four come from one pass, over the test rows with a known user and movie. The `totals` of
-    `train` and `movies` save another if they are at hand.
+    All four errors come from one pass, over the test rows with a known user and movie. The `totals`
+    of `train` and `movies` save another if they are at hand.
     """
     sweep = _Sweep([Trial(lam, lam) for lam in lambdas], [HOLDOUT])
     by_user = sweep.lay_out(
@@ -179,7 +179,8 @@ def _fold_totals(
         sums.append(F.expr(f"sum(if({fold.train}, rating, 0)) AS s_{f}"))
         means.append(F.expr(f"zeroifnull(try_divide(sum(s_{f}), sum(n_{f})))"))
     totals = rows.groupBy("movie_id").agg(*sums)
-    lookup = Lookup.computed(totals.join(movies["movie_id", "genres"], "movie_id", "left"), "movie_id")
+    listed = totals.join(movies.select("movie_id", "genres"), "movie_id", "left")
+    lookup = Lookup.computed(listed, "movie_id")
     return lookup, lookup.measure_with(*means)
 
 
@@ -217,7 +218,7 @@ class _Sweep:
         return Grouped.by(joined, "user_id", is_hot)
 
     def errors(self, fitted: DataFrame, **other_parts: int) -> DataFrame:
-        """Per trial, the errors of its test rows, and the squared error of any other named parts."""
+        """Per trial, the errors of its test rows, and the squared error of other named parts."""
         residuals = [self.residual(trial) for trial in self.trials]
         cells = fitted.groupBy("genres", "part").agg(
             F.count("*").alias("n"),

@@ -38,7 +38,7 @@ def count_matches(patterns: DataFrame, texts: DataFrame) -> DataFrame:
         lambda: by_anchor.fits_broadcast,
         lambda: by_number.fits_broadcast,
     )
-    cuts = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{size}}}))")) for size in lengths or [0]]
+    cuts = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths or [0]]
     substrings = F.array_distinct(F.concat(*cuts))
     offers = numbered.select("number", "n", F.explode(substrings).alias("anchor"))
     candidates = by_anchor.join(offers, "inner")

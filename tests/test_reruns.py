@@ -1,7 +1,7 @@
 """Queries that write to an output folder, called twice with the same one."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -11,8 +11,8 @@ from tests.samples import odd_tables
 from tests.support import assert_same_table, bag, run_sql, write_data_folder
 from tests.test_queries import QUERIES, statement
 
-LOADERS = ["load_ratings", "load_movies", "stream_load_ratings", "prepare_datasets", "run_full_study"]
-WRITERS = [name for name, query in QUERIES.items() if "output" in inspect.signature(query).parameters]
+LOADERS = "load_ratings load_movies stream_load_ratings prepare_datasets run_full_study".split()
+WRITERS = [name for name, query in QUERIES.items() if "output" in signature(query).parameters]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,7 @@ def test_unchanged_input_redoes_no_stage(spark, reruns, name):
 @pytest.mark.parametrize("order", [1, -1], ids=["first", "last"])
 def test_a_line_with_a_byte_order_mark_is_set_aside_wherever_it_stands(spark, tmp_path, order):
     # The damaged line is made up for the test.
-    marked = "﻿1::10::4::5"
+    marked = "\ufeff1::10::4::5"
     lines = list(enumerate([marked, "2::10::3::5"][::order]))
     data_dir = write_data_folder(tmp_path / "data", rating_lines=lines, movie_lines=lines)
     for name in LOADERS[:3]:
