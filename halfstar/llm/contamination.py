@@ -1,7 +1,7 @@
 """Finding test items in training text, also where words were changed, added or left out.
 
 Rare word n-grams of the items are seeds. A passage of the corpus that holds a seed is joined to the
-seed's items and aligned with each by the Smith-Waterman algorithm. Case and punctuation are ignored.
+seed's items and aligned with each by Smith-Waterman. Case and punctuation are ignored.
 
 An n-gram's rarity comes from the corpus counts of its words, not from its own count. Otherwise an
 item that has leaked into very many documents would lose its seeds.
@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Texts, as_bytes, corpus_totals, lists, slices, text_function
@@ -30,6 +30,7 @@ MAX_SCREEN_WORDS = 1 << 22
 # However common its words, a long enough item keeps this share of its n-grams as seeds.
 RAREST_SHARE = 0.25
 
+ITEMS = "item_words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
 PASSAGES = "fingerprint BINARY, offset BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
 ALIGNED = "fingerprint BINARY, item BIGINT, score BIGINT, start BIGINT, end BIGINT"
 
@@ -39,12 +40,16 @@ class Criteria:
     """What makes a seed, and what makes a copy.
 
     A seed has `seed_words` words that chance would put together once in 2 ** `seed_bits` places.
+    One that over `seed_items` items share is the benchmark's own boilerplate, and serves only the
+    items that have no less shared one.
+
     A copy scores as much as `similarity` of the item would verbatim, but need not exceed
     `ample_words` verbatim words, and must reach `min_words` of them or else the whole item.
     """
 
     seed_words: int = 3
     seed_bits: float = 30.0
+    seed_items: int = 10
     similarity: float = 0.5
     min_words: int = 8
     ample_words: int = 13
@@ -64,7 +69,7 @@ class Contamination:
     def report(self, docs: DataFrame) -> DataFrame:
         """Per searched document: `doc_id`, `contaminated` and its `matches`.
 
-        A match has `similarity`, `score`, `item_id`, and the `start` and `end` of the aligned words.
+        A match has `similarity`, `score`, `item_id`, and its `start` and `end` in words.
         """
         members = stage(docs.select("doc_id", fingerprint().alias("fingerprint")))
         matches = F.coalesce("matches", F.array()).alias("matches")
@@ -87,28 +92,20 @@ def find_contamination(
     Repeated documents get the same matches, a repeated item is matched once, and ids may be null.
     Of an item's equally good alignments in a text, the first counts. Other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    counts = corpus_totals(docs, WORD_COUNTERS, _count_words) + 1
-    rarities = context.broadcast(np.log2(counts.sum() / counts))
-    describe = text_function(
-        partial(_describe_items, criteria, rarities), "item_words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
-    )
-    items = benchmark.select("item_id", "text").distinct()
-    items = items.select("item_id", describe("text").alias("found")).select("item_id", "found.*")
-    items = stage(items.withColumn("item", F.monotonically_increasing_id()))
-    seeds = items.select("item", F.explode("seeds").alias("seed"))
+    items = _seeded_items(docs, benchmark, criteria)
+    seeds = _own_seeds(items, criteria.seed_items)
     longest, n_seeds = items.agg(F.max(F.size("item_words")), F.sum(F.size("seeds"))).first()
 
     # Beyond this distance from a seed, the gaps of an alignment cost more than its matches earn.
     reach = (longest or 1) * (1 + MATCH // -GAP)
-    screen = context.broadcast(_screen(seeds, n_seeds or 0))
+    screen = docs.sparkSession.sparkContext.broadcast(_screen(seeds.rows, n_seeds or 0))
     cut = partial(_seeded_passages, criteria.seed_words, reach, screen)
     passages = docs.select(fingerprint().alias("fingerprint"), "text").mapInArrow(cut, PASSAGES)
     passages = stage(passages.distinct())
 
     place = ("fingerprint", "offset")
-    seeded = Lookup(seeds, "seed").join(passages.select(*place, F.explode("seeds").alias("seed")), "inner")
-    pairs = stage(seeded.select(*place, "item").distinct())
+    hits = passages.select(*place, F.explode("seeds").alias("seed"))
+    pairs = stage(seeds.join(hits, "inner").select(*place, "item").distinct())
     sides = Lookup(passages.drop("seeds"), *place), Lookup(items["item", "item_words"], "item")
     aligned = stage(attach(pairs, *sides).mapInArrow(_align_pairs, ALIGNED))
     return Contamination(Lookup.computed(_matches(aligned, items, criteria), "fingerprint"))
@@ -133,6 +130,25 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return int(best[end] >> 32), int(best[end] & 0xFFFFFFFF), end
 
 
+def _seeded_items(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+    """The distinct items, numbered in `item`, with their `item_words` and `seeds`."""
+    counts = corpus_totals(docs, WORD_COUNTERS, _count_words) + 1
+    rarities = docs.sparkSession.sparkContext.broadcast(np.log2(counts.sum() / counts))
+    describe = text_function(partial(_describe_items, criteria, rarities), ITEMS)
+    items = benchmark.select("item_id", "text").distinct()
+    items = items.select("item_id", describe("text").alias("found")).select("item_id", "found.*")
+    return stage(items.withColumn("item", F.monotonically_increasing_id()))
+
+
+def _own_seeds(items: DataFrame, most_items: int) -> Lookup:
+    """The (item, seed) pairs without the benchmark's boilerplate."""
+    seeds = items.select("item", F.explode("seeds").alias("seed"))
+    counted = Lookup.computed(seeds.groupBy("seed").count(), "seed").join(seeds)
+    allowed = F.greatest(F.min("count").over(Window.partitionBy("item")), F.lit(most_items))
+    own = counted.withColumn("allowed", allowed).where("count <= allowed")
+    return Lookup.computed(own.select("item", "seed"), "seed")
+
+
 def _count_words(counters: np.ndarray, texts: Texts) -> None:
     np.add.at(counters, plain_words(texts).hashes.view(np.int64) & (WORD_COUNTERS - 1), 1)
 
@@ -178,11 +194,12 @@ def _seeded_passages(
         n_hits, owners = np.diff(stretches, append=len(hits)), owners[stretches]
         starts = np.maximum(places[stretches] - reach, words.bounds[owners])
         ends = np.minimum(places[stretches + n_hits - 1] + reach, words.bounds[owners + 1])
+        nearby = words.hashes[ranges(starts, ends - starts)].view(np.int64)
         yield pa.record_batch(
             {
                 "fingerprint": part["fingerprint"].take(owners),
                 "offset": starts - words.bounds[owners],
-                "words": lists(words.hashes[ranges(starts, ends - starts)].view(np.int64), ends - starts),
+                "words": lists(nearby, ends - starts),
                 "seeds": lists(grams[hits], n_hits),
             }
         )

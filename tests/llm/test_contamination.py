@@ -41,13 +41,15 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, no_broadca
     leaks = [(planted(items[0], 200_000), {0}), (planted(f"{items[1]} {items[2]}"), {1, 2})]
     leaks += [(planted(items[3]), {3}) for _ in range(200)]
     for n in range(4, 30):
-        copies = edited(chance, items[n], 3), reworded(items[n]), items[n].upper().replace(" ", ", ")
+        shouted = items[n].upper().replace(" ", ", ")
+        copies = edited(chance, items[n], 3), reworded(items[n]), shouted
         leaks += [(planted(copy), {n}) for copy in copies]
     clean = [*ODD_TEXTS, *(prose(chance, 300) for _ in range(300))]
     clean += [planted(" ".join(item.split()[:5])) for item in items]
     expected = [*leaks, *((text, set()) for text in clean)]
 
-    rows = [(n, text) for n, (text, _) in enumerate(expected)] + [(None, items[0]), (2, leaks[2][0])]
+    rows = [(n, text) for n, (text, _) in enumerate(expected)]
+    rows += [(None, items[0]), (2, leaks[2][0])]
     odd_items = [(0, items[0]), (40, None), (41, ""), (42, "one"), (43, "ba de ba")]
     docs = docs_frame(spark, rows)
     found = find_contamination(docs, literal_frame(spark, [*enumerate(items), *odd_items], ITEMS))
@@ -55,7 +57,8 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, no_broadca
     wanted = [(n, bool(own), sorted(own)) for n, (_, own) in enumerate(expected)]
     assert bag(report) == sort_rows([*wanted, (None, True, [0]), wanted[2]])
     match = found.report(docs).where("doc_id = 0").first().matches[0]
-    assert (match.similarity, match.start, match.end) == (1, 200_000, 200_000 + len(items[0].split()))
+    assert (match.similarity, match.start) == (1, 200_000)
+    assert match.end - match.start == len(items[0].split())
     assert bag(found.remove(docs)) == bag(docs.where(f"doc_id >= {len(leaks)}"))
 
 
@@ -65,3 +68,12 @@ def test_an_empty_corpus_or_benchmark_is_clean(spark):
         docs = docs_frame(spark, rows)
         report = find_contamination(docs, literal_frame(spark, items, ITEMS)).report(docs)
         assert bag(report) == [(1, False, [])] * len(rows)
+
+
+def test_the_instruction_that_all_items_share_is_no_leak(spark):
+    chance = random.Random(3)
+    instruction = prose(chance, 20)
+    items = [(n, f"{instruction} {prose(chance, 20)}") for n in range(40)]
+    docs = docs_frame(spark, [(1, f"{prose(chance, 50_000)} {instruction}"), (2, items[7][1])])
+    report = find_contamination(docs, literal_frame(spark, items, ITEMS)).report(docs)
+    assert bag(report.select("doc_id", "matches.item_id")) == [(1, []), (2, [7])]
