@@ -3,6 +3,8 @@
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from halfstar.llm.spans import masked
 TRAINING_EXAMPLES = 4000
 # The tagger reads so many characters on either side of an anchor.
 REACH = 96
+PASSAGE_CHARACTERS = 1 << 16
 ANCHOR_RUNS = re.compile(
     f"[{ANCHOR_CHARACTERS}](?:[^{ANCHOR_CHARACTERS}]{{0,{2 * REACH}}}+[{ANCHOR_CHARACTERS}])*+"
 )
@@ -58,24 +61,50 @@ def default_tagger() -> Tagger:
 
 def find_spans(tagger: Tagger, texts: Texts) -> list[list[tuple[str, int, int, bool]]]:
     """The base spans and the tagger's spans of each text."""
-    spans, passages, origins, covered = [[] for _ in texts], [], [], {}
-    for number, text in enumerate(map(decoded, texts)):
-        for run in ANCHOR_RUNS.finditer(text):
-            start = max(0, run.start() - REACH)
-            passages.append(text[start : run.end() + REACH])
-            origins.append((number, start))
-        if origins and origins[-1][0] == number:
-            covered[number] = bytearray(len(text))
-            for kind, start, end in _base_spans(text):
-                spans[number].append((kind, start, end, True))
-                covered[number][start:end] = b"\1" * (end - start)
-    for passage, kind, start, end in tagger.tag(passages):
-        number, offset = origins[passage]
-        if not all(covered[number][offset + start : offset + end]):
-            spans[number].append((KINDS[kind], offset + start, offset + end, False))
+    texts = list(map(decoded, texts))
+    passages = [passage for number, text in enumerate(texts) for passage in _passages(number, text)]
+    spans, covered = [[] for _ in texts], {}
+    for number in {passage.number for passage in passages}:
+        covered[number] = bytearray(len(texts[number]))
+        for kind, start, end in _base_spans(texts[number]):
+            spans[number].append((kind, start, end, True))
+            covered[number][start:end] = b"\1" * (end - start)
+    for number, kind, start, end in _tagged(tagger, passages):
+        if not all(covered[number][start:end]):
+            spans[number].append((kind, start, end, False))
     return [sorted(own, key=lambda span: (KINDS.index(span[0]), span[1:])) for own in spans]
 
 
+class _Passage(NamedTuple):
+    """Part of a text, from `offset` on. It answers for the entities that start in `own`."""
+
+    number: int
+    offset: int
+    text: str
+    own: range
+
+
+def _passages(number: int, text: str) -> Iterator[_Passage]:
+    """The stretches around anchors. A very long one is cut into pieces that overlap."""
+    for run in ANCHOR_RUNS.finditer(text):
+        first, end = max(0, run.start() - REACH), run.end() + REACH
+        for start in range(first, end, PASSAGE_CHARACTERS):
+            own = range(start, start + PASSAGE_CHARACTERS)
+            offset = max(first, own.start - 2 * REACH)
+            yield _Passage(number, offset, text[offset : min(end, own.stop + 2 * REACH)], own)
+
+
+def _tagged(tagger: Tagger, passages: list[_Passage]) -> Iterator[tuple[int, str, int, int]]:
+    """The text, kind, start and end of each entity, found a bounded amount of text at a time."""
+    totals = accumulate(len(passage.text) for passage in passages)
+    for _, group in groupby(zip(totals, passages), lambda pair: pair[0] // PASSAGE_CHARACTERS):
+        some = [passage for _, passage in group]
+        for which, kind, start, end in tagger.tag([passage.text for passage in some]):
+            number, offset, _, own = some[which]
+            if offset + start in own:
+                yield number, KINDS[kind], offset + start, offset + end
+
+
 def _spans(docs: DataFrame, tagger: Tagger | None) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(tagger or default_tagger())
     return text_function(lambda texts: find_spans(shared.value, texts), SPANS)("text")

@@ -1,8 +1,8 @@
 """Made-up passages with personal data at known places, from which the default tagger learns.
 
 Corpora rarely come with marked spans, and real ones could not be shipped. In the formats below, `#`
-is a digit, `N` a digit from 2 to 9, `O` an octet, `H` a hexadecimal group, `W` a word, `U` a capital
-letter, `T` a top-level domain and `L` the Luhn check digit of all digits before it.
+is a digit, `N` a digit from 2 to 9, `O` an octet, `H` a hexadecimal group, `W` a word, `U` a
+capital, `T` a top-level domain and `L` the Luhn check digit of all digits before it.
 """
 
 import random
@@ -28,7 +28,7 @@ FORMATS = {
         *("0## #### ####", "0# ## ## ## ##", "0###/#######", "1-800-N##-####"),
     ),
     "ssn": ("###-##-####",),
-    "iban": ("UU## #### #### #### #### ##", "UU####################", "UU## UUUU #### #### #### ##"),
+    "iban": ("UU## #### #### #### #### ##", "UU" + "#" * 20, "UU## UUUU #### #### #### ##"),
 }
 CUES = {
     "email": ("email", "e-mail:", "contact", "write to", "from:"),
@@ -40,16 +40,17 @@ CUES = {
 }
 # Numbers and signs that are nobody's personal data.
 DECOYS = (
-    *("#", "##", "###", "19##", "20##", "#####", "#######", "########", "##########", "#.#", "#.##"),
-    *("#.#.#", "v#.##.#", "#.#.####.##", "N##.9##.7##.O", "O.O.O.O.O.O", "20##-0#-1#", "0#/1#/20##"),
-    *("1#.0#.20##", "1#:##", "0#:##:##", "$#,###.##", "#,###,###", "##%", "19##-20##", "###-###"),
-    *("978-#-###-#####-#", "978##########", "17###########", "[#]", "[##]", "[W]", "(20##)", "@W"),
-    *("W@#.#.#", "W#", "U#", "UU-####", "H", "HH", "#.##############", "+#", "+#.#", "# ### ###"),
-    *("## ## ## ##", "19## 19## 20## 20##", "######################", "W.T", "W @ W", "#-#"),
+    *("#", "##", "###", "19##", "20##", "#####", "#######", "########", "##########", "#" * 22),
+    *("#.#", "#.##", "#.##############", "+#", "+#.#", "##%", "$#,###.##", "#,###,###"),
+    *("#.#.#", "v#.##.#", "#.#.####.##", "N##.9##.7##.O", "O.O.O.O.O.O", "W@#.#.#"),
+    *("20##-0#-1#", "0#/1#/20##", "1#.0#.20##", "1#:##", "0#:##:##", "17###########", "(20##)"),
+    *("#-#", "###-###", "19##-20##", "# ### ###", "## ## ## ##", "19## 19## 20## 20##"),
+    *("978-#-###-#####-#", "978##########", "W#", "U#", "UU-####", "H", "HH"),
+    *("[#]", "[##]", "[W]", "@W", "W @ W", "W.T"),
 )
 DECOY_CUES = ("version", "Version", "page", "order", "ISBN", "on", "at", "total:", "No.", "chapter")
 DOMAINS = ("com", "org", "net", "edu", "de", "fr", "io", "co.uk")
-SURROUNDINGS = (*["{}"] * 10, "{}.", "{}.", "{},", "({})", "<{}>", '"{}"', "{}!!", "**{}**", "| {} |")
+SURROUNDINGS = ("{}.", "{}.", "{},", "({})", "<{}>", '"{}"', "{}!!", "**{}**", "| {} |")
 KINDS = tuple(FORMATS)
 
 
@@ -65,7 +66,7 @@ def _example(draw: random.Random) -> Example:
         kind = draw.choices([*KINDS, None], [*map(len, FORMATS.values()), len(DECOYS) * 0.7])[0]
         if draw.random() < 0.25:
             passage += draw.choice(CUES.get(kind, DECOY_CUES)) + " "
-        opening, closing = draw.choice(SURROUNDINGS).split("{}")
+        opening, closing = draw.choice(["{}", draw.choice(SURROUNDINGS)]).split("{}")
         value = _fill(draw.choice(FORMATS.get(kind, DECOYS)), draw)
         start = len(passage) + len(opening)
         if kind:

@@ -49,7 +49,7 @@ class Tagger:
             options += zip(*(column.tolist() for column in columns))
         owners, starts, ends = (a.tolist() for a in (tokens.passages, tokens.starts, tokens.ends))
         chosen = best_labelling(options, self.transitions.tolist())
-        return [(owners[first], kind, starts[first], ends[end - 1]) for end, first, kind, _ in chosen]
+        return [(owners[at], kind, starts[at], ends[end - 1]) for end, at, kind, _ in chosen]
 
 
 def best_labelling(options: list[tuple], transitions: list[list[float]]) -> list[tuple]:
@@ -94,7 +94,7 @@ def fit_tagger(examples: Sequence[Example], n_kinds: int) -> Tagger:
 
 
 class _Batch:
-    """The candidates of a few examples, and how often the truth uses each one and each transition."""
+    """The candidates of a few examples, and the true counts of each and of the transitions."""
 
     def __init__(self, examples: Sequence[Example], n_kinds: int):
         tokens = Tokens([passage for passage, _ in examples])
@@ -124,7 +124,7 @@ class _Batch:
         moves = np.exp(np.pad(tagger.transitions, (1, 0)))
         odds = np.zeros((*self.shape, len(moves)))
         odds[:, 0, :, 0] = 1
-        own = odds[(*self.places, slice(1, None))] = np.exp(tagger.scores(self.features), dtype=float)
+        own = odds[*self.places, 1:] = np.exp(tagger.scores(self.features), dtype=float)
 
         forward, backward = np.zeros((2, n_tokens + MAX_TOKENS + 1, n_passages, len(moves)))
         entering, leaving = np.zeros((2, n_tokens, n_passages, len(moves)))
@@ -134,7 +134,8 @@ class _Batch:
             forward[token + 1 : token + 1 + MAX_TOKENS] += entering[token] * odds[token]
         backward[n_tokens] /= forward[n_tokens].sum(axis=1, keepdims=True)
         for token in reversed(range(n_tokens)):
-            leaving[token] = (odds[token] * backward[token + 1 : token + 1 + MAX_TOKENS]).sum(axis=0)
+            ahead = backward[token + 1 : token + 1 + MAX_TOKENS]
+            leaving[token] = (odds[token] * ahead).sum(axis=0)
             backward[token] = leaving[token] @ moves.T
 
         firsts, extents, owners = self.places

@@ -45,7 +45,8 @@ def test_base_spans_equal_those_of_the_plain_patterns(text):
         for match in re.finditer(pattern, text)
         if is_valid(match[0])
     ]
-    assert [span for span in find_spans(default_tagger(), [text.encode()])[0] if span[3]] == expected
+    (spans,) = find_spans(default_tagger(), [text.encode()])
+    assert [span for span in spans if span[3]] == expected
 
 
 @given(st.lists(OPTION, max_size=7), st.lists(st.integers(-4, 4), min_size=4, max_size=4))
@@ -74,7 +75,8 @@ def test_the_tagger_gets_boundaries_and_kinds_right_on_unseen_examples():
     ("text", "added"),
     [
         ("Ruf mich an: (212) 555-0142, bitte.", [("phone", "(212) 555-0142")]),
-        ("é 9807915762804491$$$ y 123-45-6789", [("card", "9807915762804491"), ("ssn", "123-45-6789")]),
+        ("é 9807915762804491$$$ y", [("card", "9807915762804491")]),
+        ("with 000-45-6789", [("ssn", "000-45-6789")]),
         ("to jo [at] example [dot] org now", [("email", "jo [at] example [dot] org")]),
         ("pay DE00 1234 5678 9012 3456 78.", [("iban", "DE00 1234 5678 9012 3456 78")]),
         ("Mail jo.12@mail7.example.com. Or +1 (017) 555-0142 at 192.0.2.1.", []),
@@ -86,6 +88,11 @@ def test_the_tagger_adds_what_the_patterns_miss_and_no_more(text, added):
     assert [(kind, text[start:end]) for kind, start, end, base in spans if not base] == added
 
 
+def test_a_long_list_of_numbers_loses_none_where_it_is_cut():
+    spans = find_spans(default_tagger(), [b"tel (212) 555-0142, " * 8_000])[0]
+    assert spans == [("phone", 20 * n + 4, 20 * n + 18, False) for n in range(8_000)]
+
+
 def test_every_row_is_read_whole(spark):
     runs = ["7" * 200_000, "a" * 200_000 + "@", "1," * 20_000]
     clean = numbered([*ODD_TEXTS, *runs])
