@@ -82,10 +82,10 @@ def join_near_duplicates(
 ) -> NearDuplicates:
     """Link all documents that are similar enough, and group those that links connect.
 
-    Nothing is capped or sampled, and `tile_shingles` does not change the result. A null text, or one
-    without words, links with nothing. Repeated rows are exact copies. A row without id links like
-    any other, but gives no class its id. Other columns are ignored, and an empty table gives empty
-    results.
+    Nothing is capped or sampled, and `tile_shingles` does not change the result. A null text, or
+    one without words, links with nothing. Repeated rows are exact copies. A row without id links
+    like any other, but gives no class its id. Other columns are ignored, and an empty table gives
+    empty results.
     """
     blocks = TextBlocks.of(docs)
 
@@ -94,7 +94,8 @@ def join_near_duplicates(
 
     texts = stage(blocks.with_frequencies(keys_of, partial(_rarest_keys, similarity), SKETCHED))
     candidates = texts.where("text IS NOT NULL")
-    compare = partial(_compare, similarity, tile_shingles, Lookup(candidates["node", "text"], "node"))
+    by_node = Lookup(candidates["node", "text"], "node")
+    compare = partial(_compare, similarity, tile_shingles, by_node)
 
     around = _around_hubs(candidates)
     role = F.when(F.col("node") == F.col("hub"), PROBE).otherwise(TARGET)

@@ -16,6 +16,9 @@ from xxhash import xxh3_64_intdigest
 from halfstar.llm.batches import Texts
 from halfstar.llm.words import Words, mix, run_starts
 
+# With fewer, a tiny set might fill only one and have to be joined on an empty one, as many would.
+MIN_SEGMENTS = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -63,8 +66,8 @@ class Similarity:
         return [(band, self.max_difference(size, min(largest, 1 << band))) for band in joined]
 
     def n_segments(self, band: int) -> int:
-        """Twice what the pigeonhole principle needs, so that a set can skip its common segments."""
-        return 2 * (self.max_difference(1 << band, 1 << band) + 1)
+        """Twice what the pigeonhole principle needs, so a set can skip its common segments."""
+        return max(MIN_SEGMENTS, 2 * (self.max_difference(1 << band, 1 << band) + 1))
 
     def parities(self, shingles: np.ndarray, band: int) -> np.ndarray:
         """The parity word of each segment."""

@@ -59,7 +59,7 @@ def tangled_corpus():
     texts += [f"{boilerplate} {prose(chance, chance.randint(3, 40))}" for _ in range(50)]
     # A chain whose ends share nothing, and nested texts across the edges of size bands.
     texts += [numbered_words(range(5 * step, 5 * step + 100)) for step in range(40)]
-    texts += [numbered_words(range(1_000, 1_000 + count)) for count in (20, 23, 27, 58, 68, 88, 103)]
+    texts += [numbered_words(range(1_000, 1_000 + n)) for n in (20, 23, 27, 58, 68, 88, 103)]
     texts += [long, edited(chance, long, 150), edited(chance, long, 400), *ODD_TEXTS, *ODD_TEXTS]
     texts += ["Two Words", "two\nwords", "two words more", "É b", "é b", "z " * 9, "z " * 99]
     rows = numbered(texts + [texts[0]] * 150)
@@ -78,7 +78,8 @@ def test_a_group_of_near_copies_needs_few_links_and_keeps_one_document(spark):
     chance = random.Random(5)
     template, other = prose(chance, 400), prose(chance, 50)
     rows = [(doc_id, edited(chance, template, 2), "a") for doc_id in range(10, 610)]
-    rows += [(None, template, "a"), (3, other, "b"), (3, other, "a"), (4, None, "a"), (5, " ", None)]
+    rows += [(None, template, "a"), (3, other, "b"), (3, other, "a")]
+    rows += [(4, None, "a"), (5, " ", None)]
     docs = docs_frame(spark, rows)
     joined = join_near_duplicates(docs)
     kept = joined.deduplicate(docs)
