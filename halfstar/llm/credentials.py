@@ -35,7 +35,7 @@ FURTHER_PATTERNS = {
     "vendor": (r"\b((?:gh[pousr]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{16,})", 20),
     "bearer": (r"\bBearer +([A-Za-z0-9+/_.=-]{20,})", 20),
     "url": (r"://[^\s:/@]{1,64}:([^\s:/@]{6,128})@", 6),
-    "private_key": (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)", 40),
+    "pem": (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", 40),
     "random": (r"([A-Za-z0-9+/_-]{32,})", 32),
 }
 PATTERNS = {
@@ -75,8 +75,11 @@ class SecretScan:
         findings = F.coalesce("findings", F.array()).alias("findings")
         return self.texts.join(self.members).select("doc_id", findings)
 
-    def redact(self, docs: DataFrame) -> DataFrame:
-        """The scanned documents with `[SECRET]` for every value that is not a common example."""
+    def redact(self, docs: DataFrame, length: str | None = None) -> DataFrame:
+        """The scanned documents with `[SECRET]` for every value that is not a common example.
+
+        `length` names a column of character counts, to be corrected where a text changes.
+        """
         rows = docs.select(F.struct("*").alias("doc"), fingerprint().alias("fingerprint"))
 
         def value(finding: Column) -> Column:
@@ -84,8 +87,13 @@ class SecretScan:
             return F.struct(F.lit("secret").alias("kind"), start, end)
 
         spans = F.transform(F.filter("findings", lambda found: found.verdict != "example"), value)
-        doc = F.col("doc").withField("text", masked(F.col("doc.text"), spans))
-        return self.texts.join(rows, like=self.members).select(doc.alias("doc")).select("doc.*")
+        rows = self.texts.join(rows, like=self.members)
+        rows = rows.select("doc", masked(rows.doc.text, spans).alias("text"))
+        doc = rows.doc.withField("text", rows.text)
+        if length:
+            recounted = F.when(rows.text != rows.doc.text, F.length("text"))
+            doc = doc.withField(length, recounted.otherwise(rows.doc[length]))
+        return rows.select(doc.alias("doc")).select("doc.*")
 
 
 def scan_secrets(

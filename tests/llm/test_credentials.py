@@ -8,9 +8,13 @@ from halfstar.llm.credentials import scan_secrets
 from tests.llm.corpora import ODD_TEXTS, docs_frame, numbered
 from tests.support import bag, sort_rows
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-PIECES = [*"=: \"'é\n", "Token", "API_KEY", "ſecret", "passwd=", "AKIA", "Q7Z2K9W4", "0123abcdef45", "x"]
+KEYWORD = "(?ai)(password|passwd|secret|token|api_?key)"
+PLAIN_RULES = [
+    ("assign", KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
+PIECES = [*"=: \"'é\nx", *"Token API_KEY ſecret passwd= AKIA Q7Z2K9W4 0123abcdef45".split()]
 
 
 def made_up_key(name):

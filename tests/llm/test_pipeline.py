@@ -43,15 +43,15 @@ def test_each_stage_acts_on_what_it_is_for_and_keeps_the_rest(spark, tmp_path):
     texts |= {300: CLEAN[1], 301: edited(CHANCE, CLEAN[2], 1)}
     texts |= {400 + n: prose(CHANCE, 100).replace(" ", "### ") for n in range(30)}
     documents = [(n, text, None, ["a", "a", None][n % 3], None) for n, text in texts.items()]
-    data_dir = write_corpus(tmp_path, documents + documents[3:4], [(n, int(n < 400)) for n in texts])
+    labels = [(n, int(n < 400)) for n in texts]
+    data_dir = write_corpus(tmp_path, documents + documents[3:4], labels)
     good, unique, clean, redacted, mixed = through_stages(spark, data_dir)
     assert ids(good) == sorted([*range(120), 3, 200, 300, 301])
     assert ids(unique) == [*range(120), 200]
     assert ids(clean) == list(range(120))
-    expected = [f'{CLEAN[0]} token = "[SECRET]"', *CLEAN[1:]]
-    assert bag(redacted["doc_id", "text", "n_chars"]) == [
-        (n, text, len(text)) for n, text in enumerate(expected)
-    ]
+    masked = f'{CLEAN[0]} token = "[SECRET]"'
+    assert bag(redacted["doc_id", "text", "n_chars"])[0] == (0, masked, len(masked))
+    assert bag(redacted)[1:] == bag(clean)[1:]
     assert ids(mixed) != ids(redacted) and set(ids(mixed)) <= set(ids(redacted))
     assert ids(corpus_pipeline.run(spark, data_dir)) == ids(mixed)
 
