@@ -5,7 +5,6 @@ with the columns they were given, further ones included. An empty table passes t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.llm import quality
 from halfstar.llm.contamination import find_contamination
@@ -43,11 +42,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials, except for widely copied examples, and count `n_chars` anew.
+    """Mask credentials, except for widely copied examples, and correct `n_chars` to match.
 
-    Every row stays. A null text stays null and has a null length.
+    Every row stays, and those without a secret, null texts among them, stay as they are.
     """
-    return scan_secrets(docs).redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return scan_secrets(docs).redact(docs, length="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
