@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Texts, text_function
-from halfstar.llm.words import GOLDEN, Words
+from halfstar.llm.words import Words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -89,7 +89,7 @@ def _measure(bands: Bands, texts: Texts) -> list[tuple]:
 def _repeated_words(words: Words) -> np.ndarray:
     """Per text, the words that lie in a window which the text holds twice or more."""
     firsts, hashes = words.windows(REPEAT_WINDOW)
-    keys = hashes + words.owners[firsts].view(np.uint64) * GOLDEN
+    keys = words.per_text(firsts, hashes)
     order = np.argsort(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)
     repeated = firsts[order[np.r_[twins, twins + 1]]]

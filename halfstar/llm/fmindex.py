@@ -107,7 +107,7 @@ class FMIndex:
 
 
 def _suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort suffixes by prefix doubling. The text's numbers are under its length, the last unique."""
+    """Sort suffixes by prefix doubling. All numbers are under the length, the last unique."""
     ranks, depth = text.copy(), 1
     while True:
         keys = ranks * len(text) + np.roll(ranks, -depth)

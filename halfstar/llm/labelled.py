@@ -15,7 +15,7 @@ ROW_BYTES = 64
 
 @dataclass(frozen=True)
 class Sample:
-    """Labelled `rows` (draw, fold, label, text). `draw` is a hash of the text and fixes the fold."""
+    """Labelled `rows` (draw, fold, label, text). `draw`, a hash of the text, fixes the fold."""
 
     rows: DataFrame
     n_bytes: int

@@ -155,6 +155,7 @@ def _with_size_before(turns: DataFrame) -> DataFrame:
 
     stretches = turns.groupBy(*keys).agg(F.sum("size").alias("size"))
     across = earlier(Window.partitionBy("source", "epoch").orderBy("stretch"))
-    starts = Lookup.computed(stretches.select(*keys, across.alias("start")), *keys, nulls_match=True)
+    stretches = stretches.select(*keys, across.alias("start"))
+    starts = Lookup.computed(stretches, *keys, nulls_match=True)
     within = earlier(Window.partitionBy(*keys).orderBy("order", "block"))
     return starts.join(turns).withColumn("before", F.col("start") + within)

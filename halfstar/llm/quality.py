@@ -1,7 +1,7 @@
 """A quality classifier on random-indexing word vectors.
 
 Every word has a sparse, random index vector, given by its hash. Its context vector is the sum of
-the index vectors of its neighbours over the whole corpus (Kanerva et al., 2000). The shape of a word
+the index vectors of its neighbours over the whole corpus (Kanerva et al., 2000). A word's shape
 gets a context vector in the same way, which speaks for words that are too rare to have their own.
 A document is pooled from these vectors and judged by a small network.
 """

@@ -1,7 +1,7 @@
 """The corpus operators as queries on a data folder, with their production settings.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic)
-and `benchmark` (item_id, text), each as NAME.parquet.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality,
+toxic) and `benchmark` (item_id, text), each as NAME.parquet.
 """
 
 from collections.abc import Iterable
@@ -64,11 +64,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets. A document stands for a repository, and its source for the owner."""
+    """Per document, its secrets. A document stands for a repository, its source for the owner."""
     findings = F.col("findings")
-    verdicts = [
-        _count(findings, "verdict", verdict).alias(f"n_{verdict}") for verdict in ("live", "example")
-    ]
+    verdicts = [_count(findings, "verdict", verdict) for verdict in ("live", "example")]
     report = scan_secrets(read_corpus_table(spark, data_dir)).report()
     return report.select("doc_id", *_span_digest(findings, BASE_PATTERNS), *verdicts)
 
@@ -119,10 +117,11 @@ def _predictions(docs: DataFrame, label: str, score: Column, threshold: float) -
 
 def _span_digest(spans: Column, kinds: Iterable[str]) -> list[Column]:
     base = F.filter(spans, lambda span: span.base)
-    counts = [_count(base, "kind", kind).alias(f"n_{kind}") for kind in kinds]
+    counts = [_count(base, "kind", kind) for kind in kinds]
     digest = F.sha2(span_list(base), 256).alias("base_sha256")
     return [*counts, digest, span_list(spans).alias("spans")]
 
 
 def _count(spans: Column, field: str, value: str) -> Column:
-    return F.size(F.filter(spans, lambda span: span[field] == value)).cast("long")
+    matching = F.filter(spans, lambda span: span[field] == value)
+    return F.size(matching).cast("long").alias(f"n_{value}")

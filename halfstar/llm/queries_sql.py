@@ -23,7 +23,8 @@ WORD_STATISTICS = rf"""
 WITH {_windows(3)},
 repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1),
 repeats AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(3) steps(step) GROUP BY ALL
 ), lined AS (
     SELECT *, [line FOR line IN string_split(text, chr(10))
                IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
@@ -57,7 +58,8 @@ shingles AS MATERIALIZED (
     SELECT doc_id, gram FROM windows
     UNION SELECT doc_id, array_to_string(words, ' ') FROM texts WHERE len(words) BETWEEN 1 AND 3
 ), sizes AS (
-    SELECT doc_id, count(gram) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(gram) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
     FROM shingles x JOIN shingles y USING (gram) GROUP BY ALL
@@ -67,5 +69,6 @@ shingles AS MATERIALIZED (
 ), reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON other = a
 )
-SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """

@@ -13,7 +13,7 @@ def span_list(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with `[KIND]` in place of each span. Spans that overlap share the first one's mask."""
+    """The text with `[KIND]` in place of each span. Overlapping spans share the first mask."""
     affected = F.array_size(spans) > 0
     rewritten = text_function(_mask, "STRING")(F.when(affected, text), spans)
     return F.when(affected, rewritten).otherwise(text)

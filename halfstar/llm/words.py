@@ -105,6 +105,10 @@ class Words:
         firsts = self.window_starts(size)
         return firsts, self.rolling_hashes(size)[firsts]
 
+    def per_text(self, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Hashes that stand at some words, made to differ from the same hashes in other texts."""
+        return hashes + self.owners[places].view(np.uint64) * GOLDEN
+
     def passages(self, firsts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """The text of some runs of words, with its original spacing."""
         starts, ends = self.starts[firsts].tolist(), self.ends[firsts + lengths - 1].tolist()

@@ -14,7 +14,7 @@ CLASHING = (
     "score kept label fold draw block slot fingerprint size node hub keys role spans findings "
     "matches found doc n_words n_tokens epoch owner verdict item _salt"
 ).split()
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "𝒳 é è \x1c \x00", "x" * 70_000, "a b " * 30]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "𝒳 é\u00a0è\u2003\x1c \x00", "x" * 70_000, "a b " * 30]
 
 
 def words(chance, count):

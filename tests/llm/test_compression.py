@@ -16,7 +16,8 @@ def plain_counts(text):
     seen = Counter(windows)
     repeats = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     symbols, failed = sum(map(text.count, "#*$%&|<>")), not 50 <= len(words) >= 2 * len(repeats)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, n_dup_lines, len(repeats), failed
 
 
 def test_counts_equal_their_definitions(spark):
