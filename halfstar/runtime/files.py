@@ -19,6 +19,10 @@ class Folder:
     def _entry(self, name: str):
         return self._path_class(self._location, name)
 
+    def uri(self, name: str) -> str:
+        """The address of an entry, with the scheme of its file system spelled out."""
+        return self._system.makeQualified(self._entry(name)).toUri().toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._system.exists(self._location):
@@ -51,11 +55,15 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, which appears either whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, which appears either whole or not at all."""
 
         def write(path: str) -> None:
             stream = self._system.create(self._path_class(path), False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
