@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from halfstar.llm.shipping import ship_package
 from halfstar.llm.words import bounds_of, run_starts
 
 # Work arrays take some tens of times the bytes of a slice. A longer text is a slice of its own.
@@ -45,6 +46,7 @@ def text_function(work: Callable[..., Sequence], returns: str) -> Callable[...,
 
     Any columns after the text reach `work` as further lists.
     """
+    ship_package(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -95,6 +97,7 @@ def corpus_totals(
         total = sum(unpack(packed) for batch in batches for packed in batch["counters"])
         yield pa.record_batch({"part": [key[0].as_py()], "counters": [pack(total)]})
 
+    ship_package(docs.sparkSession)
     schema = "part BIGINT, counters BINARY"
     partial = docs.select("text").mapInArrow(count, schema)
     merged = partial.groupBy("part").applyInArrow(merge, schema).toArrow().sort_by("part")

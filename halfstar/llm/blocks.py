@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.llm.batches import Texts, as_bytes, flattened, lists, slices
+from halfstar.llm.shipping import ship_package
 from halfstar.llm.words import look_up, run_starts
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.parallel import shuffle_partitions
@@ -67,6 +68,7 @@ class TextBlocks:
     @classmethod
     def of(cls, docs: DataFrame, identity: Column | None = None) -> "TextBlocks":
         """Deal out documents. `identity` replaces `fingerprint` in deciding which are copies."""
+        ship_package(docs.sparkSession)
         identity = fingerprint() if identity is None else identity
         rows = docs.select(identity.alias("fingerprint"), "doc_id", "text")
         size = F.zeroifnull(F.octet_length("text")) + ROW_BYTES
