@@ -45,6 +45,10 @@ class Folder:
         self._system.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
 
+    def remove(self, name: str) -> None:
+        """Remove an entry of a folder that `make_temporary` made."""
+        self._system.delete(self._entry(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._entry(name))

@@ -49,6 +49,23 @@ def stage(rows: DataFrame) -> DataFrame:
     Loops need it too. A checkpoint inherits the size estimate of its plan, and joining such tables
     over and over makes those estimates numbers of millions of digits.
     """
-    path = f"{temporary_folder(rows.sparkSession)}/rows"
+    return _write_and_read(rows, f"{temporary_folder(rows.sparkSession)}/rows")
+
+
+class Succession:
+    """Stages the states of a loop in turn, and removes each as soon as the next is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder, self._number = Folder(spark, temporary_folder(spark)), 0
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """The next state. It may derive from the last, which cannot be read afterwards."""
+        self._number += 1
+        state = _write_and_read(rows, f"{self._folder.path}/{self._number}")
+        self._folder.remove(str(self._number - 1))
+        return state
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,7 +4,7 @@ import pytest
 
 from halfstar.runtime.files import Folder
 from halfstar.runtime.parallel import run_each, spread
-from halfstar.runtime.scratch import shared_folder, stage
+from halfstar.runtime.scratch import Succession, shared_folder, stage
 
 
 def stand_in_session(master, configured=None):
@@ -57,3 +57,11 @@ def test_only_a_narrow_input_is_spread(spark):
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_a_loop_keeps_only_its_last_state(spark):
+    states, state = Succession(spark), spark.range(1)
+    for _ in range(3):
+        state = states.stage(state.selectExpr("id + 1 AS id"))
+    assert state.first().id == 3
+    assert Folder(spark, state.inputFiles()[0].rsplit("/", 2)[0]).names() == ["3"]
