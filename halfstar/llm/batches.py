@@ -76,8 +76,8 @@ def corpus_totals(
 ) -> np.ndarray:
     """An array of `size` counters after `add` has been applied to it for all texts.
 
-    Each task fills an array of its own. These are summed part by part on the executors, so the
-    driver receives one array however many tasks there are.
+    Each task fills an array of its own. These are summed part by part on the executors, so only
+    one array is collected however many tasks there are.
     """
 
     def pack(counters: np.ndarray) -> bytes:
