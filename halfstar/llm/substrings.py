@@ -9,7 +9,8 @@ Streaming every document past every shard would be quadratic, so shards are made
    how many words up to a position an earlier document has; long enough intervals are reported.
 
 An anchor that very many texts have would overload its shard. Its windows travel one by one, and
-in two heats: among the texts of their slice, and the earliest of each slice among one another.
+meet in heats: first within their block, and those that found no match with the winners of ever more
+blocks. So no shard grows with the number of documents that share a passage.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,21 +22,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Texts, as_bytes, slices
+from halfstar.llm.batches import Texts, as_bytes, lists, slices
 from halfstar.llm.blocks import Frequencies, TextBlocks, fingerprint
 from halfstar.llm.fmindex import FMIndex
-from halfstar.llm.words import GOLDEN, Words, mix, ranges, run_starts
+from halfstar.llm.words import Words, mix, ranges, run_starts
 from halfstar.operators.skew import Lookup
+from halfstar.runtime.frames import append_rows
 from halfstar.runtime.scratch import stage
 
 WINDOW = 13
 ANCHOR_WORDS = 5
 WINDOWS_PER_PASSAGE = 19
-CROWDED_TEXTS = 1000
-INDEX_BYTES = 2 << 20
-
-PASSAGES = "shard INT, route SMALLINT, block INT, slot INT, doc_id BIGINT, start INT, text BINARY"
-INTERVALS = "block BIGINT, slot INT, start BIGINT, end BIGINT"
+CROWDED_TEXTS = 1_000
+# A text counts once more towards a crowd for so many repeats of an anchor within it.
+REPEATS_PER_TEXT = 32
+SHARD_BYTES = 2 << 20
+# The heat of a passage that meets all its rivals at once.
+NO_HEAT = -1
+
+# `starts` says where a passage stands in its text.
+PASSAGES = """
+    route INT, heat INT, block INT, slot INT, doc_id BIGINT, starts ARRAY<INT>, text BINARY
+"""
 CLEANED = """
     fingerprint BINARY, first_id BIGINT, n_words BIGINT, n_removed BIGINT,
     removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, text BINARY
@@ -53,37 +61,42 @@ def remove_repeats(
     A word is removed if it lies in `window` consecutive words that a document with a smaller id
     also has. Intervals count words from 0 and exclude their end. The text is the kept words, joined
     by one space; `render` may reduce it, say to a digest, before it is stored. `crowded` is the
-    number of texts above which an anchor is split, and does not change the result.
+    most texts that meet in a heat, and does not change the result.
 
     A null text is empty. Rows with the same id take nothing from each other, and repeated rows get
     the same result. A row without id neither loses words nor makes others lose any. Other columns
     are ignored, and an empty table gives an empty one.
     """
+    if window < 1 or crowded < 2:
+        raise ValueError("A window needs a word, and a heat two texts.")
     has_id = F.col("doc_id").isNotNull().cast("string").cast("binary")
     blocks = TextBlocks.of(docs, F.concat(fingerprint(), has_id))
-    route = partial(_route_passages, window, crowded, blocks.n_blocks)
-    passages = blocks.with_frequencies(partial(_distinct_anchors, window), route, PASSAGES)
-
-    def search(shard: pa.Table) -> pa.Table:
-        n_indexes = shard["text"].nbytes // INDEX_BYTES + 1
-        index = shard["route"].to_numpy() % n_indexes
-        found = [_matched_intervals(shard.filter(index == n), window) for n in np.unique(index)]
-        return pa.concat_tables(found)
+    route = partial(_route_passages, window, crowded)
+    passages = blocks.with_frequencies(partial(_counted_anchors, window), route, PASSAGES)
+
+    levels, last_heat = [_search(passages, window)], blocks.n_blocks - 1
+    while last_heat:
+        winners = levels[-1].where("text IS NOT NULL").select(*passages.columns)
+        next_heat = F.expr(f"int(heat DIV {crowded})")
+        levels.append(_search(winners.withColumn("heat", next_heat), window))
+        last_heat //= crowded
+    matches = append_rows(levels).where("text IS NULL").withColumn("at", F.explode("starts"))
+    ends = [f"at + {end} AS {end}" for end in ("start", "end")]
+    intervals = matches.selectExpr("bigint(block) AS block", "slot", *ends)
 
-    intervals = passages.groupBy("shard").applyInArrow(search, INTERVALS)
     cleaned = blocks.with_notes(intervals, _cut_out, CLEANED)
     cleaned = stage(cleaned.withColumn("text", render(F.col("text").cast("string"))))
     rows = Lookup(cleaned, "fingerprint").join(blocks.members)
 
     # Only the first of some exact copies was searched. The others have all its windows.
     is_copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= window)
-    everything = F.struct(F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end"))
-    of_copy = {"n_removed": "n_words", "removed": F.array(everything), "text": render(F.lit(""))}
-    columns = [
-        F.coalesce(F.when(~is_copy.eqNullSafe(True), F.col(name)), value).alias(name)
-        for name, value in of_copy.items()
-    ]
-    return rows.select("doc_id", "n_words", *columns)
+    of_copy = {
+        "n_removed": F.col("n_words"),
+        "removed": F.expr("array(struct(0L AS start, n_words AS end))"),
+        "text": render(F.lit("")),
+    }
+    columns = {name: F.when(is_copy, own).otherwise(F.col(name)) for name, own in of_copy.items()}
+    return rows.withColumns(columns).select("doc_id", "n_words", *columns)
 
 
 def _passages(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,58 +108,90 @@ def _passages(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     for offset in range(1, window - size + 1):
         np.minimum(lowest, hashes[offset : offset + len(lowest)], out=lowest)
     anchors = lowest[firsts]
-    runs = run_starts(anchors + words.owners[firsts].view(np.uint64) * GOLDEN)
+    runs = run_starts(words.per_text(firsts, anchors))
     in_run = ranges(np.zeros_like(runs), np.diff(runs, append=len(firsts)))
     cuts = np.flatnonzero(in_run % WINDOWS_PER_PASSAGE == 0)
     # The lowest of several hashes is not uniform until it is mixed again.
     return firsts[cuts], np.diff(cuts, append=len(firsts)), mix(anchors[cuts])
 
 
-def _distinct_anchors(window: int, texts: Texts) -> np.ndarray:
+def _counted_anchors(window: int, texts: Texts) -> np.ndarray:
     words = Words(texts)
     firsts, _, anchors = _passages(words, window)
-    per_text = anchors + words.owners[firsts].view(np.uint64) * GOLDEN
-    return anchors[np.unique(per_text, return_index=True)[1]]
+    distinct = np.unique_all(words.per_text(firsts, anchors))
+    return np.repeat(anchors[distinct.indices], 1 + distinct.counts // REPEATS_PER_TEXT)
 
 
 def _route_passages(
-    window: int, crowded: int, n_shards: int, texts: pa.Table, frequencies: Frequencies
+    window: int, crowded: int, texts: pa.Table, frequencies: Frequencies
 ) -> Iterator[dict]:
     for part in slices([texts.filter(texts["doc_id"].is_valid())]):
         words = Words(as_bytes(part["text"]))
         firsts, n_windows, anchors = _passages(words, window)
         n_texts = frequencies.of(anchors)
-        whole, split = (n_texts > 1) & (n_texts <= crowded), n_texts > crowded
-        singles, single_routes = _heats(part, words, ranges(firsts[split], n_windows[split]), window)
-
-        firsts, routes = np.r_[firsts[whole], singles], np.r_[anchors[whole], single_routes]
-        lengths = np.r_[n_windows[whole], np.ones_like(singles)] + window - 1
-        owners = words.owners[firsts]
-        yield {
-            "shard": (routes >> np.uint64(16)) % np.uint64(n_shards),
-            "route": routes & np.uint64(0x7FFF),
-            **{name: part[name].to_numpy()[owners] for name in ("block", "slot", "doc_id")},
-            "start": firsts - words.bounds[owners],
-            "text": words.passages(firsts, lengths),
-        }
-
-
-def _heats(
-    texts: pa.Table, words: Words, firsts: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Some windows with a route that is this slice's own, and their earliest with a common one."""
-    hashes = words.rolling_hashes(window)[firsts]
-    doc_ids = texts["doc_id"].to_numpy()[words.owners[firsts]]
-    distinct, which = np.unique(hashes, return_inverse=True)
-    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, which, doc_ids)
-    leads = doc_ids == earliest[which]
-    salt = np.frombuffer(texts["fingerprint"][0].as_py(), np.uint64, 1)
-    return np.r_[firsts, firsts[leads]], np.r_[mix(hashes ^ salt), hashes[leads]]
-
-
-def _matched_intervals(passages: pa.Table, window: int) -> pa.Table:
-    words, doc_ids = Words(as_bytes(passages["text"])), passages["doc_id"].to_numpy()
+
+        whole = np.flatnonzero((n_texts > 1) & (n_texts <= crowded))
+        lengths = n_windows[whole] + window - 1
+        rows = _passage_rows(part, words, firsts[whole], np.arange(len(whole)), lengths)
+        heats = np.full(len(whole), NO_HEAT)
+        yield {**rows, "route": anchors[whole].astype(np.int32), "heat": heats}
+
+        singles = ranges(firsts[n_texts > crowded], n_windows[n_texts > crowded])
+        hashes = words.rolling_hashes(window)[singles]
+        in_text = words.per_text(singles, hashes)
+        order = np.argsort(in_text)
+        distinct = run_starts(in_text[order])
+        rows = _passage_rows(part, words, singles[order], distinct, window)
+        yield {**rows, "route": hashes[order[distinct]].astype(np.int32), "heat": rows["block"]}
+
+
+def _passage_rows(
+    texts: pa.Table, words: Words, places: np.ndarray, runs: np.ndarray, lengths: np.ndarray | int
+) -> dict:
+    """One passage for each run of places, at all of which one text has the same words."""
+    firsts = places[runs]
+    starts = places - words.bounds[words.owners[places]]
+    rows = {name: texts[name].take(words.owners[firsts]) for name in ("block", "slot", "doc_id")}
+    rows["starts"] = lists(starts.astype(np.int32), np.diff(runs, append=len(places)))
+    return {**rows, "text": words.passages(firsts, lengths)}
+
+
+def _search(passages: DataFrame, window: int) -> DataFrame:
+    """Rows without `text` for the matched intervals (start, end), and with it for a next heat."""
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches):
+            rows, starts, ends = _matched_intervals(shard, window)
+            matched = shard.drop_columns("text").take(rows)
+            found = {"text": pa.nulls(len(rows), pa.binary()), "start": starts, "end": ends}
+            for name, values in found.items():
+                matched = matched.append_column(name, pa.array(values))
+            advances = shard["heat"].to_numpy() != NO_HEAT
+            advances[rows] = False
+            both = pa.concat_tables([matched, shard.filter(advances)], promote_options="default")
+            yield from both.to_batches()
+
+    together = passages.repartition("route", "heat").sortWithinPartitions("route", "heat")
+    return stage(together.mapInArrow(search_shards, f"{PASSAGES}, start BIGINT, end BIGINT"))
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted passages into tables of about `SHARD_BYTES`, but never within a heat."""
+    waiting, n_bytes = [], 0
+    for part in slices(batches):
+        waiting.append(part)
+        n_bytes += part["text"].nbytes
+        heats = part["route"].to_numpy().astype(np.int64) * 2**32 + part["heat"].to_numpy()
+        if n_bytes >= SHARD_BYTES and (cut := run_starts(heats)[-1]):
+            yield pa.Table.from_batches([*waiting[:-1], part[:cut]])
+            waiting, n_bytes = [part[cut:]], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _matched_intervals(shard: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, and the start and end within its passage, of each interval that reaches a window."""
+    words, doc_ids = Words(as_bytes(shard["text"])), shard["doc_id"].to_numpy()
     index = FMIndex(words.hashes, words.counts, doc_ids)
     starts, ends = words.bounds[:-1], words.bounds[1:]
     tails = index.matching_statistics(words.hashes, starts, ends, doc_ids)
@@ -158,16 +203,9 @@ def _matched_intervals(passages: pa.Table, window: int) -> pa.Table:
 
     lengths = np.r_[tails, others]
     long = lengths >= window
-    rows, ends = np.r_[np.arange(len(starts)), rows][long], np.r_[ends, open_ends][long]
-    ends += passages["start"].to_numpy()[rows] - starts[rows]
-    return pa.table(
-        {
-            "block": passages["block"].take(rows).cast(pa.int64()),
-            "slot": passages["slot"].take(rows),
-            "start": ends - lengths[long],
-            "end": ends,
-        }
-    )
+    rows = np.r_[np.arange(len(starts)), rows][long]
+    ends = np.r_[ends, open_ends][long] - starts[rows]
+    return rows, ends - lengths[long], ends
 
 
 def _cut_out(texts: pa.Table, intervals: pa.Table) -> Iterator[dict]:

@@ -1,17 +1,24 @@
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import blocks
+from halfstar.llm import blocks, substrings
 from halfstar.llm.fmindex import FMIndex
 from halfstar.llm.substrings import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, docs_frame, edited, numbered, prose, split_words
-from tests.support import bag, sort_rows
+from tests.support import bag, session_settings, sort_rows
 
 PASSAGE = st.lists(st.integers(0, 3), min_size=1, max_size=40)
+# In a single shard, passages would find each other however they were routed.
+MANY_SHARDS = {
+    "spark.sql.shuffle.partitions": "11",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @settings(deadline=None)
@@ -65,10 +72,20 @@ def tangled_corpus():
 def test_removal_equals_brute_force(spark, monkeypatch, no_broadcasts, window, crowded):
     rows = tangled_corpus()
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 30_000)
-    cleaned = remove_repeats(docs_frame(spark, rows), window, crowded=crowded)
+    with session_settings(spark, MANY_SHARDS):
+        cleaned = remove_repeats(docs_frame(spark, rows), window, crowded=crowded)
     assert bag(cleaned.drop("removed")) == sort_rows(plain_removal(rows, window))
 
 
+def test_shards_are_cut_only_between_heats():
+    sizes = [10, 3_000, *[7] * 1_000]
+    heats = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    rows = pa.table({"route": heats // 2 - 9, "heat": heats % 2, "text": [b"x" * 999] * len(heats)})
+    shards = list(substrings._shards(rows.to_batches(800)))
+    assert len(shards) > 2 and pa.concat_tables(shards) == rows
+    assert all(left[-1:] != right[:1] for left, right in pairwise(shards))
+
+
 def test_intervals_are_merged_and_count_words(spark):
     rows = [(1, "a b c d"), (2, "x a b c d y b c z"), (3, "a b c d")]
     cleaned = remove_repeats(docs_frame(spark, rows), window=2).select("doc_id", "removed", "text")
