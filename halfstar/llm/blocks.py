@@ -28,6 +28,7 @@ BLOCK_BYTES = 8 << 20
 # Blocks are made smaller, down to this, if that gives more shuffle partitions work.
 MIN_BLOCK_BYTES = 256 << 10
 ROW_BYTES = 64
+CORPUS_BYTES_PER_FILE = 64 << 20
 KEY_COUNTS = "block BIGINT, bucket BIGINT, keys ARRAY<INT>, counts ARRAY<INT>"
 
 
@@ -36,6 +37,13 @@ def fingerprint(text: Column | str = "text") -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
 
 
+def stage_summary(corpus_bytes: int, rows: DataFrame) -> DataFrame:
+    """`stage` a table that is a small fraction of a corpus, without a tiny file per partition."""
+    n_files = corpus_bytes // CORPUS_BYTES_PER_FILE + 1
+    too_fine = n_files < shuffle_partitions(rows.sparkSession) / 2
+    return stage(rows.repartition(n_files) if too_fine else rows)
+
+
 @dataclass(frozen=True)
 class Frequencies:
     """How often keys occur in the corpus, for the keys of one block.
@@ -64,6 +72,7 @@ class TextBlocks:
     members: DataFrame
     rows: DataFrame
     n_blocks: int
+    n_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame, identity: Column | None = None) -> "TextBlocks":
@@ -80,13 +89,13 @@ class TextBlocks:
         # Copies meet in their block. Groups that would swell it are merged before they travel.
         groups = members.groupBy("fingerprint").agg(F.sum("size").alias("size"), F.count("*"))
         large = groups.where((groups.size > n_bytes // n_blocks // 2) & (groups[2] > 1))
-        floods = Lookup.computed(large.select("fingerprint"), "fingerprint")
+        floods = Lookup(stage(large.select("fingerprint")), "fingerprint")
         if not floods.rows.isEmpty():
             merged = floods.join(rows, "semi", like=members).groupBy("fingerprint")
             merged = merged.agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
             rows = floods.join(rows, "anti", like=members).unionByName(merged)
         block = F.pmod(F.xxhash64("fingerprint"), F.lit(n_blocks))
-        return cls(members.drop("size"), rows.withColumn("block", block), n_blocks)
+        return cls(members.drop("size"), rows.withColumn("block", block), n_blocks, n_bytes)
 
     def with_notes(
         self,

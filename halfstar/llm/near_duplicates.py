@@ -5,38 +5,44 @@
    no other text has, and are done.
 2. The others are joined on those segments. Each segment elects its most typical text as a hub, and
    any two texts that link are then together around some hub.
-3. Every text is compared with its hubs, which connects a group of copies in linear work.
-4. Only texts that their hub rejected are compared with the others around it, in bounded tiles.
+3. The texts around a hub are compared with it and with each other in one tile, or in several if
+   they are many. That connects a group of copies in linear work.
+4. Only strays, which their tile left apart from the hub, go on to meet the other tiles. Counting
+   the shingles that only one text has spares most of those meetings, as among pages of a template.
 
 A comparison takes the Hamming distance of the sketches first, and verifies what that lets through.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Texts, as_bytes, lists, slices
-from halfstar.llm.blocks import Frequencies, TextBlocks, fingerprint
+from halfstar.llm.batches import Texts, as_bytes, lists, slices, text_function
+from halfstar.llm.blocks import Frequencies, TextBlocks, fingerprint, stage_summary
 from halfstar.llm.parity import Similarity
 from halfstar.llm.words import bounds_of, mix
-from halfstar.operators.components import choose_groups, contract, simple_edges
+from halfstar.operators.components import choose_groups, contract
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import stage
 
 # The shingles on either side of a tile. A text counts as `MIN_LOAD` at least.
-TILE_SHINGLES = 1 << 17
+TILE_SHINGLES = 1 << 16
 MIN_LOAD = 256
-# Probes are compared with targets. Settled targets are already linked to the hub.
-PROBE, TARGET, SETTLED = range(3)
+# Probes are compared with targets. Settled targets are already connected with the hub.
+PROBE, TARGET, SETTLED, LINKED = range(4)
+EDGES_PER_TASK = 500_000
 NO_KEYS = np.zeros(0, np.uint64)
 
+Store = Callable[[DataFrame], DataFrame]
+
+COMPARED = "hub BIGINT, node BIGINT, role BIGINT, n_shingles BIGINT"
 SKETCHED = """
     node BIGINT, fingerprint BINARY, first_id BIGINT, n_shingles BIGINT,
     oddness DOUBLE, keys ARRAY<BIGINT>, text BINARY
@@ -67,8 +73,8 @@ class NearDuplicates:
 
         Null ids come last, and rows with the same id are ordered by their other columns.
         """
-        others = F.struct(*(docs[n] for n, name in enumerate(docs.columns) if name != "text"))
-        order = F.struct(docs.doc_id.isNull(), docs.doc_id, F.to_json(others))
+        others = F.to_json(F.struct("*").dropFields("text"))
+        order = F.struct(docs.doc_id.isNull(), docs.doc_id, others)
         has_words = F.coalesce(docs.text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
         firsts = docs.where(has_words).groupBy(fingerprint().alias("fingerprint"))
         firsts = firsts.agg(F.min_by(F.struct("*"), order).alias("doc"))
@@ -94,17 +100,10 @@ def join_near_duplicates(
 
     texts = stage(blocks.with_frequencies(keys_of, partial(_rarest_keys, similarity), SKETCHED))
     candidates = texts.where("text IS NOT NULL")
-    by_node = Lookup(candidates["node", "text"], "node")
-    compare = partial(_compare, similarity, tile_shingles, by_node)
-
-    around = _around_hubs(candidates)
-    role = F.when(F.col("node") == F.col("hub"), PROBE).otherwise(TARGET)
-    spokes = compare(around.withColumn("role", role))
-    settled = spokes.toDF("hub", "node").withColumn("role", F.lit(SETTLED))
-    others = around.where("node != hub").join(settled, ["hub", "node"], "left")
-    roles = F.nvl2("role", F.array("role"), F.array(F.lit(PROBE), F.lit(TARGET)))
-    edges = spokes.union(compare(stage(others.withColumn("role", F.explode(roles)))))
-    return NearDuplicates(blocks.members, _with_classes(texts, edges), edges)
+    store = partial(stage_summary, blocks.n_bytes)
+    tiles = _Tiles(similarity, tile_shingles, Lookup(candidates["node", "text"], "node"), store)
+    edges = tiles.connect(_around_hubs(candidates, store))
+    return NearDuplicates(blocks.members, _with_classes(texts, edges, store), edges)
 
 
 def _segments(similarity: Similarity, sets: list[np.ndarray]) -> tuple[np.ndarray, list[tuple]]:
@@ -144,79 +143,140 @@ def _rarest_keys(
         }
 
 
-def _around_hubs(candidates: DataFrame) -> DataFrame:
-    """The distinct (hub, node, load) for which the node has a key that the hub leads."""
-    load = F.greatest("n_shingles", F.lit(MIN_LOAD)).alias("load")
-    entries = candidates.select("node", "oddness", load, F.explode("keys").alias("key"))
+def _around_hubs(candidates: DataFrame, store: Store) -> DataFrame:
+    """The distinct (hub, node, n_shingles) for which the node has a key that the hub leads."""
+    entries = candidates.select("node", "oddness", "n_shingles", F.explode("keys").alias("key"))
     hub = F.min_by("node", F.floor(F.col("oddness") * 2**20) * 2**40 + F.hash("node"))
     buckets = entries.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("n"))
-    hubs = Lookup(stage(buckets.where("n > 1").drop("n")), "key")
-    return stage(hubs.join(entries, "inner").select("hub", "node", "load").distinct())
-
-
-def _compare(
-    similarity: Similarity, tile_shingles: int, texts: Lookup, members: DataFrame
-) -> DataFrame:
-    """Links (a, b) from probes to targets of the same hub. Each such pair shares one tile."""
-    is_probe = F.col("role") == PROBE
-    sides = {"n_rows": is_probe, "n_columns": ~is_probe}
-    loads = [
-        F.ceil(F.sum(F.when(side, F.col("load"))) / tile_shingles).alias(name)
-        for name, side in sides.items()
-    ]
-    grids = members.groupBy("hub").agg(*loads, (F.min("node") < F.max("node")).alias("several"))
-    grids = Lookup.computed(grids.where("several").drop("several").dropna(), "hub")
-    placed = grids.join(members, "inner")
-    for name, side in sides.items():
-        own = F.array(F.pmod(F.xxhash64("node"), F.col(name)))
-        places = F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
-        placed = placed.withColumn(name, F.explode(places))
-    tile = F.concat_ws(":", "hub", *sides).alias("tile")
-    tiles = texts.join(placed.select(tile, "node", "role"), "inner", like=members)
-    tiles = tiles.select("tile", "node", "role", "text").repartition("tile")
-
-    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values()))
-        for _, one_tile in groupby(rows, itemgetter(0)):
-            if links := _link_tile(similarity, *list(zip(*one_tile))[1:]):
-                yield pa.record_batch([list(ends) for ends in zip(*links)], ["a", "b"])
-
-    ordered = tiles.sortWithinPartitions("tile", "role", "node")
-    return stage(ordered.mapInArrow(link_tiles, "a BIGINT, b BIGINT"))
-
-
-def _link_tile(
-    similarity: Similarity, nodes: tuple[int], roles: tuple[int], texts: Texts
-) -> list[tuple[int, int]]:
-    """Enough links to connect whatever the tile's pairs connect. Probes come first."""
+    hubs = Lookup(store(buckets.where("n > 1").drop("n")), "key")
+    return store(hubs.join(entries, "inner").select("hub", "node", "n_shingles").distinct())
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """Compares the `texts` of nodes in tiles with about `size` shingles on either side."""
+
+    similarity: Similarity
+    size: int
+    texts: Lookup
+    store: Store
+
+    def connect(self, around: DataFrame) -> DataFrame:
+        """Links (a, b) that connect whatever the links between the nodes of any one hub would."""
+        role = F.when(around.node == around.hub, PROBE).otherwise(TARGET)
+        first = self._compare(around.withColumns({"grid": around.hub, "role": role}), thorough=True)
+        members, links = first.where(first.role != LINKED), first.where(first.role == LINKED)
+        is_open = (self._n_tiles(F.lit(True)) > 1) & F.bool_or(F.col("role") == TARGET)
+        hubs = members.groupBy("hub").agg(is_open.alias("open")).where("open").drop("open")
+        hubs = Lookup(stage(hubs), "hub")
+        if not hubs.rows.isEmpty():
+            grids = self._stray_grids(hubs.join(members, "semi"))
+            links = links.union(self._compare(grids, thorough=False))
+        return links.select("hub", "node").toDF("a", "b")
+
+    def _stray_grids(self, members: DataFrame) -> DataFrame:
+        """The strays as probes, and as targets all texts of their hub that they might link with.
+
+        A shingle that only one text has counts against each of its pairs. So at least one of two
+        linked texts is `plain`, with at most its half of the allowed difference in such shingles.
+        And what a text has left to share limits the size of its partners to its `reach`.
+        """
+        sets_of = self.similarity.sets
+        cut = text_function(lambda some: [own.view(int) for own in sets_of(some)], "ARRAY<BIGINT>")
+        held = self.texts.join(members).select("hub", "node", F.explode(cut("text")).alias("hash"))
+        holders = held.groupBy("hub", "hash").agg(F.min("node").alias("node"), F.count("*"))
+        own = holders.where(holders[3] == 1).groupBy("hub", "node").count()
+        size, percent = F.col("n_shingles"), self.similarity.percent
+        reach = (size - F.zeroifnull("count")) * (100 + percent) / percent - size
+        bounds = {"reach": reach, "plain": reach >= size}
+        members = self.store(members.join(own, ["hub", "node"], "left").withColumns(bounds))
+
+        grid = F.concat_ws(":", "hub", "plain")
+        probes = members.where(members.role == TARGET)
+        probes = probes.withColumns({"grid": grid, "role": F.lit(PROBE)})
+        reaches = Lookup(stage(probes.groupBy("grid").agg(F.max("reach").alias("reach"))), "grid")
+        # Every text faces the plain probes, and a plain text the others as well.
+        faced = members.withColumn("plain", F.expr("explode(array_distinct(array(true, !plain)))"))
+        targets = reaches.join(faced.withColumn("grid", grid), "inner")
+        return probes.unionByName(targets.where("n_shingles <= reach"))
+
+    def _n_tiles(self, side: Column) -> Column:
+        """Aggregate: how many tiles the rows of one side fill, or null if there are none."""
+        return F.ceil(F.sum(F.when(side, F.greatest("n_shingles", F.lit(MIN_LOAD)))) / self.size)
+
+    def _compare(self, members: DataFrame, thorough: bool) -> DataFrame:
+        """The rows of `_link_tile`. Each probe shares one tile with each target of its `grid`."""
+        sides = {"row": F.col("role") == PROBE, "column": F.col("role") != PROBE}
+        shape = [self._n_tiles(side).alias(name) for name, side in sides.items()]
+        placed = Lookup(self.store(members.groupBy("grid").agg(*shape).dropna()), "grid")
+        placed = placed.join(members, "inner")
+        for name, side in sides.items():
+            own = F.array(F.pmod(F.xxhash64("node"), F.col(name)))
+            places = F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
+            placed = placed.withColumn(name, F.explode(places))
+        placed = placed.select(F.concat_ws(":", "grid", *sides).alias("tile"), "node", "role")
+        tiles = self.texts.join(placed, "inner", like=members).repartition("tile")
+        link = partial(_link_tile, self.similarity, thorough)
+
+        def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values()))
+            found = (pair for _, tile in groupby(rows, itemgetter(0)) for pair in link(tile))
+            for pairs in batched(found, 10_000):
+                columns = list(map(list, zip(*pairs)))
+                yield pa.record_batch(columns, ["hub", "node", "role", "n_shingles"])
+
+        ordered = tiles["tile", "node", "role", "text"].sortWithinPartitions("tile", "role", "node")
+        return self.store(ordered.mapInArrow(link_tiles, COMPARED))
+
+
+def _link_tile(similarity: Similarity, thorough: bool, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Enough pairs with the role `LINKED` to connect what all links from probes to targets would.
+
+    Probes come first. A `thorough` tile has one, the hub, and also compares its targets with each
+    other. It then pairs the hub with every target, as `SETTLED` or still as a `TARGET`.
+    """
+    _, nodes, roles, texts = zip(*rows)
     n_probes, sets = roles.count(PROBE), similarity.sets(texts)
     sizes = np.array([len(own) for own in sets])
     band = int(sizes.max() - 1).bit_length()
     sketches = np.stack([similarity.parities(own, band) for own in sets])
-    groups, links = np.where(np.equal(roles, SETTLED), -1, nodes), []
-    for probe in range(n_probes):
-        targets = n_probes + np.flatnonzero(groups[n_probes:] != groups[probe])
-        distances = np.bitwise_count(sketches[targets] ^ sketches[probe]).sum(axis=1, dtype=int)
-        for target in targets[distances <= similarity.max_difference(sizes[probe], sizes[targets])]:
-            if groups[target] != groups[probe] and similarity.links(sets[probe], sets[target]):
-                groups[groups == groups[probe]] = groups[target]
-                links.append((nodes[probe], nodes[target]))
-    return links
-
-
-def _with_classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+    groups = np.where(np.equal(roles, SETTLED), -1, nodes)
+    for one in range(len(nodes) if thorough else n_probes):
+        if one >= n_probes and groups[one] == groups[0]:
+            continue
+        others = n_probes + np.flatnonzero(groups[n_probes:] != groups[one])
+        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=int)
+        for other in others[distances <= similarity.max_difference(sizes[one], sizes[others])]:
+            if groups[other] != groups[one] and similarity.links(sets[one], sets[other]):
+                groups[groups == groups[one]] = groups[other]
+                yield nodes[one], nodes[other], LINKED, sizes[other]
+    for one in range(1, len(nodes)) if thorough else ():
+        yield nodes[0], nodes[one], SETTLED if groups[one] == groups[0] else TARGET, sizes[one]
+
+
+def _with_classes(texts: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
     """Give each text the smallest id of its class, and the `leader` node that has that id."""
     texts = texts.select("node", "fingerprint", "first_id", "n_shingles")
-    edges, seeds = simple_edges(links, "a", "b"), count()
-    linked = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    linked = texts.select("node", "first_id", F.col("node").alias("root")).join(linked, "node")
-    while not edges.isEmpty():
-        groups = choose_groups(edges, next(seeds))
-        edges = contract(edges, groups)
-        moved = groups.renamed({"node": "root"}).join(linked)
-        linked = stage(moved.withColumn("root", F.coalesce("group", "root")).drop("group"))
+    rooted = texts.join(_roots(edges, store), "node", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
-    classes = linked.groupBy("root").agg(first.first_id.alias("id"), first.node.alias("leader"))
-    linked = Lookup.computed(classes, "root").join(linked).select("node", "id", "leader")
-    columns = {"component_id": F.coalesce("id", "first_id"), "leader": F.coalesce("leader", "node")}
-    return stage(texts.join(linked, "node", "left").withColumns(columns).drop("id"))
+    classes = rooted.groupBy("root").agg(first.alias("first"), F.count("*").alias("n"))
+    classes = Lookup(store(classes.where("n > 1").select("root", "first")), "root")
+    columns = {
+        "component_id": F.coalesce("first.first_id", "first_id"),
+        "leader": F.coalesce("first.node", "node"),
+    }
+    return store(classes.join(rooted).withColumns(columns).drop("root", "first"))
+
+
+def _roots(edges: DataFrame, store: Store) -> DataFrame:
+    """For each linked `node`, one `root` that its whole component agrees on."""
+    roots = edges.selectExpr("explode(array(a, b)) AS node").distinct()
+    roots, seeds = roots.withColumn("root", roots.node), count()
+    while n_edges := edges.count():
+        # The more edges a task sees at once, the further they shrink in one step.
+        groups = choose_groups(edges.coalesce(n_edges // EDGES_PER_TASK + 1), next(seeds))
+        moved = groups.renamed({"node": "root"}).join(roots)
+        roots = store(moved.select("node", F.coalesce("group", "root").alias("root")))
+        edges = contract(edges, groups)
+    return roots

@@ -6,10 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from halfstar.llm import blocks
+from halfstar.llm import blocks, near_duplicates
 from halfstar.llm.near_duplicates import join_near_duplicates
 from halfstar.llm.parity import Similarity
-from tests.llm.corpora import ODD_TEXTS, docs_frame, edited, numbered, prose, split_words
+from tests.llm.corpora import ODD_TEXTS, docs_frame, edited, numbered, prose
 from tests.support import bag, sort_rows
 
 
@@ -66,10 +66,13 @@ def tangled_corpus():
     return rows + [(None, texts[0]), (None, "alone"), (None, None), (1, "again"), (1, "again")]
 
 
-@pytest.mark.parametrize(("size", "percent", "tile"), [(4, 85, 1 << 17), (5, 80, 4_000)])
+@pytest.mark.parametrize(
+    ("size", "percent", "tile"), [(4, 85, 1 << 17), (5, 80, 4_000), (4, 85, 700)]
+)
 def test_classes_equal_brute_force(spark, monkeypatch, no_broadcasts, size, percent, tile):
     rows = tangled_corpus()
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(near_duplicates, "EDGES_PER_TASK", 50)
     joined = join_near_duplicates(docs_frame(spark, rows), Similarity(size, percent), tile)
     assert bag(joined.classes()) == sort_rows(plain_classes(rows, size, percent))
 
@@ -88,6 +91,21 @@ def test_a_group_of_near_copies_needs_few_links_and_keeps_one_document(spark):
     assert 600 <= joined.edges.count() < 600 * 599 / 2 / 10
 
 
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
+    chance, compare, compared = random.Random(6), near_duplicates._Tiles._compare, []
+    template = prose(chance, 170)
+    pages = [(n, f"{template} {numbered_words(range(30 * n, 30 * n + 30))}") for n in range(3_000)]
+
+    def counting(tiles, members, thorough):
+        compared.append(members.where(members.role != near_duplicates.PROBE).count())
+        return compare(tiles, members, thorough)
+
+    monkeypatch.setattr(near_duplicates._Tiles, "_compare", counting)
+    classes = join_near_duplicates(docs_frame(spark, [*pages, (-1, f"{pages[7][1]} x")])).classes()
+    assert bag(classes.where("doc_id != component_id").drop("n_shingles")) == [(7, -1)]
+    assert compared[0] >= 3_000 and compared[1] < 50
+
+
 def test_no_documents_have_no_classes(spark):
     docs = docs_frame(spark, [])
     joined = join_near_duplicates(docs)
