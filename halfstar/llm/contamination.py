@@ -18,17 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Texts, as_bytes, corpus_totals, lists, slices, text_function
-from halfstar.llm.blocks import fingerprint
+from halfstar.llm.blocks import fingerprint, stage_summary
+from halfstar.llm.screens import Screen, may_be_among
 from halfstar.llm.words import plain_words, ranges, run_starts
 from halfstar.operators.skew import Lookup, attach
 from halfstar.runtime.scratch import stage
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# Words are counted, and seeds are screened, in tables of a fixed size: 2 MB and at most 32 MB.
+# Words are counted by their hashes, in a table of 2 MB.
 WORD_COUNTERS = 1 << 18
-MAX_SCREEN_WORDS = 1 << 22
 # However common its words, a long enough item keeps this share of its n-grams as seeds.
 RAREST_SHARE = 0.25
+BYTES_PER_WORD = 6
 
 ITEMS = "item_words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
 PASSAGES = "fingerprint BINARY, offset BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
@@ -77,10 +78,12 @@ class Contamination:
         return self.texts.join(members).select("doc_id", contaminated, matches)
 
     def remove(self, docs: DataFrame) -> DataFrame:
-        """The searched documents without the contaminated ones."""
-        rows = docs.select(F.struct("*").alias("doc"), fingerprint().alias("fingerprint"))
+        """The searched documents without the contaminated ones. Only suspects are shuffled."""
+        suspect = may_be_among(self.texts.rows)
+        rows = docs.where(suspect).select(F.struct("*"), fingerprint()).toDF("doc", "fingerprint")
         contaminated = Lookup(self.texts.rows.select("fingerprint"), "fingerprint")
-        return contaminated.join(rows, "anti").select("doc.*")
+        cleared = contaminated.join(stage(rows), "anti").select("doc.*")
+        return docs.where(~suspect).union(cleared)
 
 
 def find_contamination(
@@ -92,23 +95,25 @@ def find_contamination(
     Repeated documents get the same matches, a repeated item is matched once, and ids may be null.
     Of an item's equally good alignments in a text, the first counts. Other columns are ignored.
     """
-    items = _seeded_items(docs, benchmark, criteria)
-    seeds = _own_seeds(items, criteria.seed_items)
-    longest, n_seeds = items.agg(F.max(F.size("item_words")), F.sum(F.size("seeds"))).first()
+    counts = corpus_totals(docs, WORD_COUNTERS, _count_words)
+    store = partial(stage_summary, BYTES_PER_WORD * int(counts.sum()))
+    items = store(_seeded_items(benchmark, counts + 1, criteria))
+    seeds = Lookup(store(_own_seeds(items, criteria.seed_items)), "seed")
+    longest = items.agg(F.max(F.size("item_words"))).first()[0]
 
     # Beyond this distance from a seed, the gaps of an alignment cost more than its matches earn.
     reach = (longest or 1) * (1 + MATCH // -GAP)
-    screen = docs.sparkSession.sparkContext.broadcast(_screen(seeds.rows, n_seeds or 0))
+    screen = Screen.of(seeds.rows.select("seed"))
     cut = partial(_seeded_passages, criteria.seed_words, reach, screen)
     passages = docs.select(fingerprint().alias("fingerprint"), "text").mapInArrow(cut, PASSAGES)
-    passages = stage(passages.distinct())
+    passages = store(passages.distinct())
 
     place = ("fingerprint", "offset")
     hits = passages.select(*place, F.explode("seeds").alias("seed"))
-    pairs = stage(seeds.join(hits, "inner").select(*place, "item").distinct())
+    pairs = store(seeds.join(hits, "inner").select(*place, "item").distinct())
     sides = Lookup(passages.drop("seeds"), *place), Lookup(items["item", "item_words"], "item")
-    aligned = stage(attach(pairs, *sides).mapInArrow(_align_pairs, ALIGNED))
-    return Contamination(Lookup.computed(_matches(aligned, items, criteria), "fingerprint"))
+    aligned = store(attach(pairs, *sides).mapInArrow(_align_pairs, ALIGNED))
+    return Contamination(Lookup(store(_matches(aligned, items, criteria)), "fingerprint"))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -130,23 +135,23 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return int(best[end] >> 32), int(best[end] & 0xFFFFFFFF), end
 
 
-def _seeded_items(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
-    """The distinct items, numbered in `item`, with their `item_words` and `seeds`."""
-    counts = corpus_totals(docs, WORD_COUNTERS, _count_words) + 1
-    rarities = docs.sparkSession.sparkContext.broadcast(np.log2(counts.sum() / counts))
+def _seeded_items(benchmark: DataFrame, counts: np.ndarray, criteria: Criteria) -> DataFrame:
+    """The distinct items, hashed in `item`, with their `item_words` and `seeds`."""
+    rarities = benchmark.sparkSession.sparkContext.broadcast(np.log2(counts.sum() / counts))
     describe = text_function(partial(_describe_items, criteria, rarities), ITEMS)
     items = benchmark.select("item_id", "text").distinct()
-    items = items.select("item_id", describe("text").alias("found")).select("item_id", "found.*")
-    return stage(items.withColumn("item", F.monotonically_increasing_id()))
+    item = F.xxhash64("item_id", "text").alias("item")
+    described = items.select(item, "item_id", describe("text").alias("found"))
+    return described.select("item", "item_id", "found.*")
 
 
-def _own_seeds(items: DataFrame, most_items: int) -> Lookup:
+def _own_seeds(items: DataFrame, most_items: int) -> DataFrame:
     """The (item, seed) pairs without the benchmark's boilerplate."""
     seeds = items.select("item", F.explode("seeds").alias("seed"))
-    counted = Lookup.computed(seeds.groupBy("seed").count(), "seed").join(seeds)
-    allowed = F.greatest(F.min("count").over(Window.partitionBy("item")), F.lit(most_items))
-    own = counted.withColumn("allowed", allowed).where("count <= allowed")
-    return Lookup.computed(own.select("item", "seed"), "seed")
+    common = Lookup(stage(seeds.groupBy("seed").count().where(f"count > {most_items}")), "seed")
+    counted = common.join(seeds).fillna(0, ["count"])
+    least = F.min("count").over(Window.partitionBy("item"))
+    return counted.withColumn("least", least).where("count = least").select("item", "seed")
 
 
 def _count_words(counters: np.ndarray, texts: Texts) -> None:
@@ -169,25 +174,15 @@ def _describe_items(criteria: Criteria, rarities: Broadcast, texts: Texts) -> li
     return rows
 
 
-def _screen(seeds: DataFrame, n_seeds: int) -> np.ndarray:
-    """A Bloom filter in which a seed sets two bits of one word. It lets every seed through."""
-    screen = np.zeros(min(MAX_SCREEN_WORDS, 16 << n_seeds.bit_length()), np.int64)
-    bits = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(seed >> 6 & 63))")
-    words = seeds.groupBy(F.expr(f"seed >> 12 & {len(screen) - 1}")).agg(F.bit_or(bits)).toArrow()
-    screen[words[0].to_numpy()] = words[1].to_numpy()
-    return screen
-
-
 def _seeded_passages(
-    size: int, reach: int, screen: Broadcast, batches: Iterator[pa.RecordBatch]
+    size: int, reach: int, screen: Screen, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per stretch of `reach` words with likely seeds: those seeds and the words within reach."""
     for part in slices(batches):
         words = plain_words(as_bytes(part["text"]))
         firsts, grams = words.windows(size)
         grams = grams.view(np.int64)
-        marks = screen.value[grams >> 12 & (len(screen.value) - 1)]
-        hits = np.flatnonzero((marks >> (grams & 63)) & (marks >> (grams >> 6 & 63)) & 1)
+        hits = np.flatnonzero(screen.admits(grams))
         places, owners = firsts[hits], words.owners[firsts[hits]]
 
         stretches = run_starts(places - (places - words.bounds[owners]) % reach)
