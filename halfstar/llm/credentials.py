@@ -1,7 +1,7 @@
 """Secret scanning that asks who has a candidate, not only what it looks like.
 
 A key from a tutorial turns up under many owners. A leaked one stays with the owner who leaked it,
-in however many of their repositories. Only hashes of the candidates are stored or shuffled.
+in however many of their repositories. The scan stores and shuffles only hashes of candidates.
 """
 
 import hashlib
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Texts, decoded, text_function
 from halfstar.llm.blocks import fingerprint
+from halfstar.llm.screens import may_be_among
 from halfstar.llm.spans import masked
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import stage
@@ -78,9 +79,11 @@ class SecretScan:
     def redact(self, docs: DataFrame, length: str | None = None) -> DataFrame:
         """The scanned documents with `[SECRET]` for every value that is not a common example.
 
-        `length` names a column of character counts, to be corrected where a text changes.
+        `length` names a column of character counts, to be corrected where a text changes. Only
+        the documents that may have a finding are shuffled.
         """
-        rows = docs.select(F.struct("*").alias("doc"), fingerprint().alias("fingerprint"))
+        suspect = may_be_among(self.texts.rows)
+        rows = docs.where(suspect).select(F.struct("*"), fingerprint()).toDF("doc", "fingerprint")
 
         def value(finding: Column) -> Column:
             start, end = finding.value_start.alias("start"), finding.value_end.alias("end")
@@ -93,7 +96,7 @@ class SecretScan:
         if length:
             recounted = F.when(rows.text != rows.doc.text, F.length("text"))
             doc = doc.withField(length, recounted.otherwise(rows.doc[length]))
-        return rows.select(doc.alias("doc")).select("doc.*")
+        return docs.where(~suspect).union(rows.select(doc.alias("doc")).select("doc.*"))
 
 
 def scan_secrets(
