@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from halfstar.llm import blocks
 from halfstar.llm.batches import as_bytes, corpus_totals, text_function
+from halfstar.llm.screens import may_be_among
 from halfstar.llm.words import Words, plain_words
 from tests.llm.corpora import docs_frame, numbered, prose
 from tests.support import bag
@@ -66,3 +67,10 @@ def test_blocks_count_keys_over_distinct_texts_and_merge_floods_early(spark, mon
     assert dealt.n_blocks > 5
     assert dealt.rows.count() == 64
     assert bag(counted.distinct()) == sorted(Counter(" ".join(texts).split()).items())
+
+
+def test_a_screen_lets_all_its_texts_through_and_few_others(spark):
+    docs = spark.range(50_000).selectExpr("id", "string(id) AS text")
+    members = docs.where("id < 1000").select(blocks.fingerprint().alias("fingerprint"))
+    admitted = [number for number, _ in bag(docs.where(may_be_among(members)))]
+    assert admitted[:1_000] == list(range(1_000)) and len(admitted) < 1_020
