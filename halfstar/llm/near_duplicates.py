@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Texts, as_bytes, lists, slices, text_function
+from halfstar.llm.batches import Texts, as_bytes, lists, slices
 from halfstar.llm.blocks import Frequencies, TextBlocks, fingerprint, stage_summary
 from halfstar.llm.parity import Similarity
 from halfstar.llm.words import bounds_of, mix
@@ -181,15 +181,10 @@ class _Tiles:
         linked texts is `plain`, with at most its half of the allowed difference in such shingles.
         And what a text has left to share limits the size of its partners to its `reach`.
         """
-        sets_of = self.similarity.sets
-        cut = text_function(lambda some: [own.view(int) for own in sets_of(some)], "ARRAY<BIGINT>")
-        held = self.texts.join(members).select("hub", "node", F.explode(cut("text")).alias("hash"))
-        holders = held.groupBy("hub", "hash").agg(F.min("node").alias("node"), F.count("*"))
-        own = holders.where(holders[3] == 1).groupBy("hub", "node").count()
         size, percent = F.col("n_shingles"), self.similarity.percent
-        reach = (size - F.zeroifnull("count")) * (100 + percent) / percent - size
-        bounds = {"reach": reach, "plain": reach >= size}
-        members = self.store(members.join(own, ["hub", "node"], "left").withColumns(bounds))
+        reach = F.col("n_shared") * (100 + percent) / percent - size
+        counted = self._shared_shingles(members).join(members)
+        members = self.store(counted.withColumns({"reach": reach, "plain": reach >= size}))
 
         grid = F.concat_ws(":", "hub", "plain")
         probes = members.where(members.role == TARGET)
@@ -200,6 +195,25 @@ class _Tiles:
         targets = reaches.join(faced.withColumn("grid", grid), "inner")
         return probes.unionByName(targets.where("n_shingles <= reach"))
 
+    def _shared_shingles(self, members: DataFrame) -> Lookup:
+        """Per `node`, a bound `n_shared` on its shingles that another of the members has."""
+        sets_of = self.similarity.sets
+
+        def shingles(texts: Texts) -> np.ndarray:
+            return np.concatenate(sets_of(texts))
+
+        def count_shared(block: pa.Table, frequencies: Frequencies) -> Iterator[dict]:
+            for part in slices([block]):
+                sets = sets_of(as_bytes(part["text"]))
+                shared = bounds_of(frequencies.of(np.concatenate(sets)) > 1)
+                ends = bounds_of([len(own) for own in sets])
+                yield {"node": part["doc_id"], "n_shared": np.diff(shared[ends])}
+
+        texts = self.store(self.texts.rows.join(members, "node", "semi").toDF("doc_id", "text"))
+        blocks = TextBlocks.of(texts, identity=texts.doc_id)
+        counted = blocks.with_frequencies(shingles, count_shared, "node BIGINT, n_shared BIGINT")
+        return Lookup(self.store(counted), "node")
+
     def _n_tiles(self, side: Column) -> Column:
         """Aggregate: how many tiles the rows of one side fill, or null if there are none."""
         return F.ceil(F.sum(F.when(side, F.greatest("n_shingles", F.lit(MIN_LOAD)))) / self.size)
