@@ -90,7 +90,7 @@ class SecretScan:
             return F.struct(F.lit("secret").alias("kind"), start, end)
 
         spans = F.transform(F.filter("findings", lambda found: found.verdict != "example"), value)
-        rows = self.texts.join(rows, like=self.members)
+        rows = self.texts.join(stage(rows))
         rows = rows.select("doc", masked(rows.doc.text, spans).alias("text"))
         doc = rows.doc.withField("text", rows.text)
         if length:
