@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from halfstar.llm.batches import Texts, as_bytes, lists, slices
 from halfstar.llm.blocks import Frequencies, TextBlocks, fingerprint
 from halfstar.llm.fmindex import FMIndex
 from halfstar.llm.words import Words, mix, ranges, run_starts
 from halfstar.operators.skew import Lookup
-from halfstar.runtime.frames import append_rows
 from halfstar.runtime.scratch import stage
 
 WINDOW = 13
@@ -36,7 +37,7 @@ WINDOWS_PER_PASSAGE = 19
 CROWDED_TEXTS = 1_000
 # A text counts once more towards a crowd for so many repeats of an anchor within it.
 REPEATS_PER_TEXT = 32
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 3 << 20
 # The heat of a passage that meets all its rivals at once.
 NO_HEAT = -1
 
@@ -44,6 +45,7 @@ NO_HEAT = -1
 PASSAGES = """
     route INT, heat INT, block INT, slot INT, doc_id BIGINT, starts ARRAY<INT>, text BINARY
 """
+SEARCHED = f"{PASSAGES}, start INT, end INT"
 CLEANED = """
     fingerprint BINARY, first_id BIGINT, n_words BIGINT, n_removed BIGINT,
     removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, text BINARY
@@ -74,15 +76,12 @@ def remove_repeats(
     route = partial(_route_passages, window, crowded)
     passages = blocks.with_frequencies(partial(_counted_anchors, window), route, PASSAGES)
 
-    levels, last_heat = [_search(passages, window)], blocks.n_blocks - 1
+    no_interval = dict.fromkeys(("start", "end"), F.lit(None).cast("int"))
+    searched, last_heat = _search(passages.withColumns(no_interval), window), blocks.n_blocks - 1
     while last_heat:
-        winners = levels[-1].where("text IS NOT NULL").select(*passages.columns)
-        next_heat = F.expr(f"int(heat DIV {crowded})")
-        levels.append(_search(winners.withColumn("heat", next_heat), window))
+        searched = _search(searched.withColumn("heat", F.expr(f"int(heat DIV {crowded})")), window)
         last_heat //= crowded
-    matches = append_rows(levels).where("text IS NULL").withColumn("at", F.explode("starts"))
-    ends = [f"at + {end} AS {end}" for end in ("start", "end")]
-    intervals = matches.selectExpr("bigint(block) AS block", "slot", *ends)
+    intervals = searched.where("text IS NULL").selectExpr("bigint(block)", "slot", "start", "end")
 
     cleaned = blocks.with_notes(intervals, _cut_out, CLEANED)
     cleaned = stage(cleaned.withColumn("text", render(F.col("text").cast("string"))))
@@ -156,31 +155,47 @@ def _passage_rows(
     return {**rows, "text": words.passages(firsts, lengths)}
 
 
-def _search(passages: DataFrame, window: int) -> DataFrame:
-    """Rows without `text` for the matched intervals (start, end), and with it for a next heat."""
+def _search(rows: DataFrame, window: int) -> DataFrame:
+    """Replace passages by their matched intervals, and keep those that go on to another heat.
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            rows, starts, ends = _matched_intervals(shard, window)
-            matched = shard.drop_columns("text").take(rows)
-            found = {"text": pa.nulls(len(rows), pa.binary()), "start": starts, "end": ends}
-            for name, values in found.items():
-                matched = matched.append_column(name, pa.array(values))
-            advances = shard["heat"].to_numpy() != NO_HEAT
-            advances[rows] = False
-            both = pa.concat_tables([matched, shard.filter(advances)], promote_options="default")
-            yield from both.to_batches()
+    Intervals have no `text`. They pass through later heats, which keeps the whole search one
+    query, so that it reads the blocks' texts from a single shuffle.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(SEARCHED))
 
-    together = passages.repartition("route", "heat").sortWithinPartitions("route", "heat")
-    return stage(together.mapInArrow(search_shards, f"{PASSAGES}, start BIGINT, end BIGINT"))
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _shards(batches):
+            shard = some.filter(some["text"].is_valid())
+            results = [some.filter(some["text"].is_null())]
+            if shard.num_rows:
+                results += _outcome(shard, window)
+            together = pa.concat_tables(results, promote_options="default")
+            yield from together.cast(fields).to_batches()
+
+    in_heats = rows.repartition("route", "heat").sortWithinPartitions("route", "heat")
+    return in_heats.mapInArrow(search_shards, SEARCHED)
+
+
+def _outcome(shard: pa.Table, window: int) -> list[pa.Table]:
+    """A shard's matched intervals, at every place of their passage, and its heats' winners."""
+    rows, starts, ends = _matched_intervals(shard, window)
+    places = shard["starts"].take(rows).combine_chunks()
+    offsets, which = places.flatten().to_numpy(), places.value_parent_indices().to_numpy()
+    intervals = {name: shard[name].take(rows[which]) for name in ("block", "slot")}
+    intervals |= {"route": intervals["block"], "heat": intervals["slot"]}
+    for name, within in [("start", starts), ("end", ends)]:
+        intervals[name] = pa.array(offsets + within[which], pa.int32())
+    advances = shard["heat"].to_numpy() != NO_HEAT
+    advances[rows] = False
+    return [pa.table(intervals), shard.filter(advances)]
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut sorted passages into tables of about `SHARD_BYTES`, but never within a heat."""
+    """Cut sorted rows into tables of about `SHARD_BYTES`, but never within a heat."""
     waiting, n_bytes = [], 0
     for part in slices(batches):
         waiting.append(part)
-        n_bytes += part["text"].nbytes
+        n_bytes += part.nbytes
         heats = part["route"].to_numpy().astype(np.int64) * 2**32 + part["heat"].to_numpy()
         if n_bytes >= SHARD_BYTES and (cut := run_starts(heats)[-1]):
             yield pa.Table.from_batches([*waiting[:-1], part[:cut]])
