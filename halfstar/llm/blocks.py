@@ -4,6 +4,10 @@ The deduplicating operators derive a key from every few words, and need to know
 occurs anywhere. A row per key would shuffle several times the corpus. Here a block counts its own
 keys and ships them as arrays of four bytes a key, and only the counts of repeated keys come back.
 A key that is in every text costs one entry per block, as in any partial aggregate.
+
+No task hears from more than `FAN_IN` others. Further blocks send their counts through relays, each
+of which merges those of some senders for some buckets. So a key that is in every block overloads
+no task, and the arrays stay long however many buckets there are.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -29,7 +33,14 @@ BLOCK_BYTES = 8 << 20
 MIN_BLOCK_BYTES = 256 << 10
 ROW_BYTES = 64
 CORPUS_BYTES_PER_FILE = 64 << 20
-KEY_COUNTS = "block BIGINT, bucket BIGINT, keys ARRAY<INT>, counts ARRAY<INT>"
+# Blocks of 8 MB need no relays up to 32 GB, and one level of them up to 128 TB.
+FAN_IN = 1 << 12
+LOWER_HALF = 0xFFFFFFFF
+# An address has a first bucket in its upper half. The lower numbers the blocks, or the relays for
+# those buckets. `offsets` are the keys' buckets past the receiver's first, unless all are zero.
+KEY_COUNTS = """
+    sender BIGINT, receiver BIGINT, keys ARRAY<INT>, offsets ARRAY<INT>, counts ARRAY<INT>
+"""
 
 
 def fingerprint(text: Column | str = "text") -> Column:
@@ -123,21 +134,51 @@ class TextBlocks:
         schema: str,
     ) -> DataFrame:
         """Run `work` on each block, once the hashed `keys_of` all distinct texts are counted."""
-        n_buckets = self.n_blocks
+        n_buckets, hop = self.n_blocks, _Hop(self.n_blocks, FAN_IN)
 
         def count(rows: pa.Table) -> pa.Table:
             keys = [keys_of(as_bytes(part["text"])) for part in slices([_distinct(rows)])]
             keys = _shortened(np.concatenate(keys), n_buckets)
-            keys, counts = np.unique(keys, return_counts=True)
-            return _packed(np.full(len(keys), rows["block"][0].as_py()), keys, counts)
+            return hop.send(rows["block"][0].as_py(), *np.unique(keys, return_counts=True))
 
         def with_counts(texts: pa.Table, notes: pa.Table) -> Iterator[dict]:
-            _, keys, counts = _unpacked(notes.sort_by("bucket"))
-            return work(texts, Frequencies(n_buckets, keys, counts))
+            return work(texts, Frequencies(n_buckets, *_unpacked(notes.sort_by("receiver"))))
+
+        repeated = hop.totals(self.rows.groupBy("block").applyInArrow(count, KEY_COUNTS))
+        return self.with_notes(repeated.withColumnRenamed("sender", "block"), with_counts, schema)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle on the way of the counts, before which `n_senders` may have any one key."""
+
+    n_senders: int
+    fan_in: int
+
+    @property
+    def n_receivers(self) -> int:
+        """Over how many receivers a key is still spread. Each serves as many buckets in turn."""
+        return -(-self.n_senders // self.fan_in)
+
+    def send(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The rows that carry a sender's sorted keys to their receivers."""
+        firsts = (keys >> 32) // self.n_receivers * self.n_receivers
+        receivers = firsts << 32 | (sender & LOWER_HALF) // self.fan_in
+        return _packed(np.full(len(keys), sender), receivers, keys, counts)
 
-        counted = self.rows.groupBy("block").applyInArrow(count, KEY_COUNTS)
-        repeated = counted.groupBy("bucket").applyInArrow(_repeated_keys, KEY_COUNTS)
-        return self.with_notes(repeated, with_counts, schema)
+    def totals(self, sent: DataFrame) -> DataFrame:
+        """The sent rows with only the keys that the corpus repeats, and their counts in it."""
+        received = sent.groupBy("receiver")
+        if self.n_receivers == 1:
+            return received.applyInArrow(_repeated_keys, KEY_COUNTS)
+        onward = _Hop(self.n_receivers, self.fan_in)
+
+        def relay(rows: pa.Table) -> pa.Table:
+            keys, sums, _ = _summed(rows)
+            return onward.send(rows["receiver"][0].as_py(), keys, sums)
+
+        answers = onward.totals(received.applyInArrow(relay, KEY_COUNTS))
+        return received.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, KEY_COUNTS)
 
 
 def _distinct(rows: pa.Table) -> pa.Table:
@@ -149,32 +190,54 @@ def _distinct(rows: pa.Table) -> pa.Table:
 def _shortened(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     """Hashes with their upper half replaced by the bucket that it selects."""
     buckets = (keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-    return buckets.view(np.int64) << 32 | keys.view(np.int64) & 0xFFFFFFFF
+    return buckets.view(np.int64) << 32 | keys.view(np.int64) & LOWER_HALF
+
+
+def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A receiver's distinct keys, their summed counts, and which of them each entry has."""
+    keys, counts = _unpacked(rows)
+    distinct, which = np.unique(keys, return_inverse=True)
+    return distinct, np.minimum(np.bincount(which, counts), 2**31 - 1), which
 
 
 def _repeated_keys(rows: pa.Table) -> pa.Table:
-    """Of one bucket's keys, those that occur twice or more, with their totals."""
-    blocks, keys, counts = _unpacked(rows)
-    which = np.unique(keys, return_inverse=True)[1]
-    totals = np.minimum(np.bincount(which, counts), 2**31 - 1)[which]
-    return _packed(blocks[totals > 1], keys[totals > 1], totals[totals > 1])
+    """The reply of a last receiver, which has all the counts of its bucket."""
+    _, sums, which = _summed(rows)
+    return _reply(rows, sums[which])
+
+
+def _pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """The reply of a relay, from the answers to what it sent on."""
+    repeated, totals = _unpacked(answers.sort_by("receiver"))
+    return _reply(rows, np.append(totals, 1)[look_up(repeated, _unpacked(rows)[0])])
+
+
+def _reply(rows: pa.Table, totals: np.ndarray) -> pa.Table:
+    repeated, sizes = totals > 1, pc.list_value_length(rows["keys"]).to_numpy()
+    ends = (np.repeat(rows[end].to_numpy(), sizes)[repeated] for end in ("sender", "receiver"))
+    return _packed(*ends, _unpacked(rows)[0][repeated], totals[repeated])
 
 
-def _packed(blocks: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    firsts = run_starts(blocks << 32 | keys >> 32)
+def _packed(
+    senders: np.ndarray, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    firsts = np.union1d(run_starts(senders), run_starts(receivers))
     sizes = np.diff(firsts, append=len(keys))
+    offsets = ((keys >> 32) - (receivers >> 32)).astype(np.int32)
+    spread = np.maximum.reduceat(offsets, firsts) > 0
     return pa.table(
         {
-            "block": blocks[firsts],
-            "bucket": keys[firsts] >> 32,
+            "sender": senders[firsts],
+            "receiver": receivers[firsts],
             "keys": lists(keys.astype(np.int32), sizes),
+            "offsets": lists(offsets[np.repeat(spread, sizes)], sizes * spread),
             "counts": lists(counts.astype(np.int32), sizes),
         }
     )
 
 
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    sizes = pc.list_value_length(rows["keys"]).to_numpy()
-    blocks, buckets = (np.repeat(rows[name].to_numpy(), sizes) for name in ("block", "bucket"))
-    keys = buckets << 32 | flattened(rows["keys"]).view(np.uint32)
-    return blocks, keys, flattened(rows["counts"])
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    sizes, n_offsets = (pc.list_value_length(rows[name]).to_numpy() for name in ("keys", "offsets"))
+    buckets = np.repeat(rows["receiver"].to_numpy() >> 32, sizes)
+    buckets[np.repeat(n_offsets > 0, sizes)] += flattened(rows["offsets"])
+    return buckets << 32 | flattened(rows["keys"]).view(np.uint32), flattened(rows["counts"])

@@ -77,6 +77,14 @@ def test_classes_equal_brute_force(spark, monkeypatch, no_broadcasts, size, perc
     assert bag(joined.classes()) == sort_rows(plain_classes(rows, size, percent))
 
 
+def test_relayed_counts_give_the_same_classes(spark, monkeypatch):
+    rows = tangled_corpus()
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    classes = join_near_duplicates(docs_frame(spark, rows)).classes()
+    assert bag(classes) == sort_rows(plain_classes(rows, 5, 80))
+
+
 def test_a_group_of_near_copies_needs_few_links_and_keeps_one_document(spark):
     chance = random.Random(5)
     template, other = prose(chance, 400), prose(chance, 50)

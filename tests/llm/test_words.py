@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -52,11 +53,13 @@ def test_totals_cover_all_partitions(spark):
     assert corpus_totals(docs.limit(0), 2, count_lengths).tolist() == [0, 0]
 
 
-def test_blocks_count_keys_over_distinct_texts_and_merge_floods_early(spark, monkeypatch):
+@pytest.mark.parametrize("fan_in", [blocks.FAN_IN, 3, 2])
+def test_blocks_count_keys_over_distinct_texts_and_merge_floods_early(spark, monkeypatch, fan_in):
     chance = random.Random(1)
     texts = [prose(chance, 30) for _ in range(60)]
     rows = numbered(texts + texts[:5]) + [(7, texts[0])] * 200
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 8_000)
+    monkeypatch.setattr(blocks, "FAN_IN", fan_in)
     dealt = blocks.TextBlocks.of(docs_frame(spark, rows))
 
     def report(block, frequencies):
@@ -69,6 +72,15 @@ def test_blocks_count_keys_over_distinct_texts_and_merge_floods_early(spark, mon
     assert bag(counted.distinct()) == sorted(Counter(" ".join(texts).split()).items())
 
 
+def test_a_key_in_every_block_overloads_no_receiver_and_arrays_stay_long():
+    n_blocks, fan_in = 1_000, 32
+    hop, keys = blocks._Hop(n_blocks, fan_in), np.arange(n_blocks) << 32 | 7
+    sent = [hop.send(block, keys, np.ones(n_blocks)) for block in range(n_blocks)]
+    heard = Counter(receiver for rows in sent for receiver in rows["receiver"].to_pylist())
+    assert max(heard.values()) <= fan_in and max(rows.num_rows for rows in sent) <= fan_in
+    assert all(np.array_equal(blocks._unpacked(rows)[0], keys) for rows in sent)
+
+
 def test_a_screen_lets_all_its_texts_through_and_few_others(spark):
     docs = spark.range(50_000).selectExpr("id", "string(id) AS text")
     members = docs.where("id < 1000").select(blocks.fingerprint().alias("fingerprint"))
