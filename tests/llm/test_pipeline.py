@@ -8,6 +8,7 @@ import corpus_pipeline
 from halfstar.llm.queries import read_corpus_table
 from halfstar.runtime.scratch import stage
 from tests.llm.corpora import CLASHING, edited, prose
+from tests.llm.faults import repeated_losses
 from tests.support import bag, write_parquet
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -53,7 +54,8 @@ def test_each_stage_acts_on_what_it_is_for_and_keeps_the_rest(spark, tmp_path):
     assert bag(redacted["doc_id", "text", "n_chars"])[0] == (0, masked, len(masked))
     assert bag(redacted)[1:] == bag(clean)[1:]
     assert ids(mixed) != ids(redacted) and set(ids(mixed)) <= set(ids(redacted))
-    assert ids(corpus_pipeline.run(spark, data_dir)) == ids(mixed)
+    with repeated_losses(spark):
+        assert ids(corpus_pipeline.run(spark, data_dir)) == ids(mixed)
 
 
 @pytest.mark.parametrize("documents", [[], [(None,) * 5, (None,) * 5, (1, ""), (None, "word")]])
