@@ -81,6 +81,13 @@ def test_a_key_in_every_block_overloads_no_receiver_and_arrays_stay_long():
     assert all(np.array_equal(blocks._unpacked(rows)[0], keys) for rows in sent)
 
 
+def test_blocks_without_keys_send_nothing_and_unique_keys_get_no_reply():
+    hop, no_keys = blocks._Hop(9, 3), np.zeros(0, np.int64)
+    nothing, unique = hop.send(0, no_keys, no_keys), hop.send(0, np.array([5]), np.array([1]))
+    assert nothing.num_rows == 0
+    assert blocks._repeated_keys(unique) == blocks._pass_back(unique, nothing) == nothing
+
+
 def test_a_screen_lets_all_its_texts_through_and_few_others(spark):
     docs = spark.range(50_000).selectExpr("id", "string(id) AS text")
     members = docs.where("id < 1000").select(blocks.fingerprint().alias("fingerprint"))
