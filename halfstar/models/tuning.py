@@ -117,12 +117,13 @@ def refine_lambda(
     precision: float = 0.01,
 ) -> DataFrame:
     """The best grid point, and the best point of a second, fine sweep between its neighbours."""
-    coarse = fine = tune_lambda(train, holdout, movies, lambdas)
+    totals = MovieTotals.of(train, movies)
+    coarse = fine = tune_lambda(train, holdout, movies, lambdas, totals)
     if coarse.lam is not None:
         below = max((lam for lam in lambdas if lam < coarse.lam), default=coarse.lam)
         above = min((lam for lam in lambdas if lam > coarse.lam), default=coarse.lam)
         if between := [lam for lam in lambda_grid(below, above, precision) if lam not in lambdas]:
-            fine = best_lambda([coarse, tune_lambda(train, holdout, movies, between)])
+            fine = best_lambda([coarse, tune_lambda(train, holdout, movies, between, totals)])
     schema = "grid_lam DOUBLE, grid_rmse DOUBLE, lam DOUBLE, rmse DOUBLE"
     return literal_frame(train.sparkSession, [(*coarse, *fine)], schema)
 

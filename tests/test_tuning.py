@@ -14,6 +14,7 @@ from halfstar.models.tuning import (
     best_lambda,
     compare_models,
     lambda_grid,
+    refine_lambda,
     sweep_movie_user,
     sweep_movie_user_genre,
     tune_lambda,
@@ -94,6 +95,12 @@ def test_a_leaderboard_sums_the_training_set_per_movie_once(small, monkeypatch):
     assert summing.call_count == 1
 
 
+def test_both_sweeps_of_a_refinement_share_the_movie_totals(small, monkeypatch):
+    monkeypatch.setattr(effects, "movie_totals", summing := Mock(wraps=effects.movie_totals))
+    refine_lambda(*small, [1, 2], precision=0.5)
+    assert summing.call_count == 1
+
+
 def test_validation_refuses_rows_that_it_cannot_score(spark, small):
     train, test, movies = small
     with pytest.raises(ValueError, match="1 validation ratings"):
