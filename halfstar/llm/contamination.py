@@ -4,23 +4,24 @@ Rare word n-grams of the items are seeds. A passage of the corpus that holds a s
 seed's items and aligned with each by Smith-Waterman. Case and punctuation are ignored.
 
 An n-gram's rarity comes from the corpus counts of its words, not from its own count. Otherwise an
-item that has leaked into very many documents would lose its seeds.
+item that has leaked into very many documents would lose its seeds. Nor does it matter how many
+items share a seed: a reading passage is part of every question on it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Texts, as_bytes, corpus_totals, lists, slices, text_function
 from halfstar.llm.blocks import fingerprint, stage_summary
 from halfstar.llm.screens import Screen, may_be_among
-from halfstar.llm.words import plain_words, ranges, run_starts
+from halfstar.llm.words import Words, plain_words, ranges, run_starts
 from halfstar.operators.skew import Lookup, attach
 from halfstar.runtime.scratch import stage
 
@@ -31,7 +32,7 @@ WORD_COUNTERS = 1 << 18
 RAREST_SHARE = 0.25
 BYTES_PER_WORD = 6
 
-ITEMS = "item_words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
+ITEMS = "item_words ARRAY<BIGINT>, exempt ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
 PASSAGES = "fingerprint BINARY, offset BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
 ALIGNED = "fingerprint BINARY, item BIGINT, score BIGINT, start BIGINT, end BIGINT"
 
@@ -41,19 +42,20 @@ class Criteria:
     """What makes a seed, and what makes a copy.
 
     A seed has `seed_words` words that chance would put together once in 2 ** `seed_bits` places.
-    One that over `seed_items` items share is the benchmark's own boilerplate, and serves only the
-    items that have no less shared one.
 
     A copy scores as much as `similarity` of the item would verbatim, but need not exceed
     `ample_words` verbatim words, and must reach `min_words` of them or else the whole item.
+
+    `templates` are the benchmark's own boilerplate, such as instructions. Where an item holds one
+    verbatim, those words add nothing to its length or its score, and a copy may leave them out.
     """
 
     seed_words: int = 3
     seed_bits: float = 30.0
-    seed_items: int = 10
     similarity: float = 0.5
     min_words: int = 8
     ample_words: int = 13
+    templates: tuple[str, ...] = ()
 
     def required_score(self, item_words: Column) -> Column:
         """The alignment score from which an item of this length counts as copied."""
@@ -98,7 +100,7 @@ def find_contamination(
     counts = corpus_totals(docs, WORD_COUNTERS, _count_words)
     store = partial(stage_summary, BYTES_PER_WORD * int(counts.sum()))
     items = store(_seeded_items(benchmark, counts + 1, criteria))
-    seeds = Lookup(store(_own_seeds(items, criteria.seed_items)), "seed")
+    seeds = Lookup(store(items.select("item", F.explode("seeds").alias("seed"))), "seed")
     longest = items.agg(F.max(F.size("item_words"))).first()[0]
 
     # Beyond this distance from a seed, the gaps of an alignment cost more than its matches earn.
@@ -111,23 +113,29 @@ def find_contamination(
     place = ("fingerprint", "offset")
     hits = passages.select(*place, F.explode("seeds").alias("seed"))
     pairs = store(seeds.join(hits, "inner").select(*place, "item").distinct())
-    sides = Lookup(passages.drop("seeds"), *place), Lookup(items["item", "item_words"], "item")
+    wordings = Lookup(items["item", "item_words", "exempt"], "item")
+    sides = Lookup(passages.drop("seeds"), *place), wordings
     aligned = store(attach(pairs, *sides).mapInArrow(_align_pairs, ALIGNED))
     return Contamination(Lookup(store(_matches(aligned, items, criteria)), "fingerprint"))
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def align(
+    item: np.ndarray, passage: np.ndarray, exempt: Container[int] = ()
+) -> tuple[int, int, int]:
     """The score of the best local alignment, and its start and end in the passage.
 
+    The item's words at the `exempt` positions earn nothing, and cost nothing when left out.
+
     A cell holds its score in the upper half and, in the lower, the column where its path began. A
     row takes a few array operations, since a run of gaps in it is a running maximum.
     """
     columns = np.arange(len(passage) + 1)
     slope = (GAP << 32) * columns
     row, best = columns, columns
-    for word in item:
-        gains = np.where(passage == word, MATCH << 32, MISMATCH << 32)
-        reached = np.maximum(columns, row + (GAP << 32))
+    for position, word in enumerate(item):
+        match, gap = (0, 0) if position in exempt else (MATCH, GAP)
+        gains = np.where(passage == word, match << 32, MISMATCH << 32)
+        reached = np.maximum(columns, row + (gap << 32))
         np.maximum(reached[1:], row[:-1] + gains, out=reached[1:])
         row = np.maximum.accumulate(reached - slope) + slope
         best = np.maximum(best, row)
@@ -136,7 +144,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 
 
 def _seeded_items(benchmark: DataFrame, counts: np.ndarray, criteria: Criteria) -> DataFrame:
-    """The distinct items, hashed in `item`, with their `item_words` and `seeds`."""
+    """The distinct items, hashed in `item`, with their `item_words`, `exempt` and `seeds`."""
     rarities = benchmark.sparkSession.sparkContext.broadcast(np.log2(counts.sum() / counts))
     describe = text_function(partial(_describe_items, criteria, rarities), ITEMS)
     items = benchmark.select("item_id", "text").distinct()
@@ -145,35 +153,42 @@ def _seeded_items(benchmark: DataFrame, counts: np.ndarray, criteria: Criteria)
     return described.select("item", "item_id", "found.*")
 
 
-def _own_seeds(items: DataFrame, most_items: int) -> DataFrame:
-    """The (item, seed) pairs without the benchmark's boilerplate."""
-    seeds = items.select("item", F.explode("seeds").alias("seed"))
-    common = Lookup(stage(seeds.groupBy("seed").count().where(f"count > {most_items}")), "seed")
-    counted = common.join(seeds).fillna(0, ["count"])
-    least = F.min("count").over(Window.partitionBy("item"))
-    return counted.withColumn("least", least).where("count = least").select("item", "seed")
-
-
 def _count_words(counters: np.ndarray, texts: Texts) -> None:
     np.add.at(counters, plain_words(texts).hashes.view(np.int64) & (WORD_COUNTERS - 1), 1)
 
 
 def _describe_items(criteria: Criteria, rarities: Broadcast, texts: Texts) -> list[tuple]:
-    """The word hashes and the distinct seeds of each item."""
+    """The word hashes, the positions of template words and the distinct seeds of each item."""
+    templates = [plain_words([template.encode()]) for template in criteria.templates]
     rows = []
     for text in texts:
         words = plain_words([text])
         hashes = words.hashes.view(np.int64)
+        exempt = _template_positions(words, templates)
         firsts, grams = words.windows(criteria.seed_words)
+        # Seeds reach into a template only where the item has no whole n-gram outside of one.
+        n_own = sum(~np.isin(firsts + offset, exempt) for offset in range(criteria.seed_words))
+        eligible = n_own == n_own.max(initial=1)
+        firsts, grams = firsts[eligible], grams[eligible]
         bits = rarities.value[hashes & (WORD_COUNTERS - 1)]
         bits = sum(bits[firsts + offset] for offset in range(criteria.seed_words))
         needed = criteria.seed_bits
-        if len(hashes) >= max(criteria.min_words, criteria.seed_words):
+        if len(grams) and len(hashes) >= criteria.min_words:
             needed = min(needed, np.quantile(bits, 1 - RAREST_SHARE))
-        rows.append((hashes, np.unique(grams[bits >= needed]).view(np.int64)))
+        rows.append((hashes, exempt, np.unique(grams[bits >= needed]).view(np.int64)))
     return rows
 
 
+def _template_positions(item: Words, templates: list[Words]) -> np.ndarray:
+    covered = np.zeros(len(item.hashes), bool)
+    for template in templates:
+        if size := len(template.hashes):
+            firsts, runs = item.windows(size)
+            for first in firsts[runs == template.rolling_hashes(size)[0]]:
+                covered[first : first + size] = True
+    return np.flatnonzero(covered)
+
+
 def _seeded_passages(
     size: int, reach: int, screen: Screen, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -202,8 +217,11 @@ def _seeded_passages(
 
 def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch["item_words"], batch["words"])
-        found = [align(item.values.to_numpy(), words.values.to_numpy()) for item, words in pairs]
+        pairs = zip(batch["item_words"], batch["words"], batch["exempt"].to_pylist())
+        found = [
+            align(item.values.to_numpy(), words.values.to_numpy(), set(exempt))
+            for item, words, exempt in pairs
+        ]
         scores, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
         offsets = batch["offset"].to_numpy()
         keys = {name: batch[name] for name in ("fingerprint", "item")}
@@ -213,7 +231,8 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matches(aligned: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
-    sizes = Lookup(items.select("item", "item_id", F.size("item_words").alias("size")), "item")
+    size = (F.size("item_words") - F.size("exempt")).alias("size")
+    sizes = Lookup(items.select("item", "item_id", size), "item")
     copies = sizes.join(aligned).where(F.col("score") >= criteria.required_score(F.col("size")))
     similarity = (F.col("score") / (MATCH * F.col("size"))).alias("similarity")
     match = F.struct(similarity, "score", "item_id", "start", "end").alias("match")

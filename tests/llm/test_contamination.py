@@ -4,9 +4,9 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from halfstar.llm.contamination import GAP, MATCH, MISMATCH, align, find_contamination
+from halfstar.llm.contamination import GAP, MATCH, MISMATCH, Criteria, align, find_contamination
 from halfstar.runtime.frames import literal_frame
-from tests.llm.corpora import ODD_TEXTS, docs_frame, edited, prose
+from tests.llm.corpora import ODD_TEXTS, docs_frame, edited, prose, words
 from tests.support import bag, sort_rows
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -75,5 +75,38 @@ def test_the_instruction_that_all_items_share_is_no_leak(spark):
     instruction = prose(chance, 20)
     items = [(n, f"{instruction} {prose(chance, 20)}") for n in range(40)]
     docs = docs_frame(spark, [(1, f"{prose(chance, 50_000)} {instruction}"), (2, items[7][1])])
-    report = find_contamination(docs, literal_frame(spark, items, ITEMS)).report(docs)
+    criteria = Criteria(templates=(instruction,))
+    report = find_contamination(docs, literal_frame(spark, items, ITEMS), criteria).report(docs)
     assert bag(report.select("doc_id", "matches.item_id")) == [(1, []), (2, [7])]
+
+
+def test_a_template_neither_makes_nor_hides_a_copy(spark):
+    # The instruction and the items are made up for the test.
+    chance = random.Random(5)
+    instruction, before, after = prose(chance, 20), prose(chance, 6), prose(chance, 6)
+    items = [f"{before} {instruction} {after}", f"{instruction} two words", instruction, None]
+    texts = [items[0], f"{before} {after}", f"{before} {instruction}", items[1], instruction]
+    docs = docs_frame(spark, list(enumerate(texts)))
+    benchmark = literal_frame(spark, list(enumerate(items)), ITEMS)
+    found = find_contamination(docs, benchmark, Criteria(templates=("", instruction.upper())))
+    matches = found.report(docs).selectExpr("doc_id", "inline(matches)")
+    assert bag(matches["doc_id", "item_id", "similarity"]) == [(0, 0, 1), (1, 0, 1), (3, 1, 1)]
+
+
+def test_text_that_many_items_share_is_a_leak_of_each(spark, no_broadcasts):
+    # The reading passage, its questions and the edited problems are made up for the test.
+    chance = random.Random(4)
+    passage, problem = words(chance, 60), words(chance, 40)
+    questions = [passage + [f"ask{n}x{k}" for k in range(6)] for n in range(11)]
+    variants = [edited(chance, " ".join(problem), 2).split() for _ in range(60)]
+    items = questions + variants
+    texts = [words(chance, 20) + leak for leak in (passage, questions[3], problem, passage[:6])]
+    docs = docs_frame(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = literal_frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = find_contamination(docs, benchmark)
+    report = found.report(docs).orderBy("doc_id").collect()
+    assert [len(row.matches) for row in report] == [11, 11, 60, 0]
+    assert report[1].matches[0].item_id == 3
+    for text, row in zip(texts, report):
+        assert all(match.score == plain_score(items[match.item_id], text) for match in row.matches)
+    assert bag(found.remove(docs).select("doc_id")) == [(3,)]
