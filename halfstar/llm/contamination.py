@@ -28,7 +28,7 @@ from halfstar.runtime.scratch import stage
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Words are counted by their hashes, in a table of 2 MB.
 WORD_COUNTERS = 1 << 18
-# However common its words, a long enough item keeps this share of its n-grams as seeds.
+# However common its words, an item keeps this share of its n-grams as seeds, and at least one.
 RAREST_SHARE = 0.25
 BYTES_PER_WORD = 6
 
@@ -173,7 +173,7 @@ def _describe_items(criteria: Criteria, rarities: Broadcast, texts: Texts) -> li
         bits = rarities.value[hashes & (WORD_COUNTERS - 1)]
         bits = sum(bits[firsts + offset] for offset in range(criteria.seed_words))
         needed = criteria.seed_bits
-        if len(grams) and len(hashes) >= criteria.min_words:
+        if len(grams):
             needed = min(needed, np.quantile(bits, 1 - RAREST_SHARE))
         rows.append((hashes, exempt, np.unique(grams[bits >= needed]).view(np.int64)))
     return rows

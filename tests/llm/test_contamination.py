@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 from hypothesis import given
@@ -46,6 +47,13 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, no_broadca
         leaks += [(planted(copy), {n}) for copy in copies]
     clean = [*ODD_TEXTS, *(prose(chance, 300) for _ in range(300))]
     clean += [planted(" ".join(item.split()[:5])) for item in items]
+
+    def by_chance(text):
+        return {43} if " ba de ba " in re.sub("[.,]", "", f" {text} ".lower()) else set()
+
+    leaks = [(text, own | by_chance(text)) for text, own in leaks]
+    leaks += [(text, by_chance(text)) for text in clean if by_chance(text)]
+    clean = [text for text in clean if not by_chance(text)]
     expected = [*leaks, *((text, set()) for text in clean)]
 
     rows = [(n, text) for n, (text, _) in enumerate(expected)]
@@ -110,3 +118,17 @@ def test_text_that_many_items_share_is_a_leak_of_each(spark, no_broadcasts):
     for text, row in zip(texts, report):
         assert all(match.score == plain_score(items[match.item_id], text) for match in row.matches)
     assert bag(found.remove(docs).select("doc_id")) == [(3,)]
+
+
+def test_a_short_item_of_common_words_is_found_whole(spark):
+    # The items and their copies, whole and cut short, are made up for the test.
+    items = {size: " ".join(f"w{size}x{n}" for n in range(size)) for size in range(2, 9)}
+    rows = [(size, f"so {item} too") for size, item in items.items()]
+    rows += [(-size, item.rsplit(" ", 1)[0]) for size, item in items.items()]
+    # This text makes every word too common for any n-gram to reach `seed_bits`.
+    rows += [(0, "".join(f"{word} " * 2000 for item in items.values() for word in item.split()))]
+    docs = docs_frame(spark, rows)
+    found = find_contamination(docs, literal_frame(spark, list(items.items()), ITEMS))
+    leaks = found.report(docs).where("contaminated").select("doc_id", "matches.item_id")
+    assert bag(leaks) == [(size, [size]) for size in range(3, 9)]
+    assert bag(found.remove(docs)) == bag(docs.where("doc_id < 3"))
