@@ -32,11 +32,13 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
-def slices(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch | pa.Table]:
-    """Cut batches that have a `text` column into runs of whole rows of about `SLICE_BYTES`."""
+def slices(
+    batches: Iterable[pa.RecordBatch | pa.Table], column: str = "text", times: int = 1
+) -> Iterator[pa.RecordBatch | pa.Table]:
+    """Cut batches into runs of whole rows with about `times` the `SLICE_BYTES` in one column."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
-        cuts = run_starts(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES).tolist()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1
+        cuts = run_starts(np.cumsum(sizes, dtype=np.int64) // (times * SLICE_BYTES)).tolist()
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
@@ -71,6 +73,20 @@ def flattened(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy()
 
 
+def binaries(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes between each two neighbouring bounds, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `binaries`: the bytes of a column without nulls, and its values' bounds."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def corpus_totals(
     docs: DataFrame, size: int, add: Callable[[np.ndarray, Texts], None]
 ) -> np.ndarray:

@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import quality, toxicity
+from halfstar.llm.collocations import mine_collocations, top_collocations
 from halfstar.llm.compression import judge_compression
 from halfstar.llm.contamination import find_contamination
 from halfstar.llm.credentials import BASE_PATTERNS, scan_secrets
 from halfstar.llm.labelled import is_held_out
 from halfstar.llm.mixing import ADDED_COLUMNS, mix_sources
 from halfstar.llm.near_duplicates import join_near_duplicates
+from halfstar.llm.packing import pack_documents
 from halfstar.llm.parity import Similarity
 from halfstar.llm.personal_data import find_personal_data
+from halfstar.llm.search import search_documents
 from halfstar.llm.spans import span_list
 from halfstar.llm.substrings import remove_repeats
 from halfstar.llm.wordpieces import count_tokens, read_pieces
@@ -109,6 +112,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, "toxic", model.score("text"), toxicity.THRESHOLD)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two to four words that hold together best."""
+    ranked = top_collocations(mine_collocations(read_corpus_table(spark, data_dir)))
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item, the twenty documents that match its words best by BM25."""
+    docs = read_corpus_table(spark, data_dir)
+    return search_documents(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir), tokenizer).pieces()
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def _predictions(docs: DataFrame, label: str, score: Column, threshold: float) -> DataFrame:
     held_out = is_held_out(*HOLD_OUTS[label]).alias("held_out")
     scored = docs.select("doc_id", held_out, score.alias("score"))

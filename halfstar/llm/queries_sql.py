@@ -72,3 +72,68 @@ shingles AS MATERIALIZED (
 SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), totals AS (
+    SELECT lang, CAST(sum(len(words)) AS BIGINT) AS n FROM worded GROUP BY lang
+), occurrences AS (
+    SELECT lang, unnest([words[place:place + size - 1]
+                         FOR place IN range(1, len(words) - size + 2)]) AS words
+    FROM worded, range(1, 5) sizes(size)
+), counted AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS cut FROM counted
+), scored AS (
+    SELECT c.lang, c.words, a, head.f AS l, tail.f AS r,
+           CAST(2000000 * CAST(a AS HUGEINT) // (head.f + tail.f) AS BIGINT) AS score
+    FROM cuts c
+    JOIN counted head ON head.lang = c.lang AND head.words = c.words[:cut]
+    JOIN counted tail ON tail.lang = c.lang AND tail.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+), extensions AS (
+    SELECT lang, words[place:place + size - 1] AS words, max(f) AS f
+    FROM counted, range(1, 4) places(place), range(2, 4) sizes(size)
+    WHERE size < len(counted.words) AND place + size - 1 <= len(counted.words) GROUP BY ALL
+), kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase
+    FROM scored LEFT JOIN extensions USING (lang, words) WHERE 100 * coalesce(f, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+RANKED_SEARCH = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id
+), corpus AS (
+    SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+    FROM postings, corpus GROUP BY term, n_docs
+), factors AS (
+    SELECT doc_id, 75 + 25 * n * n_docs // n_terms AS m FROM lengths, corpus
+), scores AS (
+    SELECT item_id, doc_id,
+           CAST(sum(w * (1000000000 * tf // (1000 * tf + 12 * m))) AS BIGINT) AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN factors USING (doc_id)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id,
+       CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 20
+"""
