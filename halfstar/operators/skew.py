@@ -62,18 +62,38 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def heavy_key_test(counts: DataFrame, keys: Sequence[str], n: Column) -> Column | None:
-    """`hot_key_test` for a table in which each row stands for `n` rows.
+    """`hot_key_test` for a table in which each row stands for `n` rows."""
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hot = heavy_values(counts, F.expr(fingerprint), n)
+    return is_among(fingerprint, hot) if hot else None
+
+
+def heavy_values(counts: DataFrame, value: Column, n: Column) -> list[int]:
+    """The values, none of them null, whose rows would fill over half a shuffle partition.
 
-    Fewer than two keys per partition can be that heavy, so all of them are found.
+    Fewer than two per partition can be that heavy, so all of them are found.
     """
     partitions = shuffle_partitions(counts.sparkSession)
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    keyed = counts.select(F.expr(fingerprint).alias("key"), n.alias("n"))
+    keyed = counts.select(value.alias("key"), n.alias("n"))
     with_total = keyed.rollup("key").agg(F.sum("n").alias("n"))
     largest = dict(with_total.orderBy(F.desc("n"), "key").take(2 * partitions + 1))
     fair_share = largest.pop(None, 0) / partitions
-    hot = [f"{key}L" for key, count in largest.items() if count > max(1, fair_share / 2)]
-    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
+    return [key for key, count in largest.items() if count > max(1, fair_share / 2)]
+
+
+def is_among(expression: str, values: Sequence[int]) -> Column:
+    """Whether some SQL gives one of many whole numbers. As text, they reach the JVM in one call."""
+    listed = ", ".join(f"{value}L" for value in values)
+    return F.expr(f"{expression} IN ({listed})" if values else "false")
+
+
+def row_origin(facts: DataFrame) -> Column:
+    """A hash that scatters the rows of a hot key.
+
+    The ids separate a hot movie's users, and the input partition separates exact copies. Unlike a
+    random number, both are the same when a lost task runs again.
+    """
+    return F.hash(F.spark_partition_id(), *(name for name in PAIR if name in facts.columns))
 
 
 class Lookup:
@@ -133,11 +153,8 @@ class Lookup:
         table, is_hot = self.rows.hint("merge"), hot_keys()
         if is_hot is None:
             return self._join(facts, table, self.keys, how)
-        # The ids separate a hot movie's users, and the input partition separates exact copies.
-        # Unlike a random number, both are the same when a lost task runs again.
-        origin = F.hash(F.spark_partition_id(), *(name for name in PAIR if name in facts.columns))
         salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-        salted = facts.withColumn("_salt", F.pmod(origin, salts))
+        salted = facts.withColumn("_salt", F.pmod(row_origin(facts), salts))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return self._join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 

@@ -23,6 +23,10 @@ class Folder:
         """The address of an entry, with the scheme of its file system spelled out."""
         return self._system.makeQualified(self._entry(name)).toUri().toString()
 
+    def qualified(self) -> str:
+        """The folder's path from the root of its file system, with the scheme spelled out."""
+        return self._system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._system.exists(self._location):

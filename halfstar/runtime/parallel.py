@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from types import ModuleType
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 6
@@ -23,6 +24,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     return run_each(spark, lambda action: action(), actions)
 
 
+def send_with_tasks(module: ModuleType) -> None:
+    """Let tasks call a module that imports nothing of this package, which executors may lack."""
+    cloudpickle.register_pickle_by_value(module)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
