@@ -1,11 +1,14 @@
 """Comparing the rows and keys of two tables. Null equals null, and repeated rows stay repeated."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.bloom import RowFilter
 from halfstar.operators.skew import Lookup, attach
+from halfstar.runtime.parallel import run_together
 from halfstar.sources.schemas import PAIR
 
 
@@ -23,12 +26,24 @@ def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def natural_anti_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows of `left` that no row of `right` equals in all shared columns."""
+    """The rows of `left` that no row of `right` equals in all shared columns.
+
+    If a filter of the smaller table can be broadcast, the larger one is shuffled only as far as it
+    passes that filter.
+    """
     columns = shared_columns(left, right)
-    sides = _stacked(left, right, columns).groupBy(*columns)
+    n_left, n_right = run_together(left.sparkSession, left.count, right.count)
+    compared = _stacked(left, right, columns).drop("_left").schema
+    sieve = RowFilter.of(left if n_left <= n_right else right, min(n_left, n_right), compared)
+    suspects = sieve.passed(left) if sieve and n_left > n_right else left
+    partners = sieve.passed(right) if sieve and n_left <= n_right else right
+
+    sides = _stacked(suspects, partners, columns).groupBy(*columns)
     in_both = sides.agg((F.min("_left") < F.max("_left")).alias("_both")).where("_both")
     matched = Lookup.computed(in_both.drop("_both"), *columns, nulls_match=True)
-    return matched.join(left, "left_anti")
+    if suspects is left or matched.fits_broadcast:
+        return matched.join(left, "left_anti")
+    return matched.join(suspects, "left_anti").unionByName(sieve.rejected(left))
 
 
 def mark_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -48,24 +63,26 @@ def with_unanimous_bits(
     """Add the bits that all rows of `population` with the same value in one of `keys` have set.
 
     If a bit means 'held out', this finds the rows whose user or movie is held out entirely. Only
-    such keys are joined, and they are far fewer than the others. The keys must be of one type.
+    such keys are joined, and they are far fewer than the others. Keys of one type share a pass.
     """
-    one_key_per_row = ", ".join(f"{number}, `{key}`" for number, key in enumerate(keys))
-    unanimous = (
-        population.selectExpr(f"stack({len(keys)}, {one_key_per_row}) AS (_kind, _key)", bits)
-        .groupBy("_kind", "_key")
-        .agg(F.bit_and(bits).alias("_bits"))
-        .where("_bits != 0")
-    )
-    table = Lookup.computed(unanimous, "_key", nulls_match=True)
-    lookups = [
-        table.variant(
-            table.rows.where(f"_kind = {number}").drop("_kind").toDF(key, f"_bits_{number}"), key
+    by_type = defaultdict(list)
+    for number, key in enumerate(keys):
+        by_type[population.schema[key].dataType.json()].append((number, key))
+    lookups = []
+    for alike in by_type.values():
+        one_key_per_row = ", ".join(f"{number}, `{key}`" for number, key in alike)
+        unanimous = (
+            population.selectExpr(f"stack({len(alike)}, {one_key_per_row}) AS (_kind, _key)", bits)
+            .groupBy("_kind", "_key")
+            .agg(F.bit_and(bits).alias("_bits"))
+            .where("_bits != 0")
         )
-        for number, key in enumerate(keys)
-    ]
+        table = Lookup.computed(unanimous, "_key", nulls_match=True)
+        for number, key in alike:
+            own = table.rows.where(f"_kind = {number}").drop("_kind")
+            lookups.append(table.variant(own.toDF(key, f"_bits_{number}"), key))
     combined = " | ".join(f"zeroifnull(_bits_{number})" for number in range(len(keys)))
-    return attach(rows, *lookups).select(*rows.columns, F.expr(combined).alias(name))
+    return attach(rows, *lookups).select(*rows.columns, F.expr(combined or "0").alias(name))
 
 
 def _stacked(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:

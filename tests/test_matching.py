@@ -1,8 +1,12 @@
+from unittest.mock import Mock
+
 import pytest
 
+from halfstar.operators import matching
+from halfstar.operators.bloom import WORD_BYTES, RowFilter
 from halfstar.operators.matching import keep_known_keys, natural_anti_join, natural_left_join
 from halfstar.runtime.frames import append_rows, literal_frame
-from tests.support import bag, ratings_frame
+from tests.support import bag, plan_of, ratings_frame, session_settings
 
 
 def test_natural_left_join_matches_nulls_on_all_shared_columns(spark):
@@ -23,6 +27,33 @@ def test_anti_join_keeps_or_drops_all_copies(spark):
     assert bag(natural_anti_join(left, ratings_frame(spark, [matched]))) == [unmatched] * 3
 
 
+@pytest.mark.parametrize("larger", [0, 1], ids=["left", "right"])
+def test_anti_join_shuffles_in_proportion_to_the_smaller_table(spark, monkeypatch, larger):
+    many = spark.range(200_000).selectExpr("id", "nullif(id % 3, 0) AS rest", "0D AS zero")
+    few = spark.range(-500, 500).selectExpr("int(id)", "nullif(id % 3, 0) AS rest", "-0D AS zero")
+    monkeypatch.setattr(matching, "_stacked", stacked := Mock(wraps=matching._stacked))
+    unmatched = natural_anti_join(*((few, many) if larger else (many, few)))
+    assert bag(unmatched.selectExpr("count(*)", "min(id)")) == [(500, -500) if larger else (199_500, 500)]
+    shuffled = stacked.call_args[0][larger]
+    assert 500 <= shuffled.count() < 1_000
+    assert "Python" not in plan_of(shuffled) and "SortMergeJoin" not in plan_of(shuffled)
+
+
+def test_anti_join_of_a_large_table_whose_matches_cannot_be_broadcast(spark):
+    left = spark.range(30_000).selectExpr("id % 15000 AS key", "id")
+    right = spark.range(0, 8_000, 2).toDF("key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": f"{300 * WORD_BYTES}"}):
+        found = bag(natural_anti_join(left, right))
+    assert found == [row for row in bag(left) if row[0] % 2 or row[0] >= 8_000]
+
+
+@pytest.mark.parametrize("limit", ["-1", "1k"])
+def test_no_filter_is_built_beyond_the_broadcast_limit(spark, limit):
+    rows = spark.range(5_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert RowFilter.of(rows, 5_000, rows.schema) is None
+
+
 def test_known_keys_need_not_be_known_as_a_pair(spark):
     known = ratings_frame(spark, [(1, 10, 3.0), (1, 10, 3.0), (2, 20, 3.0)])
     rows = ratings_frame(
