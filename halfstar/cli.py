@@ -8,7 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.tuning import lambda_grid
+from halfstar.operators.strata import HOLDOUT_SHARE, QUARTERS
 from halfstar.plans import training
+from halfstar.plans.datasets import split_table
 from halfstar.plans.study import run_study
 from halfstar.queries import (
     diagnosing,
@@ -90,6 +92,16 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--ratings", required=True, help="Parquet ratings")
     score.add_argument("--output", required=True, help="folder for the scores")
 
+    split = command("split", _split)
+    split.add_argument("--table", required=True, help="Parquet file or folder")
+    split.add_argument("--target", required=True, help="numeric column to stratify on")
+    split.add_argument("--keys", nargs="*", default=[], help="columns whose values train must know")
+    split.add_argument("--ids", nargs="*", default=[], help="columns to hash (default: all)")
+    split.add_argument("--share", type=float, default=HOLDOUT_SHARE, help="of each stratum to draw")
+    split.add_argument("--groups", type=int, default=QUARTERS, help="strata to aim for")
+    split.add_argument("--seed", type=int, default=1, help="seed of the draw")
+    split.add_argument("--output", required=True, help="folder for the two sets")
+
     watch = command("watch", _watch)
     watch.add_argument("--landing", required=True, help="folder in which rating files arrive")
     watch.add_argument("--output", required=True, help="folder for ratings and quarantine")
@@ -127,6 +139,21 @@ def _score(options: argparse.Namespace) -> None:
     print(training.score_ratings(ratings, options.model, options.output).location("scores"))
 
 
+def _split(options: argparse.Namespace) -> None:
+    """Split any table into train and hold-out sets, and print where they are."""
+    sets = split_table(
+        _session(options).read.parquet(options.table),
+        options.target,
+        options.keys,
+        options.output,
+        id_cols=options.ids,
+        seed=options.seed,
+        share=options.share,
+        groups=options.groups,
+    )
+    print(*map(sets.location, sets.schemas), sep="\n")
+
+
 def _watch(options: argparse.Namespace) -> None:
     """Load rating files as they arrive."""
     lines = read_arriving_lines(_session(options), options.landing)

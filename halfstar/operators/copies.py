@@ -1,9 +1,13 @@
 """Telling identical rows apart in a way that does not depend on their order."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.skew import Lookup, hot_key_test
 from halfstar.runtime.parallel import shuffle_partitions
+from halfstar.runtime.scratch import stage
 
 COPIES_PER_CHUNK = 100_000
 
@@ -23,3 +27,25 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
     )
     numbers = F.sequence(first, F.least(copies, first + (COPIES_PER_CHUNK - 1)))
     return few.unionByName(many).select(*rows.columns, F.explode(numbers).alias(name))
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """All rows, with those that have the same `keys` numbered from 1, in no particular order.
+
+    Unlike `number_copies` this moves rows as they are, so their other columns can be of any type.
+    The rows of a hot key are numbered in their own partitions, each from where the last left off.
+    """
+
+    def row_number(*by: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*by).orderBy(*by)).cast("long")
+
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.withColumn(name, row_number(*keys))
+    hot, part = stage(rows.where(is_hot).withColumn("_part", F.spark_partition_id())), "_part"
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy(part)) - F.col("count")
+    starts = hot.groupBy(*keys, part).count().select(*keys, part, before.alias("_before"))
+    placed = Lookup.computed(starts, *keys, part, nulls_match=True).join(hot)
+    numbered = placed.withColumn(name, F.col("_before") + row_number(*keys, part))
+    cold = rows.where(~is_hot).withColumn(name, row_number(*keys))
+    return cold.unionByName(numbered.drop(part, "_before"))

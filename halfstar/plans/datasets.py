@@ -1,10 +1,11 @@
 """Publishing the sets that models are fitted and scored on, each as a table of its own."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.holdout import Split, three_way_split, two_way_split
+from halfstar.operators.holdout import Split, stratified_split, three_way_split, two_way_split
 from halfstar.operators.skew import Lookup
 from halfstar.plans.ingest import load_movies, load_ratings
 from halfstar.runtime.parallel import run_together
@@ -36,6 +37,15 @@ def publish_split(ratings: DataFrame, output: str, seed: int = 1, **notes: Any)
     return Output(ratings.sparkSession, output).publish(sets, **notes)
 
 
+def split_table(
+    table: DataFrame, target: str, keys: Sequence[str], output: str, **settings: Any
+) -> Version:
+    """Publish the tables `train` and `holdout` of any table. See `stratified_split` for settings."""
+    train, holdout = stratified_split(table, target, keys, **settings)
+    sets = {"train": train, "holdout": holdout}
+    return Output(table.sparkSession, output).publish(sets, target=target, keys=keys, **settings)
+
+
 def read_split(published: Version) -> Split:
     """The sets that `publish_split` wrote."""
     return Split(**published.tables())

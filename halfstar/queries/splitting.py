@@ -33,6 +33,22 @@ def prepare_datasets(spark: SparkSession, data_dir: str, output: str | None = No
     return holdout.label_sets(datasets.prepare_datasets(spark, *files, folder).tables())
 
 
+def price_strata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartile strata of a continuous column, the price of the order lines."""
+    return describe_strata(read_table(spark, data_dir, "lineitem"), "l_extendedprice")
+
+
+def split_any_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write train and hold-out sets of the order lines, stratified on their price.
+
+    Every order and every part of the hold-out occurs in training. Each line is returned with its
+    stratum, whether it was drawn, and its set.
+    """
+    lines, folder = read_table(spark, data_dir, "lineitem"), output_folder(spark, output)
+    sets = datasets.split_table(lines, "l_extendedprice", ["l_orderkey", "l_partkey"], folder)
+    return holdout.label_sets(sets.tables())
+
+
 def known_key_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings that a model can score: their user and their movie occur in training."""
     return matching.keep_known_keys(*read_tables(spark, data_dir, "probe_ratings", "ratings"))

@@ -29,6 +29,22 @@ SELECT stratum, breaks[stratum + 1] AS lo, coalesce(breaks[stratum + 2], breaks[
 FROM placed GROUP BY stratum, breaks
 """
 
+PRICE_STRATA = """
+WITH prices AS (
+    SELECT if(isfinite(l_extendedprice), l_extendedprice, NULL) AS price FROM lineitem
+), quantiles AS (
+    SELECT list_sort(list_distinct(quantile_cont(price, [0, 0.25, 0.5, 0.75, 1]))) AS breaks
+    FROM prices
+), placed AS (
+    SELECT breaks,
+           if(price IS NULL, NULL, CAST(len([b FOR b IN breaks[2:] IF b < price]) AS INT)) AS stratum
+    FROM prices, quantiles
+)
+SELECT stratum, breaks[stratum + 1] AS lo, coalesce(breaks[stratum + 2], lo) AS hi,
+       count(*) AS n, (count(*) + 9) // 10 AS quota
+FROM placed GROUP BY stratum, breaks
+"""
+
 STRATIFIED_DRAW = f"""
 WITH numbered AS (
     SELECT *, '#' || row_number() OVER (PARTITION BY user_id, movie_id, rating, rated_ts) AS ordinal

@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "rating_feed": schemas.FEED,
     "rating_lines": schemas.LINES,
     "movie_lines": schemas.LINES,
+    "lineitem": schemas.ORDER_LINES,
 }
 EXPORTS = ("rating_lines", "movie_lines")
 BYTE_ORDER_MARK = "\ufeff"

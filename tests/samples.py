@@ -1,5 +1,6 @@
 """Small tables with every kind of odd row. All of it is made up for the tests."""
 
+import math
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -32,7 +33,7 @@ GENRE_LISTS = [
 
 
 def odd_tables(seed=7):
-    """All six tables. One movie, one user and one repeated row each hold a large share."""
+    """All tables. One movie, one user and one repeated row each hold a large share."""
     chance = random.Random(seed)
     movie_ids = [*range(1, 34), BIG + 1, BIG + 2]
     user_ids = [*range(1, 60), BIG + 1]
@@ -71,6 +72,7 @@ def odd_tables(seed=7):
     for rows in (ratings, probe, feed, rating_lines, movie_lines):
         chance.shuffle(rows)
     return {
+        "lineitem": odd_order_lines(chance),
         "ratings": ratings,
         "movies": movies,
         "probe_ratings": probe,
@@ -80,6 +82,19 @@ def odd_tables(seed=7):
     }
 
 
+def odd_order_lines(chance):
+    """Order lines with null keys, unusable prices, signed zeros and a flood of one line."""
+
+    def line():
+        order, part = (chance.choice([None, *range(count)]) for count in (500, 90))
+        usual = round(chance.lognormvariate(5, 2), 2)
+        price = chance.choice([*[usual] * 30, -usual, -0.0, None, math.nan, math.inf, -math.inf])
+        shipped = chance.choice([None, datetime(1995, 3, 26, 2, 30)])
+        return order, part, 1, 1, 2.0, price, chance.choice([0.0, -0.0]), None, "R", "", shipped
+
+    return [line() for _ in range(900)] + [(1, 1, 1, 1, 1.0, 99.5, 0.0, 0.0, "N", "O", None)] * 400
+
+
 def barren_tables():
     """One rating, and nothing that can be held out, scored or taken from the feed."""
     return {

@@ -25,6 +25,7 @@ TESTED_BY_OTHER_MEANS = {
     "joint_effects": 3,
     "new_movie_estimates": 1,
     "select_final_model": 4,
+    "split_any_table": 0,
 }
 
 
