@@ -7,15 +7,18 @@ ratings, and 0 gives plain means.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import shrunk_mean
+from halfstar.operators.bucketed import BucketedLookup, attach_stored, in_buckets
 from halfstar.operators.catalogue import movie_totals
 from halfstar.operators.skew import Lookup, attach
 from halfstar.runtime.frames import append_rows, literal_frame
 from halfstar.runtime.scratch import checkpoint
+from halfstar.sources.buckets import Bucketed
 from halfstar.sources.outputs import Version
 
 DEFAULT_LAMBDA = 2.0
@@ -30,6 +33,11 @@ class Effect:
     value: str
     support: str
 
+    @property
+    def table(self) -> str:
+        """The name under which the effect's table is saved."""
+        return f"{self.name}_effects"
+
     def lookup(self, rows: DataFrame) -> Lookup:
         """Wrap this effect's table. Movies without a genre list form a group of their own."""
         return Lookup(rows, self.key, nulls_match=self.key == "genres")
@@ -109,22 +117,58 @@ class EffectModel:
         """`score` the ratings for which the model has every effect, and leave out the others."""
         return self.score(ratings).where(F.col("prediction").isNotNull())
 
-    def to_tables(self) -> dict[str, DataFrame]:
-        """The tables to publish in order to save the model."""
+    def to_tables(self) -> dict[str, DataFrame | Bucketed]:
+        """The tables to publish in order to save the model, laid out for scoring.
+
+        Movies and users are bucketed by their ids. A movie's row also holds the effect of its genre
+        list, which saves every scored rating a join.
+        """
         scalars = [(self.mu, self.n, self.lam)]
+        tables = {effect.table: lookup.rows for effect, lookup in self.lookups.items()}
+        if GENRES in self.lookups:
+            tables[MOVIE.table] = self.lookups[GENRES].join(tables[MOVIE.table])
+        for effect in self.lookups.keys() - {GENRES}:
+            tables[effect.table] = in_buckets(tables[effect.table], effect.key)
         mean = literal_frame(self.spark, scalars, "mu DOUBLE, n BIGINT, lam DOUBLE")
-        effects = {f"{effect.name}_effects": lookup.rows for effect, lookup in self.lookups.items()}
-        return {"mean": mean, **effects}
+        return {"mean": mean, **tables}
 
-    @classmethod
-    def load(cls, saved: Version) -> "EffectModel":
-        """The model whose `to_tables` were published in a version."""
-        lookups = {
-            effect: effect.lookup(saved.read(f"{effect.name}_effects"))
-            for effect in EFFECTS
-            if f"{effect.name}_effects" in saved.schemas
+    @staticmethod
+    def load(saved: Version) -> "EffectModel":
+        """The model whose `to_tables` were published in a version, with or without buckets."""
+
+        def stored(effect: Effect) -> Lookup:
+            if effect.table not in saved.layouts:
+                return effect.lookup(saved.read(effect.table))
+            return BucketedLookup(saved.read_buckets(effect.table), saved.layouts[effect.table])
+
+        scalars = saved.read("mean").first().asDict()
+        lookups = {effect: stored(effect) for effect in EFFECTS if effect.table in saved.schemas}
+        if not isinstance(movies := lookups[MOVIE], BucketedLookup):
+            return EffectModel(**scalars, lookups=lookups)
+        own = BucketedLookup(movies.rows.drop(GENRES.value, GENRES.support), movies.layout)
+        return _BucketedModel(**scalars, lookups={**lookups, MOVIE: own}, movies=movies)
+
+
+@dataclass(frozen=True)
+class _BucketedModel(EffectModel):
+    """A saved model, whose tables are never shuffled. `movies` includes their genre effects."""
+
+    movies: BucketedLookup
+
+    def attach_effects(self, rows: DataFrame) -> DataFrame:
+        if GENRES not in self.lookups:
+            return attach_stored(rows, *self.lookups.values())
+        filled = {
+            name: F.when(F.isnull("genres"), value).otherwise(F.col(name))
+            for name, value in self._without_genres.items()
         }
-        return cls(**saved.read("mean").first().asDict(), lookups=lookups)
+        return attach_stored(rows, self.movies, self.lookups[USER]).withColumns(filled)
+
+    @cached_property
+    def _without_genres(self) -> dict[str, float]:
+        """The genre effect of movies without a list, which unknown movies share."""
+        row = self.table(GENRES).where(F.isnull("genres")).drop("genres").first()
+        return row.asDict() if row else {}
 
 
 def global_mean(ratings: DataFrame) -> DataFrame:

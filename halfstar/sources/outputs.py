@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.runtime.files import Folder
 from halfstar.runtime.parallel import run_each
+from halfstar.sources.buckets import Bucketed, Layout, read_buckets, write_buckets
 
 MANIFEST = "_manifest.json"
 VERSION_NAME = re.compile(r"v\d{8}")
@@ -29,12 +30,13 @@ VERSION_NAME = re.compile(r"v\d{8}")
 
 @dataclass(frozen=True)
 class Version:
-    """One complete write: its tables, and the `notes` that the writer left with them."""
+    """One complete write: its tables, the writer's `notes`, and the `layouts` of bucketed ones."""
 
     spark: SparkSession
     path: str
     schemas: Mapping[str, StructType]
     notes: Mapping[str, Any]
+    layouts: Mapping[str, Layout]
 
     @property
     def name(self) -> str:
@@ -49,6 +51,11 @@ class Version:
         """One table."""
         return self.spark.read.schema(self.schemas[table]).parquet(self.location(table))
 
+    def read_buckets(self, table: str) -> DataFrame:
+        """A bucketed table, such that Spark knows its layout."""
+        path = self.location(table)
+        return read_buckets(self.spark, path, self.schemas[table], self.layouts[table])
+
     def tables(self) -> dict[str, DataFrame]:
         """All tables by name."""
         return {table: self.read(table) for table in self.schemas}
@@ -66,7 +73,9 @@ class Output:
         """The complete version with this name."""
         manifest = json.loads(self.folder.read_text(f"{name}/{MANIFEST}"))
         schemas = {table: StructType.fromJson(own) for table, own in manifest["tables"].items()}
-        return Version(self.spark, f"{self.folder.path}/{name}", schemas, manifest["notes"])
+        layouts = {table: Layout(**own) for table, own in manifest.get("layouts", {}).items()}
+        path = f"{self.folder.path}/{name}"
+        return Version(self.spark, path, schemas, manifest["notes"], layouts)
 
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
@@ -99,15 +108,21 @@ class Output:
         locations = [f"{self.folder.path}/{name}/table={table}" for name in sorted(names)]
         return self.spark.read.schema(last.schemas[table]).parquet(*locations)
 
-    def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> Version:
+    def publish(self, tables: Mapping[str, DataFrame | Bucketed], **notes: Any) -> Version:
         """Write tables side by side as the next version."""
         name = _name_after(self._names())
+        layouts = {table: own.layout for table, own in tables.items() if isinstance(own, Bucketed)}
 
-        def write(table: str) -> None:
-            tables[table].write.parquet(f"{self.folder.path}/{name}/table={table}")
+        def write(table: str) -> StructType:
+            path = f"{self.folder.path}/{name}/table={table}"
+            if table in layouts:
+                write_buckets(tables[table], path)
+                return tables[table].rows.schema
+            tables[table].write.parquet(path)
+            return tables[table].schema
 
-        run_each(self.spark, write, tables)
-        return self._commit(name, {table: rows.schema for table, rows in tables.items()}, notes)
+        schemas = dict(zip(tables, run_each(self.spark, write, tables)))
+        return self._commit(name, schemas, notes, layouts)
 
     def publish_routed(
         self, rows: DataFrame, columns: Mapping[str, Sequence[str]], **notes: Any
@@ -118,7 +133,7 @@ class Output:
         for table in columns:
             self.folder.make(f"{name}/table={table}")
         schemas = {table: rows.select(*names).schema for table, names in columns.items()}
-        return self._commit(name, schemas, notes)
+        return self._commit(name, schemas, notes, {})
 
     def _names(self) -> list[str]:
         """All version folders, finished or not.
@@ -131,10 +146,20 @@ class Output:
             self._listed.append(name)
         return self._listed
 
-    def _commit(self, name: str, schemas: dict[str, StructType], notes: dict[str, Any]) -> Version:
-        tables = {table: schema.jsonValue() for table, schema in schemas.items()}
-        self.folder.write_text(f"{name}/{MANIFEST}", json.dumps({"tables": tables, "notes": notes}))
-        return Version(self.spark, f"{self.folder.path}/{name}", schemas, notes)
+    def _commit(
+        self,
+        name: str,
+        schemas: dict[str, StructType],
+        notes: dict[str, Any],
+        layouts: dict[str, Layout],
+    ) -> Version:
+        manifest = {
+            "tables": {table: schema.jsonValue() for table, schema in schemas.items()},
+            "notes": notes,
+            "layouts": {table: layout._asdict() for table, layout in layouts.items()},
+        }
+        self.folder.write_text(f"{name}/{MANIFEST}", json.dumps(manifest))
+        return Version(self.spark, f"{self.folder.path}/{name}", schemas, notes, layouts)
 
 
 def _name_after(names: Sequence[str]) -> str:
