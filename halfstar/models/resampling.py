@@ -12,7 +12,7 @@ from halfstar.functions.dates import utc_year
 from halfstar.functions.hashing import uniform
 from halfstar.functions.scores import rmse_from_totals
 from halfstar.models.effects import DEFAULT_LAMBDA
-from halfstar.models.sweep import Fold, Trial, cross_validation_errors, full_model_errors
+from halfstar.models.sweep import Fold, Trial, full_model_errors
 from halfstar.models.tuning import LAMBDA_GRID, error_curve
 from halfstar.operators.copies import number_copies
 from halfstar.operators.draw import Draw
@@ -35,7 +35,8 @@ def kfold_lambda_curve(
     """
     fold = F.pmod(F.pmod("user_id", F.lit(folds)) + F.pmod("movie_id", F.lit(folds)), F.lit(folds))
     divisions = [Fold(part, f"part != {part}", f"part = {part}") for part in range(folds)]
-    errors = cross_validation_errors(ratings.withColumn("part", fold), movies, divisions, lambdas)
+    trials = [Trial(lam, lam, division) for division in divisions for lam in lambdas]
+    errors = full_model_errors(ratings.withColumn("part", fold), movies, trials)
     pooled = errors.groupBy("lam").agg(
         F.sum("n_test").alias("n_test"),
         F.when(F.min("n_train") > 0, F.sum("sse_genres")).alias("sse"),

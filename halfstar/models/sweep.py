@@ -1,35 +1,39 @@
 """Test errors of many additive models for the price of about one fit.
 
-The models, called trials, differ in their shrinkage or in the rows they are fitted on. Ratings
-are never shuffled per trial. Each trial is instead one more column of the same aggregates:
+The models, called trials, differ in their shrinkage or in the rows they are fitted on. The ratings
+are shuffled once, by user, with nothing that depends on the shrinkage. The trials are data, so the
+plan is the same for any number of them.
 
 1. Per movie, the count and sum of its training ratings give b_i for any shrinkage.
-2. Per user, one sum per trial gives b_u.
+2. A task has all rows of its users as arrays, and works out b_u for one trial after the other.
+   A user too active for one task is summed by movie support instead. Those few sums give b_u.
 3. Per genre list, the sums of e = rating - mu - b_i - b_u and of its square are all that is left
    to know. The training rows give b_g, and the test rows then have the squared error
    sum(e^2) - 2 b_g sum(e) + n b_g^2.
-
-The per-trial columns are SQL text, which Spark parses in one call however long it is. They stand
-inside the aggregates, each of which Spark compiles to a method of its own. As a projection they
-would make one method too long for the JVM to optimise.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.models import trial_arrays
 from halfstar.models.effects import MovieTotals
+from halfstar.models.trial_arrays import SUMS, FoldTrials, UserEffects, sum_errors
 from halfstar.operators.skew import Grouped, Lookup, hot_key_test
-from halfstar.runtime.frames import append_rows
-from halfstar.runtime.parallel import run_each, run_together
-from halfstar.runtime.scratch import checkpoint
+from halfstar.runtime.parallel import run_together, send_with_tasks
 
 TRAINING_PART = 0
 TEST_PART = 1
-# Further copies of the test rows, which are scored without b_u and without any effect.
-SIMPLER_PARTS = {"sse_movie": 2, "sse_mean": 3}
+
+# Per movie, the count `n_F` and the sum `s_F` of each fold's training ratings; and the folds' means.
+Totals = tuple[Lookup, list[float]]
+
+send_with_tasks(trial_arrays)
 
 
 @dataclass(frozen=True)
@@ -95,17 +99,9 @@ def user_model_errors(train: DataFrame, test: DataFrame, trials: Sequence[Trial]
 
     Only test rows with a known user and movie are scored.
     """
-    sweep = _Sweep(trials)
-    by_user = sweep.lay_out(holdout_rows(train, test), lambda: _known_movies(MovieTotals.of(train)))
-    summed = by_user.with_summaries(lambda some: sweep.per_user(some.where(HOLDOUT.train)))
-    rows = summed.where(HOLDOUT.test)
-    model = f"{_array(map(sweep.movie_model, trials))}[trial]"
-    after_movie = "left_0" if sweep.one_model_per_fold else _after_movie(0, "lam")
-    residual = f"{after_movie} - user_sums[{model}] / (n_u_0 + lam_u)"
-    errors = rows.select("*", _each(trials)).selectExpr(
-        "trial", "1 AS n_test", f"({residual}) * ({residual}) AS sse_user"
-    )
-    return _sum_per_trial(errors, trials)
+    rows = holdout_rows(train, test)
+    errors = _errors(rows, trials, lambda: _known_movies(MovieTotals.of(train)), known_only=True)
+    return errors.drop("sse_genres")
 
 
 def holdout_errors(
@@ -120,19 +116,12 @@ def holdout_errors(
     All four errors come from one pass, over the test rows with a known user and movie. The `totals`
     of `train` and `movies` save another if they are at hand.
     """
-    sweep = _Sweep([Trial(lam, lam) for lam in lambdas], [HOLDOUT])
-    by_user = sweep.lay_out(
-        holdout_rows(train, test), lambda: _known_movies(totals or MovieTotals.of(train, movies))
-    )
-    parts = _array([TEST_PART, *SIMPLER_PARTS.values()])
-    copies = F.expr(f"explode(if({HOLDOUT.test}, {parts}, array({TRAINING_PART})))")
-    # An effect whose sum is spread over infinitely many rows is zero.
-    supports = {
-        support: F.expr(f"if(part >= {SIMPLER_PARTS[name]}, double('inf'), {support})")
-        for name, support in [("sse_movie", "n_u_0"), ("sse_mean", "n_i_0")]
-    }
-    fitted = by_user.with_summaries(sweep.per_user).where("trained")
-    return sweep.errors(fitted.withColumn("part", copies).withColumns(supports), **SIMPLER_PARTS)
+
+    def known_movies() -> Totals:
+        return _known_movies(totals or MovieTotals.of(train, movies))
+
+    trials = [Trial(lam, lam) for lam in lambdas]
+    return _errors(holdout_rows(train, test), trials, known_movies, known_only=True)
 
 
 def full_model_errors(rows: DataFrame, movies: DataFrame, trials: Sequence[Trial]) -> DataFrame:
@@ -141,38 +130,21 @@ def full_model_errors(rows: DataFrame, movies: DataFrame, trials: Sequence[Trial
     `rows` are ratings with a `part`. The two errors are before and after adding b_g. The effect of
     an unseen key is 0.
     """
-    sweep = _Sweep(trials)
-    by_user = sweep.lay_out(rows, lambda: _fold_totals(rows, movies, sweep.folds))
-    return sweep.errors(by_user.with_summaries(sweep.per_user))
+    totals = partial(_fold_totals, rows, movies, _folds_of(trials))
+    return _errors(rows, trials, totals, known_only=False)
 
 
-def cross_validation_errors(
-    rows: DataFrame, movies: DataFrame, folds: Sequence[Fold], lambdas: Sequence[float]
-) -> DataFrame:
-    """`full_model_errors` for every fold with every shrinkage.
-
-    That is too many columns for one aggregate. So the folds take turns on the same rows, which are
-    summed per movie once and shuffled by user once.
-    """
-    sweeps = [_Sweep([Trial(lam, lam, fold) for lam in lambdas], folds) for fold in folds]
-    with sweeps[0].lay_out(rows, lambda: _fold_totals(rows, movies, folds)).cached() as by_user:
-
-        def errors(sweep: _Sweep) -> DataFrame:
-            return checkpoint(sweep.errors(by_user.with_summaries(sweep.per_user)))
+def _folds_of(trials: Sequence[Trial]) -> list[Fold]:
+    return list(dict.fromkeys(trial.fold for trial in trials))
 
-        return append_rows(run_each(rows.sparkSession, errors, sweeps))
 
-
-def _known_movies(totals: MovieTotals) -> tuple[Lookup, list[float]]:
+def _known_movies(totals: MovieTotals) -> Totals:
     """`_fold_totals` for a single fold, without the movies that have no training rows."""
     rated = totals.lookup.rows.where("n > 0").withColumnsRenamed({"n": "n_0", "s": "s_0"})
     return totals.lookup.variant(rated), [totals.mu or 0]
 
 
-def _fold_totals(
-    rows: DataFrame, movies: DataFrame, folds: Sequence[Fold]
-) -> tuple[Lookup, list[float]]:
-    """Per movie, the count and sum of each fold's training ratings. Also each fold's mean."""
+def _fold_totals(rows: DataFrame, movies: DataFrame, folds: Sequence[Fold]) -> Totals:
     sums, means = [], []
     for f, fold in enumerate(folds):
         sums.append(F.expr(f"count_if({fold.train}) AS n_{f}"))
@@ -184,126 +156,82 @@ def _fold_totals(
     return lookup, lookup.measure_with(*means)
 
 
-class _Sweep:
-    """Fits and scores all trials. Column names end in the number of a fold.
+def _errors(
+    rows: DataFrame, trials: Sequence[Trial], totals: Callable[[], Totals], known_only: bool
+) -> DataFrame:
+    """Fit and score all trials. If `known_only`, users without training rows are not scored."""
+    if not trials or len(set(trials)) < len(trials):
+        raise ValueError("A sweep needs at least one trial, and none of them twice.")
+    spark, folds = rows.sparkSession, _folds_of(trials)
+    (movies, means), is_hot = run_together(spark, totals, lambda: hot_key_test(rows, ["user_id"]))
+    # A genre list only has to be told from the others, so its 64-bit hash travels in its place.
+    genres = F.xxhash64("genres" if "genres" in movies.rows.columns else F.lit(""))
+    joined = movies.variant(movies.rows.withColumn("genres", genres)).join(rows, "inner")
+    carried = [f"{name}_{f}" for f in range(len(folds)) for name in "ns"]
+    carried = ["user_id", "genres", "rating", *carried]
+    by_user = Grouped.by(joined.select("part", *carried), "user_id", is_hot)
+
+    roles, work = [], []
+    for f, (fold, mu) in enumerate(zip(folds, means)):
+        roles += [f"({fold.train}) AS train_{f}", f"({fold.test}) AS test_{f}"]
+        own = [(n, each.lam, each.lam_u) for n, each in enumerate(trials) if each.fold == fold]
+        work.append(FoldTrials(f, mu, own, known_only))
+    cold = by_user.cold.sortWithinPartitions("user_id").selectExpr(*carried, *roles)
+    cells = cold.mapInArrow(partial(sum_errors, work, None), trial_arrays.SCHEMA)
+    if by_user.hot is not None:
+        given = spark.sparkContext.broadcast(_hot_user_effects(by_user.hot, trials, means))
+        hot = by_user.hot.selectExpr(*carried, *roles)
+        cells = cells.union(hot.mapInArrow(partial(sum_errors, work, given), trial_arrays.SCHEMA))
+
+    errors = (
+        cells.groupBy("genres", "trial", "lam")
+        .agg(*(F.sum(name).alias(name) for name in SUMS))
+        .withColumn("b_g", F.expr("train_e / (greatest(n_train, 1) + lam)"))
+        .selectExpr(
+            *("trial", "n_train", "n_test", "sse_mean", "sse_movie", "sse_user"),
+            "greatest(sse_user + b_g * (n_test * b_g - 2 * test_e), 0) AS sse_genres",
+        )
+    )
+    return _sum_per_trial(errors, trials)
 
-    Sweeps that are given the same `folds` can share one layout, which then suits any shrinkage.
-    """
 
-    def __init__(self, trials: Sequence[Trial], folds: Sequence[Fold] = ()):
-        if not trials or len(set(trials)) < len(trials):
-            raise ValueError("A sweep needs at least one trial, and none of them twice.")
-        self.trials = trials
-        self.folds = list(folds or dict.fromkeys(trial.fold for trial in trials))
-        self.movie_models = list(dict.fromkeys((trial.fold, trial.lam) for trial in trials))
-        self.one_model_per_fold = not folds and len(self.movie_models) == len(self.folds)
-
-    def movie_model(self, trial: Trial) -> int:
-        """The trial's place in `user_sums`. Trials that differ only in `lam_u` share one."""
-        return self.movie_models.index((trial.fold, trial.lam))
-
-    def residual(self, trial: Trial) -> str:
-        """The trial's rating - mu - b_i - b_u, for a row with the sums of `per_user`."""
-        total = f"user_sums[{self.movie_model(trial)}]"
-        count = f"n_u_{self.folds.index(trial.fold)}"
-        return f"{self._left(trial.fold, trial.lam)} - {total} / ({count} + {_double(trial.lam_u)})"
-
-    def lay_out(self, rows: DataFrame, totals: Callable[[], tuple[Lookup, list[float]]]) -> Grouped:
-        """Group the rows by user, with the movie terms that follow from the `totals`."""
-        joined, is_hot = run_together(
-            rows.sparkSession,
-            lambda: self._with_movie_terms(rows, *totals()),
-            lambda: hot_key_test(rows, ["user_id"]),
-        )
-        return Grouped.by(joined, "user_id", is_hot)
-
-    def errors(self, fitted: DataFrame, **other_parts: int) -> DataFrame:
-        """Per trial, the errors of its test rows, and the squared error of other named parts."""
-        residuals = [self.residual(trial) for trial in self.trials]
-        cells = fitted.groupBy("genres", "part").agg(
-            F.count("*").alias("n"),
-            F.expr(_array(f"sum({e})" for e in residuals)).alias("e"),
-            F.expr(_array(f"sum(({e}) * ({e}))" for e in residuals)).alias("ee"),
-        )
-        trains = " OR ".join(f"fold = {fold.label} AND ({fold.train})" for fold in self.folds)
-        tests = " OR ".join(f"fold = {fold.label} AND ({fold.test})" for fold in self.folds)
-        others = [f"sum(if(part = {n}, ee[trial], 0)) AS {name}" for name, n in other_parts.items()]
-        errors = (
-            cells.select("*", _each(self.trials))
-            .groupBy("genres", "trial", "lam")
-            .agg(
-                F.expr(f"sum(if({trains}, n, 0)) AS n_train"),
-                F.expr(f"sum(if({trains}, e[trial], 0)) AS train_e"),
-                F.expr(f"sum(if({tests}, n, 0)) AS n_test"),
-                F.expr(f"sum(if({tests}, e[trial], 0)) AS test_e"),
-                F.expr(f"sum(if({tests}, ee[trial], 0)) AS sse_user"),
-                *map(F.expr, others),
-            )
-            .withColumn("b_g", F.expr("train_e / (greatest(n_train, 1) + lam)"))
-            .selectExpr(
-                *("trial", "n_train", "n_test", "sse_user", *other_parts),
-                "greatest(sse_user + b_g * (n_test * b_g - 2 * test_e), 0) AS sse_genres",
-            )
-        )
-        return _sum_per_trial(errors, self.trials)
-
-    def _with_movie_terms(self, rows: DataFrame, lookup: Lookup, means: list[float]) -> DataFrame:
-        """Give each row the fewest numbers from which every rating - mu - b_i follows.
-
-        A genre list only has to be told from the others, so its 64-bit hash travels in its place.
-        """
-        carried, terms = ["user_id", "part"], []
-        if "genres" in lookup.rows.columns:
-            lookup = lookup.variant(lookup.rows.withColumn("genres", F.xxhash64("genres")))
-            carried.append("genres")
-        for f, mu in enumerate(map(_double, means)):
-            terms.append(f"rating - {mu} AS centred_{f}")
-            terms.append(f"s_{f} - n_{f} * {mu} AS excess_{f}")
-            # A movie without training rows has no excess, so this only avoids dividing by zero.
-            terms.append(f"double(greatest(n_{f}, 1)) AS n_i_{f}")
-        joined = lookup.join(rows, "inner").selectExpr(*carried, *terms)
-        if not self.one_model_per_fold:
-            return joined
-        left = [
-            f"{_after_movie(f, _double(lam))} AS left_{f}"
-            for f, (_, lam) in enumerate(self.movie_models)
-        ]
-        return joined.selectExpr(*carried, *left)
-
-    def per_user(self, rows: DataFrame) -> DataFrame:
-        """Each fold's count of a user's training rows, and each movie model's sum over them."""
-        counts = [
-            f"double(greatest(count_if({fold.train}), 1)) AS n_u_{f}"
-            for f, fold in enumerate(self.folds)
-        ]
-        sums = [
-            f"sum(if({fold.train}, {self._left(fold, lam)}, 0))" for fold, lam in self.movie_models
-        ]
-        trained = f"count_if({self.folds[0].train}) > 0 AS trained"
-        # Spark shares a shuffle only between readers of the same columns. Without a total that
-        # reads them all, the rows would be shuffled once for these sums and once for the join.
-        reads_all = f"count({', '.join(rows.columns)}) >= 0 AS read"
-        totals = map(F.expr, [*counts, f"{_array(sums)} AS user_sums", trained, reads_all])
-        return rows.groupBy("user_id").agg(*totals).where("read").drop("read")
-
-    def _left(self, fold: Fold, lam: float) -> str:
-        """What the mean and the movie effect leave of a rating."""
-        f = self.folds.index(fold)
-        return f"left_{f}" if self.one_model_per_fold else _after_movie(f, _double(lam))
-
-
-def _after_movie(fold: int, lam: str) -> str:
-    return f"centred_{fold} - excess_{fold} / (n_i_{fold} + {lam})"
+def _hot_user_effects(hot: DataFrame, trials: Sequence[Trial], means: list[float]) -> UserEffects:
+    """Collect b_u per trial for the hot users, who are fewer than two per shuffle partition.
+
+    Movies with the same support are shrunk alike, so only one sum per support meets the trials.
+    """
+    per_fold = [
+        f"({fold.label} AS label, ({fold.train}) AS trains, n_{f} AS n,"
+        f" rating - {float(mu)!r}D AS centred, s_{f} - n_{f} * {float(mu)!r}D AS excess)"
+        for f, (fold, mu) in enumerate(zip(_folds_of(trials), means))
+    ]
+    found = (
+        hot.selectExpr("user_id", f"inline(array({', '.join(per_fold)}))")
+        .where("trains")
+        .groupBy("user_id", "label", "n")
+        .agg(*map(F.expr, ["count(*) AS n_u", "sum(centred) AS centred", "sum(excess) AS excess"]))
+        .select("*", _each(trials))
+        .where("label = fold")
+        .groupBy("user_id", "trial", "lam_u")
+        .agg(F.expr("sum(centred - excess / (n + lam)) / (sum(n_u) + lam_u) AS b_u"))
+        .toArrow()
+    )
+    users, places = np.unique(found["user_id"].to_numpy(), return_inverse=True)
+    values = np.zeros((len(trials), len(users) + 1))
+    trained = np.zeros(values.shape, bool)
+    values[found["trial"].to_numpy(), places] = found["b_u"].to_numpy()
+    trained[found["trial"].to_numpy(), places] = True
+    return UserEffects(users, values, trained)
 
 
 def _each(trials: Sequence[Trial]) -> Column:
     """A generator of one row per trial, with its number `trial`, `fold`, `lam` and `lam_u`."""
-    settings = _array(
-        f"named_struct('trial', {number}, 'fold', {trial.fold.label},"
-        f" 'lam', {_double(trial.lam)}, 'lam_u', {_double(trial.lam_u)})"
+    settings = [
+        {"trial": number, "fold": trial.fold.label, "lam": trial.lam, "lam_u": trial.lam_u}
         for number, trial in enumerate(trials)
-    )
-    return F.expr(f"inline({settings})")
+    ]
+    schema = "ARRAY<STRUCT<trial: INT, fold: INT, lam: DOUBLE, lam_u: DOUBLE>>"
+    return F.inline(F.from_json(F.lit(json.dumps(settings, default=float)), schema))
 
 
 def _sum_per_trial(errors: DataFrame, trials: Sequence[Trial]) -> DataFrame:
@@ -313,11 +241,3 @@ def _sum_per_trial(errors: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in errors.columns if name != "trial"]
     both = errors.unionByName(settings, allowMissingColumns=True)
     return both.groupBy("trial").agg(*kept, *sums).drop("trial")
-
-
-def _double(value: float) -> str:
-    return f"{float(value)!r}D"
-
-
-def _array(elements: Iterable[object]) -> str:
-    return f"array({', '.join(map(str, elements))})"

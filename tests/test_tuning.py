@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import rmse
-from halfstar.models import effects, resampling
+from halfstar.models import effects, resampling, sweep, trial_arrays
 from halfstar.models.effects import EFFECTS, fit_effects
 from halfstar.models.tuning import (
     LAMBDA_GRID,
@@ -85,7 +85,34 @@ def test_a_sweep_shuffles_the_ratings_once(spark, data_root, limit):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         curve = sweep_movie_user_genre(*tables, [1, 2])
         assert len(curve.collect()) == 2
-    assert re.search(r"ReusedExchange .*hashpartitioning\(user_id", plan_of(curve))
+    final = plan_of(curve).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id", final)) == 1
+
+
+def test_the_plan_is_the_same_for_a_grid_ten_times_as_fine(small):
+    coarse, fine = (sweep_movie_user_genre(*small, lambda_grid(step=step)) for step in (0.25, 0.025))
+
+    def size(curve):
+        plan = plan_of(curve)
+        return plan.count("\n"), len(re.findall(r"#\d+", plan))
+
+    assert size(coarse) == size(fine)
+    assert [row[1] for row in bag(fine)[::10]] == pytest.approx([row[1] for row in bag(coarse)])
+
+
+def test_a_sweep_ignores_how_users_fall_into_batches_and_which_are_hot(spark, monkeypatch):
+    tables = odd_tables()
+    train, test = (ratings_frame(spark, tables[name]) for name in ("ratings", "probe_ratings"))
+
+    def errors(is_hot):
+        monkeypatch.setattr(sweep, "hot_key_test", lambda *_: is_hot)
+        movies = movies_frame(spark, tables["movies"])
+        return sweep.holdout_errors(train, test, movies, [0, 1.5]).toArrow()
+
+    plain = errors(None)
+    monkeypatch.setattr(trial_arrays, "ROWS_AT_ONCE", 50)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
+        assert_same_table(errors(F.col("user_id").isin(2, 3, 900)), plain)
 
 
 def test_a_leaderboard_sums_the_training_set_per_movie_once(small, monkeypatch):
