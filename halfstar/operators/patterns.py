@@ -1,53 +1,86 @@
-"""Counting the matches of many regular expressions in many texts without trying every pair."""
+"""Counting the matches of many regular expressions in many texts without trying every pair.
 
+Each pattern is reduced to clauses of substrings, one of which a matching text must contain. Of its
+clauses, the one that the fewest texts meet is joined to the texts' substrings. Only those texts are
+tried. Just a pattern that needs no substring at all, such as a lone dot, is tried on every text.
+"""
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import is_valid_pattern, matches_genre
+from halfstar.operators import grams
+from halfstar.operators.grams import required_grams
 from halfstar.operators.skew import Lookup
-from halfstar.runtime.parallel import run_together
+from halfstar.runtime.parallel import run_together, send_with_tasks
 from halfstar.runtime.scratch import checkpoint
 
-# An anchor is the first run of plain characters in a pattern without alternatives, none of them
-# optional, so every match contains it. An inline flag or a quotation can hide a quantifier, so an
-# anchor also ends one character before a bracket or a backslash.
-MAX_ANCHOR = 32
-OPENING = r"(?:[(^.]++(?![^?*{]*[?*{]))?"
-ANCHOR = rf"\A(?![^|]*\|){OPENING}((?:[^\\^$.?*+()\[\]{{}}](?![?*{{(\\])){{0,{MAX_ANCHOR}}})"
+send_with_tasks(grams)
 
 
 def count_matches(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """For each distinct `pattern`, sum `n` over the rows of (text, n) that contain a match.
 
-    A pattern meets only the texts that contain its anchor, found by joining on their substrings.
-    Those are cut in linear time and carry the text's number instead of the text, which is fetched
-    only for patterns that are more than their anchor. An invalid pattern gets a null count.
+    An invalid pattern gets a null count.
     """
-    anchor = F.regexp_extract("pattern", ANCHOR, 1).alias("anchor")
-    described = patterns.select("pattern", is_valid_pattern("pattern").alias("valid"), anchor)
-    indexed, numbered = run_together(
-        texts.sparkSession,
-        lambda: checkpoint(described),
+    spark = texts.sparkSession
+    reduced, numbered = run_together(
+        spark,
+        lambda: checkpoint(reduce_patterns(patterns)),
         lambda: checkpoint(texts.withColumn("number", F.monotonically_increasing_id())),
     )
-    by_anchor = Lookup(indexed.where("valid").drop("valid"), "anchor")
     by_number = Lookup(numbered.select("number", "text"), "number")
-    lengths, *_ = run_together(
-        texts.sparkSession,
-        lambda: by_anchor.rows.agg(F.collect_set(F.length("anchor"))).first()[0],
-        lambda: by_anchor.fits_broadcast,
-        lambda: by_number.fits_broadcast,
+    candidates, _ = run_together(
+        spark, lambda: candidate_pairs(reduced, numbered), lambda: by_number.fits_broadcast
     )
-    cuts = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths or [0]]
-    substrings = F.array_distinct(F.concat(*cuts))
-    offers = numbered.select("number", "n", F.explode(substrings).alias("anchor"))
-    candidates = by_anchor.join(offers, "inner")
-
-    is_plain = F.col("pattern") == F.col("anchor")
-    tried = by_number.join(candidates.where(~is_plain), "inner")
+    # A pattern that is nothing but its gram has matched. Only the others need the text.
+    is_plain = F.col("pattern") == F.col("gram")
+    tried = by_number.join(candidates.where(~is_plain).drop("gram").distinct(), "inner")
     verified = tried.where(matches_genre("text", "pattern")).drop("text")
-    matches = candidates.where(is_plain).unionByName(verified)
+    matches = candidates.where(is_plain).drop("gram").unionByName(verified)
     counts = matches.groupBy("pattern").agg(F.sum("n").alias("n"))
-    return indexed.join(counts, "pattern", "left").select(
+    return reduced.join(counts, "pattern", "left").select(
         "pattern", F.when(F.col("valid"), F.zeroifnull("n")).alias("n")
     )
+
+
+def reduce_patterns(patterns: DataFrame) -> DataFrame:
+    """Each `pattern`, whether it is `valid`, and the `clauses` of `required_grams`."""
+
+    @F.arrow_udf("ARRAY<ARRAY<STRING>>")
+    def clauses(sources: pa.Array) -> pa.Array:
+        found = [required_grams(source or "") for source in sources.to_pylist()]
+        return pa.array(found, pa.list_(pa.list_(pa.string())))
+
+    valid = is_valid_pattern("pattern").alias("valid")
+    return patterns.select("pattern", valid, clauses(F.make_valid_utf8("pattern")).alias("clauses"))
+
+
+def candidate_pairs(reduced: DataFrame, numbered: DataFrame) -> DataFrame:
+    """A `pattern`, and the `number` and `n` of a text, for each chosen `gram` that they share.
+
+    Substrings are cut in linear time, and only in the lengths that some gram has.
+    """
+    clauses = reduced.where("valid").select("pattern", F.posexplode("clauses"))
+    by_gram = Lookup(clauses.select("pattern", "pos", F.explode("col").alias("gram")), "gram")
+    lengths, has_choice = by_gram.measure_with(F.collect_set(F.length("gram")), F.max("pos") > 0)
+    cuts = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths or [0]]
+    substrings = F.explode(F.array_distinct(F.concat(*cuts))).alias("gram")
+    offers = numbered.select("number", "n", substrings)
+    if has_choice:
+        by_gram = by_gram.variant(checkpoint(_rarest_clauses(by_gram, offers)))
+    return by_gram.join(offers, "inner").drop("pos")
+
+
+def _rarest_clauses(by_gram: Lookup, offers: DataFrame) -> DataFrame:
+    """The grams of each pattern's cheapest clause. Texts are counted before they meet patterns."""
+    wanted = by_gram.variant(by_gram.rows.select("gram").distinct())
+    counts = Lookup.computed(wanted.join(offers, "left_semi").groupBy("gram").count(), "gram")
+    costs = (
+        counts.join(by_gram.rows)
+        .groupBy("pattern", "pos")
+        .agg(F.zeroifnull(F.sum("count")).alias("cost"), F.collect_list("gram").alias("grams"))
+    )
+    cheapest = costs.groupBy("pattern").agg(F.min_by("grams", "cost").alias("grams"))
+    return cheapest.select("pattern", F.explode("grams").alias("gram"))
