@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.genres import distinct_genre_tokens
 from halfstar.functions.scores import popularity
 from halfstar.functions.titles import extract_release_year, strip_release_year
+from halfstar.operators.bitmaps import count_distinct_ids
 from halfstar.operators.catalogue import explode_genres, with_catalogue
 from halfstar.operators.histograms import histogram
 from halfstar.operators.patterns import count_matches
@@ -39,9 +40,7 @@ def profile_ratings(ratings: DataFrame, rated: DataFrame) -> DataFrame:
 
 def distinct_counts(ratings: DataFrame) -> DataFrame:
     """The exact numbers of users and of movies."""
-    return ratings.agg(
-        F.count_distinct("user_id").alias("n_user"), F.count_distinct("movie_id").alias("n_movie")
-    )
+    return count_distinct_ids(ratings, ["user_id", "movie_id"]).toDF("n_user", "n_movie")
 
 
 def ratings_per(ratings: DataFrame, key: str) -> DataFrame:

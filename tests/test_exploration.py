@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from halfstar.operators.bitmaps import count_distinct_ids, id_bitmaps
 from halfstar.operators.histograms import histogram
 from halfstar.operators.patterns import count_matches
 from halfstar.queries import diagnosing, exploring
@@ -31,6 +32,18 @@ def test_the_earliest_year_wins_a_tie_and_null_comes_last(spark, undated, peak):
     assert bag(years.where("is_peak").select("year_released")) == [(peak,)]
 
 
+def test_bitmaps_count_any_64_bit_ids_exactly(spark):
+    ids = [-(2**63), -(2**63) + 63, -65, -64, -1, 0, 0, 31, 32, 63, 64, 2**40, 2**63 - 1, None]
+    rows = literal_frame(spark, [(each, 7) for each in ids], "wide BIGINT, narrow INT")
+    assert bag(count_distinct_ids(rows, rows.columns)) == [(12, 1)]
+    assert bag(count_distinct_ids(rows.limit(0), rows.columns)) == [(0, 0)]
+
+
+@pytest.mark.parametrize(("step", "n_words"), [(1, 100), (8, 800), (10**12, 6_400)])
+def test_close_ids_share_a_row_and_distant_ones_take_one_each(spark, step, n_words):
+    assert id_bitmaps(spark.range(0, 6_400 * step, step), ["id"]).count() == n_words
+
+
 def test_anchored_matching_equals_trying_every_pair(spark):
     texts = ["", "x" * 30 + "y", *"Saga Space-Saga|Saga Sga Saaga Expo Exp saga 𝒳y".split()]
     valid = ["", "x" * 30, "x" * 31, *"Saga Never 𝒳 𝒳?y Sa?ga Sa*ga Sa+ga Sa{0,2}ga".split()]
