@@ -22,12 +22,10 @@ from halfstar.llm.spans import masked
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import stage
 
-# By kind, a pattern whose only group is the secret itself, and the least length of that group.
+ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *"""
+# By kind, a pattern whose one matching group is the secret itself, and that group's least length.
 BASE_PATTERNS = {
-    "assign": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        6,
-    ),
+    "assign": (ASSIGNMENT + r"""["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -37,6 +35,8 @@ FURTHER_PATTERNS = {
     "bearer": (r"\bBearer +([A-Za-z0-9+/_.=-]{20,})", 20),
     "url": (r"://[^\s:/@]{1,64}:([^\s:/@]{6,128})@", 6),
     "pem": (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", 40),
+    # All of an assigned value, up to its closing quote or else to white space.
+    "value": (ASSIGNMENT + r"""(?:"((?:[^"\\\n]|\\.)*)"|'([^'\n]*)'|["']?(\S+))""", 6),
     "random": (r"([A-Za-z0-9+/_-]{32,})", 32),
 }
 PATTERNS = {
@@ -110,8 +110,9 @@ def scan_secrets(
 
     `repository` and `owner` name columns. A candidate's `verdict` is "example" if it has at least
     `example_owners` owners and `example_repositories` repositories. Otherwise it is "live" if it
-    looks random, and else "weak". Matches of `BASE_PATTERNS` are always findings. Other candidates
-    are findings if they are live and overlap no earlier one. A span covers its whole match.
+    looks random, and else "weak". Matches of `BASE_PATTERNS` are always findings. Other matches are
+    candidates if they reach beyond all earlier ones, and either look live or extend one of those.
+    They are findings unless they are examples. Spans cover whole matches, and may overlap.
 
     A null or empty text has no findings. A null owner or repository counts as one of its own.
     Repeated rows add to no count and get the same findings. Other columns are ignored.
@@ -129,7 +130,7 @@ def scan_secrets(
     judged = ownership.join(candidates.drop("col").distinct(), like=held)
     copied = (judged.n_owners >= example_owners) & (judged.n_repositories >= example_repositories)
     verdict = F.when(copied, "example").when(judged.plausible, "live").otherwise("weak")
-    findings = judged.withColumn("verdict", verdict).where("base OR verdict = 'live'")
+    findings = judged.withColumn("verdict", verdict).where("base OR verdict != 'example'")
     listed = F.sort_array(F.collect_list(F.struct("pos", F.struct(*FINDING).alias("finding"))))
     texts = findings.groupBy("fingerprint").agg(listed.finding.alias("findings"))
     members = scanned.select("doc_id", "fingerprint")
@@ -146,11 +147,13 @@ def _candidates_in(text: str) -> list[tuple]:
     found, covered = [], bytearray(len(text))
     for kind, (pattern, least) in PATTERNS.items():
         for match in pattern.finditer(text):
-            value, (start, end), base = match[1], match.span(1), kind in BASE_PATTERNS
+            (start, end), base = match.span(match.lastindex), kind in BASE_PATTERNS
+            value, n_covered = text[start:end], covered.count(1, start, end)
             if len(value) < least:
                 continue
             plausible = _looks_live(value) and (kind != "random" or _looks_random(value))
-            if base or plausible and not any(covered[start:end]):
+            extends = n_covered > 0 and kind != "random"
+            if base or (plausible or extends) and n_covered < len(value):
                 covered[start:end] = b"\1" * len(value)
                 digest = hashlib.sha256(value.encode()).digest()[:16]
                 found.append((kind, *match.span(), base, start, end, digest, plausible))

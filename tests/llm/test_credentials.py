@@ -63,6 +63,29 @@ def test_ownership_tells_examples_from_leaks(spark, no_broadcasts):
     assert bag(scan.redact(docs)) == bag(docs_frame(spark, redacted))
 
 
+def test_no_part_of_a_secret_survives_around_a_base_match(spark):
+    chance = random.Random(2)
+
+    def secret(signs):
+        parts = ["".join(chance.choices("GHJKLMNPQRghjkmnpqr23456789", k=12)) for _ in range(2)]
+        parts.insert(chance.randint(0, 2), made_up_key(parts[0])[:28])
+        return chance.choice(signs).join(parts)
+
+    forms = {
+        "Bearer {} é": lambda: secret("._-"),
+        "use {} now": lambda: "xoxb-" + secret("-"),
+        "db://admin:{}@host/x": lambda: secret("!$%"),
+        "password = {}\nnext": lambda: secret("!#(é'"),
+        "password: {} next": lambda: "changeme!" + secret("!"),
+        'token="{}", next': lambda: secret([" ", "'", '\\"']),
+        "secret: '{}' next": lambda: secret(' "?'),
+    }
+    cases = list(enumerate(list(forms) * 30))
+    docs = docs_frame(spark, [(n, form.format(forms[form]()), "owner") for n, form in cases])
+    redacted = scan_secrets(docs).redact(docs).select("doc_id", "text")
+    assert bag(redacted) == [(n, form.format("[SECRET]")) for n, form in cases]
+
+
 def test_no_documents_have_no_secrets(spark):
     docs = docs_frame(spark, [])
     scan = scan_secrets(docs)
