@@ -27,11 +27,14 @@ class Recipe:
     """What a mixture should be like.
 
     The exponent is the largest, up to 1, at which the weights reach `target_entropy`, as a share of
-    the entropy of equal weights. If that would pass over a source more than `max_epochs` times, it
-    is raised until it does not. The budget is `budget_share` times the tokens of the corpus.
+    the entropy of equal weights. Without one, the target closes `gap_closed` of the gap between the
+    corpus's own entropy and that greatest one, so it binds however even the sources already are. If
+    that would pass over a source more than `max_epochs` times, the exponent is raised until it does
+    not. The budget is `budget_share` times the tokens of the corpus.
     """
 
-    target_entropy: float = 0.999
+    target_entropy: float | None = None
+    gap_closed: float = 0.95
     max_epochs: float = 2.0
     budget_share: float = 1.0
     block_tokens: int = 250_000
@@ -40,6 +43,10 @@ class Recipe:
     def __post_init__(self):
         if not 0 < self.budget_share <= self.max_epochs:
             raise ValueError("The budget must be positive, and within max_epochs of the corpus.")
+        if not (0 <= (self.target_entropy or 0) <= 1 and 0 <= self.gap_closed <= 1):
+            raise ValueError("The target and the part of the gap to close must be from 0 to 1.")
+        if self.block_tokens < 1:
+            raise ValueError("A block must have room for a token.")
 
 
 def mix_sources(
@@ -49,7 +56,8 @@ def mix_sources(
 
     `tokens` counts a document's tokens, by default its words. `position`, from 0 to 1, is how much
     of its source's budget was spent before the block; reading in that order interleaves the sources
-    by their weights. A source misses its budget by at most half a document.
+    by their weights. A source misses its budget by at most half a document. Sources that are all of
+    one size keep their equal weights.
 
     Documents without tokens, as with a null or empty text, are never drawn. A null source is a
     source of its own. Rows that share a `doc_id`, or lack one, are drawn together within a source.
@@ -85,9 +93,14 @@ def choose_exponent(sizes: np.ndarray, n_sources: np.ndarray, recipe: Recipe) ->
     def weights(exponent: float) -> np.ndarray:
         return shares**exponent / (shares**exponent @ n_sources)
 
-    def flat_enough(exponent: float) -> bool:
+    def evenness(exponent: float) -> float:
         entropy = -(weights(exponent) * np.log(weights(exponent))) @ n_sources
-        return entropy >= recipe.target_entropy * np.log(n_sources.sum())
+        return entropy / np.log(n_sources.sum())
+
+    def flat_enough(exponent: float) -> bool:
+        if recipe.target_entropy is not None:
+            return evenness(exponent) >= recipe.target_entropy
+        return 1 - evenness(exponent) <= (1 - recipe.gap_closed) * (1 - evenness(1.0))
 
     def fresh_enough(exponent: float) -> bool:
         return recipe.budget_share * (weights(exponent) / shares).max() <= recipe.max_epochs

@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import queries
 from halfstar.llm.mixing import Recipe, choose_exponent, mix_sources
 from tests.llm.corpora import docs_frame
 from tests.support import bag
@@ -23,8 +25,42 @@ def test_the_exponent_meets_the_entropy_unless_that_repeats_too_much():
     weights = weights_under(Recipe(target_entropy=0.8, max_epochs=4, budget_share=2))
     assert max(2 * weights / SHARES) == pytest.approx(4)
     assert weights_under(Recipe(target_entropy=0.01)) == pytest.approx(SHARES)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{"budget_share": 3}, {"target_entropy": 2}, {"gap_closed": -1}, {"block_tokens": 0}],
+)
+def test_unusable_recipes_are_refused(settings):
     with pytest.raises(ValueError):
-        Recipe(max_epochs=2, budget_share=3)
+        Recipe(**settings)
+
+
+def test_the_default_recipe_binds_unless_all_sources_are_equal():
+    assert 0 < choose_exponent(np.array([99.0, 100, 101]), np.ones(3), Recipe()) < 1
+    assert choose_exponent(np.array([100.0]), np.array([3.0]), Recipe()) == 1
+
+
+def test_the_query_repeats_and_omits_documents_as_a_sequential_draw_would(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    docs = queries.read_corpus_table(spark, data_dir)
+    docs = docs.select("*", F.xxhash64(F.lit(0), "doc_id").alias("draw")).toPandas()
+    docs["n"] = [len(text.encode().split()) for text in docs.text]
+    sizes = docs.groupby("source").n.sum()
+    assert sizes.max() < Recipe().block_tokens
+    powers = sizes ** choose_exponent(sizes.to_numpy(float), np.ones(len(sizes)), Recipe())
+
+    expected = []
+    for source, own in docs[docs.n > 0].sort_values("draw").groupby("source"):
+        left = round(sizes.sum() * powers[source] / powers.sum())
+        for epoch, doc in ((epoch, doc) for epoch in (0, 1) for doc in own.itertuples()):
+            if doc.n / 2 > left:
+                break
+            expected.append((doc.doc_id, epoch))
+            left -= doc.n
+    assert bag(queries.temperature_mixture(spark, data_dir)["doc_id", "epoch"]) == sorted(expected)
+    draws = pd.Series([doc_id for doc_id, _ in expected])
+    assert draws.duplicated().any() and not docs.doc_id.isin(draws).all()
 
 
 def test_every_source_gets_its_budget_in_whole_epochs_and_permuted_blocks(spark, no_broadcasts):
