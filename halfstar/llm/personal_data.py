@@ -20,9 +20,6 @@ TRAINING_EXAMPLES = 4000
 # The tagger reads so many characters on either side of an anchor.
 REACH = 96
 PASSAGE_CHARACTERS = 1 << 16
-ANCHOR_RUNS = re.compile(
-    f"[{ANCHOR_CHARACTERS}](?:[^{ANCHOR_CHARACTERS}]{{0,{2 * REACH}}}+[{ANCHOR_CHARACTERS}])*+"
-)
 SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, base: BOOLEAN>>"
 
 # The look-behinds change no match. They keep a long run from being tried at each of its characters.
@@ -40,7 +37,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     A `base` span is a match of the strict pattern for an email address, an IPv4 address, a card
     number that passes Luhn's test or an international phone number. The tagger adds the entities
     that no base span contains, such as national phone numbers, mistyped cards and IBANs. It numbers
-    kinds as `KINDS` does, and by default has learned from made-up examples.
+    kinds as `KINDS` does, and by default has learned from made-up examples. Each of its entities
+    holds one of its anchors, so whole texts are searched for those and tagged around them.
 
     A null or empty text has no spans. Rows are read one by one, so repeated rows and null ids stay
     as they are. Other columns are ignored.
@@ -62,7 +60,8 @@ def default_tagger() -> Tagger:
 def find_spans(tagger: Tagger, texts: Texts) -> list[list[tuple[str, int, int, bool]]]:
     """The base spans and the tagger's spans of each text."""
     texts = list(map(decoded, texts))
-    passages = [passage for number, text in enumerate(texts) for passage in _passages(number, text)]
+    anchors = _anchor_pattern(tagger.anchor_words)
+    passages = [each for n, text in enumerate(texts) for each in _passages(anchors, n, text)]
     spans, covered = [[] for _ in texts], {}
     for number in {passage.number for passage in passages}:
         covered[number] = bytearray(len(texts[number]))
@@ -84,10 +83,23 @@ class _Passage(NamedTuple):
     own: range
 
 
-def _passages(number: int, text: str) -> Iterator[_Passage]:
+@cache
+def _anchor_pattern(words: tuple[str, ...]) -> re.Pattern:
+    """Matches at least the anchors. One opening character class lets the matcher skip ahead."""
+    initials = "".join(re.escape(word[0] + word[0].upper()) for word in words)
+    rests = [rf"(?<![^\W_].)(?i:{re.escape(word[1:])})(?![^\W_])" for word in words]
+    signs = f"(?<=[{ANCHOR_CHARACTERS}])[{ANCHOR_CHARACTERS}]*"
+    return re.compile(f"[{ANCHOR_CHARACTERS}{initials}](?:{'|'.join([signs, *rests])})")
+
+
+def _passages(anchors: re.Pattern, number: int, text: str) -> Iterator[_Passage]:
     """The stretches around anchors. A very long one is cut into pieces that overlap."""
-    for run in ANCHOR_RUNS.finditer(text):
-        first, end = max(0, run.start() - REACH), run.end() + REACH
+    stretches = []
+    for anchor in anchors.finditer(text):
+        if not stretches or anchor.start() - REACH > stretches[-1][1]:
+            stretches.append([max(0, anchor.start() - REACH), 0])
+        stretches[-1][1] = anchor.end() + REACH
+    for first, end in stretches:
         for start in range(first, end, PASSAGE_CHARACTERS):
             own = range(start, start + PASSAGE_CHARACTERS)
             offset = max(first, own.start - 2 * REACH)

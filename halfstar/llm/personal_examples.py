@@ -15,8 +15,12 @@ FORMATS = {
     "email": (
         *("W@W.T", "W.W@W.T", "W##@W.T", "W_W@W.W.T", "W.##@W.W.T", "W+W@W-W.T", "W-W@W#.T"),
         *("W.W#@W#.W.T", "W[at]W[dot]T", "W [at] W [dot] T", "W.W [at] W.T"),
+        *("W at W dot T", "W dot W at W dot T"),
+    ),
+    "ip": (
+        *("O.O.O.O", "O.O.O.O", "O.O.O.O", "10.O.O.O", "2001:H:H:H:H:H:H:H", "2001:H::H:H"),
+        *("H:H:H:H:H:H:H:H", "fe80::H:H:H:H", "H:H:H::H"),
     ),
-    "ip": ("O.O.O.O", "O.O.O.O", "O.O.O.O", "10.O.O.O", "2001:H:H:H:H:H:H:H", "2001:H::H:H"),
     # Sixteen digits are a card number even if one of them is mistyped.
     "card": (
         *("###############L", "################", "#### #### #### ###L", "#### #### #### ####"),
@@ -46,9 +50,11 @@ DECOYS = (
     *("20##-0#-1#", "0#/1#/20##", "1#.0#.20##", "1#:##", "0#:##:##", "17###########", "(20##)"),
     *("#-#", "###-###", "19##-20##", "# ### ###", "## ## ## ##", "19## 19## 20## 20##"),
     *("978-#-###-#####-#", "978##########", "W#", "U#", "UU-####", "H", "HH"),
-    *("[#]", "[##]", "[W]", "@W", "W @ W", "W.T"),
+    *("[#]", "[##]", "[W]", "@W", "W @ W", "W.T", "dot T"),
 )
 DECOY_CUES = ("version", "Version", "page", "order", "ISBN", "on", "at", "total:", "No.", "chapter")
+# Ordinary prose has the words that spell out an address too, one far more often than the other.
+FILLERS = (*"W" * 32, *["at"] * 7, "dot")
 DOMAINS = ("com", "org", "net", "edu", "de", "fr", "io", "co.uk")
 SURROUNDINGS = ("{}.", "{}.", "{},", "({})", "<{}>", '"{}"', "{}!!", "**{}**", "| {} |")
 KINDS = tuple(FORMATS)
@@ -76,8 +82,8 @@ def _example(draw: random.Random) -> Example:
 
 
 def _filler(draw: random.Random) -> str:
-    endings = draw.choices(["", ".", ","], [8, 1, 1], k=draw.randint(0, 3))
-    return "".join(f"{_fill('W', draw)}{ending} " for ending in endings)
+    endings = draw.choices(["", ".", ","], [8, 1, 1], k=draw.choice([0, 1, 2, 3, 0, 1, 2, 8]))
+    return "".join(f"{_fill(draw.choice(FILLERS), draw)}{ending} " for ending in endings)
 
 
 def _fill(layout: str, draw: random.Random) -> str:

@@ -1,7 +1,7 @@
 """Candidate segments of short passages, each described by features of the segment as a whole."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -12,7 +12,7 @@ from halfstar.llm.words import GOLDEN, bounds_of, mix
 MAX_TOKENS = 16
 N_WEIGHTS = 1 << 17
 TOKEN = re.compile(r"[^\W_]+|\S")
-# Every entity holds one of these characters, so text far from them has only one labelling.
+# A token with one of these characters is an anchor. A tagger adds words of its own.
 ANCHOR_CHARACTERS = r"0-9@\["
 ANCHOR = re.compile(f"[{ANCHOR_CHARACTERS}]")
 SIGNS = "@.-_+():/,[]"
@@ -20,10 +20,11 @@ SIGNS = "@.-_+():/,[]"
 CUE_TOKENS = 3
 DOUBLED_DIGITS = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
+COUNTED_TRAITS = ("letters", "large", "at", "dot", "colon", "anchor")
 TRAITS = np.dtype(
     [(name, np.uint64) for name in ("word", "shape", "outline")]
     + [(name, np.int64) for name in ("digits", "luhn", "shifted_luhn")]
-    + [(name, bool) for name in ("letters", "large", "at", "dot", "anchor", "opens", "closes")]
+    + [(name, bool) for name in (*COUNTED_TRAITS, "opens", "closes")]
 )
 
 
@@ -50,15 +51,18 @@ def _traits(token: str) -> tuple:
         *(len(digits), luhn_sum(digits), luhn_sum(digits + "0")),
         is_word and not is_number,
         is_number and (len(token) > 3 or int(token) > 255),
-        *(token == "@", token == ".", bool(ANCHOR.search(token))),
+        *(token == "@", token == ".", token == ":", bool(ANCHOR.search(token))),
         *(is_word or token in ("+", "("), is_word),
     )
 
 
 class Tokens:
-    """The tokens of some passages in one sequence, with empty tokens around each passage."""
+    """The tokens of some passages in one sequence, with empty tokens around each passage.
 
-    def __init__(self, passages: Sequence[str]):
+    A segment is a candidate if it holds an anchor. `anchor_words` are in lower case.
+    """
+
+    def __init__(self, passages: Sequence[str], anchor_words: Collection[str] = ()):
         rows, traits = [], []
         for number, passage in enumerate([*passages, ""]):
             matches = list(TOKEN.finditer(passage))
@@ -66,8 +70,10 @@ class Tokens:
             traits += [_traits("")] * CUE_TOKENS + [_traits(match[0]) for match in matches]
         self.passages, self.starts, self.ends = np.array(rows).T
         self.traits = np.array(traits, TRAITS)
+        anchors = np.array([_traits(word)[0] for word in anchor_words], np.uint64)
+        self.traits["anchor"] |= np.isin(self.traits["word"], anchors)
         self.glued = self.starts == np.roll(self.ends, 1)
-        counted = {name: self.traits[name] for name in ("digits", *TRAITS.names[6:11])}
+        counted = {name: self.traits[name] for name in ("digits", *COUNTED_TRAITS)}
         counted |= {"spaces": ~self.glued, "padding": self.passages < 0}
         # Luhn's sum doubles every second digit from the end, so it is summed for both parities.
         odd = np.cumsum(self.traits["digits"]) % 2 == 1

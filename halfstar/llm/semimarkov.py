@@ -3,16 +3,21 @@
 A labelling cuts a passage into entities of up to `MAX_TOKENS` tokens and single other tokens. Its
 score sums the feature weights of each entity under its kind, plus a transition weight wherever two
 entities touch. Other tokens score zero.
+
+Scoring every segment of a corpus would be far too slow, so an entity must hold an anchor: a digit,
+one of two signs, or a word that fitting chose. It chooses words until every annotated entity has an
+anchor. Text without anchors then has only one labelling.
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 
-from halfstar.llm.segments import MAX_TOKENS, N_WEIGHTS, Tokens
+from halfstar.llm.segments import ANCHOR, MAX_TOKENS, N_WEIGHTS, TOKEN, Tokens
 
 EPOCHS = 4
 BATCH_PASSAGES = 32
@@ -31,6 +36,7 @@ class Tagger:
 
     weights: np.ndarray
     transitions: np.ndarray
+    anchor_words: tuple[str, ...] = ()
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each segment under each kind."""
@@ -38,7 +44,7 @@ class Tagger:
 
     def tag(self, passages: Sequence[str]) -> list[tuple[int, int, int, int]]:
         """The entities of the best labelling, as (passage, kind, start, end)."""
-        tokens, options = Tokens(passages), []
+        tokens, options = Tokens(passages, self.anchor_words), []
         # Below this score, no neighbours can make a segment better than leaving its tokens out.
         hopeless = -2 * max(0, self.transitions.max())
         for first in range(0, len(tokens), TOKENS_AT_ONCE):
@@ -53,7 +59,10 @@ class Tagger:
 
 
 def best_labelling(options: list[tuple], transitions: list[list[float]]) -> list[tuple]:
-    """Of segments (end, first, kind, score), those that do not overlap and score most together."""
+    """Of segments (end, first, kind, score), those that do not overlap and score most together.
+
+    Of equal totals, the one whose last segment sorts last wins.
+    """
     options = sorted(options)
     ends = [option[0] for option in options]
     # Per option, the best total that ends with it and the option before it there. `leaders[n]` is
@@ -74,10 +83,14 @@ def best_labelling(options: list[tuple], transitions: list[list[float]]) -> list
 
 
 def fit_tagger(examples: Sequence[Example], n_kinds: int) -> Tagger:
-    """Maximize the conditional likelihood of short annotated passages with AdaGrad."""
-    tagger = Tagger(np.zeros((N_WEIGHTS, n_kinds), np.float32), np.zeros((n_kinds, n_kinds)))
+    """Maximize the conditional likelihood of short annotated passages with AdaGrad.
+
+    An entity that no labelling could contain is an error.
+    """
+    weights, anchor_words = np.zeros((N_WEIGHTS, n_kinds), np.float32), _anchor_words(examples)
+    tagger = Tagger(weights, np.zeros((n_kinds, n_kinds)), anchor_words)
     squares, transition_squares = np.full_like(tagger.weights, 0.01), np.ones((n_kinds, n_kinds))
-    batches = [_Batch(some, n_kinds) for some in batched(examples, BATCH_PASSAGES)]
+    batches = [_Batch(some, n_kinds, anchor_words) for some in batched(examples, BATCH_PASSAGES)]
     for batch in batches * EPOCHS:
         segments, transitions = batch.expectations(tagger)
         errors = batch.segments - segments
@@ -93,11 +106,24 @@ def fit_tagger(examples: Sequence[Example], n_kinds: int) -> Tagger:
     return tagger
 
 
+def _anchor_words(examples: Sequence[Example]) -> tuple[str, ...]:
+    """Of each entity without an anchor, the word that most of them and fewest other places have."""
+    entities = (text[start:end] for text, spans in examples for _, start, end in spans)
+    plain = [set(TOKEN.findall(each.lower())) for each in entities if not ANCHOR.search(each)]
+    inside = Counter(word for words in plain for word in words)
+    anywhere = Counter(word for text, _ in examples for word in TOKEN.findall(text.lower()))
+
+    def merit(word: str) -> tuple:
+        return word.isalnum(), inside[word] ** 2 / (1 + anywhere[word]), word
+
+    return tuple(sorted({max(words, key=merit) for words in plain if words}))
+
+
 class _Batch:
     """The candidates of a few examples, and the true counts of each and of the transitions."""
 
-    def __init__(self, examples: Sequence[Example], n_kinds: int):
-        tokens = Tokens([passage for passage, _ in examples])
+    def __init__(self, examples: Sequence[Example], n_kinds: int, anchor_words: Sequence[str]):
+        tokens = Tokens([passage for passage, _ in examples], anchor_words)
         firsts, ends, self.features = tokens.candidates(0, len(tokens))
         owners = tokens.passages[firsts]
         origins = np.full(len(examples), len(tokens))
@@ -108,10 +134,14 @@ class _Batch:
         spans = zip(owners.tolist(), tokens.starts[firsts].tolist(), tokens.ends[ends - 1].tolist())
         rows = {span: row for row, span in enumerate(spans)}
         self.segments = np.zeros((len(firsts), n_kinds))
-        for number, (_, entities) in enumerate(examples):
+        for number, (passage, entities) in enumerate(examples):
             for kind, start, end in entities:
-                if (number, start, end) in rows:
-                    self.segments[rows[number, start, end], kind] = 1
+                if (number, start, end) not in rows:
+                    raise ValueError(
+                        f"{passage[start:end]!r} cannot be an entity, which has up to {MAX_TOKENS}"
+                        " whole tokens, from a word, '+' or '(' to a word."
+                    )
+                self.segments[rows[number, start, end], kind] = 1
         true, kinds = np.nonzero(self.segments)
         left, right = np.nonzero(ends[true][:, None] == firsts[true])
         self.transitions = np.zeros((n_kinds, n_kinds))

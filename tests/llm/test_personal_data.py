@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from halfstar.llm import personal_data
 from halfstar.llm.personal_data import default_tagger, find_spans
-from halfstar.llm.personal_examples import made_up_examples
-from halfstar.llm.semimarkov import best_labelling
+from halfstar.llm.personal_examples import FORMATS, KINDS, made_up_examples
+from halfstar.llm.semimarkov import best_labelling, fit_tagger
 from tests.llm.corpora import ODD_TEXTS, docs_frame, numbered
 from tests.support import bag, sort_rows
 
@@ -78,6 +78,9 @@ def test_the_tagger_gets_boundaries_and_kinds_right_on_unseen_examples():
         ("é 9807915762804491$$$ y", [("card", "9807915762804491")]),
         ("with 000-45-6789", [("ssn", "000-45-6789")]),
         ("to jo [at] example [dot] org now", [("email", "jo [at] example [dot] org")]),
+        ("so " * 200 + "jo at example dot org" + " so" * 200, [("email", "jo at example dot org")]),
+        ("Meet at noon on the dot and sign.", []),
+        ("from fe80::abcd:ef01:2345:6789 on", [("ip", "fe80::abcd:ef01:2345:6789")]),
         ("pay DE00 1234 5678 9012 3456 78.", [("iban", "DE00 1234 5678 9012 3456 78")]),
         ("Mail jo.12@mail7.example.com. Or +1 (017) 555-0142 at 192.0.2.1.", []),
         ("Version 2.0. In 1999, 12,500 saw 3.14 [12] at 10:30 on 2024-01-15 (CC BY 4.0).", []),
@@ -88,6 +91,48 @@ def test_the_tagger_adds_what_the_patterns_miss_and_no_more(text, added):
     assert [(kind, text[start:end]) for kind, start, end, base in spans if not base] == added
 
 
+def test_the_later_segment_wins_a_tie():
+    options = [(2, 0, 0, 1.0), (3, 1, 0, 1.0)]
+    assert best_labelling(options, [[0]]) == best_labelling(options[::-1], [[0]]) == options[1:]
+
+
+def test_a_tagger_learns_anchors_for_entities_of_plain_words():
+    names = ["Ada Vole", "Bo Quist", "Cy Marl", "Di Ronde"]
+    examples = [(f"we met Doctor {name} today", [(0, 7, 14 + len(name))]) for name in names] * 30
+    tagger = fit_tagger(examples, len(KINDS))
+    text = "and so " * 100 + "we met Doctor Eli Nunn today"
+    assert tagger.anchor_words == ("doctor",)
+    assert [span[1:3] for span in find_spans(tagger, [text.encode()])[0]] == [(707, 722)]
+
+
+@pytest.mark.parametrize("example", [("call 5550142", [(0, 7, 12)]), ("1 " * 20, [(0, 0, 39)])])
+def test_an_entity_that_no_labelling_has_is_refused(example):
+    with pytest.raises(ValueError, match="cannot be an entity"):
+        fit_tagger([example], 1)
+
+
+def test_formats_that_training_left_out_are_mostly_noticed(monkeypatch):
+    tagger = default_tagger()
+    unseen = {
+        "email": ("W.W.W@W.T", "W## at W dot T"),
+        "ip": ("H::H:H:H", "172.O.O.O"),
+        "card": ("#### #### #### #### ##L",),
+        "phone": ("+N# ### ### ###", "(0##) #### ####"),
+        "ssn": ("### ## ####",),
+        "iban": ("UU## #### #### #### ####",),
+    }
+    for kind, formats in unseen.items():
+        monkeypatch.setitem(FORMATS, kind, formats * 5)
+    examples = made_up_examples(500, seed=7)
+    found = find_spans(tagger, [passage.encode() for passage, _ in examples])
+    touched = [
+        any(span[1] < end and start < span[2] for span in spans)
+        for (_, entities), spans in zip(examples, found)
+        for _, start, end in entities
+    ]
+    assert np.mean(touched) > 0.5
+
+
 def test_a_long_list_of_numbers_loses_none_where_it_is_cut():
     spans = find_spans(default_tagger(), [b"tel (212) 555-0142, " * 8_000])[0]
     assert spans == [("phone", 20 * n + 4, 20 * n + 18, False) for n in range(8_000)]
