@@ -1,28 +1,31 @@
 """Finding test items in training text, also where words were changed, added or left out.
 
-Rare word n-grams of the items are seeds. A passage of the corpus that holds a seed is joined to the
-seed's items and aligned with each by Smith-Waterman. Case and punctuation are ignored.
+Rare word n-grams of the items are seeds, some of them with gaps, so that dense edits leave a few
+intact. A passage of the corpus that holds a seed is joined to the seed's items. Those that a bound
+on the score does not rule out are aligned with it together, by Smith-Waterman. Case and punctuation
+are ignored.
 
 An n-gram's rarity comes from the corpus counts of its words, not from its own count. Otherwise an
 item that has leaked into very many documents would lose its seeds. Nor does it matter how many
 items share a seed: a reading passage is part of every question on it.
 """
 
-from collections.abc import Container, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Texts, as_bytes, corpus_totals, lists, slices, text_function
 from halfstar.llm.blocks import fingerprint, stage_summary
 from halfstar.llm.screens import Screen, may_be_among
-from halfstar.llm.words import Words, plain_words, ranges, run_starts
-from halfstar.operators.skew import Lookup, attach
+from halfstar.llm.words import MIXERS, Words, bounds_of, mix, plain_words, ranges, run_starts
+from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import stage
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -31,6 +34,11 @@ WORD_COUNTERS = 1 << 18
 # However common its words, an item keeps this share of its n-grams as seeds, and at least one.
 RAREST_SHARE = 0.25
 BYTES_PER_WORD = 6
+# A passage travels once for this many of its items.
+ITEMS_PER_ROW = 256
+CELLS_AT_ONCE = 1 << 15
+
+Shape = tuple[int, ...]
 
 ITEMS = "item_words ARRAY<BIGINT>, exempt ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
 PASSAGES = "fingerprint BINARY, offset BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
@@ -41,7 +49,9 @@ ALIGNED = "fingerprint BINARY, item BIGINT, score BIGINT, start BIGINT, end BIGI
 class Criteria:
     """What makes a seed, and what makes a copy.
 
-    A seed has `seed_words` words that chance would put together once in 2 ** `seed_bits` places.
+    A seed has words at the offsets of one of the `seed_shapes`, which chance would put together
+    once in 2 ** `seed_bits` places. It meets the same words in any of the shapes, so it bridges
+    words that were replaced, added or left out.
 
     A copy scores as much as `similarity` of the item would verbatim, but need not exceed
     `ample_words` verbatim words, and must reach `min_words` of them or else the whole item.
@@ -50,7 +60,7 @@ class Criteria:
     verbatim, those words add nothing to its length or its score, and a copy may leave them out.
     """
 
-    seed_words: int = 3
+    seed_shapes: tuple[Shape, ...] = ((0, 1, 2), (0, 1, 3), (0, 2, 4))
     seed_bits: float = 30.0
     similarity: float = 0.5
     min_words: int = 8
@@ -65,9 +75,13 @@ class Criteria:
 
 @dataclass(frozen=True)
 class Contamination:
-    """`texts` has, per `fingerprint` of a contaminated text, its `matches`, the best first."""
+    """`texts` has, per `fingerprint` of a contaminated text, its `matches`, the best first.
+
+    `unseeded` has the `item_id` of each item that is too short to be searched for.
+    """
 
     texts: Lookup
+    unseeded: DataFrame
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per searched document: `doc_id`, `contaminated` and its `matches`.
@@ -106,41 +120,87 @@ def find_contamination(
     # Beyond this distance from a seed, the gaps of an alignment cost more than its matches earn.
     reach = (longest or 1) * (1 + MATCH // -GAP)
     screen = Screen.of(seeds.rows.select("seed"))
-    cut = partial(_seeded_passages, criteria.seed_words, reach, screen)
+    cut = partial(_seeded_passages, criteria.seed_shapes, reach, screen)
     passages = docs.select(fingerprint().alias("fingerprint"), "text").mapInArrow(cut, PASSAGES)
     passages = store(passages.distinct())
 
     place = ("fingerprint", "offset")
     hits = passages.select(*place, F.explode("seeds").alias("seed"))
     pairs = store(seeds.join(hits, "inner").select(*place, "item").distinct())
-    wordings = Lookup(items["item", "item_words", "exempt"], "item")
-    sides = Lookup(passages.drop("seeds"), *place), wordings
-    aligned = store(attach(pairs, *sides).mapInArrow(_align_pairs, ALIGNED))
-    return Contamination(Lookup(store(_matches(aligned, items, criteria)), "fingerprint"))
+    required = criteria.required_score(F.size("item_words") - F.size("exempt")).alias("required")
+    wording = F.struct("item", "item_words", "exempt", required).alias("wording")
+    pairs = Lookup(items.select("item", wording), "item").join(pairs)
+    row = F.floor(F.row_number().over(Window.partitionBy(*place).orderBy("item")) / ITEMS_PER_ROW)
+    rows = pairs.withColumn("row", row).groupBy(*place, "row")
+    rows = store(rows.agg(F.collect_list("wording").alias("items")))
+    rows = Lookup(passages.drop("seeds"), *place).join(rows)
+    aligned = store(rows.mapInArrow(_align_passages, ALIGNED))
+    texts = Lookup(store(_matches(aligned, items)), "fingerprint")
+    return Contamination(texts, items.where(F.size("seeds") == 0).select("item_id"))
 
 
 def align(
-    item: np.ndarray, passage: np.ndarray, exempt: Container[int] = ()
+    item: np.ndarray, passage: np.ndarray, exempt: Sequence[int] = ()
 ) -> tuple[int, int, int]:
     """The score of the best local alignment, and its start and end in the passage.
 
     The item's words at the `exempt` positions earn nothing, and cost nothing when left out.
+    """
+    counts = ~np.isin(np.arange(len(item)), exempt)
+    return tuple(align_all(item[None], counts[None], passage)[:, 0].tolist())
+
+
+def align_all(items: np.ndarray, counts: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """The scores, starts and ends of `align` for rows of words, each of which `counts` or not.
 
     A cell holds its score in the upper half and, in the lower, the column where its path began. A
-    row takes a few array operations, since a run of gaps in it is a running maximum.
+    row of all tables takes a few array operations, since a run of gaps in it is a running maximum.
     """
-    columns = np.arange(len(passage) + 1)
+    columns = np.tile(np.arange(len(passage) + 1), (len(items), 1))
     slope = (GAP << 32) * columns
     row, best = columns, columns
-    for position, word in enumerate(item):
-        match, gap = (0, 0) if position in exempt else (MATCH, GAP)
-        gains = np.where(passage == word, match << 32, MISMATCH << 32)
-        reached = np.maximum(columns, row + (gap << 32))
-        np.maximum(reached[1:], row[:-1] + gains, out=reached[1:])
-        row = np.maximum.accumulate(reached - slope) + slope
+    matches, gaps = (counts.T[..., None] * (points << 32) for points in (MATCH, GAP))
+    for words, match, gap in zip(items.T[..., None], matches, gaps):
+        gains = np.where(passage == words, match, MISMATCH << 32)
+        reached = np.maximum(columns, row + gap)
+        np.maximum(reached[:, 1:], row[:, :-1] + gains, out=reached[:, 1:])
+        row = np.maximum.accumulate(reached - slope, axis=1) + slope
         best = np.maximum(best, row)
-    end = int(np.argmax(best >> 32))
-    return int(best[end] >> 32), int(best[end] & 0xFFFFFFFF), end
+    ends = np.argmax(best >> 32, axis=1)
+    cells = best[np.arange(len(items)), ends]
+    return np.stack([cells >> 32, cells & 0xFFFFFFFF, ends])
+
+
+def score_bounds(
+    words: np.ndarray, counts: np.ndarray, bounds: np.ndarray, passage: np.ndarray
+) -> np.ndarray:
+    """For items that lie end to end between `bounds`, a score that no alignment exceeds.
+
+    A word that the passage lacks is a mismatch or a gap. Of two neighbours that it has only apart,
+    one is lost or a gap lies between them. The best stretch of such gains is the bound.
+    """
+    present = np.isin(words, passage)
+    gains = np.where(present, MATCH, max(MISMATCH, GAP)) * counts
+    apart = ~np.isin(_pair_hashes(words), _pair_hashes(passage))
+    rises = gains + GAP * np.append(False, apart & (gains[:-1] > 0) & (gains[1:] > 0))
+    # This drop before each item keeps a stretch from running on from the item before it.
+    rises[bounds[:-1]] -= (MATCH + 1) * len(words)
+    totals = np.cumsum(rises)
+    return np.maximum.reduceat(totals - np.minimum.accumulate(totals - gains), bounds[:-1]).clip(0)
+
+
+def _pair_hashes(words: np.ndarray) -> np.ndarray:
+    return words[:-1].astype(np.uint64) * MIXERS[1] + words[1:].astype(np.uint64)
+
+
+def _grams(words: Words, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every n-gram of a shape. The hash ignores the gaps."""
+    hashes = np.zeros(max(0, len(words.starts) - shape[-1]), np.uint64)
+    for offset in shape:
+        hashes *= MIXERS[1]
+        hashes += words.hashes[offset : offset + len(hashes)]
+    firsts = words.window_starts(shape[-1] + 1)
+    return firsts, mix(hashes)[firsts].view(np.int64)
 
 
 def _seeded_items(benchmark: DataFrame, counts: np.ndarray, criteria: Criteria) -> DataFrame:
@@ -165,17 +225,16 @@ def _describe_items(criteria: Criteria, rarities: Broadcast, texts: Texts) -> li
         words = plain_words([text])
         hashes = words.hashes.view(np.int64)
         exempt = _template_positions(words, templates)
-        firsts, grams = words.windows(criteria.seed_words)
-        # Seeds reach into a template only where the item has no whole n-gram outside of one.
-        n_own = sum(~np.isin(firsts + offset, exempt) for offset in range(criteria.seed_words))
-        eligible = n_own == n_own.max(initial=1)
-        firsts, grams = firsts[eligible], grams[eligible]
-        bits = rarities.value[hashes & (WORD_COUNTERS - 1)]
-        bits = sum(bits[firsts + offset] for offset in range(criteria.seed_words))
-        needed = criteria.seed_bits
-        if len(grams):
-            needed = min(needed, np.quantile(bits, 1 - RAREST_SHARE))
-        rows.append((hashes, exempt, np.unique(grams[bits >= needed]).view(np.int64)))
+        seeds, word_bits = [], rarities.value[hashes & (WORD_COUNTERS - 1)]
+        for shape in criteria.seed_shapes:
+            firsts, grams = _grams(words, shape)
+            # Seeds reach into a template only where the item has no whole n-gram outside of one.
+            n_own = sum(~np.isin(firsts + offset, exempt) for offset in shape)
+            eligible = n_own == n_own.max(initial=1)
+            bits = sum(word_bits[firsts[eligible] + offset] for offset in shape)
+            rarest = np.quantile(bits, 1 - RAREST_SHARE) if len(bits) else 0
+            seeds.append(grams[eligible][bits >= min(criteria.seed_bits, rarest)])
+        rows.append((hashes, exempt, np.unique(np.concatenate(seeds))))
     return rows
 
 
@@ -190,15 +249,18 @@ def _template_positions(item: Words, templates: list[Words]) -> np.ndarray:
 
 
 def _seeded_passages(
-    size: int, reach: int, screen: Screen, batches: Iterator[pa.RecordBatch]
+    shapes: Sequence[Shape], reach: int, screen: Screen, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per stretch of `reach` words with likely seeds: those seeds and the words within reach."""
     for part in slices(batches):
         words = plain_words(as_bytes(part["text"]))
-        firsts, grams = words.windows(size)
-        grams = grams.view(np.int64)
-        hits = np.flatnonzero(screen.admits(grams))
-        places, owners = firsts[hits], words.owners[firsts[hits]]
+        found = []
+        for firsts, grams in (_grams(words, shape) for shape in shapes):
+            likely = screen.admits(grams)
+            found.append([firsts[likely], grams[likely]])
+        places, grams = np.concatenate(found, axis=1)
+        hits = np.argsort(places, kind="stable")
+        places, owners = places[hits], words.owners[places[hits]]
 
         stretches = run_starts(places - (places - words.bounds[owners]) % reach)
         n_hits, owners = np.diff(stretches, append=len(hits)), owners[stretches]
@@ -215,25 +277,44 @@ def _seeded_passages(
         )
 
 
-def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch["item_words"], batch["words"], batch["exempt"].to_pylist())
-        found = [
-            align(item.values.to_numpy(), words.values.to_numpy(), set(exempt))
-            for item, words, exempt in pairs
-        ]
-        scores, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
-        offsets = batch["offset"].to_numpy()
-        keys = {name: batch[name] for name in ("fingerprint", "item")}
+        rows = zip(batch["items"], batch["words"])
+        found = [_copies(items.values, words.values.to_numpy()) for items, words in rows]
+        owners = np.repeat(np.arange(len(found)), [copies.shape[1] for copies in found])
+        items, scores, starts, ends = np.concatenate(found, axis=1)
+        offsets = batch["offset"].to_numpy()[owners]
+        keys = {"fingerprint": batch["fingerprint"].take(owners), "item": items}
         yield pa.record_batch(
             {**keys, "score": scores, "start": offsets + starts, "end": offsets + ends}
         )
 
 
-def _matches(aligned: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+def _copies(items: pa.StructArray, passage: np.ndarray) -> np.ndarray:
+    """The items, scores, starts and ends of the alignments that reach the required score."""
+    words = items.field("item_words").flatten().to_numpy()
+    sizes = items.field("item_words").value_lengths().to_numpy()
+    bounds, exempt, counts = bounds_of(sizes), items.field("exempt"), np.ones(len(words), bool)
+    counts[np.repeat(bounds[:-1], exempt.value_lengths()) + exempt.flatten().to_numpy()] = False
+    required = items.field("required").to_numpy()
+    hopeful = np.flatnonzero(score_bounds(words, counts, bounds, passage) >= required)
+
+    found = [np.zeros((4, 0), np.int64)]
+    by_size = hopeful[np.argsort(sizes[hopeful])]
+    for some in map(list, batched(by_size, CELLS_AT_ONCE // len(passage) + 1)):
+        # Shorter items are filled up with words that do not count.
+        places = bounds[some, None] + np.arange(sizes[some].max())
+        own, places = places < bounds[1:][some, None], np.minimum(places, len(words) - 1)
+        aligned = align_all(words[places], counts[places] & own, passage)
+        copies = np.vstack([items.field("item").to_numpy()[some], aligned])
+        found.append(copies[:, aligned[0] >= required[some]])
+    return np.concatenate(found, axis=1)
+
+
+def _matches(aligned: DataFrame, items: DataFrame) -> DataFrame:
     size = (F.size("item_words") - F.size("exempt")).alias("size")
     sizes = Lookup(items.select("item", "item_id", size), "item")
-    copies = sizes.join(aligned).where(F.col("score") >= criteria.required_score(F.col("size")))
+    copies = sizes.join(aligned)
     similarity = (F.col("score") / (MATCH * F.col("size"))).alias("similarity")
     match = F.struct(similarity, "score", "item_id", "start", "end").alias("match")
     ranked = F.struct(-similarity, "item_id", "start", match)

@@ -5,6 +5,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from halfstar.llm import contamination
 from halfstar.llm.contamination import GAP, MATCH, MISMATCH, Criteria, align, find_contamination
 from halfstar.runtime.frames import literal_frame
 from tests.llm.corpora import ODD_TEXTS, docs_frame, edited, prose, words
@@ -12,6 +13,7 @@ from tests.support import bag, sort_rows
 
 ITEMS = "item_id BIGINT, text STRING"
 SEQUENCE = st.lists(st.integers(0, 3), max_size=14)
+MARKED_WORDS = st.lists(st.tuples(st.integers(0, 5), st.booleans()), min_size=1)
 
 
 def plain_score(item, passage):
@@ -29,6 +31,56 @@ def test_alignment_equals_the_full_table(item, passage):
     assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
 
 
+@given(st.lists(MARKED_WORDS, min_size=1), SEQUENCE)
+def test_no_alignment_exceeds_its_bound(items, passage):
+    words, counts = map(np.array, zip(*sum(items, [])))
+    passage, edges = np.array(passage, int), np.cumsum([0, *map(len, items)])
+    bounds = contamination.score_bounds(words, counts, edges, passage)
+    for start, end, bound in zip(edges, edges[1:], bounds):
+        score, _, _ = align(words[start:end], passage, np.flatnonzero(~counts[start:end]))
+        assert score <= bound <= MATCH * (end - start)
+
+
+def test_recall_against_exhaustive_alignment_in_every_class_of_edit(spark):
+    chance = random.Random(6)
+    items = [words(chance, chance.randint(30, 70)) for _ in range(30)]
+    edits = {
+        "third replaced": lambda n, word: ["other"] if n % 3 == 2 else [word],
+        "second replaced": lambda n, word: ["other"] if n % 2 else [word],
+        "third left out": lambda n, word: [] if n % 3 == 2 else [word],
+        "one added after two": lambda n, word: [word, "other"] if n % 2 else [word],
+        "random": lambda n, word: chance.choice([[word]] * 7 + [[], ["other"], ["other", word]]),
+    }
+    texts = [
+        (name, words(chance, 20) + [new for pair in enumerate(item) for new in edit(*pair)])
+        for name, edit in edits.items()
+        for item in items
+    ]
+    rows = [(n, " ".join(text)) for n, (_, text) in enumerate(texts)]
+    docs = docs_frame(spark, rows)
+    benchmark = [*enumerate(map(" ".join, items)), (-1, "two words"), (-2, None)]
+    search = find_contamination(docs, literal_frame(spark, benchmark, ITEMS))
+    found = set(bag(search.report(docs).selectExpr("doc_id", "explode(matches.item_id)")))
+    true = {
+        (n, number)
+        for n, (_, text) in enumerate(texts)
+        for number, item in enumerate(items)
+        if align(*(np.array(list(map(hash, own))) for own in (item, text)))[0] >= MATCH * 13
+    }
+    assert found <= true and bag(search.unseeded) == [(-2,), (-1,)]
+    for name in edits:
+        assert np.mean([pair in found for pair in true if texts[pair[0]][0] == name]) >= 0.9
+
+
+def test_a_shared_stock_phrase_alone_rarely_earns_an_alignment():
+    chance, phrase = random.Random(7), [f"stock{n}" for n in range(6)]
+    items = [phrase + words(chance, 30) for _ in range(200)]
+    passage = words(chance, 100) + phrase + words(chance, 100)
+    hashed, passage = (np.array(list(map(hash, own))) for own in (sum(items, []), passage))
+    edges, counts = np.arange(201) * 36, np.ones(len(hashed), bool)
+    assert np.mean(contamination.score_bounds(hashed, counts, edges, passage) >= MATCH * 13) < 0.4
+
+
 def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, no_broadcasts):
     chance = random.Random(1)
     items = [prose(chance, chance.randint(20, 60)) for _ in range(30)]
