@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import SLICE_BYTES, as_bytes, binaries, joined, slices
+from halfstar.llm.blocks import stage_summary
 from halfstar.llm.shipping import ship_package
 from halfstar.llm.words import Words, run_starts
 from halfstar.runtime.parallel import shuffle_partitions, spread
@@ -80,7 +81,8 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
     scanned = stage(stream.mapInArrow(partial(_scan_stream, max_words, min_count), PHRASES))
     summed = scanned.where("NOT complete").groupBy("key", "size").agg(F.sum("count").alias("count"))
     phrases = scanned.where("complete").drop("complete").unionByName(summed)
-    return phrases.where(F.col("count") >= min_count).withColumn("key", F.col("key").cast("string"))
+    frequent = phrases.where(F.col("count") >= min_count)
+    return stage_summary(n_bytes, frequent.withColumn("key", F.col("key").cast("string")))
 
 
 def _range_limits(texts: DataFrame, n_bytes: int, n_ranges: int, max_words: int) -> list[bytes]:
