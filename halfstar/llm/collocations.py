@@ -48,7 +48,7 @@ class Phrasing:
 
     def __post_init__(self):
         if self.max_words < 2 or self.min_count < 1 or self.absorbing_percent < 1:
-            raise ValueError("Phrases need two words, and the count and percentage must be positive.")
+            raise ValueError("Phrases need two words, a positive count and a positive percentage.")
 
 
 def mine_collocations(docs: DataFrame, phrasing: Phrasing = Phrasing()) -> DataFrame:
@@ -118,7 +118,9 @@ def _walk(max_words: int, phrases: DataFrame) -> DataFrame:
     return stream.mapInArrow(partial(_in_lockstep, shared), WALKED)
 
 
-def _in_lockstep(openings: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_lockstep(
+    openings: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     current = None
     for batch in batches:
         current = openings.value[batch["range"][0].as_py()] if current is None else current

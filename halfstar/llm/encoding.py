@@ -127,7 +127,7 @@ class _Chunks(_WholeTexts):
         return found
 
     def _tokenize(self, chunks: Texts) -> list[bytes]:
-        """Chunks that cannot affect each other share a call. Their ids part where their bytes do."""
+        """Independent chunks share a call. Their ids part where their bytes do."""
         data, bounds = b"".join(chunks), bounds_of([len(chunk) for chunk in chunks])
         opens_call = ~np.isin(bounds, _spaces_after_words(data))
         opens_call[::CHUNKS_PER_CALL] = True

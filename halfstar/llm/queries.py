@@ -48,7 +48,7 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The draws of a mixture as large as the corpus, in which the sources weigh nearly alike."""
+    """The draws of a mixture as large as the corpus, in which the sources weigh more alike."""
     mixed = mix_sources(read_corpus_table(spark, data_dir).select("doc_id", "source", "text"))
     return mixed.select("doc_id", "source", *ADDED_COLUMNS)
 
@@ -127,8 +127,8 @@ def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
     pieces = pack_documents(read_corpus_table(spark, data_dir), tokenizer).pieces()
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def _predictions(docs: DataFrame, label: str, score: Column, threshold: float) -> DataFrame:

@@ -58,7 +58,7 @@ def search_documents(
     ranking: BM25 = BM25(),
     block_terms: int = BLOCK_TERMS,
 ) -> DataFrame:
-    """For each query (`item_id`, `text`), the `rank`, `doc_id` and `score` of its `k` best documents.
+    """Per query (`item_id`, `text`), the `rank`, `doc_id` and `score` of its `k` best documents.
 
     A term is a run of ASCII letters and digits and of characters beyond ASCII, with A-Z in lower
     case. Its weight is 1000 ln((2 N + 2) / (2 df + 1)) rounded down, where N counts the documents
@@ -99,7 +99,7 @@ def search_documents(
 
 
 def _numbered_queries(queries: DataFrame, id_type: str) -> DataFrame:
-    """The vectors of the distinct queries with a term. `query` is 1 plus the terms of earlier ones."""
+    """The vectors of the distinct queries. `query` is 1 plus the terms of the earlier ones."""
     distinct = queries.select("item_id", "text").distinct()
     vectors = distinct.mapInArrow(partial(_term_vectors, None), f"item_id {id_type}, {VECTOR}")
     described = {"serial": F.monotonically_increasing_id(), "size": F.size("terms")}

@@ -105,7 +105,7 @@ def test_only_a_last_sequence_that_is_no_power_of_two_is_padded(spark, n_words,
 def test_a_tokenizer_of_another_kind_reads_whole_texts(spark):
     name, rows = "word_bpe_49k.json", [(1, "Some  WORDS\nhere"), (2, None)]
     pieces = pack_documents(docs_frame(spark, rows), str(path_of(name))).pieces()
-    assert reassembled(pieces, 2048) == [(doc_id, [*ids_of(text, name), 1]) for doc_id, text in rows]
+    assert reassembled(pieces, 2048) == [(n, [*ids_of(text, name), 1]) for n, text in rows]
 
 
 def test_no_documents_give_no_sequences(spark):

@@ -54,7 +54,8 @@ def items_frame(spark, rows):
 def corpus():
     chance = random.Random(2)
     texts = [prose(chance, chance.choice([3, 40, 400])) for _ in range(150)]
-    docs = numbered([*texts, *[texts[0]] * 30, *ODD_TEXTS, "Ünï_code ÜNÏ 42x", prose(chance, 30_000)])
+    odd = [*ODD_TEXTS, "Ünï_code ÜNÏ 42x", prose(chance, 30_000)]
+    docs = numbered(texts + [texts[0]] * 30 + odd)
     docs += [docs[1], (None, texts[1])]
     wanted = [*(prose(chance, size) for size in (1, 2, 9, 9, 60)), texts[0], texts[1], *ODD_TEXTS]
     items = [(f"q{number}", text) for number, text in enumerate(wanted)]
@@ -103,12 +104,13 @@ def searcher(weightings, k, n_terms=N_TERMS):
 def test_bounds_never_cut_off_a_winner(docs, weightings, k):
     search = searcher(weightings, k)
     search.walk(build_tree([leaf(*doc) for doc in docs], N_TERMS))
+
+    def score_of(weights, m, tfs):
+        return sum(weights.get(t, 0) * (10**9 * n // (1000 * n + 12 * m)) for t, n in tfs.items())
+
     expected = []
     for number, weights in enumerate(weightings):
-        scored = [
-            (-sum(weights.get(t, 0) * (10**9 * n // (1000 * n + 12 * m)) for t, n in tfs.items()), i)
-            for i, m, tfs in docs
-        ]
+        scored = [(-score_of(weights, m, tfs), doc_id) for doc_id, m, tfs in docs]
         expected += [(number, doc_id, -score) for score, doc_id in sorted(scored)[:k] if score]
     assert sorted(search.results()) == sorted(expected)
 
