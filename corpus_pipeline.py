@@ -50,7 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that the sources weigh nearly alike.
+    """Repeat and leave out documents so that the sources weigh more alike.
 
     There is one row per draw, with its epoch and position. Documents without words are not drawn.
     """
