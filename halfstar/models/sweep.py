@@ -30,7 +30,7 @@ from halfstar.runtime.parallel import run_together, send_with_tasks
 TRAINING_PART = 0
 TEST_PART = 1
 
-# Per movie, the count `n_F` and the sum `s_F` of each fold's training ratings; and the folds' means.
+# Per movie, the count `n_F` and sum `s_F` of each fold's training ratings; and the folds' means.
 Totals = tuple[Lookup, list[float]]
 
 send_with_tasks(trial_arrays)

@@ -26,7 +26,7 @@ class FoldTrials(NamedTuple):
 
 
 class UserEffects(NamedTuple):
-    """By trial and sorted user: b_u, and whether any row `trained` it. Others share a last column."""
+    """By trial and sorted user: b_u, and whether it was `trained`. Others share a last column."""
 
     users: np.ndarray
     values: np.ndarray

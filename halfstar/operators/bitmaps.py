@@ -22,7 +22,7 @@ def id_bitmaps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def count_distinct_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the number of distinct values, null aside, in each of some whole-number columns."""
+    """One row with the number of distinct ids, null aside, in each of some columns."""
     counts = [
         F.zeroifnull(F.sum(F.when(F.col("column") == number, F.bit_count("bits")))).alias(name)
         for number, name in enumerate(columns)

@@ -40,7 +40,7 @@ def publish_split(ratings: DataFrame, output: str, seed: int = 1, **notes: Any)
 def split_table(
     table: DataFrame, target: str, keys: Sequence[str], output: str, **settings: Any
 ) -> Version:
-    """Publish the tables `train` and `holdout` of any table. See `stratified_split` for settings."""
+    """Publish any table as `train` and `holdout`. See `stratified_split` for the settings."""
     train, holdout = stratified_split(table, target, keys, **settings)
     sets = {"train": train, "holdout": holdout}
     return Output(table.sparkSession, output).publish(sets, target=target, keys=keys, **settings)

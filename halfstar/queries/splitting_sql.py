@@ -36,8 +36,8 @@ WITH prices AS (
     SELECT list_sort(list_distinct(quantile_cont(price, [0, 0.25, 0.5, 0.75, 1]))) AS breaks
     FROM prices
 ), placed AS (
-    SELECT breaks,
-           if(price IS NULL, NULL, CAST(len([b FOR b IN breaks[2:] IF b < price]) AS INT)) AS stratum
+    SELECT breaks, len([b FOR b IN breaks[2:] IF b < price]) AS passed,
+           if(price IS NULL, NULL, CAST(passed AS INT)) AS stratum
     FROM prices, quantiles
 )
 SELECT stratum, breaks[stratum + 1] AS lo, coalesce(breaks[stratum + 2], lo) AS hi,

@@ -39,7 +39,8 @@ def test_any_parquet_table_can_be_split(spark, tmp_path, capsys):
     spark.range(200).selectExpr("id", "sqrt(id) AS y").write.parquet(f"{tmp_path}/table")
     settings = ["--target", "y", "--ids", "id", "--share", "0.25", "--groups", "5"]
     cli.main(["split", "--table", f"{tmp_path}/table", *settings, "--output", f"{tmp_path}/out"])
-    assert [spark.read.parquet(path).count() for path in capsys.readouterr().out.split()] == [150, 50]
+    sets = map(spark.read.parquet, capsys.readouterr().out.split())
+    assert [rows.count() for rows in sets] == [150, 50]
 
 
 def test_watching_works_off_the_backlog(spark, tmp_path):

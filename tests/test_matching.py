@@ -33,7 +33,8 @@ def test_anti_join_shuffles_in_proportion_to_the_smaller_table(spark, monkeypatc
     few = spark.range(-500, 500).selectExpr("int(id)", "nullif(id % 3, 0) AS rest", "-0D AS zero")
     monkeypatch.setattr(matching, "_stacked", stacked := Mock(wraps=matching._stacked))
     unmatched = natural_anti_join(*((few, many) if larger else (many, few)))
-    assert bag(unmatched.selectExpr("count(*)", "min(id)")) == [(500, -500) if larger else (199_500, 500)]
+    expected = (500, -500) if larger else (199_500, 500)
+    assert bag(unmatched.selectExpr("count(*)", "min(id)")) == [expected]
     shuffled = stacked.call_args[0][larger]
     assert 500 <= shuffled.count() < 1_000
     assert "Python" not in plan_of(shuffled) and "SortMergeJoin" not in plan_of(shuffled)

@@ -10,10 +10,10 @@ from halfstar.operators.patterns import candidate_pairs, count_matches, reduce_p
 from halfstar.runtime.frames import literal_frame
 from tests.support import bag
 
-PIECES = [
-    *"a a b b A c - ] } é . | | ( ( ) ) (?: (?= (?! (?<= (?> (?i) ? * + +? ?+ {2} {0,1} {0} ^ $".split(),
-    *r"[ab] [^a] [a-c] [A-a] [a&&b] [a[b]] []a] [--a] \. \- \w \b \1 \x61 \Q \E \Q.a\E \p{L}".split(),
-]
+PIECES = r"""
+    a a b b A c - ] } é . | | ( ( ) ) (?: (?= (?! (?<= (?> (?i) ? * + +? ?+ {2} {0,1} {0} ^ $
+    [ab] [^a] [a-c] [A-a] [a&&b] [a[b]] []a] [--a] \. \- \w \b \1 \x61 \Q \E \Q.a\E \p{L}
+""".split()
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,8 @@ def assert_same_scores(found, expected):
 def test_many_ratings_travel_to_the_buckets_evenly(spark, fitted, folder, many, no_broadcasts):
     scored = load_model(spark, folder).score(many)
     plan = plan_of(scored)
-    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\d+)", plan) == [("_asked", "12")] * 2
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\d+)", plan)
+    assert shuffles == [("_asked", "12")] * 2
     assert plan.count("Bucketed: true") >= 2
     assert scored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4_000
     assert_same_scores(scored, fitted.score(many))
@@ -61,10 +62,11 @@ def test_a_small_batch_opens_only_its_own_buckets(spark, fitted, folder, no_broa
     assert model.score(probe.limit(0)).count() == 0
 
 
-def test_a_simpler_model_leaves_the_genre_effect_out(spark, fitted, folder, no_broadcasts, monkeypatch):
+def test_a_simpler_model_has_no_genre_effect(spark, fitted, folder, no_broadcasts, monkeypatch):
     monkeypatch.setattr(bucketed, "SMALL_BATCH_ROWS", 5)
     probe = ratings_frame(spark, ODD["probe_ratings"])
-    found, expected = (each.up_to(USER).score(probe) for each in (load_model(spark, folder), fitted))
+    loaded = load_model(spark, folder)
+    found, expected = (model.up_to(USER).score(probe) for model in (loaded, fitted))
     assert found.columns == expected.columns
     assert_same_scores(found, expected)
 

@@ -90,7 +90,7 @@ def test_a_sweep_shuffles_the_ratings_once(spark, data_root, limit):
 
 
 def test_the_plan_is_the_same_for_a_grid_ten_times_as_fine(small):
-    coarse, fine = (sweep_movie_user_genre(*small, lambda_grid(step=step)) for step in (0.25, 0.025))
+    coarse, fine = (sweep_movie_user_genre(*small, lambda_grid(step=1 / n)) for n in (4, 40))
 
     def size(curve):
         plan = plan_of(curve)
