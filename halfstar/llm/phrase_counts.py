@@ -40,10 +40,12 @@ PIECES_AS_LINES = bytes.maketrans(
     f"{ascii_uppercase}\t{PIECE_ENDS}".encode(),
     f"{ascii_lowercase} ".encode() + b"\n" * len(PIECE_ENDS),
 )
-SLICES_PER_RUN = 3
+SLICES_PER_RUN = 2
 ROWS_PER_RUN = 10_000
-# A range holds about this much of blocks that it has begun, and as much again of new ones.
-MERGE_BYTES = 4 << 20
+# A range holds about this much of blocks that it has begun, and twice as much of new ones.
+MERGE_BYTES = 2 << 20
+# Spark hands over ten thousand blocks at a time.
+MAX_BLOCK_BYTES = 1 << 10
 SAMPLES_PER_RANGE = 100
 MAX_SAMPLES = 1_000_000
 SAMPLE_BYTES = 128
@@ -75,8 +77,8 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
 
     # A merge has begun one block of every run, so blocks shrink, down to one window, as runs grow.
     n_runs = n_bytes // (SLICES_PER_RUN * SLICE_BYTES) + n_rows // ROWS_PER_RUN + 1
-    cut_runs = partial(_cut_runs, max_words, limits, max(1, MERGE_BYTES // n_runs))
-    blocks = spread(texts).mapInArrow(cut_runs, BLOCKS)
+    block_bytes = max(1, min(MAX_BLOCK_BYTES, MERGE_BYTES // n_runs))
+    blocks = spread(texts).mapInArrow(partial(_cut_runs, max_words, limits, block_bytes), BLOCKS)
     stream = blocks.repartitionById(n_ranges, "range").drop("range").sortWithinPartitions("first")
     scanned = stage(stream.mapInArrow(partial(_scan_stream, max_words, min_count), PHRASES))
     summed = scanned.where("NOT complete").groupBy("key", "size").agg(F.sum("count").alias("count"))
