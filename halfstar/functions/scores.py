@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
-RATING_LEVELS = 10
 COMPARED_DECIMALS = 9
 
 
