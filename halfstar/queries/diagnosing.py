@@ -49,6 +49,11 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_by_genre(scored_holdout(spark, data_dir))
 
 
+def movie_error_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of each movie's hold-out residuals, which show where opinions divide."""
+    return diagnostics.error_ranges(scored_holdout(spark, data_dir), "movie_id")
+
+
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the full model's predictions hold on average, band by band."""
     return diagnostics.prediction_calibration(scored_holdout(spark, data_dir))

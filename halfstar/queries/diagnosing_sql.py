@@ -67,6 +67,14 @@ SELECT genre, count(*) AS n, avg(residual) AS mean_residual, sqrt(avg(residual *
 FROM (SELECT residual, unnest({DISTINCT_TOKENS_OR_NULL}) AS genre FROM scored) GROUP BY ALL
 """
 
+MOVIE_ERROR_RANGES = f"""
+WITH {DEFAULT_SCORES}
+SELECT movie_id, count(*) AS n, quantile_cont(residual, 0.05) AS p05,
+       quantile_cont(residual, 0.25) AS p25, quantile_cont(residual, 0.5) AS p50,
+       quantile_cont(residual, 0.75) AS p75, quantile_cont(residual, 0.95) AS p95
+FROM scored GROUP BY movie_id
+"""
+
 PREDICTION_CALIBRATION = f"""
 WITH {DEFAULT_SCORES}
 SELECT floor(round(prediction, 9) * 2) / 2 AS band, count(*) AS n,

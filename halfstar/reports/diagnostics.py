@@ -11,6 +11,7 @@ from halfstar.functions.scores import clip_to_scale, comparable, rmse, rmse_from
 from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, USER, EffectModel, fit_movie_effects
 from halfstar.operators.catalogue import with_short_title
 from halfstar.operators.histograms import histogram
+from halfstar.operators.quantiles import quantiles_by
 from halfstar.operators.ranking import first_rows, rank_lookup
 from halfstar.operators.skew import Lookup, attach
 from halfstar.reports.exploration import TOP_LIST_LENGTH
@@ -18,6 +19,7 @@ from halfstar.runtime.frames import append_rows
 from halfstar.runtime.parallel import run_each
 
 EFFECT_BINS = 30
+ERROR_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 CALIBRATION_BAND = 0.5
 
 
@@ -105,6 +107,11 @@ def error_by_genre(scored: DataFrame) -> DataFrame:
     )
 
 
+def error_ranges(scored: DataFrame, key: str) -> DataFrame:
+    """Per key, the number of scored ratings and the exact `ERROR_QUANTILES` of their residuals."""
+    return quantiles_by(scored, [key], "residual", ERROR_QUANTILES)
+
+
 def prediction_calibration(scored: DataFrame) -> DataFrame:
     """Predicted against actual ratings in half-star bands, and the error after clipping."""
     band = F.floor(comparable("prediction") / CALIBRATION_BAND) * CALIBRATION_BAND
