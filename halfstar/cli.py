@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.tuning import lambda_grid
 from halfstar.operators.strata import HOLDOUT_SHARE, QUARTERS
 from halfstar.plans import training
-from halfstar.plans.datasets import split_table
+from halfstar.plans.datasets import fold_table, split_table
 from halfstar.plans.study import run_study
 from halfstar.queries import (
     diagnosing,
@@ -97,10 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("--target", required=True, help="numeric column to stratify on")
     split.add_argument("--keys", nargs="*", default=[], help="columns whose values train must know")
     split.add_argument("--ids", nargs="*", default=[], help="columns to hash (default: all)")
-    split.add_argument("--share", type=float, default=HOLDOUT_SHARE, help="of each stratum to draw")
+    size = split.add_mutually_exclusive_group()
+    size.add_argument("--share", type=float, default=HOLDOUT_SHARE, help="of each stratum to draw")
+    size.add_argument("--folds", type=int, help="number the rows into folds instead of two sets")
     split.add_argument("--groups", type=int, default=QUARTERS, help="strata to aim for")
     split.add_argument("--seed", type=int, default=1, help="seed of the draw")
-    split.add_argument("--output", required=True, help="folder for the two sets")
+    split.add_argument("--output", required=True, help="folder for the sets or the folds")
 
     watch = command("watch", _watch)
     watch.add_argument("--landing", required=True, help="folder in which rating files arrive")
@@ -140,15 +143,18 @@ def _score(options: argparse.Namespace) -> None:
 
 
 def _split(options: argparse.Namespace) -> None:
-    """Split any table into train and hold-out sets, and print where they are."""
-    sets = split_table(
+    """Split any table into train and hold-out sets or into folds, and print where they are."""
+    if options.folds is None:
+        divide = partial(split_table, share=options.share)
+    else:
+        divide = partial(fold_table, folds=options.folds)
+    sets = divide(
         _session(options).read.parquet(options.table),
         options.target,
         options.keys,
         options.output,
         id_cols=options.ids,
         seed=options.seed,
-        share=options.share,
         groups=options.groups,
     )
     print(*map(sets.location, sets.schemas), sep="\n")

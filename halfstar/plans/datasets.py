@@ -5,7 +5,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.holdout import Split, stratified_split, three_way_split, two_way_split
+from halfstar.operators.holdout import (
+    Split,
+    stratified_folds,
+    stratified_split,
+    three_way_split,
+    two_way_split,
+)
 from halfstar.operators.skew import Lookup
 from halfstar.plans.ingest import load_movies, load_ratings
 from halfstar.runtime.parallel import run_together
@@ -46,6 +52,14 @@ def split_table(
     return Output(table.sparkSession, output).publish(sets, target=target, keys=keys, **settings)
 
 
+def fold_table(
+    table: DataFrame, target: str, keys: Sequence[str], output: str, **settings: Any
+) -> Version:
+    """Publish any table as `folds`, for cross-validation. See `stratified_folds` for settings."""
+    tables = {"folds": stratified_folds(table, target, keys, **settings)}
+    return Output(table.sparkSession, output).publish(tables, target=target, keys=keys, **settings)
+
+
 def read_split(published: Version) -> Split:
     """The sets that `publish_split` wrote."""
     return Split(**published.tables())

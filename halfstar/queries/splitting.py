@@ -49,6 +49,16 @@ def split_any_table(spark: SparkSession, data_dir: str, output: str | None = Non
     return holdout.label_sets(sets.tables())
 
 
+def fold_any_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the order lines in five folds for cross-validation, stratified on their price.
+
+    A line is scorable if its order and its part also occur in other folds.
+    """
+    lines, folder = read_table(spark, data_dir, "lineitem"), output_folder(spark, output)
+    written = datasets.fold_table(lines, "l_extendedprice", ["l_orderkey", "l_partkey"], folder)
+    return written.read("folds")
+
+
 def known_key_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings that a model can score: their user and their movie occur in training."""
     return matching.keep_known_keys(*read_tables(spark, data_dir, "probe_ratings", "ratings"))

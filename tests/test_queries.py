@@ -21,6 +21,7 @@ TESTED_BY_OTHER_MEANS = {
     "factor_predictions": 0,
     "factor_recommendations": 0,
     "feature_model_predictions": 1,
+    "fold_any_table": 0,
     "genre_token_weights": 0,
     "joint_effects": 3,
     "new_movie_estimates": 1,

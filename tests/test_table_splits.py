@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.encoding import row_hash
 from halfstar.operators.copies import number_within
-from halfstar.operators.holdout import label_sets, stratified_split
+from halfstar.operators.holdout import label_sets, stratified_folds, stratified_split
 from halfstar.queries.splitting import split_any_table
 from halfstar.runtime.frames import literal_frame
 from halfstar.sources.outputs import Output
@@ -60,6 +60,28 @@ def test_odd_lines_are_split_exactly_and_whatever_their_order(spark):
     assert repr(split_rows(reordered, TARGET, KEYS)) == repr(found)
 
 
+def test_folds_are_even_in_each_stratum_and_the_first_is_the_draw(spark):
+    table = literal_frame(spark, LINES, ORDER_LINES)
+    found = stratified_folds(table.repartition(5), TARGET, KEYS, folds=4).collect()
+    first = Counter(repr((*row[:-2], row.fold == 0)) for row in found)
+    assert first == Counter(repr(row[:-1]) for row in split_rows(table, TARGET, share=0.25))
+    sizes = Counter((row.stratum, row.fold) for row in found)
+    for stratum in {row.stratum for row in found}:
+        assert np.ptp([sizes[stratum, fold] for fold in range(4)]) <= 1
+    for fold in range(4):
+        known = {(key, row[key]) for row in found if row.fold != fold for key in KEYS}
+        for row in (row for row in found if row.fold == fold):
+            assert row.scorable == all((key, row[key]) in known for key in KEYS)
+    assert {row.scorable for row in found} == {True, False}
+
+
+def test_a_stratum_may_have_fewer_rows_than_there_are_folds(spark):
+    found = stratified_folds(spark.range(3), "id", id_cols=["id"], folds=7, groups=1)
+    assert bag(found.select("fold", "scorable")) == [(0, True), (2, True), (4, True)]
+    with pytest.raises(ValueError, match="2 to 31"):
+        stratified_folds(spark.range(3), "id", folds=1)
+
+
 def test_any_names_and_types_can_be_split_in_any_time_zone(spark):
     table = spark.range(400).selectExpr(
         "id * id AS `a.b`",
