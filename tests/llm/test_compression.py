@@ -1,6 +1,10 @@
 import base64
+import math
 import random
 from collections import Counter
+from itertools import pairwise
+
+import zstandard
 
 from halfstar.llm.compression import Bands, judge_compression
 from tests.llm.corpora import ODD_TEXTS, docs_frame, numbered, prose, split_words
@@ -55,5 +59,38 @@ def test_bands_reject_both_extremes_in_whole_texts_and_in_chunks(spark):
         assert lowest < row.ratio < highest
 
 
+def plain_kept(text):
+    bands, data = Bands(), text.encode()
+    compressor = zstandard.ZstdCompressor(bands.level, write_content_size=False)
+
+    def side(part):
+        """Below its band, within it or above it: -1, 0 or 1."""
+        before, after = next(pair for pair in pairwise(bands.limits) if len(part) <= pair[1][0])
+        way = math.log(len(part) / before[0], after[0] / before[0])
+        lowest, highest = (a + way * (b - a) for a, b in zip(before[1:], after[1:]))
+        ratio = len(compressor.compress(part)) / len(part)
+        return (ratio > highest) - (ratio < lowest)
+
+    size = bands.chunk_bytes
+    sides = [side(data[: start + size][-size:]) for start in range(0, len(data), size)]
+    even = max(sides.count(-1), sides.count(1)) / len(sides) <= bands.max_bad_chunks
+    return not plain_counts(text)[-1] and side(data) == 0 and even
+
+
+def test_kept_follows_its_definition_as_prose_gives_way_to_junk(spark):
+    chance = random.Random(3)
+    junk = [lambda n: f"https://example.com/page-{n}", lambda _: chance.randbytes(20).hex()]
+    junk.append(lambda _: base64.b85encode(chance.randbytes(24)).decode())
+    texts = [
+        " ".join([prose(chance, n_words), *map(word, range(n_junk))])
+        for n_words in (30, 60, 400, 2_000)
+        for n_junk in (0, 5, 20, 60, 150, 400)
+        for word in junk
+    ]
+    found = judge_compression(docs_frame(spark, list(enumerate(texts))))
+    assert bag(found.select("doc_id", "kept")) == list(enumerate(map(plain_kept, texts)))
+    assert 10 < sum(map(plain_kept, texts)) < len(texts) - 20
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_compression(docs_frame(spark, [])).collect() == []
