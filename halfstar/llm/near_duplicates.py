@@ -5,47 +5,53 @@
    no other text has, and are done.
 2. The others are joined on those segments. Each segment elects its most typical text as a hub, and
    any two texts that link are then together around some hub.
-3. The texts around a hub are compared with it and with each other in one tile, or in several if
-   they are many. That connects a group of copies in linear work.
-4. Only strays, which their tile left apart from the hub, go on to meet the other tiles. Counting
-   the shingles that only one text has spares most of those meetings, as among pages of a template.
-
-A comparison takes the Hamming distance of the sketches first, and verifies what that lets through.
+3. Each text is verified against one hub, the closest by its sketch. That connects a group of copies
+   in linear work.
+4. Only strays, which this left apart from a hub, go on to meet its other texts, each pair under one
+   hub. Counting the shingles that only one text has spares most of those meetings, as among pages
+   of a template.
+
+What meets in a tile is bit sketches, made once per text. A text follows its sketch into a tile, to
+be verified, only if the Hamming distance leaves it a partner there that it is not connected with.
 """
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, count, groupby
+from itertools import batched, chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.llm.batches import Texts, as_bytes, lists, slices
 from halfstar.llm.blocks import Frequencies, TextBlocks, fingerprint, stage_summary
-from halfstar.llm.parity import Similarity
+from halfstar.llm.parity import Similarity, bit_sketch, folded, hamming
 from halfstar.llm.words import bounds_of, mix
 from halfstar.operators.components import choose_groups, contract
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import stage
 
 # The shingles on either side of a tile. A text counts as `MIN_LOAD` at least.
-TILE_SHINGLES = 1 << 16
+TILE_SHINGLES = 1 << 18
 MIN_LOAD = 256
-# Probes are compared with targets. Settled targets are already connected with the hub.
-PROBE, TARGET, SETTLED, LINKED = range(4)
+# Probes are compared with targets. Settled targets are never probes themselves.
+PROBE, TARGET, SETTLED = range(3)
+TEXTS_AT_ONCE = 128
 EDGES_PER_TASK = 500_000
 NO_KEYS = np.zeros(0, np.uint64)
 
 Store = Callable[[DataFrame], DataFrame]
 
-COMPARED = "hub BIGINT, node BIGINT, role BIGINT, n_shingles BIGINT"
+SCREENED = "tile STRING, node BIGINT, role BIGINT, root BIGINT, slack BIGINT"
+LINKS = "a BIGINT, b BIGINT, root_a BIGINT, root_b BIGINT"
 SKETCHED = """
     node BIGINT, fingerprint BINARY, first_id BIGINT, n_shingles BIGINT,
-    oddness DOUBLE, keys ARRAY<BIGINT>, text BINARY
+    oddness DOUBLE, keys ARRAY<BIGINT>, sketch BINARY, text BINARY
 """
 
 
@@ -101,9 +107,10 @@ def join_near_duplicates(
     texts = stage(blocks.with_frequencies(keys_of, partial(_rarest_keys, similarity), SKETCHED))
     candidates = texts.where("text IS NOT NULL")
     store = partial(stage_summary, blocks.n_bytes)
-    tiles = _Tiles(similarity, tile_shingles, Lookup(candidates["node", "text"], "node"), store)
-    edges = tiles.connect(_around_hubs(candidates, store))
-    return NearDuplicates(blocks.members, _with_classes(texts, edges, store), edges)
+    sketches, bodies = (Lookup(candidates["node", name], "node") for name in ("sketch", "text"))
+    tiles = _Tiles(similarity, tile_shingles, sketches, bodies, store)
+    edges, roots = tiles.connect(_around_hubs(candidates, store))
+    return NearDuplicates(blocks.members, _with_classes(texts, roots, store), edges)
 
 
 def _segments(similarity: Similarity, sets: list[np.ndarray]) -> tuple[np.ndarray, list[tuple]]:
@@ -139,6 +146,7 @@ def _rarest_keys(
             "n_shingles": [len(own) for own in sets],
             "oddness": oddness,
             "keys": lists(np.concatenate(chosen).view(np.int64), [len(own) for own in chosen]),
+            "sketch": [bit_sketch(each) if len(own) else None for each, own in zip(sets, chosen)],
             "text": [text if len(own) else None for text, own in zip(texts, chosen)],
         }
 
@@ -154,25 +162,64 @@ def _around_hubs(candidates: DataFrame, store: Store) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Tiles:
-    """Compares the `texts` of nodes in tiles with about `size` shingles on either side."""
+    """Compares nodes in tiles whose texts have about `size` shingles on either side."""
 
     similarity: Similarity
     size: int
+    sketches: Lookup
     texts: Lookup
     store: Store
 
-    def connect(self, around: DataFrame) -> DataFrame:
-        """Links (a, b) that connect whatever the links between the nodes of any one hub would."""
-        role = F.when(around.node == around.hub, PROBE).otherwise(TARGET)
-        first = self._compare(around.withColumns({"grid": around.hub, "role": role}), thorough=True)
-        members, links = first.where(first.role != LINKED), first.where(first.role == LINKED)
-        is_open = (self._n_tiles(F.lit(True)) > 1) & F.bool_or(F.col("role") == TARGET)
-        hubs = members.groupBy("hub").agg(is_open.alias("open")).where("open").drop("open")
-        hubs = Lookup(stage(hubs), "hub")
-        if not hubs.rows.isEmpty():
-            grids = self._stray_grids(hubs.join(members, "semi"))
-            links = links.union(self._compare(grids, thorough=False))
-        return links.select("hub", "node").toDF("a", "b")
+    def connect(self, around: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links (a, b) that connect whatever the links between the nodes of any one hub would.
+
+        With them comes, for each `node`, one `root` that its whole component agrees on.
+        """
+        links = self._verify(self._closest_hubs(around))
+        roots = _merged(self.texts.rows.selectExpr("node", "node AS root"), links, self.store)
+        grids = self._open_grids(Lookup(roots, "node").join(around))
+        if grids is not None:
+            further = self._verify(self._screen(grids))
+            links, roots = links.union(further), _merged(roots, further, self.store)
+        return links.select("a", "b"), roots
+
+    def _closest_hubs(self, around: DataFrame) -> DataFrame:
+        """The screened tiles of the hubs, with each other node only where it has the most slack."""
+        columns = {
+            "grid": around.hub,
+            "role": F.when(around.node == around.hub, PROBE).otherwise(SETTLED),
+            "root": around.node,
+            "earlier": F.array().cast("array<bigint>"),
+        }
+        near = self._screen(around.withColumns(columns))
+        closest = F.max_by(F.struct("*"), F.struct("slack", "tile")).alias("closest")
+        targets = near.where(near.role != PROBE).groupBy("node").agg(closest).select("closest.*")
+        return self.store(near.where(near.role == PROBE).union(targets))
+
+    def _open_grids(self, members: DataFrame) -> DataFrame | None:
+        """The probes and targets of the hubs that have strays, with their `earlier` such hubs."""
+        hubs = members.groupBy("hub").agg(
+            F.max(F.when(F.col("node") == F.col("hub"), F.col("root"))).alias("home"),
+            (F.min("root") < F.max("root")).alias("open"),
+            (self._n_tiles(F.lit(True)) > 1).alias("large"),
+        )
+        hubs = Lookup(self.store(hubs.where("open").drop("open")), "hub")
+        n_open, n_large = hubs.measure_with(F.count("*"), F.count_if("large"))
+        if not n_open:
+            return None
+        own = F.collect_list("hub").over(Window.partitionBy("node"))
+        members = hubs.join(members, "inner").withColumn("earlier", own)
+        columns = {
+            "role": F.when(F.col("root") == F.col("home"), SETTLED).otherwise(TARGET),
+            "earlier": F.filter("earlier", lambda hub: hub < F.col("hub")),
+            "grid": F.col("hub").cast("string"),
+        }
+        members = self.store(members.withColumns(columns).drop("home"))
+        small = members.where("NOT large")
+        grids = small.union(small.where(small.role == TARGET).withColumn("role", F.lit(PROBE)))
+        if n_large:
+            grids = grids.union(self._stray_grids(members.where("large")).select(*grids.columns))
+        return grids
 
     def _stray_grids(self, members: DataFrame) -> DataFrame:
         """The strays as probes, and as targets all texts of their hub that they might link with.
@@ -218,60 +265,94 @@ class _Tiles:
         """Aggregate: how many tiles the rows of one side fill, or null if there are none."""
         return F.ceil(F.sum(F.when(side, F.greatest("n_shingles", F.lit(MIN_LOAD)))) / self.size)
 
-    def _compare(self, members: DataFrame, thorough: bool) -> DataFrame:
-        """The rows of `_link_tile`. Each probe shares one tile with each target of its `grid`."""
+    def _screen(self, members: DataFrame) -> DataFrame:
+        """The rows of `_screen_tile`. Each probe shares one tile with each target of its `grid`."""
         sides = {"row": F.col("role") == PROBE, "column": F.col("role") != PROBE}
         shape = [self._n_tiles(side).alias(name) for name, side in sides.items()]
         placed = Lookup(self.store(members.groupBy("grid").agg(*shape).dropna()), "grid")
-        placed = placed.join(members, "inner")
+        placed = self.sketches.join(placed.join(members, "inner"), "inner", like=members)
         for name, side in sides.items():
             own = F.array(F.pmod(F.xxhash64("node"), F.col(name)))
             places = F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
             placed = placed.withColumn(name, F.explode(places))
-        placed = placed.select(F.concat_ws(":", "grid", *sides).alias("tile"), "node", "role")
-        tiles = self.texts.join(placed, "inner", like=members).repartition("tile")
-        link = partial(_link_tile, self.similarity, thorough)
+        tile = F.concat_ws(":", "grid", *sides).alias("tile")
+        tiles = placed.select(tile, "node", "role", "root", "n_shingles", "earlier", "sketch")
+        return self._in_tiles(tiles, _screen_tile, SCREENED)
+
+    def _verify(self, screened: DataFrame) -> DataFrame:
+        """The rows of `_link_tile`. This is the only step that moves texts to tiles."""
+        tiles = self.texts.join(screened, "inner").select("tile", "node", "role", "root", "text")
+        return self._in_tiles(tiles, _link_tile, LINKS)
+
+    def _in_tiles(self, tiles: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Apply `work` to the rows of each tile, probes first. The last column is the large one."""
+        on_tile, payload = partial(work, self.similarity), tiles.columns[-1]
+        names = StructType.fromDDL(schema).names
 
-        def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values()))
-            found = (pair for _, tile in groupby(rows, itemgetter(0)) for pair in link(tile))
-            for pairs in batched(found, 10_000):
-                columns = list(map(list, zip(*pairs)))
-                yield pa.record_batch(columns, ["hub", "node", "role", "n_shingles"])
+        def on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = slices(batches, payload)
+            rows = (row for part in parts for row in zip(*part.to_pydict().values()))
+            found = (row for _, tile in groupby(rows, itemgetter(0)) for row in on_tile(tile))
+            for some in batched(found, 10_000):
+                yield pa.record_batch(list(map(list, zip(*some))), names)
 
-        ordered = tiles["tile", "node", "role", "text"].sortWithinPartitions("tile", "role", "node")
-        return self.store(ordered.mapInArrow(link_tiles, COMPARED))
+        ordered = tiles.repartition("tile").sortWithinPartitions("tile", "role", "node")
+        return self.store(ordered.mapInArrow(on_tiles, schema))
 
 
-def _link_tile(similarity: Similarity, thorough: bool, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Enough pairs with the role `LINKED` to connect what all links from probes to targets would.
+def _screen_tile(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Once each, the nodes of the pairs that are still open and that the sketches let through.
 
-    Probes come first. A `thorough` tile has one, the hub, and also compares its targets with each
-    other. It then pairs the hub with every target, as `SETTLED` or still as a `TARGET`.
+    `slack` is the most by which one of a node's Hamming distances stays below what a link allows.
     """
-    _, nodes, roles, texts = zip(*rows)
-    n_probes, sets = roles.count(PROBE), similarity.sets(texts)
-    sizes = np.array([len(own) for own in sets])
+    tiles, *numbers, earlier, sketches = zip(*rows)
+    nodes, roles, roots, sizes = np.array(numbers)
+    n_probes, met = np.count_nonzero(roles == PROBE), _hub_bits(earlier)
+    probes, targets = np.s_[:n_probes, None], np.s_[n_probes:]
+    # Two strays face each other twice, and are compared when the lower one is the probe.
+    in_turn = (roles[targets] == SETTLED) | (nodes[probes] < nodes[targets])
+    is_open = (roots[probes] != roots[targets]) & (met[probes] & met[targets] == 0)
+    ones, others = np.nonzero(in_turn & is_open)
+    others = others + n_probes
+    slack = similarity.max_difference(sizes[ones], sizes[others])
+    slack -= hamming(folded(sketches), ones, others)
+    best, passed = np.full(len(nodes), -1), slack >= 0
+    for ends in (ones, others):
+        np.maximum.at(best, ends[passed], slack[passed])
+    kept = np.flatnonzero(best >= 0)
+    for one in kept[np.unique(nodes[kept], return_index=True)[1]]:
+        yield tiles[0], nodes[one], roles[one], roots[one], best[one]
+
+
+def _hub_bits(earlier: Sequence[list[int]]) -> np.ndarray:
+    """Which of a tile's 64 commonest earlier hubs each node has. Nodes that share one met there."""
+    commonest = Counter(chain.from_iterable(earlier)).most_common(64)
+    bits = {hub: 1 << place for place, (hub, _) in enumerate(commonest)}
+    return np.array([sum(bits.get(hub, 0) for hub in own) for own in earlier], np.uint64)
+
+
+def _link_tile(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Enough verified links to connect what all links of the probes within the tile would."""
+    _, nodes, roles, roots, texts = zip(*rows)
+    if len(nodes) < 2:
+        return
+    sets = [own for some in batched(texts, TEXTS_AT_ONCE) for own in similarity.sets(some)]
+    sizes, groups = np.array([len(own) for own in sets]), np.array(roots)
     band = int(sizes.max() - 1).bit_length()
     sketches = np.stack([similarity.parities(own, band) for own in sets])
-    groups = np.where(np.equal(roles, SETTLED), -1, nodes)
-    for one in range(len(nodes) if thorough else n_probes):
-        if one >= n_probes and groups[one] == groups[0]:
-            continue
-        others = n_probes + np.flatnonzero(groups[n_probes:] != groups[one])
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=int)
+    for one in range(roles.count(PROBE)):
+        others = one + np.flatnonzero(groups[one:] != groups[one])
+        distances = hamming(sketches, np.full(len(others), one), others)
         for other in others[distances <= similarity.max_difference(sizes[one], sizes[others])]:
             if groups[other] != groups[one] and similarity.links(sets[one], sets[other]):
                 groups[groups == groups[one]] = groups[other]
-                yield nodes[one], nodes[other], LINKED, sizes[other]
-    for one in range(1, len(nodes)) if thorough else ():
-        yield nodes[0], nodes[one], SETTLED if groups[one] == groups[0] else TARGET, sizes[one]
+                yield nodes[one], nodes[other], roots[one], roots[other]
 
 
-def _with_classes(texts: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
+def _with_classes(texts: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     """Give each text the smallest id of its class, and the `leader` node that has that id."""
     texts = texts.select("node", "fingerprint", "first_id", "n_shingles")
-    rooted = texts.join(_roots(edges, store), "node", "left")
+    rooted = texts.join(roots, "node", "left")
     rooted = store(rooted.withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
     classes = rooted.groupBy("root").agg(first.alias("first"), F.count("*").alias("n"))
@@ -283,10 +364,9 @@ def _with_classes(texts: DataFrame, edges: DataFrame, store: Store) -> DataFrame
     return store(classes.join(rooted).withColumns(columns).drop("root", "first"))
 
 
-def _roots(edges: DataFrame, store: Store) -> DataFrame:
-    """For each linked `node`, one `root` that its whole component agrees on."""
-    roots = edges.selectExpr("explode(array(a, b)) AS node").distinct()
-    roots, seeds = roots.withColumn("root", roots.node), count()
+def _merged(roots: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """The `root` of each `node` after the components that some links connect have become one."""
+    edges, seeds = links.select("root_a", "root_b").toDF("a", "b"), count()
     while n_edges := edges.count():
         # The more edges a task sees at once, the further they shrink in one step.
         groups = choose_groups(edges.coalesce(n_edges // EDGES_PER_TASK + 1), next(seeds))

@@ -6,6 +6,7 @@ out, and each of the others changes one bit and one segment. So the Hamming dist
 is at most the symmetric difference of their sets, and so is the number of unequal segments.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -18,6 +19,7 @@ from halfstar.llm.words import Words, mix, run_starts
 
 # With fewer, a tiny set might fill only one and have to be joined on an empty one, as many would.
 MIN_SEGMENTS = 32
+WORDS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,35 @@ class Similarity:
         return _xor_by_segment(shingles, shingles, n_segments) + _tags(band, n_segments)
 
 
+def bit_sketch(shingles: np.ndarray) -> bytes:
+    """Parity bits alone, one or two bytes a shingle, to travel in place of a text.
+
+    The low bits of a hash pick its bit, and the length is a power of two. So the XOR of a sketch's
+    halves is the sketch of half the length, and sets of any sizes can be compared.
+    """
+    words = np.zeros(1 << max(0, (len(shingles) - 1).bit_length() - 3), np.uint64)
+    places = (shingles >> np.uint64(6)).view(np.int64) & (len(words) - 1)
+    np.bitwise_xor.at(words, places, np.uint64(1) << (shingles & np.uint64(63)))
+    return words.tobytes()
+
+
+def folded(sketches: Sequence[bytes]) -> np.ndarray:
+    """Bit sketches as rows of words, all folded to the length of the shortest."""
+    width = min(map(len, sketches)) // 8
+    layers = (np.frombuffer(sketch, np.uint64).reshape(-1, width) for sketch in sketches)
+    return np.stack([np.bitwise_xor.reduce(own) for own in layers])
+
+
+def hamming(sketches: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Hamming distances between pairs of rows."""
+    distances, step = np.empty(len(ones), np.int64), WORDS_AT_ONCE // sketches.shape[1] + 1
+    for start in range(0, len(ones), step):
+        some = slice(start, start + step)
+        differing = sketches.take(ones[some], axis=0) ^ sketches.take(others[some], axis=0)
+        distances[some] = np.bitwise_count(differing).sum(axis=1, dtype=np.int32)
+    return distances
+
+
 def _xor_by_segment(shingles: np.ndarray, values: np.ndarray, n_segments: int) -> np.ndarray:
     running = np.zeros(len(values) + 1, np.uint64)
     np.bitwise_xor.accumulate(values, out=running[1:])

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from halfstar.llm import blocks, near_duplicates
 from halfstar.llm.near_duplicates import join_near_duplicates
-from halfstar.llm.parity import Similarity
+from halfstar.llm.parity import Similarity, bit_sketch, folded, hamming
 from tests.llm.corpora import ODD_TEXTS, docs_frame, edited, numbered, prose
 from tests.support import bag, sort_rows
 
@@ -27,6 +27,7 @@ def test_sketches_never_rule_out_a_link(shared, only_first, only_second, percent
     assert np.bitwise_count(one ^ other).sum() <= difference
     one, other = (similarity.segment_keys(own, band) for own in sets)
     assert np.count_nonzero(one != other) <= difference
+    assert hamming(folded(list(map(bit_sketch, sets))), [0], [1])[0] <= difference
     linked = 100 * shared >= percent * (shared + difference)
     assert similarity.links(*sets) == linked
     assert linked == (difference <= similarity.max_difference(*map(len, sets)))
@@ -100,20 +101,49 @@ def test_a_group_of_near_copies_needs_few_links_and_keeps_one_document(spark):
 
 
 def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
-    chance, compare, compared = random.Random(6), near_duplicates._Tiles._compare, []
+    chance, compare, compared = random.Random(6), near_duplicates._Tiles._screen, []
     template = prose(chance, 170)
     pages = [(n, f"{template} {numbered_words(range(30 * n, 30 * n + 30))}") for n in range(3_000)]
 
-    def counting(tiles, members, thorough):
+    def counting(tiles, members):
         compared.append(members.where(members.role != near_duplicates.PROBE).count())
-        return compare(tiles, members, thorough)
+        return compare(tiles, members)
 
-    monkeypatch.setattr(near_duplicates._Tiles, "_compare", counting)
+    monkeypatch.setattr(near_duplicates._Tiles, "_screen", counting)
     classes = join_near_duplicates(docs_frame(spark, [*pages, (-1, f"{pages[7][1]} x")])).classes()
     assert bag(classes.where("doc_id != component_id").drop("n_shingles")) == [(7, -1)]
     assert compared[0] >= 3_000 and compared[1] < 50
 
 
+def two_valued_pages(n_pages):
+    """Pages of 200 words that differ in 25 slots, eight words apart, and each page's choices."""
+    choices = np.array(random.Random(7).sample(range(2**25), n_pages))
+    return choices, [
+        " ".join(f"w{at}x{own >> at // 8 & 1}" if at % 8 == 4 else f"w{at}" for at in range(200))
+        for own in choices.tolist()
+    ]
+
+
+@pytest.mark.parametrize("n_pages", [2_000, 8_000])
+def test_texts_travel_only_for_pairs_that_their_sketches_let_through(spark, monkeypatch, n_pages):
+    (choices, pages), verify, moved = two_valued_pages(n_pages), near_duplicates._Tiles._verify, []
+    # A slot changes 4 of the 197 shingles, so pages link if they differ in at most three.
+    labels = np.arange(n_pages)
+    for own in choices:
+        linked = labels[np.bitwise_count(choices ^ own) <= 3]
+        labels[np.isin(labels, linked)] = linked.min()
+
+    def counting(tiles, screened):
+        moved.append(screened.count())
+        return verify(tiles, screened)
+
+    monkeypatch.setattr(near_duplicates._Tiles, "_verify", counting)
+    docs = spark.createDataFrame(enumerate(pages), "doc_id BIGINT, text STRING")
+    classes = join_near_duplicates(docs, Similarity(4, 85)).classes()
+    assert bag(classes.drop("n_shingles")) == sort_rows(enumerate(labels.tolist()))
+    assert n_pages - len(set(labels)) <= sum(moved) < 2 * n_pages
+
+
 def test_no_documents_have_no_classes(spark):
     docs = docs_frame(spark, [])
     joined = join_near_duplicates(docs)
