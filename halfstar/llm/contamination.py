@@ -10,7 +10,7 @@ item that has leaked into very many documents would lose its seeds. Nor does it
 items share a seed: a reading passage is part of every question on it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -37,11 +37,13 @@ BYTES_PER_WORD = 6
 # A passage travels once for this many of its items.
 ITEMS_PER_ROW = 256
 CELLS_AT_ONCE = 1 << 15
+# Items of like length share their passages. Each further band has items four times as long.
+FIRST_BAND_WORDS = 128
 
 Shape = tuple[int, ...]
 
 ITEMS = "item_words ARRAY<BIGINT>, exempt ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
-PASSAGES = "fingerprint BINARY, offset BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
+PASSAGES = "fingerprint BINARY, band INT, offset BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
 ALIGNED = "fingerprint BINARY, item BIGINT, score BIGINT, start BIGINT, end BIGINT"
 
 
@@ -114,17 +116,20 @@ def find_contamination(
     counts = corpus_totals(docs, WORD_COUNTERS, _count_words)
     store = partial(stage_summary, BYTES_PER_WORD * int(counts.sum()))
     items = store(_seeded_items(benchmark, counts + 1, criteria))
-    seeds = Lookup(store(items.select("item", F.explode("seeds").alias("seed"))), "seed")
-    longest = items.agg(F.max(F.size("item_words"))).first()[0]
+    length = F.size("item_words")
+    band = F.ceil(F.log(4.0, F.greatest(length / FIRST_BAND_WORDS, F.lit(1)))).cast("int")
+    tagged = F.explode(F.transform("seeds", lambda seed: seed.bitwiseXOR(band)))
+    seeds = Lookup(store(items.select("item", tagged.alias("seed"))), "seed")
 
     # Beyond this distance from a seed, the gaps of an alignment cost more than its matches earn.
-    reach = (longest or 1) * (1 + MATCH // -GAP)
+    reach = F.max(length) * (1 + MATCH // -GAP)
+    reaches = dict(items.where(F.size("seeds") > 0).groupBy(band).agg(reach).collect())
     screen = Screen.of(seeds.rows.select("seed"))
-    cut = partial(_seeded_passages, criteria.seed_shapes, reach, screen)
+    cut = partial(_seeded_passages, criteria.seed_shapes, reaches, screen)
     passages = docs.select(fingerprint().alias("fingerprint"), "text").mapInArrow(cut, PASSAGES)
     passages = store(passages.distinct())
 
-    place = ("fingerprint", "offset")
+    place = ("fingerprint", "band", "offset")
     hits = passages.select(*place, F.explode("seeds").alias("seed"))
     pairs = store(seeds.join(hits, "inner").select(*place, "item").distinct())
     required = criteria.required_score(F.size("item_words") - F.size("exempt")).alias("required")
@@ -249,32 +254,38 @@ def _template_positions(item: Words, templates: list[Words]) -> np.ndarray:
 
 
 def _seeded_passages(
-    shapes: Sequence[Shape], reach: int, screen: Screen, batches: Iterator[pa.RecordBatch]
+    shapes: Sequence[Shape],
+    reaches: Mapping[int, int],
+    screen: Screen,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Per stretch of `reach` words with likely seeds: those seeds and the words within reach."""
+    """Per band and stretch of its reach with likely seeds: those and the words within reach."""
     for part in slices(batches):
         words = plain_words(as_bytes(part["text"]))
-        found = []
+        found = {band: [] for band in reaches}
         for firsts, grams in (_grams(words, shape) for shape in shapes):
-            likely = screen.admits(grams)
-            found.append([firsts[likely], grams[likely]])
-        places, grams = np.concatenate(found, axis=1)
-        hits = np.argsort(places, kind="stable")
-        places, owners = places[hits], words.owners[places[hits]]
-
-        stretches = run_starts(places - (places - words.bounds[owners]) % reach)
-        n_hits, owners = np.diff(stretches, append=len(hits)), owners[stretches]
-        starts = np.maximum(places[stretches] - reach, words.bounds[owners])
-        ends = np.minimum(places[stretches + n_hits - 1] + reach, words.bounds[owners + 1])
-        nearby = words.hashes[ranges(starts, ends - starts)].view(np.int64)
-        yield pa.record_batch(
-            {
-                "fingerprint": part["fingerprint"].take(owners),
-                "offset": starts - words.bounds[owners],
-                "words": lists(nearby, ends - starts),
-                "seeds": lists(grams[hits], n_hits),
-            }
-        )
+            for band, own in found.items():
+                likely = screen.admits(grams ^ band)
+                own.append([firsts[likely], grams[likely] ^ band])
+
+        for band, reach in reaches.items():
+            places, grams = np.concatenate(found[band], axis=1)
+            hits = np.argsort(places, kind="stable")
+            places, owners = places[hits], words.owners[places[hits]]
+            stretches = run_starts(places - (places - words.bounds[owners]) % reach)
+            n_hits, owners = np.diff(stretches, append=len(hits)), owners[stretches]
+            starts = np.maximum(places[stretches] - reach, words.bounds[owners])
+            ends = np.minimum(places[stretches + n_hits - 1] + reach, words.bounds[owners + 1])
+            nearby = words.hashes[ranges(starts, ends - starts)].view(np.int64)
+            yield pa.record_batch(
+                {
+                    "fingerprint": part["fingerprint"].take(owners),
+                    "band": np.full(len(owners), band, np.int32),
+                    "offset": starts - words.bounds[owners],
+                    "words": lists(nearby, ends - starts),
+                    "seeds": lists(grams[hits], n_hits),
+                }
+            )
 
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

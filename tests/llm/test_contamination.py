@@ -184,3 +184,23 @@ def test_a_short_item_of_common_words_is_found_whole(spark):
     leaks = found.report(docs).where("contaminated").select("doc_id", "matches.item_id")
     assert bag(leaks) == [(size, [size]) for size in range(3, 9)]
     assert bag(found.remove(docs)) == bag(docs.where("doc_id < 3"))
+
+
+def test_a_long_item_does_not_lengthen_the_passages_of_short_ones(spark, monkeypatch):
+    stored, store = [], contamination.stage_summary
+    short, long = (" ".join(f"w{size}x{n}" for n in range(size)) for size in (20, 600))
+    filler = "filler " * 3_000
+
+    def recording(*arguments):
+        stored.append(store(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(contamination, "stage_summary", recording)
+    rows = [(1, f"{filler} {short} {filler} {short}"), (2, f"{short} {long}")]
+    docs, benchmark = docs_frame(spark, rows), literal_frame(spark, [(1, short), (2, long)], ITEMS)
+    found = find_contamination(docs, benchmark).report(docs).selectExpr("doc_id", "inline(matches)")
+    # Of the two equally good copies in the first document, the earlier one is reported.
+    spans = [(1, 1, 3_000, 3_020), (2, 1, 0, 20), (2, 2, 20, 620)]
+    assert bag(found.select("doc_id", "item_id", "start", "end")) == spans
+    (passages,) = (table for table in stored if "words" in table.columns)
+    assert passages.selectExpr("max(size(words))").first()[0] == 620
