@@ -49,6 +49,11 @@ class Recipe:
             raise ValueError("A block must have room for a token.")
 
 
+def count_words(text: Column | str) -> Column:
+    """The words of a text, between ASCII white space. A null text has none."""
+    return text_function(lambda texts: [len(own.split()) for own in texts], "BIGINT")(text)
+
+
 def mix_sources(
     docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None
 ) -> DataFrame:
@@ -57,14 +62,14 @@ def mix_sources(
     `tokens` counts a document's tokens, by default its words. `position`, from 0 to 1, is how much
     of its source's budget was spent before the block; reading in that order interleaves the sources
     by their weights. A source misses its budget by at most half a document. Sources that are all of
-    one size keep their equal weights.
+    one size keep their equal weights. `docs` is read twice rather than shuffled, so a costly count
+    is best stored as a column first.
 
     Documents without tokens, as with a null or empty text, are never drawn. A null source is a
     source of its own. Rows that share a `doc_id`, or lack one, are drawn together within a source.
     Columns named like the added ones are replaced, and an empty table gives an empty one.
     """
-    if tokens is None:
-        tokens = text_function(lambda texts: [len(t.split()) for t in texts], "BIGINT")("text")
+    tokens = count_words("text") if tokens is None else tokens
     keys = ("source", F.xxhash64(F.lit(recipe.seed), "doc_id").alias("draw"))
     rows = docs.select(F.struct("*").alias("doc"), *keys, tokens.cast("long").alias("n_tokens"))
     sizes = stage(rows.drop("doc")).where("n_tokens > 0")

@@ -15,7 +15,7 @@ from halfstar.llm.compression import judge_compression
 from halfstar.llm.contamination import find_contamination
 from halfstar.llm.credentials import BASE_PATTERNS, scan_secrets
 from halfstar.llm.labelled import is_held_out
-from halfstar.llm.mixing import ADDED_COLUMNS, mix_sources
+from halfstar.llm.mixing import ADDED_COLUMNS, count_words, mix_sources
 from halfstar.llm.near_duplicates import join_near_duplicates
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.parity import Similarity
@@ -24,6 +24,7 @@ from halfstar.llm.search import search_documents
 from halfstar.llm.spans import span_list
 from halfstar.llm.substrings import remove_repeats
 from halfstar.llm.wordpieces import count_tokens, read_pieces
+from halfstar.runtime.scratch import stage
 
 # By label, the modulus and the remainder of the ids whose labels are never learned from.
 HOLD_OUTS = {"quality": (4, 2), "toxic": (5, 0)}
@@ -49,8 +50,9 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a mixture as large as the corpus, in which the sources weigh more alike."""
-    mixed = mix_sources(read_corpus_table(spark, data_dir).select("doc_id", "source", "text"))
-    return mixed.select("doc_id", "source", *ADDED_COLUMNS)
+    docs = read_corpus_table(spark, data_dir)
+    sizes = stage(docs.select("doc_id", "source", count_words("text").alias("n_words")))
+    return mix_sources(sizes, tokens=sizes.n_words).select("doc_id", "source", *ADDED_COLUMNS)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
