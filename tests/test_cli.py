@@ -43,6 +43,14 @@ def test_any_parquet_table_can_be_split(spark, tmp_path, capsys):
     assert [rows.count() for rows in sets] == [150, 50]
 
 
+def test_any_parquet_table_can_be_folded(spark, tmp_path, capsys):
+    spark.range(30).write.parquet(f"{tmp_path}/table")
+    settings = ["--target", "id", "--groups", "2", "--folds", "3"]
+    cli.main(["split", "--table", f"{tmp_path}/table", *settings, "--output", f"{tmp_path}/out"])
+    folds = spark.read.parquet(capsys.readouterr().out.strip())
+    assert [n for _, _, n in folds.groupBy("stratum", "fold").count().collect()] == [5] * 6
+
+
 def test_watching_works_off_the_backlog(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.dat").write_text("1::2::3::4\n")
