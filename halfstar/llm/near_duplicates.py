@@ -214,12 +214,11 @@ class _Tiles:
             "earlier": F.filter("earlier", lambda hub: hub < F.col("hub")),
             "grid": F.col("hub").cast("string"),
         }
-        members = self.store(members.withColumns(columns).drop("home"))
-        small = members.where("NOT large")
-        grids = small.union(small.where(small.role == TARGET).withColumn("role", F.lit(PROBE)))
+        members = self.store(members.withColumns(columns).drop("home", "large"))
+        # Counting shared shingles takes a shuffle of the texts, which only a large hub repays.
         if n_large:
-            grids = grids.union(self._stray_grids(members.where("large")).select(*grids.columns))
-        return grids
+            return self._stray_grids(members)
+        return members.union(members.where(members.role == TARGET).withColumn("role", F.lit(PROBE)))
 
     def _stray_grids(self, members: DataFrame) -> DataFrame:
         """The strays as probes, and as targets all texts of their hub that they might link with.
