@@ -2,29 +2,93 @@
 
 Ids that lie close together share a word, so fewer rows are shuffled than there are ids. Ids that
 lie far apart cost one row each, as they would anyway. Spark's own bitmaps would take 4 KB for each.
+
+Rows are shuffled by word, so a group with most of the ids still spans all tasks, and the repeats of
+a hot id merge before they travel. Sets are intersected word by word too, without a join.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.runtime.frames import quoted
+
 
-def id_bitmaps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per number of a `column` and `word`: `bits`, with bit k set if it has the id 64 word + k."""
-    one_id_per_row = ", ".join(f"{number}, bigint(`{name}`)" for number, name in enumerate(columns))
+def id_bitmaps(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per number of a `column` and `word`: `bits`, with bit k set if it has the id 64 word + k.
+
+    Each group has bitmaps of its own. Its keys, the columns `by`, come first as k0, k1 and so on.
+    """
+    one_id_per_row = ", ".join(f"{at}, bigint({quoted(name)})" for at, name in enumerate(columns))
+    ids = f"stack({len(columns)}, {one_id_per_row})"
+    keys = [f"k{number}" for number in range(len(by))]
     return (
-        rows.selectExpr(f"stack({len(columns)}, {one_id_per_row}) AS (column, id)")
+        rows.selectExpr(*map(quoted, by), ids)
+        .toDF(*keys, "column", "id")
         .where("id IS NOT NULL")
-        .groupBy("column", F.shiftright("id", 6).alias("word"))
+        .groupBy(*keys, "column", F.shiftright("id", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
     )
 
 
-def count_distinct_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the number of distinct ids, null aside, in each of some columns."""
+def count_distinct_ids(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The number of distinct ids, null aside, in each of some columns.
+
+    There is one row, or with `by` one for each group that has an id. A null key is a group too.
+    """
     counts = [
-        F.zeroifnull(F.sum(F.when(F.col("column") == number, F.bit_count("bits")))).alias(name)
-        for number, name in enumerate(columns)
+        F.zeroifnull(F.sum(F.when(F.col("column") == number, F.bit_count("bits"))))
+        for number in range(len(columns))
     ]
-    return id_bitmaps(rows, columns).agg(*counts)
+    bitmaps = id_bitmaps(rows, columns, by)
+    return bitmaps.groupBy(*bitmaps.columns[: len(by)]).agg(*counts).toDF(*by, *columns)
+
+
+def turnover(rows: DataFrame, column: str, period: str) -> DataFrame:
+    """Per `period` that has ids, how many are `n_active`, and how these divide.
+
+    They are `n_new` if no earlier period has them, `n_retained` if the one just before does, and
+    otherwise `n_returning`. Periods are consecutive whole numbers. Rows with a null are ignored.
+    """
+    kinds = {
+        "n_active": "bits",
+        "n_new": "newcomers",
+        "n_retained": "bits & previous",
+        "n_returning": "bits & ~newcomers & ~previous",
+    }
+    counts = [F.sum(F.bit_count(F.expr(bits))).alias(name) for name, bits in kinds.items()]
+    return _histories(rows, column, period).groupBy("period").agg(*counts)
+
+
+def cohort_sizes(rows: DataFrame, column: str, period: str) -> DataFrame:
+    """Of the ids whose first period is `cohort`, the number `n_active` in each `period`, if any.
+
+    An id is new only once, so a word holds at most 64 cohorts however many periods there are.
+    """
+    arrival = F.expr("if(newcomers != 0, struct(period AS cohort, newcomers), NULL)")
+    arrivals = F.collect_list(arrival).over(Window.partitionBy("word").orderBy("period"))
+    return (
+        _histories(rows, column, period)
+        .withColumn("arrivals", arrivals)
+        .select("period", "bits", F.inline("arrivals"))
+        .where("bits & newcomers != 0")
+        .groupBy("cohort", "period")
+        .agg(F.expr("sum(bit_count(bits & newcomers)) AS n_active"))
+    )
+
+
+def _histories(rows: DataFrame, column: str, period: str) -> DataFrame:
+    """Per word and period: its `bits`, the `newcomers` among them, and the `previous` period's."""
+    bitmaps = id_bitmaps(rows, [column], [period]).withColumnRenamed("k0", "period")
+    in_turn = Window.partitionBy("word").orderBy("period")
+    seen = F.bit_or("bits").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    follows = F.lag("period").over(in_turn) + 1 == F.col("period")
+    return bitmaps.where(F.isnotnull("period")).withColumns(
+        {
+            "newcomers": F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(seen))),
+            "previous": F.when(follows, F.lag("bits").over(in_turn)).otherwise(0),
+        }
+    )

@@ -20,3 +20,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def append_rows(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables with the same columns, repeats included."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def quoted(name: str) -> str:
+    """SQL for the column of this name, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
