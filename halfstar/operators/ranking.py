@@ -1,7 +1,7 @@
 """Top lists and ranks that never sort a large table or a large group in one task."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,24 +50,33 @@ def top_with_ties(rows: DataFrame, score: Column, k: int, by: Sequence[str] = ()
 
 
 def with_position(rows: DataFrame, order: Order, name: str, weight: str | None = None) -> DataFrame:
-    """Add 1 plus the number, or the total `weight`, of the rows before each row.
+    """Add 1 plus the number, or the total `weight`, of the rows before each in a strict order."""
+    return with_totals_before(rows, order, {name: F.col(weight) if weight else F.lit(1)}, start=1)
 
-    `order` must have no ties. The rows are cut into ranges that are numbered side by side, and
-    each range starts where the earlier ones end. Only one total per range is collected.
+
+def with_totals_before(
+    rows: DataFrame, order: Order, sizes: Mapping[str, Column], start: int = 0
+) -> DataFrame:
+    """Add, under each name, `start` plus the total of a whole number over the rows before each row.
+
+    `order` must have no ties. The rows are cut into ranges that are summed side by side, and
+    each range starts where the earlier ones end. Only one row of totals per range is collected.
     """
-    size = F.col(weight) if weight else F.lit(1)
     in_ranges = rows.repartitionByRange(*order)
     ranged = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id()))
-    totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(size)).collect()))
-    starts = literal_frame(
-        rows.sparkSession,
-        zip(totals, accumulate(totals.values(), initial=1)),
-        "_range INT, _start BIGINT",
-    )
+    totals = sorted(ranged.groupBy("_range").agg(*map(F.sum, sizes.values())).collect())
+    offsets, reached = [], [start] * len(sizes)
+    for number, *own in totals:
+        offsets.append((number, reached))
+        reached = list(map(add, reached, own))
+    starts = literal_frame(rows.sparkSession, offsets, "_range INT, _starts ARRAY<BIGINT>")
     within_range = Window.partitionBy("_range").orderBy(*order)
     earlier = within_range.rowsBetween(Window.unboundedPreceding, -1)
-    position = F.col("_start") + F.zeroifnull(F.sum(size).over(earlier))
-    return ranged.join(F.broadcast(starts), "_range").select(*rows.columns, position.alias(name))
+    before = [
+        (F.col("_starts")[at] + F.zeroifnull(F.sum(size).over(earlier))).alias(name)
+        for at, (name, size) in enumerate(sizes.items())
+    ]
+    return ranged.join(F.broadcast(starts), "_range").select(*rows.columns, *before)
 
 
 def rank_lookup(rows: DataFrame, score: str, name: str) -> Lookup:
