@@ -6,7 +6,7 @@ from halfstar.operators import catalogue
 from halfstar.operators.components import rating_components
 from halfstar.operators.matching import natural_left_join
 from halfstar.plans.reporting import exploration_summary, publish_exploration
-from halfstar.reports import exploration
+from halfstar.reports import audiences, exploration
 from halfstar.runtime.scratch import output_folder
 from halfstar.sources.tables import read_table, read_tables
 
@@ -42,6 +42,21 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.distinct_counts(read_table(spark, data_dir, "ratings"))
 
 
+def genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly how many users rated each genre, and how many of its movies."""
+    return audiences.genre_audience(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+def monthly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's raters: new ones, those of the month before, and those back from a break."""
+    return audiences.monthly_audience(read_table(spark, data_dir, "ratings"))
+
+
+def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who first rated in one year, how many rate in each later year."""
+    return audiences.user_cohorts(read_table(spark, data_dir, "ratings"))
+
+
 def distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated movie once, with its title without the year."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")

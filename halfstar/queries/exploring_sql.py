@@ -2,7 +2,9 @@
 
 from halfstar.queries._shared_sql import (
     DISTINCT_TOKENS,
+    DISTINCT_TOKENS_OR_NULL,
     ENRICHED,
+    RATED_DAY,
     SHORT_TITLE,
     TOKENS,
     TOKENS_OR_NULL,
@@ -50,6 +52,39 @@ DISTINCT_COUNTS = """
 SELECT count(DISTINCT user_id) AS n_user, count(DISTINCT movie_id) AS n_movie FROM ratings
 """
 
+GENRE_AUDIENCE = f"""
+WITH {ENRICHED}
+SELECT genre, count(DISTINCT user_id) AS n_user, count(DISTINCT movie_id) AS n_movie
+FROM (SELECT *, unnest({DISTINCT_TOKENS_OR_NULL}) AS genre FROM enriched) GROUP BY genre
+"""
+
+MONTHLY_AUDIENCE = f"""
+WITH active AS (
+    SELECT DISTINCT user_id, date_trunc('month', {RATED_DAY}) AS first_day
+    FROM ratings WHERE rated_ts IS NOT NULL
+), spaced AS (
+    SELECT *, date_diff('month', lag(first_day) OVER own, first_day) AS pause
+    FROM active WINDOW own AS (PARTITION BY user_id ORDER BY first_day)
+)
+SELECT year(first_day) * 100 + month(first_day) AS month, count(*) AS n_active,
+       count(*) FILTER (pause IS NULL) AS n_new, count(*) FILTER (pause = 1) AS n_retained,
+       count(*) FILTER (pause > 1) AS n_returning
+FROM spaced GROUP BY first_day
+"""
+
+USER_COHORTS = f"""
+WITH active AS (
+    SELECT DISTINCT user_id, year({RATED_DAY}) AS rated_year FROM ratings WHERE rated_ts IS NOT NULL
+), users AS (
+    SELECT user_id, min(rated_year) AS first_year FROM active GROUP BY user_id
+), cohorts AS (
+    SELECT first_year, count(*) AS n_cohort FROM users GROUP BY first_year
+)
+SELECT first_year, rated_year, count(*) AS n_active, n_cohort, count(*) / n_cohort AS retention
+FROM active JOIN users USING (user_id) JOIN cohorts USING (first_year)
+GROUP BY first_year, rated_year, n_cohort
+"""
+
 DISTINCT_MOVIES = f"WITH {ENRICHED} SELECT DISTINCT movie_id, {SHORT_TITLE} AS title FROM enriched"
 
 RATINGS_PER_MOVIE = "SELECT movie_id, count(*) AS n FROM ratings GROUP BY ALL"

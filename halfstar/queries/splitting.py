@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators import draw, holdout, matching
+from halfstar.operators import catalogue, draw, holdout, matching
+from halfstar.operators.shift import distribution_shift
 from halfstar.operators.strata import describe_strata
 from halfstar.plans import datasets
 from halfstar.runtime.scratch import output_folder
@@ -59,6 +60,18 @@ def fold_any_table(spark: SparkSession, data_dir: str, output: str | None = None
     return written.read("folds")
 
 
+def holdout_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the held-out ratings differ from training in stars, times and release years.
+
+    Where they have shifted, an error on the hold-out says less about ratings like those fitted on.
+    """
+    movies, *sets = read_tables(spark, data_dir, "movies", "ratings", "probe_ratings")
+    years = catalogue.split_release_year(movies).select("movie_id", "year_released")
+    train, held = (catalogue.enrich_ratings(ratings, years) for ratings in sets)
+    shifts = distribution_shift(train, held, ["rating", "rated_ts", "year_released"])
+    return shifts.withColumnsRenamed({"n_left": "n_train", "n_right": "n_holdout"})
+
+
 def known_key_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings that a model can score: their user and their movie occur in training."""
     return matching.keep_known_keys(*read_tables(spark, data_dir, "probe_ratings", "ratings"))

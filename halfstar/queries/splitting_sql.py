@@ -1,6 +1,6 @@
 """The results of `splitting` in DuckDB SQL."""
 
-from halfstar.queries._shared_sql import KNOWN, LOADED_MOVIES, LOADED_RATINGS, holdout
+from halfstar.queries._shared_sql import KNOWN, LOADED_MOVIES, LOADED_RATINGS, YEAR, holdout
 
 
 def three_sets(ratings: str) -> str:
@@ -61,6 +61,33 @@ SELECT user_id, movie_id, rating, rated_ts, title, genres, if(held, 'validation'
 FROM draw LEFT JOIN loaded_movies USING (movie_id)
 """
 
+HOLDOUT_SHIFT = f"""
+WITH dated AS (
+    SELECT *, {YEAR} AS year_released
+    FROM (SELECT *, 0 AS held FROM ratings UNION ALL SELECT *, 1 FROM probe_ratings)
+    LEFT JOIN movies USING (movie_id)
+), measured AS (
+    SELECT held, unnest(['rating', 'rated_ts', 'year_released']) AS column_name,
+           unnest([rating, rated_ts, year_released]) AS x
+    FROM dated
+), sizes AS (
+    SELECT column_name, count(x) FILTER (held = 0) AS n_train,
+           count(x) FILTER (held = 1) AS n_holdout, nullif(n_train * n_holdout, 0) AS n_pairs
+    FROM (VALUES ('rating'), ('rated_ts'), ('year_released')) AS compared(column_name)
+    LEFT JOIN measured USING (column_name) GROUP BY column_name
+), widest AS (
+    SELECT DISTINCT ON (column_name) column_name, x,
+           abs(sum(1 - held) OVER up_to * n_holdout - sum(held) OVER up_to * n_train) AS gap
+    FROM measured JOIN sizes USING (column_name) WHERE x IS NOT NULL AND n_pairs > 0
+    WINDOW up_to AS (PARTITION BY column_name ORDER BY x)
+    ORDER BY column_name, gap DESC, x
+)
+SELECT column_name, n_train, n_holdout, gap / n_pairs AS distance, x AS widest_at,
+       sqrt((n_train + n_holdout) / n_pairs * ln(2 / 0.01) / 2) AS threshold,
+       distance > threshold AS shifted
+FROM sizes LEFT JOIN widest USING (column_name)
+"""
+
 KNOWN_KEY_RATINGS = f"WITH {KNOWN} SELECT * FROM known"
 
 UNMATCHED_RATINGS = """
