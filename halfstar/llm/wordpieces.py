@@ -1,24 +1,28 @@
 """Token counts under greedy longest-match word pieces, in one pass over each word's bytes.
 
 The automaton is that of Song et al., "Fast WordPiece Tokenization" (EMNLP 2021), except that a
-failure link carries the number of pieces it pops instead of the pieces.
+failure link carries the number of pieces it pops instead of the pieces. The distinct words of a
+slice of texts pass through it together, one edge or failure link per step.
 """
 
 import base64
 import os
 from collections import deque
 from collections.abc import Iterable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from halfstar.llm.batches import Texts, text_function
+from halfstar.llm.batches import Texts, binaries, joined, text_function
+from halfstar.llm.words import Words, bounds_of, look_up
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_START = b" "
 ROOT, NOWHERE = 0, -1
-CACHED_WORDS = 1 << 17
+# A step over arrays costs about as much as this many single ones.
+FEW_WORDS = 128
 
 
 class PieceCounter:
@@ -60,26 +64,54 @@ class PieceCounter:
             node = child
         return node, popped
 
-    def count(self, word: bytes) -> int:
-        """The number of pieces in a word, or 0 if the vocabulary cannot spell it."""
-        node, popped = self._read(ROOT, WORD_START + word)
+    def _finish(self, node: int, popped: int, rest: bytes) -> int:
+        """The count of a word that has reached a node, with some pieces popped and bytes left."""
+        node, more = self._read(node, rest)
         while node > ROOT:
-            popped += self.pops[node]
+            more += self.pops[node]
             node = self.fallback[node]
-        return popped if node == ROOT else 0
+        return popped + more if node == ROOT else 0
+
+    def count(self, word: bytes) -> int:
+        """The number of pieces in a word, or 0 if the vocabulary cannot spell it."""
+        return self._finish(ROOT, 0, WORD_START + word)
 
     @cached_property
-    def _cached_count(self):
-        return lru_cache(CACHED_WORDS)(self.count)
+    def _arrays(self) -> tuple[np.ndarray, ...]:
+        """The sorted edges, their ends, `fallback` and `pops`. Index -1 leads nowhere."""
+        edges = sorted(self.edges)
+        ends = [*map(self.edges.get, edges), NOWHERE]
+        tables = edges, ends, [*self.fallback, NOWHERE], [*self.pops, 0]
+        return tuple(np.array(table, np.int64) for table in tables)
+
+    def count_all(self, octets: np.ndarray, bounds: np.ndarray, few: int = FEW_WORDS) -> np.ndarray:
+        """`count` for words that lie end to end. The `few` longest finish one by one."""
+        edges, children, fallback, pops = self._arrays
+        places, ends = bounds[:-1], bounds[1:]
+        words, counts = np.arange(len(ends)), np.zeros(len(ends), np.int64)
+        nodes = np.full(len(ends), self._read(ROOT, WORD_START)[0])
+        while len(words) > few:
+            below = children[look_up(edges, nodes << 8 | octets.take(places, mode="clip"))]
+            follows = (places < ends) & (below != NOWHERE)
+            counts[words] += np.where(follows, 0, pops[nodes])
+            nodes, places = np.where(follows, below, fallback[nodes]), places + follows
+            counts[words[nodes == NOWHERE]] = 0
+            going = np.flatnonzero((nodes > ROOT) | (nodes == ROOT) & (places < ends))
+            words, nodes, places, ends = words[going], nodes[going], places[going], ends[going]
+        for word, node, place, end in zip(words, nodes.tolist(), places, ends):
+            counts[word] = self._finish(node, counts[word], octets[place:end].tobytes())
+        return counts
 
     def measure(self, texts: Texts) -> list[tuple[int, int, int]]:
         """The words, tokens and unknown words of each text."""
-        rows = []
-        for text in texts:
-            counts = list(map(self._cached_count, text.split()))
-            unknown = counts.count(0)
-            rows.append((len(counts), sum(counts) + unknown, unknown))
-        return rows
+        words = Words(texts)
+        if not len(words.starts):
+            return [(0, 0, 0)] * len(texts)
+        with_blanks = binaries(words.data, np.column_stack([words.starts, words.ends]).ravel())
+        distinct = with_blanks.take(np.arange(0, len(with_blanks), 2)).dictionary_encode()
+        counts = self.count_all(*joined(distinct.dictionary))[distinct.indices.to_numpy()]
+        pieces, unknown = (np.diff(bounds_of(own)[words.bounds]) for own in (counts, counts == 0))
+        return list(zip(words.counts.tolist(), (pieces + unknown).tolist(), unknown.tolist()))
 
 
 def _trie(pieces: Iterable[bytes]) -> tuple[list[dict[int, int]], set[int]]:
@@ -100,6 +132,8 @@ def read_pieces(path: str | None = None) -> list[bytes]:
 
     The default is a byte-level vocabulary in the folder that TOKENIZER_DIR names.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Give the path of a vocabulary file, or set TOKENIZER_DIR.")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     lines = [line for line in file.read_bytes().splitlines() if line.strip()]
     if file.suffix == ".tiktoken":

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -28,6 +29,20 @@ def test_the_automaton_equals_greedy_matching(inner, initial, word):
     assert PieceCounter(pieces).count(word.encode()) == greedy_count(pieces, word.encode())
 
 
+@given(
+    st.sets(LETTERS),
+    st.sets(LETTERS | st.just("")),
+    st.lists(st.text("abc", min_size=1, max_size=14).map(str.encode)),
+    st.integers(0, 3),
+)
+def test_words_in_lockstep_equal_greedy_matching(inner, initial, words, few):
+    pieces = {piece.encode() for piece in inner} | {f" {piece}".encode() for piece in initial}
+    octets, bounds = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
+    for known in (pieces, pieces | {b" ", b"a", b"b", b"c"}):
+        counts = PieceCounter(known).count_all(octets, bounds, few)
+        assert counts.tolist() == [greedy_count(known, word) for word in words]
+
+
 def test_counts_equal_those_of_a_word_piece_tokenizer(tmp_path):
     entries = ["[UNK]", *VOCABULARY[3:900], *(f"##{piece}" for piece in VOCABULARY[2:200])]
     (tmp_path / "vocab.txt").write_text("\n".join(entries), "utf-8")
@@ -58,3 +73,9 @@ def test_other_vocabulary_formats_are_refused(tmp_path):
     (tmp_path / "merges.json").write_text("{}")
     with pytest.raises(ValueError, match="merges.json"):
         read_pieces(str(tmp_path / "merges.json"))
+
+
+def test_the_default_vocabulary_needs_its_folder(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        read_pieces()
