@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import Texts, as_bytes, corpus_totals, lists, slices, text_function
 from halfstar.llm.blocks import fingerprint, stage_summary
 from halfstar.llm.screens import Screen, may_be_among
-from halfstar.llm.words import MIXERS, Words, bounds_of, mix, plain_words, ranges, run_starts
+from halfstar.llm.words import (
+    MIXERS,
+    Words,
+    bounds_of,
+    look_up,
+    mix,
+    plain_words,
+    ranges,
+    run_starts,
+)
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import stage
 
@@ -194,6 +203,31 @@ def score_bounds(
     return np.maximum.reduceat(totals - np.minimum.accumulate(totals - gains), bounds[:-1]).clip(0)
 
 
+def passage_bounds(items: np.ndarray, counts: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """For the rows of `align_all`, the bound of `score_bounds` taken along the passage.
+
+    A long passage has most of an item's common words somewhere, but they lie close together only
+    in a copy. So this bound is much lower, at the cost of a few rows of the alignment.
+    """
+
+    def has(owners: np.ndarray, own: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        distinct, which = np.unique(wanted, return_inverse=True)
+        table = np.zeros((len(items), len(distinct) + 1), bool)
+        table[owners, look_up(distinct, own)] = True
+        return table.take(which, axis=1)
+
+    # Words that do not count can be left out for free, so those around them are neighbours.
+    owners, words = np.nonzero(counts)[0], items[counts]
+    inner = owners[1:] == owners[:-1]
+    apart = ~has(owners[1:][inner], _pair_hashes(words)[inner], _pair_hashes(passage))
+    earns, free = has(owners, words, passage), has(np.nonzero(~counts)[0], items[~counts], passage)
+    gains = np.where(earns, MATCH, max(MISMATCH, GAP) * ~free)
+    rises = gains.copy()
+    rises[:, 1:] += GAP * (apart & earns[:, :-1] & earns[:, 1:])
+    totals = np.cumsum(rises, axis=1)
+    return (totals - np.minimum.accumulate(totals - gains, axis=1)).max(axis=1, initial=0)
+
+
 def _pair_hashes(words: np.ndarray) -> np.ndarray:
     return words[:-1].astype(np.uint64) * MIXERS[1] + words[1:].astype(np.uint64)
 
@@ -312,13 +346,15 @@ def _copies(items: pa.StructArray, passage: np.ndarray) -> np.ndarray:
 
     found = [np.zeros((4, 0), np.int64)]
     by_size = hopeful[np.argsort(sizes[hopeful])]
-    for some in map(list, batched(by_size, CELLS_AT_ONCE // len(passage) + 1)):
+    for some in map(np.array, batched(by_size, CELLS_AT_ONCE // len(passage) + 1)):
         # Shorter items are filled up with words that do not count.
         places = bounds[some, None] + np.arange(sizes[some].max())
         own, places = places < bounds[1:][some, None], np.minimum(places, len(words) - 1)
-        aligned = align_all(words[places], counts[places] & own, passage)
-        copies = np.vstack([items.field("item").to_numpy()[some], aligned])
-        found.append(copies[:, aligned[0] >= required[some]])
+        rows, counted = words[places], counts[places] & own
+        if (close := passage_bounds(rows, counted, passage) >= required[some]).any():
+            aligned = align_all(rows[close], counted[close], passage)
+            copies = np.vstack([items.field("item").to_numpy()[some[close]], aligned])
+            found.append(copies[:, aligned[0] >= required[some[close]]])
     return np.concatenate(found, axis=1)
 
 

@@ -41,6 +41,14 @@ def test_no_alignment_exceeds_its_bound(items, passage):
         assert score <= bound <= MATCH * (end - start)
 
 
+@given(st.integers(0, 2**32), st.integers(1, 12), st.floats(0, 1), st.lists(st.integers(0, 6)))
+def test_no_alignment_exceeds_its_bound_along_the_passage(seed, length, exempt_share, passage):
+    chance, passage = np.random.default_rng(seed), np.array(passage, int)
+    items, counts = chance.integers(0, 6, (40, length)), chance.random((40, length)) >= exempt_share
+    scores, _, _ = contamination.align_all(items, counts, passage)
+    assert (scores <= contamination.passage_bounds(items, counts, passage)).all()
+
+
 def test_recall_against_exhaustive_alignment_in_every_class_of_edit(spark):
     chance = random.Random(6)
     items = [words(chance, chance.randint(30, 70)) for _ in range(30)]
@@ -79,6 +87,8 @@ def test_a_shared_stock_phrase_alone_rarely_earns_an_alignment():
     hashed, passage = (np.array(list(map(hash, own))) for own in (sum(items, []), passage))
     edges, counts = np.arange(201) * 36, np.ones(len(hashed), bool)
     assert np.mean(contamination.score_bounds(hashed, counts, edges, passage) >= MATCH * 13) < 0.4
+    rows = hashed.reshape(200, 36), counts.reshape(200, 36)
+    assert np.mean(contamination.passage_bounds(*rows, passage) >= MATCH * 13) < 0.1
 
 
 def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, no_broadcasts):
