@@ -6,6 +6,7 @@ gets a context vector in the same way, which speaks for words that are too rare
 A document is pooled from these vectors and judged by a small network.
 """
 
+import logging
 from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -23,6 +24,8 @@ THRESHOLD = 0.7
 DIMENSIONS = 32
 # Words are hashed into a fixed number of vectors, so the table does not grow with the corpus.
 WORD_VECTORS = 1 << 15
+# A vector takes 128 bytes in the broadcast model, and twice that in each task while it is summed.
+MAX_WORD_VECTORS = 1 << 22
 SHAPE_VECTORS = 256
 # The non-zero entries of an index vector, for each side on which the word can be a neighbour.
 INDEX_ENTRIES = 2
@@ -39,10 +42,12 @@ KIND_OF_BYTE = np.array(
 )
 KIND_OF_LENGTH = np.array([0, 0, 1, 1, 2, 2, 2, 2, 3])
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors of a fixed size (4 MB) and the network that reads their pooled form.
+    """Word vectors of a fixed size (4 MB by default) and the network that reads their pooled form.
 
     The model is `informed` if it has seen texts of both labels.
     """
@@ -61,26 +66,37 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 256 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 20_000,
+    max_bytes: int = 256 << 20,
+    n_vectors: int = WORD_VECTORS,
 ) -> QualityModel:
     """Learn word vectors from all of `docs`, and the network from a sample of the labelled ones.
 
     `max_rows` and `max_bytes` bound that sample; `labelled_sample` says what becomes of null, tied
     and repeated labels. Only texts feed the model, and other columns are ignored. Without labelled
-    documents every score is one half.
+    documents every score is one half. A warning is logged unless both labels occur.
+
+    Words share `n_vectors` vectors, a power of two. Raise it for a large vocabulary.
     """
-    vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs))
+    vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs, n_vectors))
     pooled = text_function(lambda texts: list(pool(vectors.value, texts)), "ARRAY<DOUBLE>")
     sample = labelled_sample(docs, labels, max_rows, max_bytes).rows
     rows = sample.withColumn("features", pooled("text")).drop("text").toArrow().sort_by("draw")
     features = flattened(rows["features"]).reshape(-1, N_FEATURES)
     network = fit_network(features, rows["label"].to_numpy(), rows["fold"].to_numpy())
-    return QualityModel(vectors, network, informed=len(rows["label"].unique()) == 2)
+    informed = len(rows["label"].unique()) == 2
+    if not informed:
+        log.warning("The labels do not show both good and bad texts, so the scores mean nothing.")
+    return QualityModel(vectors, network, informed)
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
+def word_vectors(docs: DataFrame, n_vectors: int = WORD_VECTORS) -> np.ndarray:
     """The context vectors of all words and then all shapes, centred and of length one."""
-    size = (WORD_VECTORS + SHAPE_VECTORS) * DIMENSIONS
+    if not 0 < n_vectors <= MAX_WORD_VECTORS or n_vectors.bit_count() != 1:
+        raise ValueError(f"The number of vectors must be a power of two up to {MAX_WORD_VECTORS}.")
+    size = (n_vectors + SHAPE_VECTORS) * DIMENSIONS
     sums = corpus_totals(docs, size, add_contexts).reshape(-1, DIMENSIONS)
     # All contexts are full of the same few common words. What tells them apart is the rest.
     centred = _unit(sums) - _unit(sums.sum(axis=0)) * sums.any(axis=1, keepdims=True)
@@ -89,8 +105,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 def add_contexts(sums: np.ndarray, texts: Texts) -> None:
     """Add the index vector of each word to the context vectors of the words beside it."""
-    words = Words(texts)
-    rows, left = _vector_rows(words) * DIMENSIONS, words.window_starts(2)
+    words, n_vectors = Words(texts), len(sums) // DIMENSIONS - SHAPE_VECTORS
+    rows, left = _vector_rows(words, n_vectors) * DIMENSIONS, words.window_starts(2)
     for side, (targets, neighbours) in enumerate([(left, left + 1), (left + 1, left)]):
         draws = words.hashes[neighbours].view(np.int8).reshape(-1, 8)
         starts = rows[:, targets]
@@ -108,7 +124,7 @@ def pool(vectors: np.ndarray, texts: Texts) -> np.ndarray:
     between neighbours. The last feature says how few words these rest on.
     """
     words = Words(texts)
-    rows = _vector_rows(words)
+    rows = _vector_rows(words, len(vectors) - SHAPE_VECTORS)
     sums, cosines = np.zeros((len(texts), 2, DIMENSIONS)), np.zeros((len(texts), 2))
     ones = np.ones(POOLED_AT_ONCE, np.float32)
     for text, (first, end) in enumerate(pairwise(words.bounds.tolist())):
@@ -122,13 +138,13 @@ def pool(vectors: np.ndarray, texts: Texts) -> np.ndarray:
     return np.hstack([pooled * weights, np.sqrt(weights)])
 
 
-def _vector_rows(words: Words) -> np.ndarray:
+def _vector_rows(words: Words, n_vectors: int = WORD_VECTORS) -> np.ndarray:
     """The table rows of each word and of its shape: its first byte, last byte and length."""
     octets = np.frombuffer(words.data, np.uint8)
     shapes = KIND_OF_BYTE[octets[words.starts]] * 8 + KIND_OF_BYTE[octets[words.ends - 1]]
     shapes = shapes * 4 + KIND_OF_LENGTH.take(words.ends - words.starts, mode="clip")
-    own = (words.hashes.view(np.int64) >> 32) & (WORD_VECTORS - 1)
-    return np.stack([own, WORD_VECTORS + shapes])
+    own = (words.hashes.view(np.int64) >> 32) & (n_vectors - 1)
+    return np.stack([own, n_vectors + shapes])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
