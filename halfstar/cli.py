@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.tuning import lambda_grid
+from halfstar.operators.shift import distribution_shift
 from halfstar.operators.strata import HOLDOUT_SHARE, QUARTERS
 from halfstar.plans import training
 from halfstar.plans.datasets import fold_table, split_table
@@ -105,6 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("--seed", type=int, default=1, help="seed of the draw")
     split.add_argument("--output", required=True, help="folder for the sets or the folds")
 
+    compare = command("compare", _compare)
+    compare.add_argument("--left", required=True, help="Parquet file or folder, such as train")
+    compare.add_argument("--right", required=True, help="another, such as the hold-out")
+    compare.add_argument("--columns", nargs="+", required=True, help="numeric columns of both")
+
     watch = command("watch", _watch)
     watch.add_argument("--landing", required=True, help="folder in which rating files arrive")
     watch.add_argument("--output", required=True, help="folder for ratings and quarantine")
@@ -160,6 +166,13 @@ def _split(options: argparse.Namespace) -> None:
     print(*map(sets.location, sets.schemas), sep="\n")
 
 
+def _compare(options: argparse.Namespace) -> None:
+    """Show how far the distributions of some columns differ between two tables."""
+    left, right = map(_session(options).read.parquet, (options.left, options.right))
+    shifts = distribution_shift(left, right, options.columns)
+    shifts.orderBy("distance", ascending=False).show(len(options.columns), truncate=False)
+
+
 def _watch(options: argparse.Namespace) -> None:
     """Load rating files as they arrive."""
     lines = read_arriving_lines(_session(options), options.landing)

@@ -34,8 +34,9 @@ def distribution_shift(
     """Per numeric `column_name`, the `distance` between its `n_left` and `n_right` finite values.
 
     `widest_at` is the lowest value at which that gap is reached. A column has `shifted` if the
-    distance exceeds the `threshold`, as large samples of one distribution do with a chance of at
-    most `significance`. If a table has no finite value in the column, these four are null.
+    distance exceeds the `threshold`. Many independent rows of one distribution do so with a chance
+    of at most `significance`, and rows that come in clusters, such as a user's, more often. If a
+    table has no finite value in the column, these four are null.
 
     Values are taken as doubles. However many columns there are, each table is read once.
     """

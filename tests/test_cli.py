@@ -51,6 +51,14 @@ def test_any_parquet_table_can_be_folded(spark, tmp_path, capsys):
     assert [n for _, _, n in folds.groupBy("stratum", "fold").count().collect()] == [5] * 6
 
 
+def test_two_parquet_tables_can_be_compared(spark, tmp_path, capsys):
+    left, right = f"{tmp_path}/left", f"{tmp_path}/right"
+    spark.range(100).write.parquet(left)
+    spark.range(50, 150).write.parquet(right)
+    cli.main(["compare", "--left", left, "--right", right, "--columns", "id"])
+    assert "|id|100|100|0.5|49.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_watching_works_off_the_backlog(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.dat").write_text("1::2::3::4\n")
