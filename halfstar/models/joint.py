@@ -22,6 +22,7 @@ from halfstar.models.effects import (
     user_share_per_movie,
 )
 from halfstar.operators.gradients import Progress, conjugate_gradients
+from halfstar.operators.rating_blocks import InPlace
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import checkpoint
 
@@ -46,7 +47,7 @@ def fit_joint_effects(
 
     def with_user_share(state: DataFrame, target: str, residual: Column) -> DataFrame:
         solved, _, users = respond(state, target, residual)
-        return solved.join(user_share_per_movie(ratings, users), "movie_id")
+        return solved.join(user_share_per_movie(InPlace(ratings), users), "movie_id")
 
     def multiply(state: DataFrame) -> DataFrame:
         shared = with_user_share(state, "direction", F.col("offset"))

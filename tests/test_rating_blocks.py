@@ -6,11 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.cli import named_queries
 from halfstar.models import factors
 from halfstar.operators import rating_blocks
 from halfstar.operators.skew import Lookup, attach
-from tests.samples import BIG
-from tests.support import assert_same_table, bag, plan_of, ratings_frame, ridge_solution
+from tests.samples import BIG, odd_tables
+from tests.support import (
+    assert_same_table,
+    bag,
+    plan_of,
+    ratings_frame,
+    ridge_solution,
+    write_data_folder,
+)
 
 QUICK = factors.FactorSettings(rank=2, penalty=1, iterations=1)
 # One user has half of the ratings, and there are repeats, nulls and rarely rated movies.
@@ -66,3 +74,29 @@ def test_tuning_broadcasts_no_vectors(spark, monkeypatch):
     errors = factors.tune_factors(train, holdout, [1, 2], [1], QUICK)
     assert bag(errors["rank", "n_test"]) == [(1, 10), (2, 10)]
     assert "Broadcast" not in plan_of(errors)
+
+
+@pytest.fixture
+def odd_folder(spark, tmp_path):
+    return write_data_folder(tmp_path, **odd_tables())
+
+
+@pytest.fixture
+def run_in_blocks(spark, odd_folder, monkeypatch):
+    """Run a query on the odd tables as if they were large, expecting so many layouts."""
+
+    def run(name, n_layouts=1):
+        made = Mock(wraps=rating_blocks.RatingBlocks)
+        monkeypatch.setattr(rating_blocks, "RatingBlocks", made)
+        monkeypatch.setattr(rating_blocks, "BLOCKS_FROM", 0)
+        monkeypatch.setattr(rating_blocks, "RATINGS_PER_BLOCK", len(odd_tables()["ratings"]) - 1)
+        rows = named_queries()[name](spark, odd_folder).toArrow()
+        assert made.call_count == n_layouts
+        return rows
+
+    return run
+
+
+def test_factors_and_their_baseline_share_one_layout(spark, odd_folder, run_in_blocks):
+    expected = named_queries()["factor_predictions"](spark, odd_folder).toArrow()
+    assert_same_table(run_in_blocks("factor_predictions"), expected)
