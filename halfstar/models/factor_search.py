@@ -5,6 +5,9 @@
 2. By the Cauchy-Schwarz inequality, a movie's appeal b_i + p . q is at most b_i + |p| |q|. Users
    are grouped by |p|, and for each group the movies are sorted into levels by this ceiling.
 3. A user is joined only to the levels at or above their floor, which rules out most movies unseen.
+
+Users carry the few shelved movies that they have rated. So while the shelves can be broadcast, a
+user's contenders arise, are sifted and are ranked in one task, and are never shuffled.
 """
 
 import numpy as np
@@ -16,9 +19,9 @@ from halfstar.functions.scores import clip_to_scale, comparable
 from halfstar.models.factors import FactorModel
 from halfstar.models.recommend import LIST_LENGTH
 from halfstar.operators.ranking import first_rows_per_group
-from halfstar.operators.skew import Lookup
-from halfstar.runtime.parallel import shuffle_partitions
-from halfstar.runtime.scratch import checkpoint
+from halfstar.operators.skew import Grouped, Lookup
+from halfstar.runtime.parallel import tasks_for
+from halfstar.runtime.scratch import checkpoint, stage
 from halfstar.sources.schemas import PAIR
 
 SHORT_LIST = 512
@@ -28,6 +31,10 @@ TASTE_STEP = 1 / 32
 LEVEL_STEP = 1 / 16
 # Keeps floors below any appeal that differs from them only by floating-point error.
 MARGIN = 1e-8
+# A user who has rated more shelved movies than this has them removed by a join instead.
+MAX_CARRIED = 256
+# For sizing tasks: about how many movies contend for each place in a list.
+CONTENDERS_PER_PLACE = 3
 
 
 def recommend_by_factors(
@@ -38,23 +45,37 @@ def recommend_by_factors(
     The order is by unclipped prediction, then by movie id. The reported `prediction` is clipped.
     """
     candidates = checkpoint(model.movies.rows.join(movies, "movie_id", "left_semi"))
-    users = checkpoint(
-        _with_floors(model, ratings, candidates, k)
-        .withColumn("taste", F.ceil(_length("p", model.rank) / TASTE_STEP) * TASTE_STEP)
-        .repartition(shuffle_partitions(ratings.sparkSession), "user_id")
-    )
+    taste = F.ceil(_length("p", model.rank) / TASTE_STEP) * TASTE_STEP
+    users = stage(_with_floors(model, ratings, candidates, k).withColumn("taste", taste))
     shelves = _shelves(candidates, users, model.rank)
-    contenders = (
-        shelves.join(_visits(users, shelves), "inner")
-        .select(*PAIR, "floor", F.col("p")[0].alias("b_u"), model.appeal().alias("appeal"))
-        .where(F.isnull("floor") | (F.col("appeal") >= F.col("floor")))
-    )
     shelved = Lookup.computed(shelves.rows.select("movie_id").distinct(), "movie_id")
-    rated = shelved.join(ratings.select(*PAIR), "left_semi").distinct()
-    unrated = contenders.join(rated, list(PAIR), "left_anti")
-    picks = first_rows_per_group(unrated, ["user_id"], [comparable("appeal").desc(), "movie_id"], k)
-    prediction = clip_to_scale(model.mu + F.col("b_u") + F.col("appeal"))
-    return picks.select("user_id", "place", "movie_id", prediction.alias("prediction"))
+    by_user = Grouped.sized(shelved.join(ratings, "left_semi"), "user_id", like=ratings)
+    own = F.collect_set("movie_id").alias("rated")
+    rated = stage(by_user.summaries(lambda rows: rows.groupBy("user_id").agg(own)))
+    tasks = tasks_for(ratings.sparkSession, users.count() * k * CONTENDERS_PER_PLACE)
+
+    def contenders(some_users: DataFrame) -> DataFrame:
+        return (
+            shelves.join(_visits(some_users, shelves), "inner")
+            .withColumns({"b_u": F.col("p")[0], "appeal": model.appeal()})
+            .where(F.isnull("floor") | (F.col("appeal") >= F.col("floor")))
+        )
+
+    def best(unrated: DataFrame) -> DataFrame:
+        order = [comparable("appeal").desc(), "movie_id"]
+        picks = first_rows_per_group(unrated.select(*PAIR, "b_u", "appeal"), ["user_id"], order, k)
+        prediction = clip_to_scale(model.mu + F.col("b_u") + F.col("appeal"))
+        return picks.select("user_id", "place", "movie_id", prediction.alias("prediction"))
+
+    is_long = F.zeroifnull(F.array_size("rated")) > MAX_CARRIED
+    carrying = users.repartition(tasks, "user_id").join(rated.hint("merge"), "user_id", "left")
+    is_new = F.isnull("rated") | ~F.array_contains("rated", F.col("movie_id"))
+    lists = best(contenders(carrying.where(~is_long)).where(is_new))
+    if (prolific := rated.where(is_long)).isEmpty():
+        return lists
+    theirs = prolific.select("user_id", F.explode("rated").alias("movie_id"))
+    others = contenders(users.join(prolific, "user_id", "left_semi"))
+    return lists.unionByName(best(others.join(theirs, list(PAIR), "left_anti")))
 
 
 def _with_floors(

@@ -8,7 +8,7 @@ from halfstar.models.factors import FactorModel
 from halfstar.operators import unrated
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.frames import literal_frame
-from tests.support import bag, movies_frame, ratings_frame
+from tests.support import bag, movies_frame, plan_of, ratings_frame
 
 MOVIES = range(60)
 CHANCE = random.Random(4)
@@ -59,3 +59,18 @@ def test_the_pruned_search_equals_scoring_all_pairs(spark, ratings, monkeypatch,
             expected.append((user, place, movie, pytest.approx(predictions[movie].clip(0.5, 5))))
     movies = movies_frame(spark, [(movie,) for movie in catalogued])
     assert bag(factor_search.recommend_by_factors(model, ratings, movies, 4)) == expected
+
+
+@pytest.mark.parametrize("most", [10, 60])
+def test_only_long_lists_of_rated_movies_are_joined(spark, ratings, monkeypatch, most):
+    monkeypatch.setattr(factor_search, "MAX_CARRIED", most)
+    users = spark.range(len(SEEN)).selectExpr("id AS user_id", "array(0D, 0D) AS p")
+    movies = spark.range(len(MOVIES)).selectExpr("id AS movie_id", "array(-id / 60, 0D) AS q")
+    model = FactorModel(3.0, 1, Lookup(users, "user_id"), Lookup(movies, "movie_id"))
+    lists = factor_search.recommend_by_factors(model, ratings, movies, 4)
+    assert ("LeftAnti" in plan_of(lists)) == (most < len(MOVIES))
+    assert bag(lists.drop("prediction")) == [
+        (user, place, movie)
+        for user, seen in SEEN.items()
+        for place, movie in enumerate([each for each in MOVIES if each not in seen][:4], 1)
+    ]
