@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_month
 from halfstar.functions.scores import rmse
-from halfstar.models.effects import DEFAULT_LAMBDA, EFFECTS, Effect, fit_effects
+from halfstar.models.effects import DEFAULT_LAMBDA, EFFECTS, Effect, MovieTotals, fit_effects
 from halfstar.operators.catalogue import split_release_year
+from halfstar.operators.rating_blocks import joinable
 from halfstar.operators.skew import Lookup, attach
 from halfstar.runtime.scratch import checkpoint
+from halfstar.sources.schemas import PAIR
 
 FURTHER_EFFECTS = (
     Effect("release_year", "year_released", "b_y", "n_y"),
@@ -23,19 +25,28 @@ def extended_scores(
 
     Rows without a year or a time form a group of their own, and an unseen group's effect is 0.
     """
-    model = fit_effects(train, movies, lam)
+    totals = MovieTotals.of(train, movies)
     years = Lookup(split_release_year(movies).select("movie_id", "year_released"), "movie_id")
-
-    def scored(ratings: DataFrame) -> DataFrame:
-        dated = years.join(ratings).withColumn("rated_month", utc_month(F.col("rated_ts")))
-        return model.score_known(dated)
-
-    lookups = _fit_further_effects(scored(train), lam)
+    columns = *PAIR, "rating", utc_month(F.col("rated_ts")).alias("rated_month")
+    with joinable(train.select(*columns), totals.n) as layout:
+        model = fit_effects(train, movies, lam, totals, layout)
+        by_movie, by_user, by_genres = (model.lookups[effect] for effect in EFFECTS)
+        # Whatever depends on the movie alone reaches a rating in one join.
+        terms = attach(by_movie.rows, by_genres, years)["movie_id", "b_i", "b_g", "year_released"]
+        tables = Lookup.computed(terms, "movie_id"), by_user.only("b_u")
+        prediction = F.lit(model.mu).cast("double") + F.col("b_i") + F.col("b_u") + F.col("b_g")
+
+        def scored(rows: DataFrame) -> DataFrame:
+            known = rows.where(prediction.isNotNull())
+            return known.withColumn("residual", F.col("rating") - prediction)
+
+        lookups = _fit_further_effects(scored(layout.attach(*tables)), lam)
     residual, steps = F.col("rating") - model.mu, []
     for step, effect in enumerate((*EFFECTS, *FURTHER_EFFECTS), 1):
         residual -= F.zeroifnull(effect.value)
         steps.append(F.struct(F.lit(step), F.lit(effect.name), rmse(residual)))
-    errors = attach(scored(holdout), *lookups).agg(F.array(*steps).alias("steps"))
+    tested = scored(attach(holdout.select(*columns), *tables))
+    errors = attach(tested, *lookups).agg(F.array(*steps).alias("steps"))
     return errors.select(F.inline("steps")).toDF("step", "effect", "rmse")
 
 

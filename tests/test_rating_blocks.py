@@ -17,8 +17,10 @@ from tests.support import (
     plan_of,
     ratings_frame,
     ridge_solution,
+    run_sql,
     write_data_folder,
 )
+from tests.test_queries import statement
 
 QUICK = factors.FactorSettings(rank=2, penalty=1, iterations=1)
 # One user has half of the ratings, and there are repeats, nulls and rarely rated movies.
@@ -100,3 +102,8 @@ def run_in_blocks(spark, odd_folder, monkeypatch):
 def test_factors_and_their_baseline_share_one_layout(spark, odd_folder, run_in_blocks):
     expected = named_queries()["factor_predictions"](spark, odd_folder).toArrow()
     assert_same_table(run_in_blocks("factor_predictions"), expected)
+
+
+def test_five_effects_come_from_one_layout(odd_folder, run_in_blocks):
+    expected = run_sql(odd_folder, statement("extended_effect_scores"))
+    assert_same_table(run_in_blocks("extended_effect_scores"), expected)
