@@ -6,9 +6,10 @@ divided by the group's row count plus `lam`. So `lam` shrinks the effects that r
 ratings, and 0 gives plain means.
 """
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from halfstar.operators.catalogue import movie_totals
 from halfstar.operators.rating_blocks import Joinable, joinable
 from halfstar.operators.skew import Lookup, attach
 from halfstar.runtime.frames import append_rows, literal_frame
+from halfstar.runtime.parallel import run_each
 from halfstar.runtime.scratch import checkpoint
 from halfstar.sources.buckets import Bucketed
 from halfstar.sources.outputs import Version
@@ -236,6 +238,16 @@ def fit_effects(
         return model if movies is None else _extend(model, GENRES, _genre_effects(rows, model))
 
 
+def fit_effect_models(
+    ratings: DataFrame, movies: DataFrame | None, lams: Sequence[float]
+) -> list[EffectModel]:
+    """`fit_effects` for each shrinkage value, from one layout of the ratings."""
+    totals = MovieTotals.of(ratings, movies)
+    with joinable(ratings.select(*PAIR, "rating"), totals.n) as layout:
+        fit = partial(fit_effects, ratings, movies, totals=totals, layout=layout)
+        return run_each(ratings.sparkSession, fit, lams, totals.n)
+
+
 def user_effects(scored: DataFrame, lam: float) -> DataFrame:
     """The user effects that best explain the `residual` of scored ratings."""
     return scored.groupBy("user_id").agg(

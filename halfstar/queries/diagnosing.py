@@ -1,14 +1,16 @@
 """Looking into fitted effects and their errors."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.effects import DEFAULT_LAMBDA, fit_effects, fit_movie_effects
+from halfstar.models.effects import (
+    DEFAULT_LAMBDA,
+    fit_effect_models,
+    fit_effects,
+    fit_movie_effects,
+)
 from halfstar.operators.matching import keep_known_keys
 from halfstar.queries._shared import default_model, scored_holdout
 from halfstar.reports import diagnostics
-from halfstar.runtime.parallel import run_each
 from halfstar.sources.tables import read_table, read_tables
 
 
@@ -40,7 +42,7 @@ def shrunk_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error without and with shrinkage, by the movie's or the user's rating count."""
     train, holdout, movies = read_tables(spark, data_dir, "ratings", "probe_ratings", "movies")
-    plain, shrunk = run_each(spark, partial(fit_effects, train, movies), [0, DEFAULT_LAMBDA])
+    plain, shrunk = fit_effect_models(train, movies, [0, DEFAULT_LAMBDA])
     return diagnostics.error_by_support(holdout, plain, shrunk)
 
 

@@ -107,3 +107,8 @@ def test_factors_and_their_baseline_share_one_layout(spark, odd_folder, run_in_b
 def test_five_effects_come_from_one_layout(odd_folder, run_in_blocks):
     expected = run_sql(odd_folder, statement("extended_effect_scores"))
     assert_same_table(run_in_blocks("extended_effect_scores"), expected)
+
+
+def test_two_shrinkages_share_one_layout(odd_folder, run_in_blocks):
+    expected = run_sql(odd_folder, statement("error_by_support"))
+    assert_same_table(run_in_blocks("error_by_support"), expected)
