@@ -7,7 +7,7 @@ from halfstar.functions.genres import distinct_genre_tokens
 from halfstar.functions.scores import comparable, popularity
 from halfstar.models.effects import DEFAULT_LAMBDA, GENRES, MOVIE, USER, EffectModel
 from halfstar.operators.catalogue import movie_totals
-from halfstar.operators.skew import Lookup
+from halfstar.operators.skew import Grouped, Lookup
 from halfstar.operators.unrated import first_unrated
 from halfstar.runtime.frames import append_rows
 from halfstar.runtime.parallel import run_each, run_together
@@ -74,19 +74,24 @@ def user_genre_affinity(model: EffectModel, ratings: DataFrame, movies: DataFram
     """Each user's shrunk mean residual in each single genre, after the movie and user effects.
 
     The user's effect is taken off the sums instead of the rows, so no rating is joined by user.
+    Ratings are dealt out by user before they multiply, so a task sums only its own users' genres.
     """
     tokens = movies.select("movie_id", distinct_genre_tokens("genres").alias("tokens"))
     listed = Lookup.computed(model.table(MOVIE).join(tokens, "movie_id"), "movie_id")
     after_movie = F.col("rating") - model.mu - F.col("b_i")
     affinity = (F.col("total") - F.col("n") * F.col("b_u")) / (F.col("n") + model.lam)
-    return (
-        listed.join(ratings, "inner")
-        .withColumn("genre", F.explode("tokens"))
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n"), F.sum(after_movie).alias("total"))
-        .join(model.table(USER), "user_id")
-        .select("user_id", "genre", "n", affinity.alias("affinity"))
-    )
+
+    def affinities(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("genre", F.explode("tokens"))
+            .groupBy("user_id", "genre")
+            .agg(F.count("*").alias("n"), F.sum("left").alias("total"))
+            .join(model.table(USER).hint("merge"), "user_id")
+            .select("user_id", "genre", "n", affinity.alias("affinity"))
+        )
+
+    rows = listed.join(ratings, "inner").select("user_id", "tokens", after_movie.alias("left"))
+    return Grouped.sized(rows, "user_id", like=ratings).summaries(affinities)
 
 
 def _newly_liked(train: DataFrame, holdout: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from halfstar.models.effects import fit_effects
+from halfstar.models.recommend import user_genre_affinity
 from halfstar.operators.skew import Grouped, Lookup, broadcast_limit, hot_key_test, measure_bytes
+from halfstar.runtime import parallel
 from tests.support import bag, plan_of, session_settings
 
 ROWS = 24_000
@@ -86,3 +89,15 @@ def test_all_hot_keys_are_found_however_many_partitions_there_are(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
         is_hot = hot_key_test(rows, ["key"])
     assert spark.range(2_000).toDF("key").where(is_hot).count() == 1_500
+
+
+def test_a_shuffled_join_gets_more_tasks_for_more_rows(facts, table, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(parallel, "MAX_ROWS_PER_TASK", 1_000)
+    assert largest_task(Lookup(table, "key").join(facts)) < 4_000
+
+
+def test_genre_affinities_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(parallel, "MAX_ROWS_PER_TASK", 2_000)
+    ratings = spark.range(ROWS).selectExpr("id AS user_id", "id % 5 AS movie_id", "3D AS rating")
+    movies = spark.range(5).selectExpr("id AS movie_id", "'Saga' AS genres")
+    assert largest_task(user_genre_affinity(fit_effects(ratings), ratings, movies)) < 4_000
