@@ -22,9 +22,10 @@ from halfstar.models.effects import (
     user_share_per_movie,
 )
 from halfstar.operators.gradients import Progress, conjugate_gradients
-from halfstar.operators.rating_blocks import InPlace
+from halfstar.operators.rating_blocks import Joinable, joinable
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import checkpoint
+from halfstar.sources.schemas import PAIR
 
 
 def fit_joint_effects(
@@ -34,6 +35,11 @@ def fit_joint_effects(
     if lam <= 0:
         raise ValueError("The penalty must be positive for the effects to be unique.")
     plain = fit_movie_effects(ratings, 0, movies)
+    with joinable(ratings.select(*PAIR, "rating"), plain.n) as layout:
+        return _converge(layout, plain, lam, tolerance)
+
+
+def _converge(ratings: Joinable, plain: EffectModel, lam: float, tolerance: float) -> EffectModel:
     listed, centred = plain.lookups[MOVIE], F.col("rating") - plain.mu
 
     def respond(
@@ -41,13 +47,13 @@ def fit_joint_effects(
     ) -> tuple[DataFrame, Lookup, Lookup]:
         """Solve the movies and genres for a target, then the users for a residual."""
         solved, genres = _solve_movies_and_genres(state, F.col(target), lam)
-        rows = listed.variant(solved.select("movie_id", "offset")).join(ratings)
+        rows = ratings.attach(listed.variant(solved.select("movie_id", "offset")))
         users = checkpoint(user_effects(rows.withColumn("residual", residual), lam))
         return solved, genres, USER.lookup(users)
 
     def with_user_share(state: DataFrame, target: str, residual: Column) -> DataFrame:
         solved, _, users = respond(state, target, residual)
-        return solved.join(user_share_per_movie(InPlace(ratings), users), "movie_id")
+        return solved.join(user_share_per_movie(ratings, users), "movie_id")
 
     def multiply(state: DataFrame) -> DataFrame:
         shared = with_user_share(state, "direction", F.col("offset"))

@@ -112,3 +112,8 @@ def test_five_effects_come_from_one_layout(odd_folder, run_in_blocks):
 def test_two_shrinkages_share_one_layout(odd_folder, run_in_blocks):
     expected = run_sql(odd_folder, statement("error_by_support"))
     assert_same_table(run_in_blocks("error_by_support"), expected)
+
+
+def test_all_steps_of_the_joint_fit_share_one_layout(spark, odd_folder, run_in_blocks):
+    expected = named_queries()["joint_effects"](spark, odd_folder).toArrow()
+    assert_same_table(run_in_blocks("joint_effects"), expected, tolerance=1e-6)
