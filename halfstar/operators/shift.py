@@ -6,8 +6,10 @@ up range by range, so neither a continuous column nor one very common value over
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -15,8 +17,11 @@ from pyspark.sql.types import NumericType
 from halfstar.operators.quantiles import finite
 from halfstar.operators.ranking import with_totals_before
 from halfstar.runtime.frames import append_rows, literal_frame
+from halfstar.runtime.parallel import tasks_for
 from halfstar.runtime.scratch import stage
 
+BATCHES_AT_ONCE = 50
+LEVELS = "column INT, x DOUBLE, in_left BIGINT, in_right BIGINT"
 EXTENTS = """
     column INT, column_name STRING,
     n_left BIGINT, n_right BIGINT, left_origin BIGINT, right_origin BIGINT
@@ -43,10 +48,12 @@ def distribution_shift(
     if not columns or not 0 < significance < 1:
         raise ValueError("Name at least one column, and a significance between 0 and 1.")
     sides = append_rows([_values(left, columns, True), _values(right, columns, False)])
-    counts = F.count_if("is_left").alias("in_left"), F.count_if(~sides.is_left).alias("in_right")
-    levels = stage(sides.groupBy("column", "x").agg(*counts))
+    tallies = stage(_tallies(sides))
+    tasks = tasks_for(left.sparkSession, tallies.count())
+    counts = (F.sum(name).alias(name) for name in ("in_left", "in_right"))
+    levels = stage(tallies.repartition(tasks, "column", "x").groupBy("column", "x").agg(*counts))
     sizes = {"left_before": F.col("in_left"), "right_before": F.col("in_right")}
-    placed = with_totals_before(levels, ["column", "x"], sizes)
+    placed = with_totals_before(levels, ["column", "x"], sizes, n_ranges=tasks)
 
     extents = _extents(levels, columns)
     comparable = placed.join(F.broadcast(extents.where("n_left > 0 AND n_right > 0")), "column")
@@ -77,6 +84,21 @@ def _values(table: DataFrame, columns: Sequence[str], is_left: bool) -> DataFram
     return values.where(F.isnotnull("x")).withColumn("is_left", F.lit(is_left))
 
 
+def _tallies(sides: DataFrame) -> DataFrame:
+    """Count the values of a few batches at a time. An aggregate would hold a whole scan's."""
+    at_once = BATCHES_AT_ONCE
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, at_once):
+            groups = pa.Table.from_batches(some).group_by(["column", "x"], use_threads=False)
+            sums = groups.aggregate([("in_left", "sum"), ("in_right", "sum")])
+            names = [name.removesuffix("_sum") for name in sums.column_names]
+            yield from sums.rename_columns(names).select(some[0].column_names).to_batches()
+
+    ones = "tinyint(is_left) AS in_left", "tinyint(NOT is_left) AS in_right"
+    return sides.selectExpr("column", "x", *ones).mapInArrow(tally, LEVELS)
+
+
 def _extents(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: how many values each table has in it, and in the columns before it."""
     totals = levels.groupBy("column").sum("in_left", "in_right").collect()

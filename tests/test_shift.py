@@ -1,11 +1,14 @@
 import math
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from halfstar.operators import ranking, shift
 from halfstar.operators.holdout import stratified_split
 from halfstar.operators.shift import distribution_shift
+from halfstar.runtime import parallel
 from halfstar.runtime.frames import literal_frame
 from tests.support import bag, session_settings
 
@@ -69,3 +72,12 @@ def test_only_numeric_columns_are_compared(spark, columns):
     table = spark.range(1).selectExpr("'a' AS name")
     with pytest.raises(ValueError, match="column"):
         distribution_shift(table, table, columns)
+
+
+def test_more_distinct_values_make_more_ranges_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(parallel, "MAX_ROWS_PER_TASK", 3_000)
+    monkeypatch.setattr(shift, "BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(ranking, "checkpoint", kept := Mock(wraps=ranking.checkpoint))
+    found = distribution_shift(spark.range(24_000), spark.range(6_000, 30_000), ["id"])
+    assert bag(found["distance", "widest_at"]) == [(0.25, 5_999)]
+    assert max(n for _, n in bag(kept.call_args.args[0].groupBy("_range").count())) < 4_000
