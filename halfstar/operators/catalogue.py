@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.genres import genre_tokens
 from halfstar.functions.titles import extract_release_year, strip_release_year
+from halfstar.operators.rating_blocks import InPlace, Joinable
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import checkpoint
 
 
-def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def enrich_ratings(ratings: DataFrame | Joinable, movies: DataFrame) -> DataFrame:
     """Add the catalogue's columns to every rating, as nulls for an uncatalogued movie."""
-    return Lookup(movies, "movie_id").join(ratings)
+    layout = InPlace(ratings) if isinstance(ratings, DataFrame) else ratings
+    return layout.attach(Lookup(movies, "movie_id"))
 
 
 def split_release_year(movies: DataFrame) -> DataFrame:

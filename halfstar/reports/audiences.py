@@ -11,16 +11,22 @@ from halfstar.functions.dates import utc_month, utc_year
 from halfstar.functions.genres import distinct_genre_tokens
 from halfstar.operators.bitmaps import cohort_sizes, count_distinct_ids, turnover
 from halfstar.operators.catalogue import enrich_ratings
+from halfstar.operators.rating_blocks import joinable
 from halfstar.operators.skew import Lookup
 from halfstar.runtime.scratch import checkpoint
 from halfstar.sources.schemas import PAIR
 
 
 def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The distinct users and rated movies of each genre. Movies without a list count as null."""
+    """The distinct users and rated movies of each genre. Movies without a list count as null.
+
+    Many ratings are laid out by user, so that a task holds the bitmaps of its own users only.
+    """
     tokens = movies.select("movie_id", distinct_genre_tokens("genres").alias("genre"))
-    listed = enrich_ratings(ratings, tokens).withColumn("genre", F.explode_outer("genre"))
-    return count_distinct_ids(listed, PAIR, ["genre"]).toDF("genre", "n_user", "n_movie")
+    with joinable(ratings.select(*PAIR), ratings.count()) as layout:
+        listed = enrich_ratings(layout, tokens).withColumn("genre", F.explode_outer("genre"))
+        counts = checkpoint(count_distinct_ids(listed, PAIR, ["genre"]))
+    return counts.toDF("genre", "n_user", "n_movie")
 
 
 def monthly_audience(ratings: DataFrame) -> DataFrame:

@@ -117,3 +117,8 @@ def test_two_shrinkages_share_one_layout(odd_folder, run_in_blocks):
 def test_all_steps_of_the_joint_fit_share_one_layout(spark, odd_folder, run_in_blocks):
     expected = named_queries()["joint_effects"](spark, odd_folder).toArrow()
     assert_same_table(run_in_blocks("joint_effects"), expected, tolerance=1e-6)
+
+
+def test_audiences_are_counted_in_blocks_of_users(odd_folder, run_in_blocks):
+    expected = run_sql(odd_folder, statement("genre_audience"))
+    assert_same_table(run_in_blocks("genre_audience"), expected)
