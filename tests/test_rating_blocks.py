@@ -127,3 +127,8 @@ def test_audiences_are_counted_in_blocks_of_users(odd_folder, run_in_blocks):
 def test_features_are_summed_from_one_layout_of_the_pairs(spark, odd_folder, run_in_blocks):
     expected = named_queries()["feature_model_predictions"](spark, odd_folder).toArrow()
     assert_same_table(run_in_blocks("feature_model_predictions", n_layouts=2), expected, 1e-6)
+
+
+def test_histograms_come_from_a_fit_in_blocks(odd_folder, run_in_blocks):
+    expected = run_sql(odd_folder, statement("effect_histograms"))
+    assert_same_table(run_in_blocks("effect_histograms"), expected)
