@@ -132,3 +132,8 @@ def test_features_are_summed_from_one_layout_of_the_pairs(spark, odd_folder, run
 def test_histograms_come_from_a_fit_in_blocks(odd_folder, run_in_blocks):
     expected = run_sql(odd_folder, statement("effect_histograms"))
     assert_same_table(run_in_blocks("effect_histograms"), expected)
+
+
+def test_genre_effects_come_from_a_fit_in_blocks(odd_folder, run_in_blocks):
+    expected = run_sql(odd_folder, statement("genre_effects"))
+    assert_same_table(run_in_blocks("genre_effects"), expected)
