@@ -137,3 +137,8 @@ def test_histograms_come_from_a_fit_in_blocks(odd_folder, run_in_blocks):
 def test_genre_effects_come_from_a_fit_in_blocks(odd_folder, run_in_blocks):
     expected = run_sql(odd_folder, statement("genre_effects"))
     assert_same_table(run_in_blocks("genre_effects"), expected)
+
+
+def test_a_refresh_fits_both_models_in_blocks(odd_folder, run_in_blocks):
+    expected = run_sql(odd_folder, statement("refresh_model"))
+    assert_same_table(run_in_blocks("refresh_model", n_layouts=2), expected)
